@@ -34,7 +34,8 @@ def cluster_outcomes(schedule_facts: DataFrame, k: int, seed: int) -> DataFrame:
             *(f"{name}_session_count / total_session_count AS {name}_share" for name in _COUNTED),
         )
     )
-    if k == 1 or points.isEmpty():
+    weighted = materialize(points.groupBy(*SHARES).count())
+    if k == 1 or weighted.count() < 2:
         return points.withColumn("cluster_id", F.lit(0))
     features = array_to_vector(F.array(*SHARES))
     k_means = KMeans(
@@ -45,7 +46,7 @@ def cluster_outcomes(schedule_facts: DataFrame, k: int, seed: int) -> DataFrame:
         weightCol="count",
         predictionCol="cluster_id",
     )
-    model = k_means.fit(points.groupBy(*SHARES).count().withColumn("features", features))
+    model = k_means.fit(weighted.withColumn("features", features))
     return model.transform(points.withColumn("features", features)).drop("features")
 
 

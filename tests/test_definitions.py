@@ -3,6 +3,7 @@
 import pytest
 
 from quayfacts.catalog import JOBS, sql_files
+from tests.support.exports import write_exports
 from tests.support.results import assert_matches_definition, defined_rows
 
 DEFINED = [name for name in JOBS if name in sql_files()]
@@ -18,3 +19,13 @@ def test_on_odd_rows_with_keys_cut_into_slices(sliced_spark, odd_exports, name):
 def test_on_sample_exports(spark, data_dir, name):
     source_dir = str(data_dir / "sf0.001")
     assert_matches_definition(JOBS[name](spark, source_dir), source_dir, name)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_on_empty_exports(spark, tmp_path, name):
+    source_dir = write_exports(tmp_path)
+    result = JOBS[name](spark, source_dir)
+    if name in DEFINED:
+        assert_matches_definition(result, source_dir, name)
+    else:
+        assert result.isEmpty()
