@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import re
 import typing
 from collections.abc import Sequence
@@ -36,6 +37,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show the first rows of its result."""
     options = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("quayfacts").setLevel(logging.INFO)
     name = options.pop("job")
     job = JOBS[name]
     spark = session_builder(f"quayfacts {name}").getOrCreate()

@@ -1,12 +1,22 @@
 """Going from shipments to their member transactions."""
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quayfacts.operators.joins import join_groups
+from quayfacts.operators.joins import join_groups, salted_join
+from quayfacts.operators.shuffles import combine_copies
+from quayfacts.operators.unions import union_all
+from quayfacts.settings import LARGE_SHIPMENT_ROWS
 
 # A row belongs to its transaction if it has one, and only otherwise to its shipment.
 FOR_A_SHIPMENT = "transaction_id IS NULL AND shipment_id IS NOT NULL"
 
+# Only this many shipments are salted. Any further one holds under 0.1% of the bridge, and takes
+# the ordinary join.
+MAX_LARGE_SHIPMENTS = 1_000
+
 
 def memberships(bridge: DataFrame) -> DataFrame:
     """The bridge as ``shipment_id`` and ``transaction_id``, repeats included."""
@@ -23,19 +33,42 @@ def expand_shipments(rows: DataFrame, bridge: DataFrame) -> DataFrame:
     and be shuffled to one task for nothing.
     """
     own = rows.where(f"NOT ({FOR_A_SHIPMENT})").drop("shipment_id")
-    derived = (
-        rows.where(FOR_A_SHIPMENT)
-        .drop("transaction_id")
-        .join(memberships(bridge), "shipment_id", "left")
-        .withColumnRenamed("shipment_id", "derived_from_shipment")
-    )
-    return own.unionByName(derived, allowMissingColumns=True)
+    derived = _join_members(rows.where(FOR_A_SHIPMENT).drop("transaction_id"), bridge)
+    return union_all(own, derived.withColumnRenamed("shipment_id", "derived_from_shipment"))
+
+
+def without_piles(bridge: DataFrame) -> DataFrame:
+    """The bridge for rules that can tell no more than two copies of a row apart.
+
+    A pair that was exported a million times would multiply its shipment's rows as often. Only a
+    large shipment can hide such a pile, so a bridge without one is left as it is.
+    """
+    return combine_copies(bridge, 2) if _large_shipments(bridge) else bridge
 
 
 def with_member_count(rows: DataFrame, bridge: DataFrame) -> DataFrame:
     """Add ``member_count``: the distinct members of a shipment's row, and null on other rows."""
-    sizes = bridge.distinct().groupBy("shipment_id").count().toDF("shipment_id", "member_count")
+    sizes = bridge.distinct().groupBy("shipment_id").agg(F.count("*").alias("member_count"))
     of_shipments = join_groups(rows.where(FOR_A_SHIPMENT), sizes, ["shipment_id"], "left")
-    return rows.where(f"NOT ({FOR_A_SHIPMENT})").unionByName(
-        of_shipments.fillna(0, "member_count"), allowMissingColumns=True
-    )
+    return union_all(rows.where(f"NOT ({FOR_A_SHIPMENT})"), of_shipments.fillna(0, "member_count"))
+
+
+def _join_members(rows: DataFrame, bridge: DataFrame) -> DataFrame:
+    """A left join. Spark splits a shipment that is hot in ``rows``, but not one with many members."""
+    members = memberships(bridge)
+    large = _large_shipments(bridge)
+    if not large:
+        return rows.join(members, "shipment_id", "left")
+    is_large = F.col("shipment_id").isin(*large)
+    ordinary = rows.where(~is_large).join(members.where(~is_large), "shipment_id", "left")
+    max_salts = LARGE_SHIPMENT_ROWS.of(rows.sparkSession)
+    salted = salted_join(rows.where(is_large), members.where(is_large), "shipment_id", max_salts)
+    return ordinary.unionByName(salted)
+
+
+@lru_cache(maxsize=16)
+def _large_shipments(bridge: DataFrame) -> tuple[int, ...]:
+    """The ids of the largest shipments, looked up once however often a job expands rows."""
+    sizes = bridge.groupBy("shipment_id").count()
+    large = sizes.where(F.col("count") > LARGE_SHIPMENT_ROWS.of(bridge.sparkSession))
+    return tuple(row.shipment_id for row in large.orderBy(F.desc("count")).take(MAX_LARGE_SHIPMENTS))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quayfacts.functions import all_set, is_finished, is_successful, seconds_between
 from quayfacts.operators.asof import interleave, is_history, just_after, points_of
 from quayfacts.operators.joins import join_groups, matching
-from quayfacts.operators.measures import last_before, max_before, recent_before
+from quayfacts.operators.measures import Measure, last_before, max_before, recent_before
 from quayfacts.scratch import materialize
 from quayfacts.vocabulary import LOOKUP, SCOPE_OF_SOURCE, SHIPPING_LINE_SOURCE
 
@@ -24,6 +24,8 @@ BOUNDARIES = (
     "previous_session_created_at",
 )
 
+_BEFORE_ORIGIN = "nvl2(origin, before_origin, latest)"
+
 
 def with_scope(events: DataFrame) -> DataFrame:
     """Add the ``scope`` and ``target_id`` to match sessions on. Unknown sources have no scope."""
@@ -55,27 +57,20 @@ def timeliness(events: DataFrame, resolved: DataFrame) -> DataFrame:
     The origin is the latest successful run. Previous is the latest run strictly before the origin
     or, if there is no origin, the latest run.
     """
-    run = F.struct("created_at", "id")
-    # Successes come first among runs of the same time. The first of them therefore sees only
-    # strictly earlier runs, and the second scan hands that view on to the events.
-    timeline = (
-        interleave(
-            with_scope(events),
-            _runs(resolved),
-            LOOKUP,
-            [just_after("created_at")],
-            tie_rank="if(succeeded, 0, 1)",
-        )
-        .scan(
-            latest=max_before(run).among(is_history()),
-            origin=last_before(run).among(F.col("succeeded")),
-        )
-        .scan(
-            before_origin=last_before("if(succeeded AND latest.created_at < created_at, latest, NULL)")
-        )
+    return _with_boundaries(_scan_runs(events, resolved), events, "origin", _BEFORE_ORIGIN)
+
+
+def by_both_rules(events: DataFrame, resolved: DataFrame) -> DataFrame:
+    """The ids that ``timeliness`` and ``latest_run_facts`` give each recent event, from one sort."""
+    # The second-greatest of a list is the greatest that lost to, or was beaten by, an earlier one.
+    runner_up = F.when(is_history() & F.isnotnull("latest"), F.least(_run(), "latest"))
+    return _scan_runs(events, resolved, second_latest=max_before(runner_up)).selectExpr(
+        "id AS event_id",
+        "origin.id AS timeliness_origin_id",
+        f"({_BEFORE_ORIGIN}).id AS timeliness_previous_id",
+        "if(latest.succeeded, latest.id, NULL) AS facts_origin_id",
+        "second_latest.id AS facts_previous_id",
     )
-    found = points_of(timeline, "latest", "origin", "before_origin")
-    return _with_boundaries(found, events, "origin", "nvl2(origin, before_origin, latest)")
 
 
 def boundaries() -> Column:
@@ -117,7 +112,7 @@ def latest_two_runs(events: DataFrame, resolved: DataFrame, as_of: date) -> Data
     """
     instant = just_after(F.when(is_recent(as_of), F.col("created_at")))
     timeline = interleave(with_scope(events), _runs(resolved), LOOKUP, [instant], copies=2).scan(
-        runs=recent_before(F.struct("created_at", "id", "succeeded"), 2).among(is_history())
+        runs=recent_before(_run(), 2).among(is_history())
     )
     return points_of(timeline, "runs")
 
@@ -142,6 +137,34 @@ def _runs(resolved: DataFrame) -> DataFrame:
     return session_history(resolved.where(is_finished()), is_successful().alias("succeeded"))
 
 
+def _run() -> Column:
+    """A run as a struct that sorts by time and then by id."""
+    return F.struct("created_at", "id", "succeeded")
+
+
+def _scan_runs(events: DataFrame, resolved: DataFrame, **further: Measure) -> DataFrame:
+    """Each event with its runs ``latest``, ``origin`` and ``before_origin``, and further measures."""
+    # Successes come first among runs of the same time. The first of them therefore sees only
+    # strictly earlier runs, and the second scan hands that view on to the events.
+    timeline = interleave(
+        with_scope(events),
+        _runs(resolved),
+        LOOKUP,
+        [just_after("created_at")],
+        tie_rank="if(succeeded, 0, 1)",
+        copies=2,
+    )
+    timeline = timeline.scan(
+        latest=max_before(_run()).among(is_history()),
+        origin=last_before(_run()).among(F.col("succeeded")),
+    )
+    timeline = timeline.scan(
+        before_origin=last_before("if(succeeded AND latest.created_at < created_at, latest, NULL)"),
+        **further,
+    )
+    return points_of(timeline, "latest", "origin", "before_origin", *further)
+
+
 def _with_boundaries(found: DataFrame, events: DataFrame, origin: str, previous: str) -> DataFrame:
     boundaries = [
         F.expr(f"({run}).{field} AS {role}_session_{field}")

@@ -17,8 +17,9 @@ from quayfacts.functions import (
     status_in,
 )
 from quayfacts.operators.asof import as_of_join, interval_join, just_after, just_before
-from quayfacts.operators.joins import join_groups, not_matching, spread
+from quayfacts.operators.joins import join_groups, not_matching
 from quayfacts.operators.measures import count_before, count_overall, first_after, last_before
+from quayfacts.operators.shuffles import spread
 from quayfacts.vocabulary import IN_PROGRESS, LOOKUP, SCHEDULE
 
 FIRST_IN_SCOPE = "_first_in_scope_session_created_at"

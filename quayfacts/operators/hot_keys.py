@@ -11,21 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayfacts.operators.joins import join_groups
+from quayfacts.settings import HOT_KEY_MAX_ROWS, HOT_KEY_MIN_ROWS
 
-# A key is hot if it has more than one core's share of the rows. These two session settings bound
-# that share: smaller keys are not worth cutting, and larger ones are cut on any cluster.
-MIN_ROWS_SETTING = "spark.quayfacts.hotKey.minRows"
-MAX_ROWS_SETTING = "spark.quayfacts.hotKey.maxRows"
-DEFAULT_MIN_ROWS = 50_000
-DEFAULT_MAX_ROWS = 8_000_000
-
-# Slices grow rather than multiply beyond this number. That bounds the sample (about two million
-# rows) and everything that is broadcast (about one small row per slice) for input of any size.
+# Slices grow rather than multiply beyond this number. For input of any size, that bounds the sample
+# that is sorted (about two million rows) and all that is broadcast (about one small row per slice).
 MAX_SLICES = 2**18
 SLICES_PER_SHARE = 4
 SAMPLES_PER_SLICE = 8
 SAMPLES_PER_SHARE = SLICES_PER_SHARE * SAMPLES_PER_SLICE
-SAMPLE_SEED = 1
+
+# The second sample is drawn from the first, so its seed must be unrelated.
+SIZING_SEED = 1
+CUTTING_SEED = 1_000_000_007
 
 HOT_KEY = "_hot_key"
 SLICE = "_slice"
@@ -54,17 +51,36 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> HotKeys | None:
-    """Scan the key columns of ``rows`` for hot keys. Returns None if there are none."""
-    share = _share_exceeded(rows, keys)
-    if share is None:
+    """Look for hot keys in one scan of the key and order columns. Returns None if there are none."""
+    fraction = min(1.0, SAMPLES_PER_SHARE / HOT_KEY_MIN_ROWS.of(rows.sparkSession))
+    sample = rows.select(*keys, *order).sample(fraction, SIZING_SEED).persist()
+    try:
+        share = _share_exceeded(sample, keys, fraction)
+        return _cut(sample, keys, order, share) if share else None
+    finally:
+        sample.unpersist()
+
+
+def _share_exceeded(sample: DataFrame, keys: Sequence[str], fraction: float) -> float | None:
+    """The number of sampled rows that one key may have, if the largest key has more."""
+    spark = sample.sparkSession
+    sizes = sample.rollup(F.xxhash64(*keys)).count().orderBy(F.desc("count")).take(2)
+    if len(sizes) < 2:
         return None
+    total, largest = (row["count"] / fraction for row in sizes)
+    core_share = min(total / spark.sparkContext.defaultParallelism, HOT_KEY_MAX_ROWS.of(spark))
+    share = max(core_share, HOT_KEY_MIN_ROWS.of(spark), total * SLICES_PER_SHARE / MAX_SLICES)
+    return share * fraction if largest > share else None
+
+
+def _cut(sample: DataFrame, keys: Sequence[str], order: Sequence[str], share: float) -> HotKeys | None:
+    """Thin the sample to a few rows per slice, and cut each hot key at evenly spaced ones."""
     fraction = min(1.0, SAMPLES_PER_SHARE / share)
     stride = max(1, round(share * fraction / SLICES_PER_SHARE))
     cuts = (
-        rows.select(*keys, F.struct(*order).alias("_position"))
-        .sample(fraction, SAMPLE_SEED)
+        sample.sample(fraction, CUTTING_SEED)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_position")).alias("_sample"))
+        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_sample"))
         .where(f"size(_sample) > {SLICES_PER_SHARE * stride}")
         .select(
             *keys,
@@ -81,22 +97,6 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     found = cuts.toArrow()
     if not found.num_rows:
         return None
-    fixed = rows.sparkSession.createDataFrame(found, cuts.schema).drop("_cut_count", "_has_piles")
+    fixed = sample.sparkSession.createDataFrame(found, cuts.schema).drop("_cut_count", "_has_piles")
     most_cuts = max(found["_cut_count"].to_pylist())
     return HotKeys(keys, order, fixed, most_cuts, any(found["_has_piles"].to_pylist()))
-
-
-def _share_exceeded(rows: DataFrame, keys: Sequence[str]) -> float | None:
-    """The number of rows that one key may have, if the largest key seems to have more."""
-    spark = rows.sparkSession
-    min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-    max_rows = int(spark.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
-    fraction = min(1.0, SAMPLES_PER_SHARE / min_rows)
-    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, SAMPLE_SEED)
-    counts = sample.rollup("key").count().orderBy(F.desc("count")).take(2)
-    if len(counts) < 2:
-        return None
-    total, largest = (row["count"] / fraction for row in counts)
-    core_share = min(total / spark.sparkContext.defaultParallelism, max_rows)
-    share = max(core_share, min_rows, total * SLICES_PER_SHARE / MAX_SLICES)
-    return share if largest > share else None

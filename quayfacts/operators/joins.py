@@ -1,15 +1,18 @@
-"""Joins that Spark can split on a hot key. Null matches null in them, as it does in ``groupBy``."""
+"""Joins in which no key has to fit in one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayfacts.operators.shuffles import shuffle_partitions, spread
 
-def join_groups(
-    rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join ``rows`` to a table with one row per key, such as an aggregate of them.
+# With several salts for each partition, hashing fills the partitions about evenly.
+SALTS_PER_PARTITION = 16
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a table with one row per key. Null matches null, as it does in ``groupBy``.
 
     Spark splits a skewed join only when both sides come straight from a shuffle, which an aggregate
     on the join keys does not. Null-safe keys are hashed differently, so ``groups`` is shuffled
@@ -22,18 +25,23 @@ def join_groups(
 
 
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``others``."""
+    """The rows whose key occurs in ``others``. Null matches null."""
     return join_groups(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
 def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``others``."""
+    """The rows whose key does not occur in ``others``. Null matches null."""
     return join_groups(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
-def spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Spread rows that are about to fan out over all shuffle partitions.
+def salted_join(rows: DataFrame, partners: DataFrame, key: str, max_salts: int) -> DataFrame:
+    """An inner join on keys that have very many ``partners``, shared out over all tasks.
 
-    Left alone, Spark would merge the partitions by their present size, which is still small.
+    Each partner gets one salt and each row is sent to all of them. A salt comes from the partner's
+    values and its partition: that parts copies too, and a task that is run again gives the same.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+    salts = min(max_salts, SALTS_PER_PARTITION * shuffle_partitions(rows))
+    salt = F.pmod(F.hash(*partners.columns, F.spark_partition_id()), F.lit(salts))
+    everywhere = rows.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
+    joined = spread(everywhere, key, "_salt").join(partners.withColumn("_salt", salt), [key, "_salt"])
+    return joined.drop("_salt")

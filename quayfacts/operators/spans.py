@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayfacts.operators.asof import POINT, interleave, is_history, just_after, just_before, readings
-from quayfacts.operators.joins import spread
 from quayfacts.operators.measures import count_before, first_after, last_before, max_before
 from quayfacts.operators.range_min import range_min
+from quayfacts.operators.shuffles import spread
 from quayfacts.operators.timeline import Timeline
 from quayfacts.scratch import materialize
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quayfacts.operators.hot_keys import HOT_KEY, SLICE, find_hot_keys
 from quayfacts.operators.measures import Measure
+from quayfacts.operators.shuffles import combine_copies, shuffle_once
 
 
 @dataclass(frozen=True)
@@ -16,7 +17,7 @@ class Timeline:
 
     A plain window sends all rows of a key to one task. A timeline does that only for ordinary keys.
     It cuts a hot key into slices of its order, runs the window in each slice, and corrects the
-    results with one summary row per slice. All steps on a timeline share one shuffle and one sort.
+    results with one summary row per slice. All steps on a timeline share one shuffle of the rows.
 
     Example:
         timeline = Timeline.of(sessions, ["transaction_id"], ["created_at", "id"])
@@ -40,7 +41,9 @@ class Timeline:
         """
         hot_keys = find_hot_keys(rows, keys, order)
         if hot_keys:
-            rows = hot_keys.assign_slices(_thinned(rows, copies) if hot_keys.has_piles else rows)
+            if hot_keys.has_piles:
+                rows = combine_copies(rows, copies)
+            rows = shuffle_once(hot_keys.assign_slices(rows), *keys, SLICE)
         return cls(rows, tuple(keys), tuple(order), is_sliced=hot_keys is not None)
 
     @property
@@ -79,10 +82,10 @@ class Timeline:
             f"struct({_name_list(self.order)}) AS _position",
             f"row_number() OVER ({self._window}) AS _row_number",
         )
-        summaries = hot_rows.groupBy(HOT_KEY, SLICE).agg(
+        summaries = hot_rows.groupBy(*self.keys, HOT_KEY, SLICE).agg(
             *(F.expr(f"{_fill(each.summary, name)} AS _value_{name}") for name, each in measures.items())
         )
-        across = summaries.selectExpr(
+        across = shuffle_once(summaries, HOT_KEY).selectExpr(
             HOT_KEY, SLICE, *_windows(measures, f"PARTITION BY {HOT_KEY} ORDER BY {SLICE}", "_across_")
         )
         # One row per slice, of which there are at most about MAX_SLICES.
@@ -113,9 +116,3 @@ def _fill(template: str, name: str, window: str = "") -> str:
 
 def _name_list(names: Sequence[str]) -> str:
     return ", ".join(f"`{name}`" for name in names)
-
-
-def _thinned(rows: DataFrame, copies: int) -> DataFrame:
-    """At most ``copies`` of each row, by an aggregate that combines them on the map side."""
-    counted = rows.groupBy(*rows.columns).agg(F.expr(f"least(count(*), {copies}) AS _copies"))
-    return counted.withColumn("_copies", F.expr("explode(sequence(1, _copies))")).drop("_copies")

@@ -1,5 +1,6 @@
 """Filling the timeliness table month by month."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -8,16 +9,14 @@ from pyspark.sql import functions as F
 
 from quayfacts.facts import events
 from quayfacts.files import Location
-from quayfacts.functions import month_of
-from quayfacts.operators.joins import matching
+from quayfacts.functions import month_of, time_literal
 from quayfacts.scratch import output_location
-from quayfacts.sinks import overwrite_months, stored_months
+from quayfacts.sinks import FINISHED_NOTE, overwrite_months, stored_months
 from quayfacts.snapshot import Snapshot
 
-MONTH = "event_month"
+log = logging.getLogger(__name__)
 
-# Written into a month's folder after its data. Replacing the month takes the note with it.
-FINISHED_NOTE = "_finished.json"
+MONTH = "event_month"
 
 _MEASURED_COLUMNS = (
     "origin_session_id bigint, origin_session_created_at timestamp_ntz, "
@@ -52,6 +51,7 @@ def event_timeliness_backfill(
     ]
     for start in range(0, len(pending), months_per_step):
         step = pending[start : start + months_per_step]
+        log.info("Writing %d months from %s to %s", len(step), step[0], step[-1])
         overwrite_months(_timeliness_in(snapshot, step), output, MONTH, set(step) - with_events)
         for month in step:
             _finished_note(output, month).write_note({})
@@ -59,10 +59,11 @@ def event_timeliness_backfill(
 
 
 def _timeliness_in(snapshot: Snapshot, months: Sequence[date]) -> DataFrame:
-    """Sessions of any earlier month count, but only those of the containers that have events."""
-    their_events = snapshot.events.where(month_of("created_at").isin(*months))
-    so_far = snapshot.resolved.where(month_of("created_at") <= max(months))
-    facts = events.timeliness(their_events, matching(so_far, their_events, ["transaction_id"]))
+    """Sessions of any earlier month count. The plain bounds on time let the scans skip row groups."""
+    has_begun = F.col("created_at") >= time_literal(min(months))
+    is_not_later = F.col("created_at") < F.add_months(F.lit(max(months)), 1).cast("timestamp_ntz")
+    their_events = snapshot.events.where(has_begun & is_not_later & month_of("created_at").isin(*months))
+    facts = events.timeliness(their_events, snapshot.resolved.where(is_not_later))
     return facts.withColumn(MONTH, month_of("created_at"))
 
 

@@ -4,7 +4,6 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayfacts.facts.events import is_recent, latest_run_facts, timeliness
 from quayfacts.reports import events
 from quayfacts.snapshot import Snapshot
 from quayfacts.vocabulary import DEFAULT_AS_OF
@@ -56,10 +55,7 @@ def timeliness_method_diff(
 ) -> DataFrame:
     """The recent events on which the two event fact tables disagree, for readers who switch."""
     snapshot = Snapshot(spark, source_dir)
-    recent = snapshot.events.where(is_recent(as_of))
-    return events.method_differences(
-        timeliness(recent, snapshot.resolved), latest_run_facts(recent, snapshot.resolved, as_of)
-    )
+    return events.method_differences(snapshot.events, snapshot.resolved, as_of)
 
 
 def session_yield_by_target(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ def resolved_sessions(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """All sessions at transaction level, with a shipment's scrape repeated for each member."""
-    return write_table(Snapshot(spark, source_dir).resolved, output_location(spark, output_dir))
+    resolved = Snapshot(spark, source_dir).resolved_with_repeats
+    return write_table(resolved, output_location(spark, output_dir))
 
 
 def event_timeliness(
@@ -64,5 +65,5 @@ def search_engine_facts_compat(
 ) -> DataFrame:
     """The schedule fact table for existing readers, with state attached by schedule id alone."""
     snapshot = Snapshot(spark, source_dir)
-    facts = schedule_activity.schedule_facts_by_id(snapshot.unified, snapshot.resolved)
+    facts = schedule_activity.schedule_facts_by_id(snapshot.unified_with_repeats, snapshot.resolved)
     return write_table(facts, output_location(spark, output_dir))

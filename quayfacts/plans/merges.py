@@ -104,11 +104,11 @@ def event_timeliness_restatement(
         never_restated = F.when(F.lit(False), events.boundaries())
         table.merge(snapshot.timeliness.withColumn("first_stated", never_restated))
     if revisions.has_news():
-        touched = sessions.resolve(revisions.touched_versions(), snapshot.bridge)
-        current = sessions.resolve(revisions.current(), snapshot.bridge)
+        touched = sessions.resolve(revisions.touched_versions(), snapshot.members)
+        current = sessions.resolve(revisions.current(), snapshot.members)
         changed = events.restate(events.affected_by(table.read(), touched), current)
         first_stated = F.coalesce("first_stated", "stated")
-        table.merge(changed.withColumn("first_stated", first_stated).drop("stated"))
+        table.merge(changed.withColumn("first_stated", first_stated).drop("stated"), in_place=True)
         revisions.mark_merged()
     changes = (
         table.read()
@@ -135,8 +135,8 @@ def search_engine_facts_merge(
     if not table.exists():
         table.merge(schedule_activity.schedule_facts(snapshot.unified, snapshot.resolved, "span_start"))
     if of_sessions.has_news() or of_schedules.has_news():
-        touched = materialize(_touched_schedules(of_schedules, of_sessions, snapshot.bridge))
-        current = sessions.resolve(of_sessions.current(), snapshot.bridge)
+        touched = materialize(_touched_schedules(of_schedules, of_sessions, snapshot.members))
+        current = sessions.resolve(of_sessions.current(), snapshot.members)
         their_sessions = materialize(matching(current, touched, ("transaction_id", "target_id")))
         # A schedule that moved has stored rows under transactions that it no longer covers.
         stale = matching(table.read(), of_schedules.new, SCHEDULE).select(*keys)

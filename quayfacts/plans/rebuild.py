@@ -1,40 +1,27 @@
 """Rebuilding all fact tables in one run that can be stopped and started again."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayfacts.facts import events, schedule_activity, sessions
+from quayfacts.facts import events, sessions
 from quayfacts.operators.unions import union_all
 from quayfacts.scratch import output_location
-from quayfacts.sinks import write_table
+from quayfacts.sinks import FACT_SOURCES, FactStore
 from quayfacts.snapshot import Snapshot
 from quayfacts.vocabulary import DEFAULT_AS_OF
 
-# Written into a table's folder after its data. Replacing the table takes the note with it.
-FINISHED_NOTE = "_finished.json"
+log = logging.getLogger(__name__)
 
-
-class FactTable(NamedTuple):
-    """The exports that a fact table is built from, and which of its rows found a counterpart."""
-
-    sources: tuple[str, ...]
-    is_linked: str
-
-
-_SESSIONS = ("scraping_sessions", "shipment_transactions")
-_EVENTS = (*_SESSIONS, "container_events")
-_SCHEDULES = (*_SESSIONS, "transaction_schedules", "shipment_schedules")
-
-# In the order of building.
-FACT_TABLES = {
-    "session_stats": FactTable(("scraping_sessions",), "successful_scraping_session_count > 0"),
-    "resolved_sessions": FactTable(_SESSIONS, "transaction_id IS NOT NULL"),
-    "event_timeliness": FactTable(_EVENTS, "origin_session_id IS NOT NULL"),
-    "events_facts": FactTable(_EVENTS, "origin_session_id IS NOT NULL"),
-    "search_engine_facts": FactTable(_SCHEDULES, "total_session_count > 0"),
+# The rows of each fact table that found a counterpart, in the order of building.
+LINKED_ROWS = {
+    "session_stats": "successful_scraping_session_count > 0",
+    "resolved_sessions": "transaction_id IS NOT NULL",
+    "event_timeliness": "origin_session_id IS NOT NULL",
+    "events_facts": "origin_session_id IS NOT NULL",
+    "search_engine_facts": "total_session_count > 0",
 }
 
 
@@ -43,50 +30,47 @@ def fact_tables_rebuild(
     source_dir: str,
     output_dir: str | None = None,
     as_of: date = DEFAULT_AS_OF,
-    tables: Sequence[str] = tuple(FACT_TABLES),
+    tables: Sequence[str] = tuple(LINKED_ROWS),
 ) -> DataFrame:
     """Build the fact tables, each in its own folder, and report their rows.
 
-    A table that an earlier run finished from the same input is kept. Once ``resolved_sessions`` is
+    A table that an earlier run finished from the same files is kept. Once ``resolved_sessions`` is
     stored, the later tables read it instead of expanding the shipments again.
     """
-    if not tables or not set(tables) <= FACT_TABLES.keys():
-        raise ValueError(f"tables must be some of {list(FACT_TABLES)}, not {list(tables)}.")
-    wanted = {name: table for name, table in FACT_TABLES.items() if name in tables}
-    snapshot = Snapshot(spark, source_dir)
-    snapshot.check(*(source for table in wanted.values() for source in table.sources))
-
+    if not tables or not set(tables) <= LINKED_ROWS.keys():
+        raise ValueError(f"tables must be some of {list(LINKED_ROWS)}, not {list(tables)}.")
     output = output_location(spark, output_dir)
-    stored: dict[str, DataFrame] = {}
-    for name, table in wanted.items():
-        folder = output / name
-        built_from = snapshot.sizes(*table.sources)
-        if name == "events_facts":
-            built_from["as_of"] = as_of.isoformat()
-        if (folder / FINISHED_NOTE).read_note() == built_from:
-            stored[name] = spark.read.parquet(folder.path)
+    snapshot = Snapshot(spark, source_dir, facts_dir=output.path)
+    snapshot.check(*(source for name in tables for source in FACT_SOURCES[name]))
+
+    store = FactStore(output, snapshot)
+    reports = []
+    for name in (name for name in LINKED_ROWS if name in tables):
+        parameters = {"as_of": as_of.isoformat()} if name == "events_facts" else {}
+        rows = store.read(name, **parameters)
+        if rows is None:
+            log.info("Building %s", name)
+            rows = store.write(name, _build(name, snapshot, as_of), **parameters)
         else:
-            stored[name] = write_table(_build(name, snapshot, stored, as_of), folder)
-            (folder / FINISHED_NOTE).write_note(built_from)
-    return union_all(*(_report(name, rows) for name, rows in stored.items()))
+            log.info("Keeping %s, which is finished and up to date", name)
+        reports.append(_report(name, rows))
+    return union_all(*reports)
 
 
-def _build(name: str, snapshot: Snapshot, stored: dict[str, DataFrame], as_of: date) -> DataFrame:
-    if name == "session_stats":
-        return sessions.summarize(snapshot.sessions)
-    resolved = stored.get("resolved_sessions", snapshot.resolved)
-    if name == "event_timeliness":
-        return events.timeliness(snapshot.events, resolved)
-    if name == "events_facts":
-        return events.latest_run_facts(snapshot.events, resolved, as_of)
-    if name == "search_engine_facts":
-        return schedule_activity.schedule_facts(snapshot.unified, resolved)
-    return resolved
+def _build(name: str, snapshot: Snapshot, as_of: date) -> DataFrame:
+    builders = {
+        "session_stats": lambda: sessions.summarize(snapshot.sessions),
+        "resolved_sessions": lambda: snapshot.resolved_with_repeats,
+        "event_timeliness": lambda: snapshot.timeliness,
+        "events_facts": lambda: events.latest_run_facts(snapshot.events, snapshot.resolved, as_of),
+        "search_engine_facts": lambda: snapshot.schedule_facts,
+    }
+    return builders[name]()
 
 
 def _report(name: str, rows: DataFrame) -> DataFrame:
     return rows.selectExpr(
         f"'{name}' AS fact_table",
         "count(*) AS row_count",
-        f"count_if({FACT_TABLES[name].is_linked}) AS linked_row_count",
+        f"count_if({LINKED_ROWS[name]}) AS linked_row_count",
     )

@@ -35,7 +35,7 @@ def normalize_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def session_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
     """The transaction-level runs, marked as candidates for an event's origin and previous run."""
-    runs = Snapshot(spark, source_dir).resolved.where(is_finished())
+    runs = Snapshot(spark, source_dir).resolved_with_repeats.where(is_finished())
     return runs.select("*", *sessions.candidate_times())
 
 
@@ -92,7 +92,7 @@ def event_nth_runs(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_A
 
 def unified_schedules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Both schedule tables in one transaction-level shape, with the refresh-pending flag."""
-    return Snapshot(spark, source_dir).unified
+    return Snapshot(spark, source_dir).unified_with_repeats
 
 
 def schedule_pending(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def schedule_pending(spark: SparkSession, source_dir: str) -> DataFrame:
 def schedule_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every session of each schedule's container and target, as early, in scope or late."""
     snapshot = Snapshot(spark, source_dir)
-    return schedule_activity.pair_with_sessions(snapshot.unified, snapshot.resolved)
+    return schedule_activity.pair_with_sessions(snapshot.unified_with_repeats, snapshot.resolved_with_repeats)
 
 
 def schedule_stats(spark: SparkSession, source_dir: str) -> DataFrame:

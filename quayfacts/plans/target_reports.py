@@ -16,7 +16,7 @@ def target_daily_health(spark: SparkSession, source_dir: str) -> DataFrame:
 def session_outcome_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Scrape outcomes and containers reached per context and target, with subtotals and a total."""
     snapshot = Snapshot(spark, source_dir)
-    return targets.outcome_rollup(snapshot.sessions, snapshot.bridge)
+    return targets.outcome_rollup(snapshot.sessions, snapshot.members)
 
 
 def target_outages(
@@ -27,7 +27,7 @@ def target_outages(
 ) -> DataFrame:
     """The periods in which a target was down, and how many containers each outage hit."""
     snapshot = Snapshot(spark, source_dir)
-    return targets.outages(snapshot.sessions, snapshot.bridge, min_failures, min_failure_share)
+    return targets.outages(snapshot.sessions, snapshot.members, min_failures, min_failure_share)
 
 
 def target_peak_load(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,11 +1,11 @@
 """How well and how quickly scrapes find container events."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayfacts.facts.events import detection_window, session_history, with_scope
+from quayfacts.facts.events import by_both_rules, detection_window, is_recent, session_history, with_scope
 from quayfacts.facts.sessions import with_references
 from quayfacts.functions import (
     OUTCOME_COUNTS,
@@ -215,18 +215,10 @@ def approximate_window_quantiles(timeliness: DataFrame) -> DataFrame:
     )
 
 
-def method_differences(timeliness: DataFrame, latest_run_facts: DataFrame) -> DataFrame:
-    """The events of both fact tables whose origin or previous session differs between them."""
-    newer, older = (
-        table.selectExpr(
-            "id AS event_id",
-            f"origin_session_id AS {side}_origin_id",
-            f"previous_session_id AS {side}_previous_id",
-        )
-        for side, table in (("timeliness", timeliness), ("facts", latest_run_facts))
-    )
+def method_differences(events: DataFrame, resolved: DataFrame, as_of: date) -> DataFrame:
+    """The recent events whose origin or previous session differs between the two fact tables."""
     return (
-        newer.join(older, "event_id")
+        by_both_rules(events.where(is_recent(as_of)), resolved)
         .withColumn("origin_differs", F.expr("NOT timeliness_origin_id <=> facts_origin_id"))
         .where("origin_differs OR NOT timeliness_previous_id <=> facts_previous_id")
     )

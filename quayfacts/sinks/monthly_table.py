@@ -1,5 +1,6 @@
 """A Parquet table in month folders, with merges that rewrite only the months they touch."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 from uuid import uuid4
@@ -14,6 +15,8 @@ from quayfacts.operators.joins import matching, not_matching
 from quayfacts.scratch import materialize
 from quayfacts.sinks.parquet import overwrite_months, stored_months, write_months
 
+log = logging.getLogger(__name__)
+
 
 class MonthlyTable:
     """Plain partitioned Parquet that any reader can open, kept by one writer at a time.
@@ -33,6 +36,7 @@ class MonthlyTable:
         self._entry_count = self._journal.count("*.json")
         self._entry = self._last_note("json").read_note()
         if self._entry and "staging" in self._entry and not self._last_note("published").exists():
+            log.info("Finishing a merge into %s that was stopped", folder.path)
             self._publish()
 
     def exists(self) -> bool:
@@ -52,14 +56,22 @@ class MonthlyTable:
         return self._read(self.folder)
 
     def merge(
-        self, rows: DataFrame, stale: DataFrame | None = None, batch_id: int | None = None
+        self,
+        rows: DataFrame,
+        stale: DataFrame | None = None,
+        *,
+        batch_id: int | None = None,
+        in_place: bool = False,
     ) -> None:
         """Remove the stored rows whose keys are in ``stale``, and add ``rows``.
 
         Without ``stale`` this is an upsert: ``rows`` replace the stored rows with their keys.
         ``stale`` is read twice, so it should be cheap to compute. The first merge makes the table.
+
+        ``in_place`` promises that the stale rows come with the time that they are filed under, so
+        that the other months need not be searched for them.
         """
-        rows = rows.withColumn(self.month, month_of(self.filed_by))
+        rows = self._with_month(rows)
         if not self.exists():
             write_months(rows, self.folder, self.month)
             self._record({"schema": rows.schema.jsonValue(), "batch_id": batch_id})
@@ -67,13 +79,20 @@ class MonthlyTable:
         rows = materialize(rows)
         stale = rows if stale is None else stale
         stored = self.read_with_month()
-        months = self._months_of(matching(stored, stale, self.keys).unionByName(rows))
-        if not months:
-            return
-        kept = not_matching(stored.where(F.col(self.month).isin(months)), stale, self.keys)
+        replaced = self._with_month(stale) if in_place else matching(stored, stale, self.keys)
+        months = self._months_of(replaced.select(self.month).union(rows.select(self.month)))
+        if months:
+            kept = not_matching(stored.where(F.col(self.month).isin(months)), stale, self.keys)
+            self._rewrite(months, kept.unionByName(rows), batch_id)
+
+    def _with_month(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.month, month_of(self.filed_by))
+
+    def _rewrite(self, months: list[str], rows: DataFrame, batch_id: int | None) -> None:
+        log.info("Rewriting %d months of %s", len(months), self.folder.path)
         name = f"_staging/{uuid4().hex}"
         staging = TemporaryFolder(self.folder.spark, f"{self.folder.path}/{name}", keep=True)
-        write_months(kept.unionByName(rows), staging, self.month)
+        write_months(rows, staging, self.month)
         self._record({**self._entry, "batch_id": batch_id, "staging": name, "months": months})
         self._publish()
         staging.remove()

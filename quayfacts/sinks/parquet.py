@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from quayfacts.files import Location
 
+# Written into a folder after its data. Replacing the folder takes the note with it.
+FINISHED_NOTE = "_finished.json"
+
 
 def write_table(rows: DataFrame, folder: Location, mode: str = "overwrite") -> DataFrame:
     """Write ``rows`` in one of Spark's save modes, and return them as written."""

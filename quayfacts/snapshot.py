@@ -1,15 +1,29 @@
 """One folder of exports, with the tables that most jobs derive from it."""
 
+from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from quayfacts.facts import events, schedule_activity, schedules, sessions
+from quayfacts.facts.bridge import without_piles
+from quayfacts.files import Location
+from quayfacts.settings import FACTS_DIR
+from quayfacts.sinks import FactStore
 from quayfacts.sources import Exports
 
 
 class Snapshot(Exports):
-    """The exported tables by role. A table is opened, and checked, only when it is first used."""
+    """The exported tables by role. A table is opened, and checked, only when it is first used.
+
+    A derived table is read from ``facts_dir``, or else from the folder in the session's setting
+    ``FACTS_DIR``, if it is stored there and up to date.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, facts_dir: str | None = None):
+        super().__init__(spark, source_dir)
+        facts_dir = facts_dir or spark.conf.get(FACTS_DIR, None)
+        self._store = FactStore(Location(spark, facts_dir), self) if facts_dir else None
 
     @property
     def sessions(self) -> DataFrame:
@@ -18,9 +32,14 @@ class Snapshot(Exports):
 
     @property
     def bridge(self) -> DataFrame:
-        """The members of each shipment."""
+        """The members of each shipment, as exported."""
         return self.read("shipment_transactions")
 
+    @cached_property
+    def members(self) -> DataFrame:
+        """The bridge, for rules that do not ask how often a row repeats."""
+        return without_piles(self.bridge)
+
     @property
     def events(self) -> DataFrame:
         """The container events, without their payload."""
@@ -45,20 +64,36 @@ class Snapshot(Exports):
 
     @cached_property
     def resolved(self) -> DataFrame:
-        """The sessions at transaction level."""
+        """The sessions at transaction level, for rules that do not ask how often a row repeats."""
+        return self._stored_or("resolved_sessions", lambda: sessions.resolve(self.sessions, self.members))
+
+    @property
+    def resolved_with_repeats(self) -> DataFrame:
+        """The sessions at transaction level, with one row for every bridge row."""
         return sessions.resolve(self.sessions, self.bridge)
 
     @cached_property
     def unified(self) -> DataFrame:
-        """The schedules at transaction level."""
+        """The schedules at transaction level, for rules that do not ask how often a row repeats."""
+        return schedules.unify(self.schedules, self.members)
+
+    @property
+    def unified_with_repeats(self) -> DataFrame:
+        """The schedules at transaction level, with one row for every bridge row."""
         return schedules.unify(self.schedules, self.bridge)
 
     @cached_property
     def timeliness(self) -> DataFrame:
         """The events with their origin and previous run."""
-        return events.timeliness(self.events, self.resolved)
+        return self._stored_or("event_timeliness", lambda: events.timeliness(self.events, self.resolved))
 
     @cached_property
     def schedule_facts(self) -> DataFrame:
         """The schedule fact table."""
-        return schedule_activity.schedule_facts(self.unified, self.resolved)
+        return self._stored_or(
+            "search_engine_facts", lambda: schedule_activity.schedule_facts(self.unified, self.resolved)
+        )
+
+    def _stored_or(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
+        stored = self._store.read(name) if self._store else None
+        return derive() if stored is None else stored

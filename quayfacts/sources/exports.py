@@ -13,6 +13,7 @@ class Exports:
         self.spark = spark
         self._folder = Location(spark, source_dir)
         self._tables: dict[str, DataFrame] = {}
+        self._fingerprints: dict[str, int] = {}
 
     def read(self, table: str) -> DataFrame:
         """The declared columns of a table, after a check that its files have them."""
@@ -40,9 +41,20 @@ class Exports:
         return reader.parquet(f"{parent}/{{{name}}}")
 
     def sizes(self, *tables: str) -> dict[str, int]:
-        """The bytes in each table: a cheap way to notice that an export has been replaced."""
+        """The bytes in each table, which a copy of it has too."""
         return {table: self._locate(table).size() for table in tables}
 
+    def fingerprints(self, *tables: str) -> dict[str, int]:
+        """For each table, a number that changes when a file is added, removed or written again.
+
+        It is a hash of the files' names, sizes and times. No file is opened.
+        """
+        for table in set(tables) - self._fingerprints.keys():
+            files = self.spark.read.format("binaryFile").load(self._locate(table).path)
+            hashed = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))")
+            self._fingerprints[table] = hashed.first()[0]
+        return {table: self._fingerprints[table] for table in tables}
+
     def _locate(self, table: str) -> Location:
         for name in (f"{table}.parquet", table):
             location = self._folder / name

@@ -31,15 +31,15 @@ def stream_event_timeliness(
     output = output_location(spark, output_dir)
     events = snapshot.stream("container_events", files_per_batch)
     sessions = snapshot.stream("scraping_sessions", files_per_batch).where(is_finished())
-    runs = BatchLog(output / "runs", resolve(sessions, snapshot.bridge).schema)
+    runs = BatchLog(output / "runs", resolve(sessions, snapshot.members).schema)
     table = MonthlyTable(output / "table", ["id"], "event_month", "created_at")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         new_events = batch.where("is_event").select(*events.columns).distinct()
-        new_runs = runs.append(resolve(batch.where("NOT is_event"), snapshot.bridge), batch_id)
+        new_runs = runs.append(resolve(batch.where("NOT is_event"), snapshot.members), batch_id)
         if table.exists():
             stored = affected_by(table.read(), new_runs).join(new_events, "id", "left_anti")
-            table.merge(restate(union_all(new_events, stored), runs.read()).drop("stated"))
+            table.merge(restate(union_all(new_events, stored), runs.read()).drop("stated"), in_place=True)
         else:
             table.merge(timeliness(new_events, new_runs))
 

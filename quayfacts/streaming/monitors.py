@@ -14,7 +14,7 @@ from quayfacts.reports import targets
 from quayfacts.scratch import materialize, output_location
 from quayfacts.sinks import MonthlyTable, pin_settings
 from quayfacts.snapshot import Snapshot
-from quayfacts.streaming.runner import first_arrivals, run_stream, with_stored_rows
+from quayfacts.streaming.runner import first_arrivals, run_stream, stored_rows
 from quayfacts.vocabulary import ENTITY, SERIES
 
 _BURST_AS_SPAN = {"burst_start": "span_start", "burst_end": "span_end"}
@@ -39,9 +39,10 @@ def stream_target_hourly_health(
         if table.has_batch(batch_id):
             return
         added = targets.hourly_outcomes(first_arrivals(batch, batch_id, output))
-        hours = with_stored_rows(added, table).groupBy(*table.keys).agg(*sums_of(*OUTCOME_COUNTS))
+        parts = added.unionByName(stored_rows(table, added))
+        hours = parts.groupBy(*table.keys).agg(*sums_of(*OUTCOME_COUNTS))
         is_down = targets.seems_down(min_failures, min_failure_share)
-        table.merge(hours.withColumn("is_down", is_down), batch_id=batch_id)
+        table.merge(hours.withColumn("is_down", is_down), batch_id=batch_id, in_place=True)
 
     run_stream(targets.at_known_targets(arriving), output, apply_batch, poll_every)
     return table.read()
@@ -67,10 +68,11 @@ def stream_failure_alerts(
     alerts = MonthlyTable(output / "table", SERIES, "last_failed_month", "last_failed_at")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        tails = materialize(_since_last_finished(with_stored_rows(batch, remembered)))
+        stored = stored_rows(remembered, batch)
+        tails = materialize(_since_last_finished(batch.unionByName(stored)))
         raised = _open_failures(tails).where(F.col("failed_count") >= min_failures)
         alerts.merge(raised, stale=tails, batch_id=batch_id)
-        remembered.merge(tails, batch_id=batch_id)
+        remembered.merge(tails, stale=stored, batch_id=batch_id, in_place=True)
 
     decided = in_series(arriving.where(is_failed() | is_finished()), is_failed().alias("failed"))
     run_stream(decided, output, apply_batch, poll_every)
@@ -105,7 +107,7 @@ def stream_scrape_bursts(
         if table.exists():
             nearby = materialize(_within_reach(table.read(), parts, max_gap))
             parts = union_all(parts, nearby)
-        table.merge(_merge_bursts(parts, max_gap), stale=nearby, batch_id=batch_id)
+        table.merge(_merge_bursts(parts, max_gap), stale=nearby, batch_id=batch_id, in_place=True)
 
     scrapes = with_references(arriving).where("entity_id IS NOT NULL")
     scrapes = scrapes.select(*ENTITY, "id", "created_at", is_failed().alias("failed"))

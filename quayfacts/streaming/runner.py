@@ -1,5 +1,6 @@
 """Running a stream into stored tables."""
 
+import logging
 from collections.abc import Callable
 from datetime import timedelta
 
@@ -10,6 +11,8 @@ from quayfacts.operators.joins import matching
 from quayfacts.scratch import materialize, scratch_scope
 from quayfacts.sinks import BatchLog, MonthlyTable
 
+log = logging.getLogger(__name__)
+
 # The id of the empty batch that sets up the tables of a stream that has had no files yet.
 SETUP_BATCH = -1
 
@@ -23,6 +26,7 @@ def run_stream(
     """Feed ``rows`` to ``apply_batch``, which may be given the last batch again after a stop."""
 
     def apply_and_clean_up(batch: DataFrame, batch_id: int) -> None:
+        log.info("Applying batch %d to %s", batch_id, output.path)
         with scratch_scope():
             apply_batch(batch, batch_id)
 
@@ -42,9 +46,8 @@ def first_arrivals(sessions: DataFrame, batch_id: int, output: Location) -> Data
     return seen.append(seen.unseen(sessions, batch_id), batch_id)
 
 
-def with_stored_rows(arrived: DataFrame, table: MonthlyTable) -> DataFrame:
-    """``arrived`` together with the stored rows of the same keys, ready to be combined."""
+def stored_rows(table: MonthlyTable, arrived: DataFrame) -> DataFrame:
+    """The stored rows that have a key of ``arrived``, in its columns, from one scan of the table."""
     if not table.exists():
-        return arrived
-    arrived = materialize(arrived)
-    return arrived.unionByName(matching(table.read(), arrived, table.keys).select(*arrived.columns))
+        return arrived.limit(0)
+    return materialize(matching(table.read(), arrived, table.keys).select(*arrived.columns))

@@ -13,7 +13,7 @@ from quayfacts.operators.versions import newest_versions
 from quayfacts.scratch import materialize, output_location
 from quayfacts.sinks import MonthlyTable
 from quayfacts.snapshot import Snapshot
-from quayfacts.streaming.runner import run_stream
+from quayfacts.streaming.runner import run_stream, stored_rows
 from quayfacts.vocabulary import SCHEDULE
 
 
@@ -36,8 +36,8 @@ def stream_schedule_state(
         table.merge(_state(snapshot.schedules))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = matching(table.read(), batch, SCHEDULE)
-        table.merge(newest_versions(stored, batch, SCHEDULE), batch_id=batch_id)
+        stored = stored_rows(table, batch)
+        table.merge(newest_versions(stored, batch, SCHEDULE), stored, batch_id=batch_id, in_place=True)
 
     run_stream(_state(arriving), output, apply_batch, poll_every)
     return table.read().drop("created_at")
@@ -64,10 +64,10 @@ def stream_refresh_delay(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         stored = table.read().withColumnRenamed(FIRST_SESSION_WHEN_DUE, "served_at")
         lookup = ("transaction_id", "target_id")
-        relevant = materialize(matching(resolve(batch, snapshot.bridge), stored, lookup))
+        relevant = materialize(matching(resolve(batch, snapshot.members), stored, lookup))
         served = with_first_session_when_due(matching(stored, relevant, lookup), relevant)
         sooner = served.where(f"NOT least({FIRST_SESSION_WHEN_DUE}, served_at) <=> served_at")
-        table.merge(_with_refresh_state(sooner.drop("served_at")), batch_id=batch_id)
+        table.merge(_with_refresh_state(sooner.drop("served_at")), batch_id=batch_id, in_place=True)
 
     run_stream(arriving, output, apply_batch, poll_every)
     return table.read().select(

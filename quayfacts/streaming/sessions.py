@@ -8,7 +8,7 @@ from quayfacts.facts.sessions import combine_summaries, resolve, summarize
 from quayfacts.scratch import output_location
 from quayfacts.sinks import BatchLog, MonthlyTable
 from quayfacts.snapshot import Snapshot
-from quayfacts.streaming.runner import first_arrivals, run_stream, with_stored_rows
+from quayfacts.streaming.runner import first_arrivals, run_stream, stored_rows
 from quayfacts.vocabulary import SERIES
 
 
@@ -50,7 +50,8 @@ def stream_session_stats(
         if table.has_batch(batch_id):
             return
         added = summarize(first_arrivals(batch, batch_id, output), may_repeat=False)
-        table.merge(combine_summaries(with_stored_rows(added, table)), batch_id=batch_id)
+        stored = stored_rows(table, added)
+        table.merge(combine_summaries(added.unionByName(stored)), stored, batch_id=batch_id, in_place=True)
 
     run_stream(arriving.drop("_export_timestamp"), output, apply_batch, poll_every)
     return table.read()

@@ -11,8 +11,8 @@ from pathlib import Path
 
 import pytest
 
-from quayfacts.operators.hot_keys import MAX_ROWS_SETTING, MIN_ROWS_SETTING
 from quayfacts.session import session_builder
+from quayfacts.settings import HOT_KEY_MAX_ROWS, HOT_KEY_MIN_ROWS, LARGE_SHIPMENT_ROWS
 from tests.support.exports import OddRows, write_exports
 from tests.support.stops import Stops
 
@@ -45,8 +45,9 @@ def spark():
 def sliced_spark(spark):
     """A session that treats small tables like huge ones: it cuts keys and shuffles every join."""
     session = spark.newSession()
-    session.conf.set(MIN_ROWS_SETTING, "12")
-    session.conf.set(MAX_ROWS_SETTING, "12")
+    session.conf.set(HOT_KEY_MIN_ROWS.name, "12")
+    session.conf.set(HOT_KEY_MAX_ROWS.name, "12")
+    session.conf.set(LARGE_SHIPMENT_ROWS.name, "3")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 

@@ -93,7 +93,8 @@ class OddRows:
         sessions = [self._session(self.FIRST_ID + number) for number in range(900)]
         of_transactions = [self._schedule(number) for number in range(90)]
         of_shipments = [self._schedule(number) for number in range(40)]
-        bridge = members(1, 1, 2, 2, 3) + members(2, 1) + members(3, 3, 4) + members(-7, 9) + members(8, 4, 5)
+        shipments = {1: (1, 2, 2, 2, 3), 2: (1, 1), 3: (3, 4), -7: (9,), 8: (4, 5)}
+        bridge = [row for shipment_id, ids in shipments.items() for row in members(shipment_id, *ids)]
         return {
             "scraping_sessions": self._with_copies(sessions) + [self._pile(sessions)] * 120,
             "shipment_transactions": bridge,

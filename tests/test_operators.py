@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from quayfacts.operators import measures
 from quayfacts.operators.components import component_roots
 from quayfacts.operators.distribution import describe_values
-from quayfacts.operators.hot_keys import HOT_KEY, MAX_ROWS_SETTING, SLICE, find_hot_keys
+from quayfacts.operators.hot_keys import HOT_KEY, SLICE, find_hot_keys
 from quayfacts.operators.range_min import range_min
 from quayfacts.operators.ranking import top_rows
 from quayfacts.operators.timeline import Timeline
+from quayfacts.settings import HOT_KEY_MAX_ROWS
 from tests.support.results import rows_of, tuples_of
 
 
@@ -69,7 +70,7 @@ def test_every_measure_agrees_with_a_loop_over_the_rows(spark, sliced_spark, cut
 
 def test_a_key_with_a_third_of_the_rows_is_cut_into_small_slices_and_the_others_are_not(spark):
     session = spark.newSession()
-    session.conf.set(MAX_ROWS_SETTING, "60000")
+    session.conf.set(HOT_KEY_MAX_ROWS.name, "60000")
     rows = session.range(900_000).selectExpr("if(id < 300000, -1, id DIV 10) AS key", "id")
     sliced = find_hot_keys(rows, ["key"], ["id"]).assign_slices(rows).where(F.isnotnull(HOT_KEY))
     sizes = tuples_of(sliced.groupBy("key", SLICE).count(), "key", "count")
