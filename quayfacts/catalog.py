@@ -1,10 +1,7 @@
-"""All jobs by name, and the plain SQL that states what most of them return."""
+"""All jobs by name."""
 
 import inspect
-import re
 from collections.abc import Callable
-from functools import cache
-from importlib import resources
 
 from pyspark.sql import DataFrame
 
@@ -27,9 +24,22 @@ from quayfacts.streaming import events, monitors, schedules, sessions
 Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (
-    *(fact_tables, rebuild, merges, backfill, quality, steps),
-    *(event_reports, schedule_reports, target_reports, series_reports, entity_reports, models),
-    *(sessions, events, schedules, monitors),
+    fact_tables,
+    rebuild,
+    merges,
+    backfill,
+    quality,
+    steps,
+    event_reports,
+    schedule_reports,
+    target_reports,
+    series_reports,
+    entity_reports,
+    models,
+    sessions,
+    events,
+    schedules,
+    monitors,
 )
 
 # Every public function of a job module is a job.
@@ -39,27 +49,3 @@ JOBS: dict[str, Job] = {
     for name, member in vars(module).items()
     if inspect.isfunction(member) and inspect.getmodule(member) is module and not name.startswith("_")
 }
-
-
-@cache
-def sql_files() -> dict[str, str]:
-    """The text of each file in the jobs' ``sql`` folders, by the name of what it computes."""
-    return {
-        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
-        for package in ("quayfacts.plans", "quayfacts.streaming")
-        for file in (resources.files(package) / "sql").iterdir()
-    }
-
-
-def definition(name: str) -> str:
-    """One DuckDB statement, over views named after the exported tables, for a job's result.
-
-    Definitions are written for clarity, not speed, and the tests hold the jobs to them. A file
-    names those it builds on in lines like ``-- uses: a, b``, and they are put in front of it here.
-    With ``a as t``, the definitions after it read ``a`` in place of the exported table ``t``.
-    """
-    text = sql_files()[name]
-    lines = re.findall(r"^-- uses: (.+)$", text, re.MULTILINE)
-    uses = [use.split(" as ") for line in lines for use in line.split(", ")]
-    prelude = ",\n".join(f"{use[-1]} AS (\n{definition(use[0])})" for use in uses)
-    return f"WITH {prelude}\nSELECT * FROM (\n{text})" if uses else text

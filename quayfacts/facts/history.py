@@ -1,6 +1,6 @@
 """How sessions and schedules change from one export to the next."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayfacts.operators.measures import count_before, first_after, last_before
@@ -11,12 +11,14 @@ from quayfacts.vocabulary import SCHEDULE
 TRACKED = ("status", "terminated_at", "termination_code", "next_refresh_at", "last_refresh_at")
 
 
-def with_merge_action(current: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Mark current sessions as inserted, updated or unchanged against their one snapshot row.
+def content_of(rows: DataFrame) -> Column:
+    """A struct of all that a row says. A newer ``_export_timestamp`` alone is no change."""
+    return F.struct(*(name for name in rows.columns if name != "_export_timestamp"))
 
-    A newer ``_export_timestamp`` alone is no change.
-    """
-    content = F.struct(*(name for name in current.columns if name != "_export_timestamp"))
+
+def with_merge_action(current: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Mark current sessions as inserted, updated or unchanged against their one snapshot row."""
+    content = content_of(current)
     action = (
         F.when(F.isnull("before"), "inserted")
         .when(content == F.col("before"), "unchanged")
@@ -54,8 +56,11 @@ def all_versions(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
 
 def _as_history(exports: DataFrame, version_number: str, valid_to: str) -> DataFrame:
     return exports.selectExpr(
-        *("schedule_kind", "schedule_id", f"int({version_number}) AS version_number"),
+        "schedule_kind",
+        "schedule_id",
+        f"int({version_number}) AS version_number",
         *TRACKED,
-        *("_export_timestamp AS valid_from", f"{valid_to} AS valid_to"),
+        "_export_timestamp AS valid_from",
+        f"{valid_to} AS valid_to",
         "created_at",
     )

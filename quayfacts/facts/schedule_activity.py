@@ -62,8 +62,16 @@ def pair_with_sessions(unified: DataFrame, resolved: DataFrame) -> DataFrame:
         paired.withColumn("punctuality", punctuality)
         .unionByName(not_matching(schedules, sessions, LOOKUP), allowMissingColumns=True)
         .select(
-            *("schedule_kind", "schedule_id", "transaction_id", "target_type", "target_id"),
-            *("context", "session_id", "session_created_at", "session_status", "punctuality"),
+            "schedule_kind",
+            "schedule_id",
+            "transaction_id",
+            "target_type",
+            "target_id",
+            "context",
+            "session_id",
+            "session_created_at",
+            "session_status",
+            "punctuality",
             F.when(scraped_at >= F.col("next_refresh_at"), scraped_at).alias(
                 "session_after_next_refresh_created_at"
             ),

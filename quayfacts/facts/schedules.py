@@ -21,9 +21,21 @@ def stack(transaction_schedules: DataFrame, shipment_schedules: DataFrame) -> Da
 def unify(schedules: DataFrame, bridge: DataFrame) -> DataFrame:
     """Stacked schedules at transaction level: a shipment's schedule is repeated for each member."""
     return expand_shipments(schedules, bridge).select(
-        *("schedule_kind", "schedule_id", "created_at", "target_id", "target_type", "search_type"),
-        *("status", "transaction_id", "terminated_at", "termination_code", "context"),
-        *("derived_from_shipment", "_export_timestamp", "next_refresh_at", "last_refresh_at"),
+        "schedule_kind",
+        "schedule_id",
+        "created_at",
+        "target_id",
+        "target_type",
+        "search_type",
+        "status",
+        "transaction_id",
+        "terminated_at",
+        "termination_code",
+        "context",
+        "derived_from_shipment",
+        "_export_timestamp",
+        "next_refresh_at",
+        "last_refresh_at",
         is_refresh_pending().alias("is_refresh_pending"),
     )
 

@@ -32,8 +32,14 @@ def in_series(sessions: DataFrame, *columns: Column | str) -> DataFrame:
 def normalize(sessions: DataFrame) -> DataFrame:
     """Every session row with typed references, and the times at which it can bound an event."""
     return with_references(sessions).select(
-        *("id", "created_at", "context", "status"),
-        *("target_type", "target_id", "entity_type", "entity_id"),
+        "id",
+        "created_at",
+        "context",
+        "status",
+        "target_type",
+        "target_id",
+        "entity_type",
+        "entity_id",
         *candidate_times(),
         "_export_timestamp",
     )
@@ -54,8 +60,14 @@ def resolve(sessions: DataFrame, bridge: DataFrame, *extra: str) -> DataFrame:
     Nothing is deduplicated. ``extra`` names further columns to keep, such as ``target_type``.
     """
     return expand_shipments(with_references(sessions), bridge).select(
-        *("created_at", "id", "context", "status", "target_id"),
-        *("transaction_id", "derived_from_shipment", *extra),
+        "created_at",
+        "id",
+        "context",
+        "status",
+        "target_id",
+        "transaction_id",
+        "derived_from_shipment",
+        *extra,
     )
 
 

@@ -30,7 +30,9 @@ def cluster_outcomes(schedule_facts: DataFrame, k: int, seed: int) -> DataFrame:
     """
     points = materialize(
         schedule_facts.where("total_session_count > 0").selectExpr(
-            *("schedule_kind", "schedule_id", "transaction_id"),
+            "schedule_kind",
+            "schedule_id",
+            "transaction_id",
             *(f"{name}_session_count / total_session_count AS {name}_share" for name in _COUNTED),
         )
     )

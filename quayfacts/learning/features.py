@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quayfacts.facts.bridge import with_member_count
 from quayfacts.facts.sessions import with_references
 from quayfacts.functions import is_failed, is_finished, is_successful, time_literal
-from quayfacts.operators.asof import as_of_join, just_before
+from quayfacts.operators.asof import look_back
 from quayfacts.operators.measures import count_before, last_before, recent_before, sum_before
 from quayfacts.scratch import materialize
 from quayfacts.vocabulary import SCOPES, SERIES, TARGET
@@ -39,13 +39,9 @@ def failure_examples(sessions: DataFrame) -> tuple[DataFrame, list[str]]:
         *SERIES, "created_at", "id", is_failed().cast("int").alias("failed")
     )
     attempt = F.struct("created_at", "failed")
-    began = just_before("created_at")
-    with_series = as_of_join(
-        decided.distinct(),
+    with_series = look_back(
         decided,
         SERIES,
-        began,
-        distinct=True,
         series_recent=recent_before(attempt, 2),
         series_sessions=count_before(),
         series_failures=sum_before("failed"),
@@ -56,12 +52,9 @@ def failure_examples(sessions: DataFrame) -> tuple[DataFrame, list[str]]:
         "log_minutes_since_last": F.log1p(60 * _hours_since("get(series_recent, 0).created_at")),
         "series_failure_rate": _failure_rate("series", SERIES_PRIOR_SESSIONS),
     }
-    with_target = as_of_join(
+    with_target = look_back(
         materialize(with_series.withColumns(of_series).select(*decided.columns, *of_series)),
-        decided.select(*TARGET, "created_at", "id", "failed"),
         TARGET,
-        began,
-        distinct=True,
         target_recent=recent_before(attempt, RECENT_TARGET_SESSIONS),
         target_sessions=count_before(),
         target_failures=sum_before("failed"),
@@ -93,13 +86,8 @@ def yield_examples(
         .join(finds, "id", "left")
         .withColumn("found_in_time", F.col("found_at") < time_literal(cutoff))
     )
-    with_series = as_of_join(
-        labelled,
-        labelled.select(*SERIES, "created_at", "id"),
-        SERIES,
-        just_before("created_at"),
-        last_success_at=last_before("created_at"),
-        earlier_successes=count_before(),
+    with_series = look_back(
+        labelled, SERIES, last_success_at=last_before("created_at"), earlier_successes=count_before()
     )
     can_match = F.col("context").isin(*SCOPES) & F.expr(
         "entity_id IS NOT NULL AND target_id IS NOT NULL AND NOT member_count <=> 0"
@@ -123,7 +111,8 @@ def _examples(
         F.expr(f"{outcome} AS outcome"),
         F.expr(f"double({label}) AS label"),
         F.concat_ws(" ", *TARGET).alias("target"),
-        *("context", "entity_type"),
+        "context",
+        "entity_type",
         *(F.coalesce(number.cast("double"), F.lit(0.0)).alias(name) for name, number in numbers.items()),
     )
     return examples, [*CATEGORIES, *numbers]

@@ -45,7 +45,8 @@ def forecast_load(sessions: DataFrame, cutoff: date, horizon_days: int) -> DataF
         .where("has_history")
         .withColumn("ahead", F.expr(f"explode(sequence(0, {horizon_days - 1}))"))
         .select(
-            *("target_type", "target_id"),
+            "target_type",
+            "target_id",
             F.date_add(F.lit(cutoff), "ahead").alias("day"),
             F.expr("coalesce(counts[ahead], 0) AS actual_count"),
             F.expr(f"coalesce(counts[ahead % {WEEK} - {WEEK}], 0) AS baseline_count"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayfacts.functions.columns import all_set, as_column
-from quayfacts.operators.measures import Measure
+from quayfacts.operators.measures import Measure, last_before
 from quayfacts.operators.timeline import Timeline
 
 # Columns of an interleaved timeline, both null on history rows: the point's columns other than
@@ -62,9 +62,12 @@ def interleave(
     payload = F.struct(*(name for name in points.columns if name not in keys))
     places = [
         F.named_struct(
-            *(F.lit("created_at"), time),
-            *(F.lit("_tie_rank"), F.lit(rank)),
-            *(F.lit(INSTANT), F.lit(index)),
+            F.lit("created_at"),
+            time,
+            F.lit("_tie_rank"),
+            F.lit(rank),
+            F.lit(INSTANT),
+            F.lit(index),
         )
         for index, (time, rank) in enumerate(instants)
     ]
@@ -99,6 +102,19 @@ def as_of_join(
     return points_of(_scan_history(timeline, measures, distinct), *measures)
 
 
+def look_back(rows: DataFrame, keys: Sequence[str], **measures: Measure) -> DataFrame:
+    """Each distinct row, with measures of the rows of its key that were created strictly earlier.
+
+    This is the as-of join of a history with itself, at half the rows. Null keys form groups.
+    """
+    timeline = Timeline.of(rows, keys, ("created_at", "id")).distinct()
+    timeline = timeline.scan(_previous_at=last_before("created_at"), **measures)
+    # Of several simultaneous rows only the first sees none of the others, so all take its view.
+    own_view = F.when(F.expr("NOT _previous_at <=> created_at"), F.struct(*measures))
+    seen = timeline.scan(_view=last_before(own_view)).rows
+    return seen.withColumn("_view", F.coalesce(own_view, "_view")).select(*rows.columns, "_view.*")
+
+
 def interval_join(
     points: DataFrame,
     history: DataFrame,

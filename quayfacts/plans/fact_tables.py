@@ -32,14 +32,17 @@ def event_timeliness(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each event with the successful scrape that found it, and the run before that one."""
-    return write_table(Snapshot(spark, source_dir).timeliness, output_location(spark, output_dir))
+    snapshot = Snapshot(spark, source_dir)
+    facts = events.timeliness(snapshot.events, snapshot.resolved)
+    return write_table(facts, output_location(spark, output_dir))
 
 
 def event_timeliness_compat(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Event timeliness for existing readers, with the event's own id as previous_session_id."""
-    facts = events.with_event_id_as_previous(Snapshot(spark, source_dir).timeliness)
+    snapshot = Snapshot(spark, source_dir)
+    facts = events.with_event_id_as_previous(events.timeliness(snapshot.events, snapshot.resolved))
     return write_table(facts, output_location(spark, output_dir))
 
 
@@ -56,7 +59,8 @@ def search_engine_facts(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Sessions by punctuality and outcome, refresh rate and delay, per schedule and transaction."""
-    facts = Snapshot(spark, source_dir).schedule_facts
+    snapshot = Snapshot(spark, source_dir)
+    facts = schedule_activity.schedule_facts(snapshot.unified, snapshot.resolved)
     return write_table(facts, output_location(spark, output_dir))
 
 

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quayfacts.files import Location
-from quayfacts.reports import quality
+from quayfacts.reports import changes, quality
 from quayfacts.scratch import output_location
 from quayfacts.sinks import write_table
 from quayfacts.snapshot import Snapshot
 from quayfacts.sources import SNAPSHOT_TABLES
+from quayfacts.sources.schemas import EVENTS_WITH_PAYLOAD
 
 
 def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -34,6 +35,15 @@ def schedule_quarantine(
     return _split(judged, output_location(spark, output_dir), "schedule_kind", "schedule_id")
 
 
+def event_quarantine(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Split the events into the folders clean and quarantine, and list every rule broken.
+
+    This finds events that no scrape can match, and repeats that would weigh twice in timeliness.
+    """
+    events = Snapshot(spark, source_dir).read_as("container_events", EVENTS_WITH_PAYLOAD)
+    return _split(quality.judge_events(events), output_location(spark, output_dir), "id AS event_id")
+
+
 def bridge_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per shipment: missing or repeated bridge rows, shared members, and the rows it fans out to."""
     snapshot = Snapshot(spark, source_dir)
@@ -41,6 +51,12 @@ def bridge_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.audit_bridge(snapshot.bridge, snapshot.sessions, schedules)
 
 
+def session_changes_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each day's export did to the known sessions, and how far back its news reached."""
+    snapshot = Snapshot(spark, source_dir)
+    return changes.changes_per_export_day(snapshot.sessions, snapshot.session_updates)
+
+
 def _split(judged: DataFrame, output: Location, *identity: str) -> DataFrame:
     write_table(judged.where("size(broken_rules) = 0").drop("broken_rules"), output / "clean")
     quarantined = write_table(judged.where("size(broken_rules) > 0"), output / "quarantine")

@@ -7,7 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from quayfacts.facts import events, sessions
+from quayfacts.files import Location
 from quayfacts.operators.unions import union_all
+from quayfacts.reports.reconciliation import reconcile
 from quayfacts.scratch import output_location
 from quayfacts.sinks import FACT_SOURCES, FactStore
 from quayfacts.snapshot import Snapshot
@@ -40,21 +42,38 @@ def fact_tables_rebuild(
     if not tables or not set(tables) <= LINKED_ROWS.keys():
         raise ValueError(f"tables must be some of {list(LINKED_ROWS)}, not {list(tables)}.")
     output = output_location(spark, output_dir)
-    snapshot = Snapshot(spark, source_dir, facts_dir=output.path)
-    snapshot.check(*(source for name in tables for source in FACT_SOURCES[name]))
+    facts = _bring_up_to_date(Snapshot(spark, source_dir, output.path), output, as_of, tables)
+    return union_all(*(_report(name, rows) for name, rows in facts.items()))
+
 
+def fact_tables_audit(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Check that the stored fact tables add up to the exports, before readers are pointed at them.
+
+    ``output_dir`` is the folder of ``fact_tables_rebuild``. Tables that it lacks are built first.
+    """
+    output = output_location(spark, output_dir)
+    snapshot = Snapshot(spark, source_dir, output.path)
+    facts = _bring_up_to_date(snapshot, output, as_of, tuple(LINKED_ROWS))
+    return reconcile(facts, snapshot.sessions, snapshot.events, snapshot.schedules)
+
+
+def _bring_up_to_date(
+    snapshot: Snapshot, output: Location, as_of: date, tables: Sequence[str]
+) -> dict[str, DataFrame]:
+    snapshot.check(*(source for name in tables for source in FACT_SOURCES[name]))
     store = FactStore(output, snapshot)
-    reports = []
+    facts = {}
     for name in (name for name in LINKED_ROWS if name in tables):
         parameters = {"as_of": as_of.isoformat()} if name == "events_facts" else {}
-        rows = store.read(name, **parameters)
-        if rows is None:
+        facts[name] = store.read(name, **parameters)
+        if facts[name] is None:
             log.info("Building %s", name)
-            rows = store.write(name, _build(name, snapshot, as_of), **parameters)
+            facts[name] = store.write(name, _build(name, snapshot, as_of), **parameters)
         else:
             log.info("Keeping %s, which is finished and up to date", name)
-        reports.append(_report(name, rows))
-    return union_all(*reports)
+    return facts
 
 
 def _build(name: str, snapshot: Snapshot, as_of: date) -> DataFrame:

@@ -42,7 +42,11 @@ def session_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
 def scoped_events(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Each event with the scope and target it is matched on, flagged if it is of the last year."""
     return events.with_scope(Snapshot(spark, source_dir).events).select(
-        *("id", "created_at", "transaction_id", "scope", "target_id"),
+        "id",
+        "created_at",
+        "transaction_id",
+        "scope",
+        "target_id",
         events.is_recent(as_of).alias("is_recent"),
     )
 
@@ -84,8 +88,11 @@ def event_nth_runs(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_A
         events.latest_two_runs(snapshot.events, snapshot.resolved, as_of)
         .selectExpr("id AS event_id", "posexplode(runs) AS (place, run)")
         .selectExpr(
-            *("event_id", "place + 1 AS run_rank", "run.id AS session_id"),
-            *("run.created_at AS session_created_at", "run.succeeded"),
+            "event_id",
+            "place + 1 AS run_rank",
+            "run.id AS session_id",
+            "run.created_at AS session_created_at",
+            "run.succeeded",
         )
     )
 
@@ -98,7 +105,11 @@ def unified_schedules(spark: SparkSession, source_dir: str) -> DataFrame:
 def schedule_pending(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each schedule awaits a refresh, beside the columns that decide it."""
     return Snapshot(spark, source_dir).schedules.select(
-        *("schedule_kind", "schedule_id", "status", "next_refresh_at", "last_refresh_at"),
+        "schedule_kind",
+        "schedule_id",
+        "status",
+        "next_refresh_at",
+        "last_refresh_at",
         schedules.is_refresh_pending().alias("is_refresh_pending"),
     )
 

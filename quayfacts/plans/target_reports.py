@@ -30,6 +30,18 @@ def target_outages(
     return targets.outages(snapshot.sessions, snapshot.members, min_failures, min_failure_share)
 
 
+def outage_delayed_events(
+    spark: SparkSession,
+    source_dir: str,
+    min_failures: int = targets.DOWN_MIN_FAILURES,
+    min_failure_share: float = targets.DOWN_MIN_FAILURE_SHARE,
+) -> DataFrame:
+    """What each outage cost: the events that may have waited for it to end, and for how long."""
+    snapshot = Snapshot(spark, source_dir)
+    outages = targets.outages(snapshot.sessions, snapshot.members, min_failures, min_failure_share)
+    return targets.events_across_outages(outages, snapshot.timeliness)
+
+
 def target_peak_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each target's busiest sliding hour per day, to compare with its rate limits."""
     return targets.peak_load(Snapshot(spark, source_dir).sessions)

@@ -70,7 +70,8 @@ def heavy_entities(sessions: DataFrame, min_share: float) -> DataFrame:
         )
         .withColumn("context_row_count", F.sum("row_count").over(Window.partitionBy("context")))
         .selectExpr(
-            *("context", "entity_type"),
+            "context",
+            "entity_type",
             "inline(candidates) AS (entity_id, approx_row_count)",
             "context_row_count",
         )
@@ -125,7 +126,9 @@ def histories(resolved: DataFrame, events: DataFrame, unified: DataFrame) -> Dat
         "transaction_id",
         F.expr("earlier + 1 AS entry_number"),
         F.try_element_at(entry_types, "type_number").alias("entry_type"),
-        *("entry_id", "entry_at", "detail"),
+        "entry_id",
+        "entry_at",
+        "detail",
         seconds_between("previous_at", "entry_at").alias("gap_seconds"),
     )
 

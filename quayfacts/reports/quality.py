@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayfacts.facts.bridge import FOR_A_SHIPMENT, memberships, with_member_count
+from quayfacts.facts.events import with_scope
 from quayfacts.facts.schedules import schedule_scope
 from quayfacts.functions import names_where, status_in, sums_of
 from quayfacts.operators.joins import join_groups
 from quayfacts.operators.unions import union_all
+from quayfacts.scratch import materialize
 from quayfacts.vocabulary import SCOPES, SESSION_STATUSES, TERMINATED
 
 
@@ -77,6 +79,25 @@ def judge_schedules(schedules: DataFrame, bridge: DataFrame) -> DataFrame:
     return _judge(schedules, bridge, rules)
 
 
+def judge_events(events_with_payload: DataFrame) -> DataFrame:
+    """Each event, without its payload, with the array of its ``broken_rules``.
+
+    An event was recorded again if one with a smaller id equals it in all else. Payloads are compared
+    by a SHA-256 of their whole text, so that they are read once and never shuffled.
+    """
+    events = materialize(events_with_payload.withColumn("data", F.unhex(F.sha2("data", 256))))
+    content = [name for name in events.columns if name != "id"]
+    repeated = events.groupBy(*content).agg(F.min("id").alias("first_id"), F.count("*").alias("records"))
+    rules = {
+        "unknown_source": "scope IS NULL",
+        "no_transaction": "transaction_id IS NULL",
+        "no_target": "target_id IS NULL",
+        "recorded_again": "id > first_id",
+    }
+    compared = with_scope(join_groups(events, repeated.where("records > 1"), content, "left"))
+    return compared.select(*events.columns, names_where(rules).alias("broken_rules")).drop("data")
+
+
 def _judge(rows: DataFrame, bridge: DataFrame, rules: Mapping) -> DataFrame:
     broken = names_where(rules).alias("broken_rules")
     return with_member_count(rows, bridge).select(*rows.columns, broken)

@@ -39,9 +39,13 @@ def delay_by_target(schedule_facts: DataFrame) -> DataFrame:
     )
     return described.selectExpr(
         *_TARGET,
-        *("row_count", "pending_count", "served_count"),
+        "row_count",
+        "pending_count",
+        "served_count",
         "delay_count - served_count AS waiting_count",
-        *("delay_p50", "delay_p95", "delay_max"),
+        "delay_p50",
+        "delay_p95",
+        "delay_max",
         "try_divide(rate_sum, rate_count) AS mean_refresh_rate",
     )
 
@@ -106,9 +110,13 @@ def overlaps(unified: DataFrame) -> DataFrame:
     return (
         overlapping_pairs(spans, LOOKUP, ("schedule_kind", "schedule_id"))
         .selectExpr(
-            *("transaction_id", "scope", "target_id"),
-            *("earlier.schedule_kind AS first_kind", "earlier.schedule_id AS first_id"),
-            *("later.schedule_kind AS second_kind", "later.schedule_id AS second_id"),
+            "transaction_id",
+            "scope",
+            "target_id",
+            "earlier.schedule_kind AS first_kind",
+            "earlier.schedule_id AS first_id",
+            "later.schedule_kind AS second_kind",
+            "later.schedule_id AS second_id",
             "later.span_start AS overlap_start",
             "least(earlier.span_end, later.span_end) AS overlap_end",
         )
@@ -136,8 +144,12 @@ def blind_spots(unified: DataFrame, resolved: DataFrame) -> DataFrame:
     return (
         longest_gaps(spans, successes, LOOKUP)
         .selectExpr(
-            *("schedule_kind", "schedule_id", "transaction_id", "row_count AS success_count"),
-            *("gap_start AS blind_start", "gap_end AS blind_end"),
+            "schedule_kind",
+            "schedule_id",
+            "transaction_id",
+            "row_count AS success_count",
+            "gap_start AS blind_start",
+            "gap_end AS blind_end",
         )
         .withColumn("blind_seconds", seconds_between("blind_start", "blind_end"))
     )

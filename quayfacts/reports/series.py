@@ -41,7 +41,9 @@ def failure_streaks(sessions: DataFrame) -> DataFrame:
         .groupBy(*SERIES, "recovery")
         .agg(F.min(session).alias("opening"), F.count("*").alias("failed_count"))
         .select(
-            *("entity_type", "entity_id", *_TARGET_CONTEXT),
+            "entity_type",
+            "entity_id",
+            *_TARGET_CONTEXT,
             F.expr("opening.id AS first_session_id"),
             F.expr("opening.created_at AS started_at"),
             "failed_count",
@@ -72,7 +74,9 @@ def scrapes_to_success(status_transitions: DataFrame) -> DataFrame:
     """
     chain = status_transitions.selectExpr(
         *_TARGET_CONTEXT,
-        *("from_status AS source", "to_status AS destination", "transition_count AS weight"),
+        "from_status AS source",
+        "to_status AS destination",
+        "transition_count AS weight",
     )
     return expected_steps(chain, _TARGET_CONTEXT, SESSION_STATUSES, COMPLETED).withColumnsRenamed(
         {"source": "from_status", "weight": "transition_count", "steps": "expected_scrapes"}

@@ -7,6 +7,7 @@ that first step spreads their rows evenly, because it is keyed by the session's
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayfacts.facts.events import detection_window, with_scope
 from quayfacts.facts.sessions import resolve, with_references
 from quayfacts.functions import (
     OUTCOME_COUNTS,
@@ -24,7 +25,7 @@ from quayfacts.operators.ranking import top_rows, with_group_size
 from quayfacts.operators.timeline import Timeline
 from quayfacts.operators.unions import union_all
 from quayfacts.scratch import materialize
-from quayfacts.vocabulary import TARGET
+from quayfacts.vocabulary import SHIPPING_LINE_SOURCE, TARGET
 
 TARGET_HOUR = ("target_type", "target_id", "hour_start")
 
@@ -107,6 +108,38 @@ def outages(
     )
 
 
+def events_across_outages(found_outages: DataFrame, timeliness: DataFrame) -> DataFrame:
+    """For each of the ``outages``, its target's events whose detection window overlaps it.
+
+    Those are the windows that opened before it ended, less those that closed before it began.
+    Outages begin and end on the hour, so windows are tallied per hour and never paired with them.
+    """
+    is_of_line = F.col("source") == SHIPPING_LINE_SOURCE
+    window_ends = with_scope(timeliness).select(
+        "target_id",
+        F.when(is_of_line, "shipping_line").otherwise("terminal").alias("target_type"),
+        detection_window().alias("seconds"),
+        F.expr("stack(2, 1, previous_session_created_at, -1, origin_session_created_at) AS (sign, moment)"),
+    )
+    tallies = (
+        window_ends.where("seconds IS NOT NULL")
+        .groupBy(*TARGET, "sign", (hour_of("moment") + F.expr("INTERVAL 1 HOUR")).alias("moment"))
+        .agg(F.count("*").alias("windows"), F.sum("seconds").alias("seconds"))
+    )
+    outage_ends = found_outages.selectExpr("*", "stack(2, 1, outage_end, -1, outage_start) AS (sign, moment)")
+    so_far = Window.partitionBy(*TARGET, "sign").orderBy("moment")
+    return (
+        union_all(tallies, outage_ends)
+        .withColumns({name: F.col("sign") * F.sum(name).over(so_far) for name in ("windows", "seconds")})
+        .where("outage_start IS NOT NULL")
+        .groupBy("target_type", "target_id", "outage_start", "outage_end")
+        .agg(
+            F.expr("coalesce(sum(windows), 0) AS event_count"),
+            ratio(F.sum("seconds"), F.sum("windows")).alias("mean_window_seconds"),
+        )
+    )
+
+
 def outcome_rollup(sessions: DataFrame, bridge: DataFrame) -> DataFrame:
     """Outcomes and distinct containers per target, per context and in total, as ``level`` says."""
     group = ["context", "target_type", "target_id"]

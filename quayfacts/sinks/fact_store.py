@@ -1,6 +1,7 @@
 """A folder of fact tables that knows which of them are finished and still up to date."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from quayfacts.files import Location
 from quayfacts.sinks.parquet import FINISHED_NOTE, write_table
@@ -29,16 +30,16 @@ class FactStore:
         """The stored table, or None unless it was finished from the same exports and parameters."""
         table = self._folder / name
         note = (table / FINISHED_NOTE).read_note()
-        if note is None or note != self._provenance(name, parameters):
+        if note is None or note["built_from"] != self._provenance(name, parameters):
             return None
-        return table.spark.read.parquet(table.path)
+        return table.spark.read.schema(StructType.fromJson(note["schema"])).parquet(table.path)
 
     def write(self, name: str, rows: DataFrame, **parameters: str) -> DataFrame:
         """Replace a table, mark it as finished and return it as written."""
         table = self._folder / name
         provenance = self._provenance(name, parameters)
         written = write_table(rows, table)
-        (table / FINISHED_NOTE).write_note(provenance)
+        (table / FINISHED_NOTE).write_note({"built_from": provenance, "schema": written.schema.jsonValue()})
         return written
 
     def _provenance(self, name: str, parameters: dict[str, str]) -> dict:

@@ -1,6 +1,7 @@
 """Access to one folder of exported tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from quayfacts.files import Location
 from quayfacts.sources.schemas import SCHEMAS, check_schema
@@ -18,11 +19,15 @@ class Exports:
     def read(self, table: str) -> DataFrame:
         """The declared columns of a table, after a check that its files have them."""
         if table not in self._tables:
-            path = self._locate(table).path
-            check_schema(table, self.spark.read.parquet(path).schema)
-            self._tables[table] = self.spark.read.schema(SCHEMAS[table]).parquet(path)
+            self._tables[table] = self.read_as(table, SCHEMAS[table])
         return self._tables[table]
 
+    def read_as(self, table: str, schema: StructType) -> DataFrame:
+        """Like ``read``, for a job that needs other columns than the usual ones."""
+        path = self._locate(table).path
+        check_schema(table, schema, self.spark.read.parquet(path).schema)
+        return self.spark.read.schema(schema).parquet(path)
+
     def check(self, *tables: str) -> None:
         """Raise now if any of the tables is absent or lacks its declared columns."""
         for table in tables:
@@ -32,7 +37,7 @@ class Exports:
         """The files of a table as a stream, oldest first. Its folder may still be empty."""
         location = self._locate(table)
         if location.size():
-            check_schema(table, self.spark.read.parquet(location.path).schema)
+            check_schema(table, SCHEMAS[table], self.spark.read.parquet(location.path).schema)
         reader = self.spark.readStream.schema(SCHEMAS[table])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

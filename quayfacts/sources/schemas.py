@@ -1,6 +1,6 @@
 """The columns that jobs read from each exported table.
 
-Columns that are not declared are never read. That is how the event payload ``data`` is left out.
+Columns that are not declared are never read. That is how the bulky event payload ``data`` is left out.
 """
 
 from pyspark.sql.types import (
@@ -40,6 +40,7 @@ BRIDGE = _schema(shipment_id=ID, containertransaction_id=ID)
 EVENTS = _schema(
     id=ID, created_at=TIME, transaction_id=ID, source=TEXT, shipping_line_id=ID, terminal_id=ID
 )
+EVENTS_WITH_PAYLOAD = StructType([*EVENTS, StructField("data", TEXT)])
 TRANSACTION_SCHEDULES = _schema(
     id=ID,
     created_at=TIME,
@@ -86,18 +87,18 @@ SNAPSHOT_TABLES = tuple(table for table in SCHEMAS if not table.endswith("_updat
 EITHER_OR_PAIRS = (("terminal_id", "shipping_line_id"), ("transaction_id", "shipment_id"))
 
 
-def check_schema(table: str, found: StructType) -> None:
+def check_schema(table: str, declared: StructType, found: StructType) -> None:
     """Raise a ``SchemaError`` that names every missing or mistyped column of ``table``."""
     types = {field.name: field.dataType.simpleString() for field in found}
     problems = []
-    for field in SCHEMAS[table]:
+    for field in declared:
         expected = field.dataType.simpleString()
         if field.name not in types:
             problems.append(f"column {field.name} ({expected}) is missing")
         elif types[field.name] != expected:
             problems.append(f"column {field.name} is {types[field.name]}, not {expected}")
     for first, second in EITHER_OR_PAIRS:
-        is_read = {first, second} <= types.keys() & set(SCHEMAS[table].names)
+        is_read = {first, second} <= types.keys() & set(declared.names)
         if is_read and types[first] != types[second]:
             problems.append(f"the either/or ids {first} and {second} differ in type")
     if problems:

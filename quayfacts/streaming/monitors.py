@@ -100,8 +100,12 @@ def stream_scrape_bursts(
         if table.has_batch(batch_id):
             return
         parts = first_arrivals(batch, batch_id, output).selectExpr(
-            *(*ENTITY, "id", "created_at AS burst_start", "created_at AS burst_end"),
-            *("1 AS session_count", "int(failed) AS failed_count"),
+            *ENTITY,
+            "id",
+            "created_at AS burst_start",
+            "created_at AS burst_end",
+            "1 AS session_count",
+            "int(failed) AS failed_count",
         )
         nearby = None
         if table.exists():

@@ -71,17 +71,28 @@ def stream_refresh_delay(
 
     run_stream(arriving, output, apply_batch, poll_every)
     return table.read().select(
-        *("schedule_kind", "schedule_id", "transaction_id", "next_refresh_at"),
-        *(FIRST_SESSION_WHEN_DUE, "delay", "refresh_state"),
+        "schedule_kind",
+        "schedule_id",
+        "transaction_id",
+        "next_refresh_at",
+        FIRST_SESSION_WHEN_DUE,
+        "delay",
+        "refresh_state",
     )
 
 
 def _state(schedules: DataFrame) -> DataFrame:
     return schedules.select(
-        *("schedule_kind", "schedule_id"),
+        "schedule_kind",
+        "schedule_id",
         F.coalesce("transaction_id", "shipment_id").alias("entity_id"),
-        *("target_type", "target_id", "status", "terminated_at"),
-        *("next_refresh_at", "last_refresh_at", "_export_timestamp"),
+        "target_type",
+        "target_id",
+        "status",
+        "terminated_at",
+        "next_refresh_at",
+        "last_refresh_at",
+        "_export_timestamp",
         is_refresh_pending().alias("is_refresh_pending"),
         "created_at",
     )

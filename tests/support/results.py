@@ -7,7 +7,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quayfacts.catalog import definition
+from quayfacts.definitions import definition
 from quayfacts.sources import SCHEMAS
 
 

@@ -2,7 +2,8 @@
 
 import pytest
 
-from quayfacts.catalog import JOBS, sql_files
+from quayfacts.catalog import JOBS
+from quayfacts.definitions import sql_files
 from tests.support.exports import write_exports
 from tests.support.results import assert_matches_definition, defined_rows
 

@@ -26,7 +26,8 @@ def true_outcomes(source: str, model: str) -> dict[int, bool]:
 
 def total_wait(stages: list[dict], which: str) -> float:
     intervals = [row[f"{which}_interval_hours"] or float("inf") for row in stages]
-    return sum(row["events_per_hour"] * row["tracked_hours"] * each / 2 for row, each in zip(stages, intervals))
+    events = [row["events_per_hour"] * row["tracked_hours"] for row in stages]
+    return sum(count * interval / 2 for count, interval in zip(events, intervals))
 
 
 def area_under_curve(outcomes, probabilities) -> float:
@@ -105,7 +106,8 @@ def test_the_forecast_continues_a_steady_week_whatever_comes_after_the_cutoff(sp
     rows = [session(1000 * day + n, DAY * day) for day, count in enumerate(per_day) for n in range(count)]
     source = write_exports(tmp_path, scraping_sessions=rows)
     result = models.target_load_forecast(spark, source, at(91 * DAY).date())
-    assert [row[1] for row in tuples_of(result, "day", "forecast_count")] == pytest.approx(per_day[:14], rel=0.02)
+    forecast = [count for _, count in tuples_of(result, "day", "forecast_count")]
+    assert forecast == pytest.approx(per_day[:14], rel=0.02)
 
 
 @pytest.mark.parametrize("exports", ["odd", "sample"])
@@ -113,7 +115,8 @@ def test_clusters_are_tight_and_their_centres_are_written(spark, odd_exports, da
     source = odd_exports if exports == "odd" else str(data_dir / "sf0.01")
     rows = pd.DataFrame(rows_of(models.schedule_outcome_clusters(spark, source, str(tmp_path))))
     facts = [row for row in defined_rows(source, "search_engine_facts") if row["total_session_count"]]
-    assert sorted(rows.failed_share) == sorted(r["failed_session_count"] / r["total_session_count"] for r in facts)
+    failed_shares = [row["failed_session_count"] / row["total_session_count"] for row in facts]
+    assert sorted(rows.failed_share) == sorted(failed_shares)
 
     points = rows[list(SHARES)].to_numpy()
     centres = rows.groupby("cluster_id")[list(SHARES)].mean()
@@ -140,19 +143,25 @@ def test_advice_refreshes_twice_as_often_where_news_comes_four_times_as_fast(spa
     next_two_days = [event(1000 + number, DAY + DAY * number / 100) for number in range(200)]
     source = write_exports(
         tmp_path,
-        transaction_schedules=[schedule(1, 0, terminated_at=at(2 * DAY)), schedule(2, DAY, terminated_at=at(3 * DAY))],
+        transaction_schedules=[
+            schedule(1, 0, terminated_at=at(2 * DAY)),
+            schedule(2, DAY, terminated_at=at(3 * DAY)),
+        ],
         scraping_sessions=[session(hour, 60 * hour) for hour in range(80)] * 2,
         container_events=first_day + next_two_days,
     )
-    columns = ("stage_start_day", "tracked_hours", "refresh_count", "event_count", "recommended_interval_hours")
-    assert tuples_of(models.refresh_interval_advice(spark, source), *columns) == [
+    advice = models.refresh_interval_advice(spark, source)
+    activity = ("stage_start_day", "tracked_hours", "refresh_count", "event_count")
+    assert tuples_of(advice, *activity, "recommended_interval_hours") == [
         (0, 24, 24, 400, pytest.approx(2 / 3, rel=0.01)),
         (1, 48, 48, 200, pytest.approx(4 / 3, rel=0.01)),
     ]
 
 
 @pytest.mark.parametrize("exports", ["odd", "sample"])
-def test_unbounded_advice_keeps_each_targets_load_and_shortens_its_wait(spark, odd_exports, data_dir, exports):
+def test_unbounded_advice_keeps_each_targets_load_and_shortens_its_wait(
+    spark, odd_exports, data_dir, exports
+):
     source = odd_exports if exports == "odd" else str(data_dir / "sf0.01")
     advice = models.refresh_interval_advice(spark, source, shortest=timedelta(0), longest=timedelta.max)
     targets = defaultdict(list)

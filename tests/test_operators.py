@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayfacts.operators import measures
+from quayfacts.operators.asof import look_back
 from quayfacts.operators.components import component_roots
 from quayfacts.operators.distribution import describe_values
 from quayfacts.operators.hot_keys import HOT_KEY, SLICE, find_hot_keys
@@ -85,6 +86,17 @@ def test_a_pile_of_copies_is_combined_before_the_shuffle(sliced_spark):
     assert tuples_of(timeline.rows, "place") == [(4,), (5,), (5,), (6,)]
 
 
+@pytest.mark.parametrize("cut", [False, True])
+def test_looking_back_sees_neither_simultaneous_rows_nor_repeats(spark, sliced_spark, cut):
+    chance = random.Random(5)
+    rows = [(chance.choice(["hot", "hot", None]), chance.randrange(6), id) for id in range(200)]
+    repeated = frame(sliced_spark if cut else spark, rows + rows[::3], "key", "created_at", "id")
+    seen = look_back(repeated, ["key"], earlier=measures.count_before())
+    assert tuples_of(seen, "id", "earlier") == [
+        (id, sum(other == key and then < now for other, then, _ in rows)) for key, now, id in rows
+    ]
+
+
 def test_range_min_agrees_with_min_over_each_range(spark):
     chance = random.Random(2)
     values = [(key, chance.randint(1, 70), chance.randint(0, 999)) for key in (1, 2) for _ in range(50)]
@@ -93,7 +105,9 @@ def test_range_min_agrees_with_min_over_each_range(spark):
         frame(spark, ranges, "key", "low", "high"), frame(spark, values, "key", "position", "value"), ["key"]
     )
     assert {row[:3]: row[3] for row in tuples_of(result)} == {
-        (key, low, high): min((v for k, p, v in values if k == key and low and low <= p <= high), default=None)
+        (key, low, high): min(
+            (v for k, p, v in values if k == key and low and low <= p <= high), default=None
+        )
         for key, low, high in ranges
     }
 
@@ -119,7 +133,8 @@ def test_top_rows_beyond_the_limit_that_spark_pushes_down(spark):
 
 def test_components_follow_long_chains_stars_and_cycles(spark):
     chain = random.Random(4).sample(range(1000, 1200), 200)
-    edges = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(100, 150)), (1, 2), (2, 3), (3, 1), (9, 9)]
+    star = [(500, leaf) for leaf in range(100, 150)]
+    edges = [*zip(chain, chain[1:]), *star, (1, 2), (2, 3), (3, 1), (9, 9)]
     roots = dict(tuples_of(component_roots(frame(spark, edges, "a", "b"))))
     assert roots == {
         **dict.fromkeys(range(1001, 1200), 1000),

@@ -4,12 +4,16 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quayfacts.catalog import JOBS
 from quayfacts.facts import sessions
-from quayfacts.facts.bridge import expand_shipments
+from quayfacts.facts.bridge import expand_shipments, without_piles
 from quayfacts.operators.joins import join_groups
+from quayfacts.operators.measures import last_before, sum_before
+from quayfacts.operators.timeline import Timeline
 from quayfacts.snapshot import Snapshot
+from tests.support.results import tuples_of
 
 
 def plan_of(result: DataFrame) -> str:
@@ -58,11 +62,13 @@ def test_every_window_over_a_hot_key_is_sliced(sliced_spark, odd_exports, name):
 
 
 def test_top_rows_are_limited_before_the_shuffle(spark, odd_exports):
-    assert re.search(r"WindowGroupLimit .* 20, Partial", plan_of(JOBS["session_audit_sample"](spark, odd_exports)))
+    plan = plan_of(JOBS["session_audit_sample"](spark, odd_exports))
+    assert re.search(r"WindowGroupLimit .* 20, Partial", plan)
 
 
 def test_spark_splits_a_hot_key_in_a_join_with_its_own_aggregate(spark):
-    rows = skew_prone(spark).range(0, 60_000, 1, 8).selectExpr("if(id < 50000, 0, id) AS key", "xxhash64(id) AS x")
+    numbers = skew_prone(spark).range(0, 60_000, 1, 8)
+    rows = numbers.selectExpr("if(id < 50000, 0, id) AS key", "xxhash64(id) AS x")
     joined = join_groups(rows, rows.groupBy("key").count(), ["key"])
     assert joined.toArrow().num_rows == 60_000
     assert "skew=true" in plan_of(joined)
@@ -77,3 +83,35 @@ def test_spark_splits_a_hot_shipment_in_the_bridge_join(spark):
     expanded = expand_shipments(rows, bridge)
     assert expanded.toArrow().num_rows == 60_000
     assert "skew=true" in plan_of(expanded)
+
+
+def test_a_shipment_with_very_many_members_is_expanded_by_all_tasks(spark):
+    rows = spark.range(0, 20, 1, 1).selectExpr("id", "bigint(NULL) AS transaction_id", "1L AS shipment_id")
+    bridge = spark.range(5_000).selectExpr("1L AS shipment_id", "id AS containertransaction_id")
+    expanded = expand_shipments(rows, bridge).withColumn("task", F.spark_partition_id())
+    per_task = [count for (count,) in tuples_of(expanded.groupBy("task").count(), "count")]
+    assert sum(per_task) == expanded.select("id", "transaction_id").distinct().count() == 100_000
+    assert max(per_task) < 25_000
+
+
+def test_a_pile_of_bridge_rows_multiplies_sessions_only_where_a_rule_asks_for_that(spark):
+    rows = spark.range(3).selectExpr("id", "bigint(NULL) AS transaction_id", "1L AS shipment_id")
+    bridge = spark.range(5_000).selectExpr("1L AS shipment_id", "7L AS containertransaction_id")
+    assert expand_shipments(rows, bridge).count() == 3 * 5_000
+    assert expand_shipments(rows, without_piles(bridge)).count() == 3 * 2
+
+
+def test_a_sliced_timeline_computes_its_rows_once_to_sample_and_once_to_scan(sliced_spark):
+    computed = sliced_spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = sliced_spark.range(0, 300, 1, 2).selectExpr("if(id < 200, -1, id) AS key", "id")
+    timeline = Timeline.of(rows.mapInArrow(counted, rows.schema), ["key"], ["id"])
+    scanned = timeline.scan(total=sum_before("id")).scan(previous_total=last_before("total"))
+    assert timeline.is_sliced
+    assert scanned.rows.toArrow().num_rows == 300
+    assert computed.value == 2 * 300
