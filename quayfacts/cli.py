@@ -24,6 +24,14 @@ def duration(text: str) -> timedelta:
     return timedelta(**{_UNITS[match[2]]: float(match[1])})
 
 
+def setting(text: str) -> tuple[str, str]:
+    """A Spark setting given as ``name=value``."""
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form name=value")
+    return name, value
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all jobs."""
     parser = argparse.ArgumentParser(prog="quayfacts", description="Run one job on exported tables.")
@@ -41,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("quayfacts").setLevel(logging.INFO)
     name = options.pop("job")
     job = JOBS[name]
-    spark = session_builder(f"quayfacts {name}").getOrCreate()
+    spark = session_builder(f"quayfacts {name}").config(map=dict(options.pop("conf"))).getOrCreate()
     report_dir = None if _stores(job) else options.pop("output_dir")
     result = job(spark, **options)
     if report_dir:
@@ -60,6 +68,9 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         required=_stores(job),
         help="folder to write to" if _stores(job) else "new folder to save the result in",
     )
+    command.add_argument(
+        "--conf", type=setting, action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+    )
     for name, parameter in inspect.signature(job).parameters.items():
         if name not in ("spark", "source_dir", "output_dir"):
             command.add_argument(

@@ -1,67 +1,102 @@
-"""Forecasts of each target's daily number of scrapes."""
+"""Forecasts of each target's daily number of scrapes.
+
+A forecast is the target's recent level, times a weekday factor, times the growth of all targets
+together. Everything is learned from the weeks before the cutoff. Days are counted from the cutoff
+as an ``offset``, which is negative in the past.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayfacts.facts.sessions import with_references
-from quayfacts.functions import day_of
+from quayfacts.functions import day_of, ratio
 from quayfacts.scratch import materialize
+from quayfacts.vocabulary import TARGET
 
 WEEK = 7
-PROFILE_DAYS = 12 * WEEK
+HISTORY_WEEKS = 12
+HISTORY_DAYS = HISTORY_WEEKS * WEEK
 LEVEL_HALF_LIFE_DAYS = 4
+# A steeper trend is more likely a launch or a gap in the exports than something that will go on.
+MAX_WEEKLY_GROWTH = 0.05
 
 
 def forecast_load(sessions: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
-    """Per target and day from ``cutoff``: the forecast, what happened, and last week's count.
+    """Per target and day from ``cutoff``: the forecast, what happened, and last week's count."""
+    if horizon_days < 1:
+        raise ValueError(f"The forecast must cover at least one day, not {horizon_days}.")
+    days = _daily_counts(sessions, cutoff, horizon_days)
+    shared_factors, daily_growth = _shared_pattern(days)
+    shape = F.col("factor") * F.pow(F.lit(daily_growth), "offset")
+    weight = F.expr(f"if(offset < 0, pow(2, offset / {LEVEL_HALF_LIFE_DAYS}), 0)")
+    of_target = Window.partitionBy(*TARGET)
+    level = F.sum(weight * F.col("count")).over(of_target) / F.sum(weight * shape).over(of_target)
+    last_week = F.expr(f"max(if(offset BETWEEN {-WEEK} AND -1, count, NULL))")
+    return (
+        _with_weekday_factor(days, shared_factors)
+        .withColumn("baseline_count", last_week.over(Window.partitionBy(*TARGET, "weekday")))
+        .withColumn("forecast_count", level * shape)
+        .where("offset >= 0")
+        .select(
+            "target_type",
+            "target_id",
+            F.date_add(F.lit(cutoff), "offset").alias("day"),
+            F.col("count").alias("actual_count"),
+            "baseline_count",
+            "forecast_count",
+        )
+    )
 
-    The forecast is the target's recent level times a weekday factor, both learned before the
-    cutoff. The level is an exponentially weighted mean. The factors are shared by all targets,
-    because a single target's weekdays are mostly noise.
-    """
-    offset = F.datediff(day_of("created_at"), F.lit(cutoff))
-    daily = materialize(
+
+def _daily_counts(sessions: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
+    """One row for every day of history and horizon, for each target scraped before the cutoff."""
+    counts = materialize(
         with_references(sessions)
-        .select("target_type", "target_id", "id", offset.alias("offset"))
+        .select(*TARGET, "id", F.datediff(day_of("created_at"), F.lit(cutoff)).alias("offset"))
         .where(f"target_id IS NOT NULL AND offset < {horizon_days}")
         .distinct()
-        .groupBy("target_type", "target_id", "offset")
+        .groupBy(*TARGET, "offset")
         .count()
     )
-    factors = _weekday_factors(daily)
-    decay = 0.5 ** (1 / LEVEL_HALF_LIFE_DAYS)
-    total_weight = sum(decay**age * factors[-age % WEEK] for age in range(1, PROFILE_DAYS + 1))
-    weighted = f"if(offset BETWEEN {-PROFILE_DAYS} AND -1, count * pow({decay}D, -offset), 0)"
-    near_cutoff = f"if(offset >= {-WEEK}, struct(offset, count), NULL)"
     return (
-        daily.groupBy("target_type", "target_id")
-        .agg(
-            F.expr("min(offset) < 0 AS has_history"),
-            (F.expr(f"sum({weighted})") / total_weight).alias("level"),
-            F.expr(f"map_from_entries(collect_list({near_cutoff})) AS counts"),
-        )
-        .where("has_history")
-        .withColumn("ahead", F.expr(f"explode(sequence(0, {horizon_days - 1}))"))
-        .select(
-            "target_type",
-            "target_id",
-            F.date_add(F.lit(cutoff), "ahead").alias("day"),
-            F.expr("coalesce(counts[ahead], 0) AS actual_count"),
-            F.expr(f"coalesce(counts[ahead % {WEEK} - {WEEK}], 0) AS baseline_count"),
-            (F.col("level") * F.get(F.lit(factors), F.col("ahead") % WEEK)).alias("forecast_count"),
-        )
+        counts.where("offset < 0")
+        .select(*TARGET)
+        .distinct()
+        .withColumn("offset", F.expr(f"explode(sequence({-HISTORY_DAYS}, {horizon_days - 1}))"))
+        .join(counts, [*TARGET, "offset"], "left")
+        .fillna(0, "count")
+        .withColumn("weekday", F.pmod("offset", F.lit(WEEK)))
     )
 
 
-def _weekday_factors(daily: DataFrame) -> list[float]:
-    """Seven factors with a mean of one, from the cutoff's weekday on. None of them is zero."""
-    totals = dict(
-        daily.where(f"offset BETWEEN {-PROFILE_DAYS} AND -1")
-        .groupBy(F.pmod("offset", F.lit(WEEK)))
-        .agg(F.sum("count"))
-        .collect()
+def _shared_pattern(days: DataFrame) -> tuple[list[float], float]:
+    """Seven positive weekday factors with a mean of one, and the daily growth, over all targets."""
+    totals = dict(days.where("offset < 0").groupBy("offset").sum("count").collect())
+    weeks = 1 + np.array([totals.get(offset, 0) for offset in range(-HISTORY_DAYS, 0)]).reshape(-1, WEEK)
+    slope, _ = np.polyfit(range(HISTORY_WEEKS), np.log(weeks.sum(axis=1)), 1)
+    weekly_growth = np.clip(slope, -MAX_WEEKLY_GROWTH, MAX_WEEKLY_GROWTH)
+    return (weeks.mean(axis=0) / weeks.mean()).tolist(), float(np.exp(weekly_growth / WEEK))
+
+
+def _with_weekday_factor(days: DataFrame, shared_factors: list[float]) -> DataFrame:
+    """Add ``factor``: the shared one, moved toward the target's own as far as that exceeds noise.
+
+    A quiet target's weekdays are mostly chance, but one that is monitored round the clock differs
+    from the others in the same way every week.
+    """
+    of_target = Window.partitionBy(*TARGET)
+    of_week = Window.partitionBy(*TARGET, F.col("offset") - F.col("weekday"))
+    of_weekday = Window.partitionBy(*TARGET, "weekday")
+    past = F.expr("if(offset < 0, count, NULL)")
+    shared = F.get(F.lit(shared_factors), F.col("weekday"))
+    noise_share = ratio(F.sum("noise").over(of_target), F.expr("sum(bias * bias)").over(of_target))
+    own_part = F.greatest(1 - noise_share, F.lit(0)) * ratio("bias", F.avg(past).over(of_target))
+    return (
+        days.withColumn("residual", past - shared * F.avg(past).over(of_week))
+        .withColumn("bias", F.avg("residual").over(of_weekday))
+        .withColumn("noise", F.var_samp("residual").over(of_weekday) / HISTORY_WEEKS)
+        .withColumn("factor", F.greatest(shared + F.coalesce(own_part, F.lit(0)), F.lit(0)))
     )
-    smoothed = [totals.get(weekday, 0) + 1 for weekday in range(WEEK)]
-    return [WEEK * total / sum(smoothed) for total in smoothed]

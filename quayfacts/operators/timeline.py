@@ -27,7 +27,7 @@ class Timeline:
     _rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    is_sliced: bool
+    _partition: tuple[str, ...]
 
     @classmethod
     def of(
@@ -40,11 +40,18 @@ class Timeline:
         can make a difference to the caller. Null keys form groups of their own.
         """
         hot_keys = find_hot_keys(rows, keys, order)
-        if hot_keys:
-            if hot_keys.has_piles:
-                rows = combine_copies(rows, copies)
-            rows = shuffle_once(hot_keys.assign_slices(rows), *keys, SLICE)
-        return cls(rows, tuple(keys), tuple(order), is_sliced=hot_keys is not None)
+        if hot_keys is None:
+            partition, shuffled = tuple(keys), rows.repartition(*keys)
+        else:
+            sliced = hot_keys.assign_slices(combine_copies(rows, copies) if hot_keys.has_piles else rows)
+            partition, shuffled = (*keys, HOT_KEY, SLICE), shuffle_once(sliced, *keys, SLICE)
+        # The windows would sort too, but only after the values of all measures had widened the rows.
+        return cls(shuffled.sortWithinPartitions(*partition, *order), tuple(keys), tuple(order), partition)
+
+    @property
+    def is_sliced(self) -> bool:
+        """Whether any key was cut into slices."""
+        return SLICE in self._partition
 
     @property
     def rows(self) -> DataFrame:
@@ -73,8 +80,7 @@ class Timeline:
 
     @property
     def _window(self) -> str:
-        partition = (*self.keys, HOT_KEY, SLICE) if self.is_sliced else self.keys
-        return f"PARTITION BY {_name_list(partition)} ORDER BY {_name_list(self.order)}"
+        return f"PARTITION BY {_name_list(self._partition)} ORDER BY {_name_list(self.order)}"
 
     def _combine_slices(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         hot_rows = rows.where(f"{HOT_KEY} IS NOT NULL").selectExpr(
@@ -82,7 +88,7 @@ class Timeline:
             f"struct({_name_list(self.order)}) AS _position",
             f"row_number() OVER ({self._window}) AS _row_number",
         )
-        summaries = hot_rows.groupBy(*self.keys, HOT_KEY, SLICE).agg(
+        summaries = hot_rows.groupBy(*self._partition).agg(
             *(F.expr(f"{_fill(each.summary, name)} AS _value_{name}") for name, each in measures.items())
         )
         across = shuffle_once(summaries, HOT_KEY).selectExpr(

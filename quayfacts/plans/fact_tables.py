@@ -14,51 +14,66 @@ from quayfacts.vocabulary import DEFAULT_AS_OF
 def session_stats(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """How often, how successfully and when each entity was scraped, per target and context.
 
-    Unlike the other fact tables, this one is never replaced: the job fails if its folder exists.
+    Shipments are not expanded, and a session that was exported twice counts once. Unlike the other
+    fact tables, this one is never replaced: the job fails if its folder exists.
     """
     stats = sessions.summarize(Snapshot(spark, source_dir).sessions)
     return write_table(stats, output_location(spark, output_dir), "errorifexists")
 
 
-def resolved_sessions(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """All sessions at transaction level, with a shipment's scrape repeated for each member."""
+def resolved_sessions(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """All sessions at transaction level, with a shipment's scrape repeated for each member.
+
+    One scrape of a shipment serves all its containers, so this is the table that events and
+    schedules are matched with. Repeated session and bridge rows multiply.
+    """
     resolved = Snapshot(spark, source_dir).resolved_with_repeats
     return write_table(resolved, output_location(spark, output_dir))
 
 
 def event_timeliness(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, all_event_columns: bool = False
 ) -> DataFrame:
-    """Each event with the successful scrape that found it, and the run before that one."""
+    """Each event with the successful scrape that found it, and the run before that one.
+
+    The event appeared at the target between those two, which bounds how long it went unnoticed.
+    ``all_event_columns`` also keeps columns of the export that are not declared, but not the payload.
+    """
     snapshot = Snapshot(spark, source_dir)
-    facts = events.timeliness(snapshot.events, snapshot.resolved)
+    facts = events.timeliness(_events(snapshot, all_event_columns), snapshot.resolved)
     return write_table(facts, output_location(spark, output_dir))
 
 
 def event_timeliness_compat(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, all_event_columns: bool = False
 ) -> DataFrame:
     """Event timeliness for existing readers, with the event's own id as previous_session_id."""
     snapshot = Snapshot(spark, source_dir)
-    facts = events.with_event_id_as_previous(events.timeliness(snapshot.events, snapshot.resolved))
-    return write_table(facts, output_location(spark, output_dir))
+    facts = events.timeliness(_events(snapshot, all_event_columns), snapshot.resolved)
+    return write_table(events.with_event_id_as_previous(facts), output_location(spark, output_dir))
 
 
 def events_facts(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    all_event_columns: bool = False,
 ) -> DataFrame:
-    """Each event of the last year with its latest and second-latest run: the older rule."""
+    """Each event of the last year with its latest and second-latest run: the older rule.
+
+    The year ends at ``as_of``, so the day of the run does not matter. Older events are kept unmatched.
+    """
     snapshot = Snapshot(spark, source_dir)
-    facts = events.latest_run_facts(snapshot.events, snapshot.resolved, as_of)
+    facts = events.latest_run_facts(_events(snapshot, all_event_columns), snapshot.resolved, as_of)
     return write_table(facts, output_location(spark, output_dir))
 
 
-def search_engine_facts(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Sessions by punctuality and outcome, refresh rate and delay, per schedule and transaction."""
+def search_engine_facts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Sessions by punctuality and outcome, refresh rate and delay, per schedule and transaction.
+
+    It shows whether the scrapes that a schedule asked for took place, and in time.
+    """
     snapshot = Snapshot(spark, source_dir)
     facts = schedule_activity.schedule_facts(snapshot.unified, snapshot.resolved)
     return write_table(facts, output_location(spark, output_dir))
@@ -67,7 +82,14 @@ def search_engine_facts(
 def search_engine_facts_compat(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The schedule fact table for existing readers, with state attached by schedule id alone."""
+    """The schedule fact table for existing readers, with state attached by schedule id alone.
+
+    A shipment's schedule with k members thereby has k times k rows. New readers should not use it.
+    """
     snapshot = Snapshot(spark, source_dir)
     facts = schedule_activity.schedule_facts_by_id(snapshot.unified_with_repeats, snapshot.resolved)
     return write_table(facts, output_location(spark, output_dir))
+
+
+def _events(snapshot: Snapshot, all_columns: bool) -> DataFrame:
+    return snapshot.events_with_all_columns if all_columns else snapshot.events

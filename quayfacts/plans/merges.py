@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quayfacts.facts import events, history, schedule_activity, schedules, sessions
 from quayfacts.files import Location
 from quayfacts.operators.joins import matching
-from quayfacts.scratch import materialize, output_location
+from quayfacts.scratch import materialize, output_location, scratch_scope
 from quayfacts.sinks import MonthlyTable, pin_settings, write_table
 from quayfacts.snapshot import Snapshot
 from quayfacts.sources.revisions import Revisions
@@ -25,6 +25,7 @@ _RESOLVED = (*_SESSIONS, "shipment_transactions")
 _SCHEDULES = ("transaction_schedules", "shipment_schedules")
 
 
+@scratch_scope()
 def session_upsert(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the newest version of every session, marked as inserted, updated or unchanged."""
     snapshot, output = _open(spark, source_dir, output_dir, _SESSIONS)
@@ -38,6 +39,7 @@ def session_upsert(spark: SparkSession, source_dir: str, output_dir: str | None
     return table.read()
 
 
+@scratch_scope()
 def schedule_history(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -53,6 +55,7 @@ def schedule_history(
     return table.read().drop("created_at")
 
 
+@scratch_scope()
 def session_stats_merge(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -74,6 +77,7 @@ def session_stats_merge(
     return table.read()
 
 
+@scratch_scope()
 def resolved_sessions_merge(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -89,6 +93,7 @@ def resolved_sessions_merge(
     return table.read_with_month()
 
 
+@scratch_scope()
 def event_timeliness_restatement(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -123,6 +128,7 @@ def event_timeliness_restatement(
     return write_table(changes, output / "changes")
 
 
+@scratch_scope()
 def search_engine_facts_merge(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:

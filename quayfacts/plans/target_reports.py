@@ -1,5 +1,7 @@
 """Jobs that report on terminals and lines. The rules are in ``quayfacts.reports.targets``."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quayfacts.reports import targets
@@ -48,14 +50,25 @@ def target_peak_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_transactions_per_target(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    first_month: date = date.min,
+    last_month: date = date.max,
+    from_stored: bool = False,
 ) -> DataFrame:
-    """Store monthly sketches of the containers scraped per target, and estimate from them.
+    """Estimate the containers scraped per target, in each month of a range and in all of it.
 
-    ``reports.targets.containers_reached`` answers for any other choice of the stored months.
+    Sketches of all months are stored in ``output_dir``, and the estimates come from those. With
+    ``from_stored`` the sketches of an earlier run are used, and no session is read.
     """
-    sketches = targets.container_sketches(Snapshot(spark, source_dir).resolved)
-    return targets.containers_reached(write_table(sketches, output_location(spark, output_dir)))
+    output = output_location(spark, output_dir)
+    if from_stored:
+        sketches = spark.read.parquet(output.path)
+    else:
+        sketches = write_table(targets.container_sketches(Snapshot(spark, source_dir).resolved), output)
+    in_range = f"session_month BETWEEN DATE '{first_month.replace(day=1)}' AND DATE '{last_month}'"
+    return targets.containers_reached(sketches.where(in_range))
 
 
 def session_audit_sample(

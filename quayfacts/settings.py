@@ -1,4 +1,4 @@
-"""The library's own Spark settings. They change how work is done, never what a job returns."""
+"""The library's own Spark settings: where data lies, and how work is split."""
 
 from typing import NamedTuple
 
@@ -27,3 +27,6 @@ LARGE_SHIPMENT_ROWS = Limit("spark.quayfacts.largeShipment.rows", 1_000)
 # The output folder of ``fact_tables_rebuild``. Jobs read the tables there instead of deriving them
 # again, as long as those were built from the very files that the job is given.
 FACTS_DIR = "spark.quayfacts.factsDir"
+
+# Followed by a table's name: what that table is called in the folder of exports, if it differs.
+TABLE_NAME_PREFIX = "spark.quayfacts.table."

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from quayfacts.facts import events, schedule_activity, schedules, sessions
 from quayfacts.facts.bridge import without_piles
@@ -11,6 +12,7 @@ from quayfacts.files import Location
 from quayfacts.settings import FACTS_DIR
 from quayfacts.sinks import FactStore
 from quayfacts.sources import Exports
+from quayfacts.sources.schemas import EVENTS, EVENTS_WITH_PAYLOAD
 
 
 class Snapshot(Exports):
@@ -45,6 +47,13 @@ class Snapshot(Exports):
         """The container events, without their payload."""
         return self.read("container_events")
 
+    @property
+    def events_with_all_columns(self) -> DataFrame:
+        """The container events with every further column that the export has, except the payload."""
+        exported = self.exported_schema("container_events")
+        further = [field for field in exported if field.name not in EVENTS_WITH_PAYLOAD.names]
+        return self.read_as("container_events", StructType([*EVENTS, *further]))
+
     @cached_property
     def schedules(self) -> DataFrame:
         """Both schedule tables, stacked."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quayfacts.files import Location
+from quayfacts.settings import TABLE_NAME_PREFIX
 from quayfacts.sources.schemas import SCHEMAS, check_schema
 
 
@@ -24,9 +25,12 @@ class Exports:
 
     def read_as(self, table: str, schema: StructType) -> DataFrame:
         """Like ``read``, for a job that needs other columns than the usual ones."""
-        path = self._locate(table).path
-        check_schema(table, schema, self.spark.read.parquet(path).schema)
-        return self.spark.read.schema(schema).parquet(path)
+        check_schema(table, schema, self.exported_schema(table))
+        return self.spark.read.schema(schema).parquet(self._locate(table).path)
+
+    def exported_schema(self, table: str) -> StructType:
+        """All columns that a table has, as one of its files states them."""
+        return self.spark.read.parquet(self._locate(table).path).schema
 
     def check(self, *tables: str) -> None:
         """Raise now if any of the tables is absent or lacks its declared columns."""
@@ -37,7 +41,7 @@ class Exports:
         """The files of a table as a stream, oldest first. Its folder may still be empty."""
         location = self._locate(table)
         if location.size():
-            check_schema(table, SCHEMAS[table], self.spark.read.parquet(location.path).schema)
+            check_schema(table, SCHEMAS[table], self.exported_schema(table))
         reader = self.spark.readStream.schema(SCHEMAS[table])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -61,8 +65,9 @@ class Exports:
         return {table: self._fingerprints[table] for table in tables}
 
     def _locate(self, table: str) -> Location:
-        for name in (f"{table}.parquet", table):
+        stem = self.spark.conf.get(TABLE_NAME_PREFIX + table, table)
+        for name in (f"{stem}.parquet", stem):
             location = self._folder / name
             if location.exists():
                 return location
-        raise FileNotFoundError(f"Table {table} is not in {self._folder.path}.")
+        raise FileNotFoundError(f"Table {stem} is not in {self._folder.path}.")

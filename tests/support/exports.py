@@ -61,10 +61,11 @@ def deliver(folder: Path, **tables: Rows) -> str:
         table_folder = folder / f"{table}.parquet"
         table_folder.mkdir(parents=True, exist_ok=True)
         number = len(list(table_folder.iterdir()))
-        file = table_folder / f"part-{number}.parquet"
-        pq.write_table(arrow_table(table, rows), file)
-        # Streams take files in the order of their times, which must therefore differ.
-        os.utime(file, (time.time() + number,) * 2)
+        # A running stream must not see half a file, and takes files in the order of their times.
+        hidden = table_folder / f".part-{number}.parquet"
+        pq.write_table(arrow_table(table, rows), hidden)
+        os.utime(hidden, (time.time() + number,) * 2)
+        hidden.rename(table_folder / f"part-{number}.parquet")
     return str(folder)
 
 

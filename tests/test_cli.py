@@ -20,6 +20,7 @@ def test_options_are_read_by_the_type_of_their_parameter():
     bursts = parse(f"stream_scrape_bursts {folders} --max-gap 1.5h --files-per-batch 4")
     assert (bursts["max_gap"], bursts["files_per_batch"]) == (timedelta(minutes=90), 4)
     assert bursts["poll_every"] is None
+    assert parse(f"bridge_audit {folders} --conf a=1 --conf b=x=y")["conf"] == [("a", "1"), ("b", "x=y")]
 
 
 def test_a_job_that_stores_its_result_needs_an_output_folder():

@@ -11,7 +11,6 @@ from quayfacts.plans.entity_reports import approx_heavy_entities
 from quayfacts.plans.event_reports import approx_detection_quantiles
 from quayfacts.plans.series_reports import expected_scrapes_to_success
 from quayfacts.plans.target_reports import approx_transactions_per_target, session_audit_sample
-from quayfacts.reports.targets import containers_reached
 from quayfacts.vocabulary import SCOPES, SESSION_STATUSES
 from tests.support.exports import session, write_exports
 from tests.support.results import defined_rows, rows_of, tuples_of
@@ -42,8 +41,9 @@ def test_container_counts_are_close_per_month_overall_and_for_any_months(
         assert all(abs(found[key] - len(ids)) <= max(2, 0.05 * len(ids)) for key, ids in exact.items())
 
     assert_close(approx_transactions_per_target(spark, source, str(tmp_path)), date.min)
-    since_july = spark.read.parquet(str(tmp_path)).where("session_month >= '2024-07-01'")
-    assert_close(containers_reached(since_july), date(2024, 7, 1))
+    july, no_exports = date(2024, 7, 1), str(tmp_path / "absent")
+    since_july = approx_transactions_per_target(spark, no_exports, str(tmp_path), july, from_stored=True)
+    assert_close(since_july, july)
 
 
 @on_both_exports

@@ -2,12 +2,20 @@
 
 from datetime import date
 
-from pyspark.sql import functions as F
+import pyarrow as pa
+import pyarrow.parquet as pq
 
-from quayfacts.facts import events
 from quayfacts.plans import fact_tables, steps
-from quayfacts.snapshot import Snapshot
-from tests.support.exports import MICROSECOND, at, event, members, schedule, session, write_exports
+from tests.support.exports import (
+    MICROSECOND,
+    arrow_table,
+    at,
+    event,
+    members,
+    schedule,
+    session,
+    write_exports,
+)
 from tests.support.results import tuples_of
 
 BOUNDARY_IDS = ("id", "origin_session_id", "previous_session_id")
@@ -102,11 +110,15 @@ def test_by_the_older_rule_events_before_the_last_year_are_kept_unmatched(spark,
     assert tuples_of(result, *BOUNDARY_IDS) == [(1, None, None), (2, 9, None)]
 
 
-def test_timeliness_keeps_any_further_event_columns(spark, tmp_path):
-    source = write_exports(tmp_path, scraping_sessions=RUNS, container_events=[event(1, 10)])
-    snapshot = Snapshot(spark, source)
-    result = events.timeliness(snapshot.events.withColumn("kind", F.lit("gate in")), snapshot.resolved)
-    assert tuples_of(result, "kind", *BOUNDARY_IDS) == [("gate in", 1, 2, 1)]
+def test_event_tables_can_keep_further_event_columns_but_never_the_payload(spark, tmp_path):
+    source = write_exports(tmp_path, scraping_sessions=RUNS)
+    wider = arrow_table("container_events", [event(1, 10)]).append_column("kind", pa.array(["gate in"]))
+    pq.write_table(wider, tmp_path / "container_events.parquet/part-0.parquet")
+    assert "kind" not in fact_tables.event_timeliness(spark, source).columns
+    for job in (fact_tables.event_timeliness, fact_tables.events_facts):
+        result = job(spark, source, all_event_columns=True)
+        assert tuples_of(result, "kind", *BOUNDARY_IDS) == [("gate in", 1, 2, 1)]
+        assert "data" not in result.columns
 
 
 def test_both_ends_of_a_span_are_in_scope_and_early_beats_late(spark, tmp_path):

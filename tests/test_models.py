@@ -110,6 +110,26 @@ def test_the_forecast_continues_a_steady_week_whatever_comes_after_the_cutoff(sp
     assert forecast == pytest.approx(per_day[:14], rel=0.02)
 
 
+def test_the_forecast_keeps_a_round_the_clock_target_flat_among_weekday_ones(spark, tmp_path):
+    rows = [
+        session(1000 * day + 100 * terminal + n, DAY * day, terminal_id=terminal)
+        for day in range(91)
+        for terminal, count in ((1, 10 if day % 7 < 2 else 80), (2, 20))
+        for n in range(count)
+    ]
+    source = write_exports(tmp_path, scraping_sessions=rows)
+    result = models.target_load_forecast(spark, source, at(91 * DAY).date()).where("target_id = 2")
+    assert tuples_of(result, "forecast_count") == [(pytest.approx(20),)] * 14
+
+
+def test_the_forecast_follows_steady_growth_more_closely_than_last_week_does(spark, tmp_path):
+    rows = [session(1000 * day + n, DAY * day) for day in range(105) for n in range(int(200 * 1.004**day))]
+    source = write_exports(tmp_path, scraping_sessions=rows)
+    result = models.target_load_forecast(spark, source, at(91 * DAY).date())
+    for actual, baseline, forecast in tuples_of(result, "actual_count", "baseline_count", "forecast_count"):
+        assert abs(forecast - actual) < abs(baseline - actual)
+
+
 @pytest.mark.parametrize("exports", ["odd", "sample"])
 def test_clusters_are_tight_and_their_centres_are_written(spark, odd_exports, data_dir, tmp_path, exports):
     source = odd_exports if exports == "odd" else str(data_dir / "sf0.01")

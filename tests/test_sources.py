@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from quayfacts.plans.rebuild import fact_tables_rebuild
+from quayfacts.settings import TABLE_NAME_PREFIX
 from quayfacts.sources import Exports, SchemaError
 from tests.support.exports import arrow_table, event, session, write_exports
 
@@ -40,6 +41,14 @@ def test_a_table_may_be_a_plain_folder_and_the_payload_is_left_out(spark, tmp_pa
     assert "data" not in events.columns
 
 
+def test_a_table_may_go_by_another_name(spark, tmp_path):
+    (tmp_path / "dump/scrapes").mkdir(parents=True)
+    pq.write_table(SESSIONS, tmp_path / "dump/scrapes/a.parquet")
+    renamed = spark.newSession()
+    renamed.conf.set(f"{TABLE_NAME_PREFIX}scraping_sessions", "dump/scrapes")
+    assert Exports(renamed, str(tmp_path)).read("scraping_sessions").count() == 1
+
+
 def test_a_rebuild_writes_nothing_if_any_needed_table_is_wrong(spark, tmp_path):
     source = write_exports(tmp_path / "in", scraping_sessions=[session(1, 0)])
     pq.write_table(SESSIONS, tmp_path / "in/shipment_schedules.parquet/part-0.parquet")

@@ -1,5 +1,9 @@
 """Streams end with the batch result, however rows are split into files and wherever they stop."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
+
 import pytest
 
 from quayfacts.catalog import JOBS
@@ -63,3 +67,26 @@ def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
     assert stream_session_stats(spark, source, output).isEmpty()
     deliver(tmp_path / "in", scraping_sessions=[session(1, 0)])
     assert tuples_of(stream_session_stats(spark, source, output), "scraping_session_count") == [(1,)]
+
+
+def test_a_polling_stream_takes_in_files_that_arrive_while_it_runs(spark, tmp_path):
+    own_session, output = spark.newSession(), tmp_path / "out"
+    source = deliver(tmp_path / "in", scraping_sessions=[session(1, 0)])
+
+    def wait_for_batch(number: int) -> None:
+        deadline = time.monotonic() + 300
+        while not (output / f"checkpoint/commits/{number}").exists():
+            assert not stream.done() and time.monotonic() < deadline
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        every = timedelta(seconds=0.5)
+        stream = pool.submit(stream_session_stats, own_session, source, str(output), poll_every=every)
+        try:
+            wait_for_batch(0)
+            deliver(tmp_path / "in", scraping_sessions=[session(1, 0), session(2, 5)])
+            wait_for_batch(1)
+        finally:
+            for running in own_session.streams.active:
+                running.stop()
+    assert tuples_of(stream.result(), "scraping_session_count") == [(2,)]
