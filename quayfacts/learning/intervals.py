@@ -5,9 +5,10 @@ For a fixed number of refreshes, the total wait is least when T is proportional
 are learned for each *stage*, that is, by how long the container has been tracked.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayfacts.facts.events import with_scope
@@ -15,7 +16,7 @@ from quayfacts.facts.schedule_activity import scheduled_history
 from quayfacts.facts.schedules import with_valid_span
 from quayfacts.functions import all_set, ratio
 from quayfacts.operators.asof import interval_join, just_before
-from quayfacts.operators.measures import count_before
+from quayfacts.operators.measures import count_before, first_after, last_before
 from quayfacts.operators.spans import merge_spans
 from quayfacts.scratch import materialize
 from quayfacts.vocabulary import LOOKUP, SCHEDULE, SCOPES
@@ -25,42 +26,41 @@ STAGE_START_DAYS = (0, 1, 3, 7, 14, 30)
 # A target's rate is drawn toward that of its scope and stage, as if by this many further events.
 PRIOR_EVENTS = 5
 
+# Scales are searched from e**-MAX_LOG_SCALE to e**MAX_LOG_SCALE, by halving that range so often.
+MAX_LOG_SCALE = 64.0
+BISECTIONS = 50
+
 _HOUR = timedelta(hours=1)
 
 
 def stage_activity(unified: DataFrame, resolved: DataFrame, events: DataFrame) -> DataFrame:
     """Per scope, target and stage: the container-hours tracked, and the refreshes and events in them.
 
-    Overlapping schedules of one container are merged first, so that no hour counts twice.
+    ``watched_hours`` are those up to the last refresh of a period of tracking. News that came later
+    was never seen, so the months in which a forgotten schedule stays open say nothing about its rate.
     """
-    spans = with_valid_span(unified).where(all_set(*LOOKUP) & F.col("scope").isin(*SCOPES))
-    periods = merge_spans(spans.select(*LOOKUP, *SCHEDULE, "span_start", "span_end"), LOOKUP, SCHEDULE)
-    stages = materialize(
-        periods.withColumn("starts", F.lit(list(STAGE_START_DAYS)))
-        .selectExpr("*", "posexplode(starts) AS (stage, stage_start_day)")
-        .selectExpr(
-            *LOOKUP,
-            "stage_start_day",
-            "span_start + make_dt_interval(stage_start_day) AS opens_at",
-            "least(span_start + make_dt_interval(get(starts, stage + 1)), span_end) AS closes_at",
-        )
-        .where("opens_at < closes_at")
-    )
     # Sessions and events may share ids, so the kind is part of what tells history rows apart.
     happenings = scheduled_history(resolved, F.lit(False).alias("is_event")).unionByName(
         with_scope(events).selectExpr(*LOOKUP, "created_at", "id", "true AS is_event")
     )
+    is_refresh = ~F.col("is_event")
     measured = interval_join(
-        stages,
+        _stages(unified),
         happenings,
         LOOKUP,
         {"opening": just_before("opens_at"), "closing": just_before("closes_at")},
         tie_rank="int(is_event)",
-        refreshes=count_before("NOT is_event"),
+        refreshes=count_before(is_refresh),
         events=count_before("is_event"),
+        last_refresh_at=last_before("created_at").among(is_refresh),
+        next_refresh_at=first_after("created_at").among(is_refresh),
+    )
+    watched_until = F.when(F.expr("closing.next_refresh_at <= span_end"), F.col("closes_at")).otherwise(
+        F.greatest("closing.last_refresh_at", "opens_at")
     )
     return measured.groupBy("scope", "target_id", "stage_start_day").agg(
-        F.expr("sum(CAST(closes_at - opens_at AS DECIMAL(20, 6))) / 3600D AS tracked_hours"),
+        _total_hours(F.col("closes_at")).alias("tracked_hours"),
+        _total_hours(watched_until).alias("watched_hours"),
         F.expr("sum(closing.refreshes - opening.refreshes) AS refresh_count"),
         F.expr("sum(closing.events - opening.events) AS event_count"),
     )
@@ -69,27 +69,73 @@ def stage_activity(unified: DataFrame, resolved: DataFrame, events: DataFrame) -
 def advise_intervals(
     activity: DataFrame, load_factor: float, shortest: timedelta, longest: timedelta
 ) -> DataFrame:
-    """Add to ``stage_activity`` the learned event rate, and the present and recommended interval.
+    """The watched rows of ``stage_activity``, with the event rate and the present and best interval.
 
     Each target keeps its own number of refreshes, times ``load_factor``, because rate limits are
     per target; they only move between its stages. Intervals stay from ``shortest`` to ``longest``,
-    even where that misses the load.
+    even if the load then cannot be met.
     """
     stage = Window.partitionBy("scope", "stage_start_day")
     target = Window.partitionBy("scope", "target_id")
-    hours, rate = F.col("tracked_hours"), F.col("events_per_hour")
+    hours = F.col("watched_hours")
     usual_rate = (F.sum("event_count").over(stage) + 0.5) / F.sum(hours).over(stage)
     learned_rate = (F.col("event_count") + PRIOR_EVENTS) / (hours + PRIOR_EVENTS / usual_rate)
-    budget = F.sum("refresh_count").over(target) * load_factor
-    ideal = ratio(F.sum(hours * F.sqrt(rate)).over(target), budget * F.sqrt(rate))
-    allowed = F.greatest(F.least(ideal, F.lit(longest / _HOUR)), F.lit(shortest / _HOUR))
+
+    def interval_for(scale: Column, rate: Column) -> Column:
+        return F.greatest(F.least(scale / F.sqrt(rate), F.lit(longest / _HOUR)), F.lit(shortest / _HOUR))
+
+    def exceeds_budget(scale: Column) -> Column:
+        def add_refreshes(total: Column, each: Column) -> Column:
+            return total + each["watched_hours"] / interval_for(scale, each["events_per_hour"])
+
+        return F.aggregate("stages", F.lit(0.0), add_refreshes) > F.col("budget")
+
     return (
-        activity.withColumn("events_per_hour", learned_rate)
+        activity.where(hours > 0)
+        .withColumn("events_per_hour", learned_rate)
+        .withColumn("budget", F.sum("refresh_count").over(target) * load_factor)
+        # A target has one row for each of the few STAGE_START_DAYS.
+        .withColumn("stages", F.collect_list(F.struct(hours, "events_per_hour")).over(target))
+        .withColumn("scale", _least_scale_without(exceeds_budget))
         .withColumn("current_interval_hours", ratio(hours, "refresh_count"))
-        .withColumn("recommended_interval_hours", allowed)
+        .withColumn("recommended_interval_hours", interval_for(F.col("scale"), F.col("events_per_hour")))
         .selectExpr(
-            "*",
-            "tracked_hours / recommended_interval_hours AS recommended_refresh_count",
+            "* EXCEPT (budget, stages, scale)",
+            "watched_hours / recommended_interval_hours AS recommended_refresh_count",
             "(current_interval_hours - recommended_interval_hours) / 2 AS hours_saved_per_event",
         )
     )
+
+
+def _least_scale_without(is_too_small: Callable[[Column], Column]) -> Column:
+    """The positive number at which ``is_too_small`` stops being true, found by bisection."""
+
+    def refine(log_scale: Column, step: Column) -> Column:
+        return log_scale + F.when(is_too_small(F.exp(log_scale)), step).otherwise(-step)
+
+    steps = F.expr(f"transform(sequence(1, {BISECTIONS}), n -> {MAX_LOG_SCALE}D / pow(2, n))")
+    return F.exp(F.aggregate(steps, F.lit(0.0), refine))
+
+
+def _stages(unified: DataFrame) -> DataFrame:
+    """The stages of each period of tracking. Overlapping schedules are merged, so no hour counts twice."""
+    spans = with_valid_span(unified).where(all_set(*LOOKUP) & F.col("scope").isin(*SCOPES))
+    periods = merge_spans(spans.select(*LOOKUP, *SCHEDULE, "span_start", "span_end"), LOOKUP, SCHEDULE)
+    return materialize(
+        periods.withColumn("starts", F.lit(list(STAGE_START_DAYS)))
+        .selectExpr("*", "posexplode(starts) AS (stage, stage_start_day)")
+        .selectExpr(
+            *LOOKUP,
+            "stage_start_day",
+            "span_end",
+            "span_start + make_dt_interval(stage_start_day) AS opens_at",
+            "least(span_start + make_dt_interval(get(starts, stage + 1)), span_end) AS closes_at",
+        )
+        .where("opens_at < closes_at")
+    )
+
+
+def _total_hours(until: Column) -> Column:
+    """The summed hours from the opening of each stage to a time in it."""
+    seconds = (until - F.col("opens_at")).cast("decimal(20, 6)")
+    return F.sum(seconds).cast("double") / 3600

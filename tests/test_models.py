@@ -26,7 +26,7 @@ def true_outcomes(source: str, model: str) -> dict[int, bool]:
 
 def total_wait(stages: list[dict], which: str) -> float:
     intervals = [row[f"{which}_interval_hours"] or float("inf") for row in stages]
-    events = [row["events_per_hour"] * row["tracked_hours"] for row in stages]
+    events = [row["events_per_hour"] * row["watched_hours"] for row in stages]
     return sum(count * interval / 2 for count, interval in zip(events, intervals))
 
 
@@ -178,6 +178,33 @@ def test_advice_refreshes_twice_as_often_where_news_comes_four_times_as_fast(spa
     ]
 
 
+def test_advice_learns_nothing_from_the_months_in_which_a_schedule_was_forgotten(spark, tmp_path):
+    source = write_exports(
+        tmp_path,
+        transaction_schedules=[schedule(1, 0)],
+        scraping_sessions=[session(hour, 60 * hour) for hour in range(37)],
+        container_events=[event(hour, 60 * hour + 1) for hour in range(37)],
+    )
+    columns = ("stage_start_day", "tracked_hours", "watched_hours", "events_per_hour")
+    assert tuples_of(models.refresh_interval_advice(spark, source), *columns) == [
+        (0, 24, 24, pytest.approx(1, rel=0.1)),
+        (1, 48, 12, pytest.approx(1, rel=0.1)),
+    ]
+
+
+def test_bounded_advice_makes_up_for_the_load_that_the_bounds_add(spark, data_dir):
+    rows = rows_of(models.refresh_interval_advice(spark, str(data_dir / "sf0.01"), longest=timedelta(days=1)))
+    assert all(0.5 <= row["recommended_interval_hours"] <= 24 for row in rows)
+    for key in {(row["scope"], row["target_id"]) for row in rows}:
+        stages = [row for row in rows if (row["scope"], row["target_id"]) == key]
+        hours, load, advised = (
+            sum(row[name] for row in stages)
+            for name in ("watched_hours", "refresh_count", "recommended_refresh_count")
+        )
+        nearest_possible = min(max(load, hours / 24), hours / 0.5)
+        assert advised == pytest.approx(nearest_possible)
+
+
 @pytest.mark.parametrize("exports", ["odd", "sample"])
 def test_unbounded_advice_keeps_each_targets_load_and_shortens_its_wait(
     spark, odd_exports, data_dir, exports
