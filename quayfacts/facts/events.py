@@ -24,7 +24,8 @@ BOUNDARIES = (
     "previous_session_created_at",
 )
 
-_BEFORE_ORIGIN = "nvl2(origin, before_origin, latest)"
+# An event's previous run, from the columns of ``_scan_runs``.
+_PREVIOUS_RUN = "nvl2(origin, before_origin, latest)"
 
 
 def with_scope(events: DataFrame) -> DataFrame:
@@ -57,17 +58,17 @@ def timeliness(events: DataFrame, resolved: DataFrame) -> DataFrame:
     The origin is the latest successful run. Previous is the latest run strictly before the origin
     or, if there is no origin, the latest run.
     """
-    return _with_boundaries(_scan_runs(events, resolved), events, "origin", _BEFORE_ORIGIN)
+    return _with_boundaries(_scan_runs(events, resolved), events, "origin", _PREVIOUS_RUN)
 
 
 def by_both_rules(events: DataFrame, resolved: DataFrame) -> DataFrame:
-    """The ids that ``timeliness`` and ``latest_run_facts`` give each recent event, from one sort."""
-    # The second-greatest of a list is the greatest that lost to, or was beaten by, an earlier one.
+    """The ids that ``timeliness`` and ``latest_run_facts`` give these recent events, from one sort."""
+    # Each run is set against the latest one so far. The latest of the losers is the second-latest run.
     runner_up = F.when(is_history() & F.isnotnull("latest"), F.least(_run(), "latest"))
     return _scan_runs(events, resolved, second_latest=max_before(runner_up)).selectExpr(
         "id AS event_id",
         "origin.id AS timeliness_origin_id",
-        f"({_BEFORE_ORIGIN}).id AS timeliness_previous_id",
+        f"({_PREVIOUS_RUN}).id AS timeliness_previous_id",
         "if(latest.succeeded, latest.id, NULL) AS facts_origin_id",
         "second_latest.id AS facts_previous_id",
     )

@@ -30,9 +30,7 @@ class Timeline:
     _partition: tuple[str, ...]
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], copies: int = 1
-    ) -> "Timeline":
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], copies: int = 1) -> "Timeline":
         """Order ``rows``. This runs a job to look for hot keys, so ``rows`` should be cheap to scan.
 
         Rows that agree in ``keys`` and ``order`` must be copies. Copies cannot be cut apart, so

@@ -11,36 +11,58 @@ from quayfacts.vocabulary import DEFAULT_AS_OF
 
 
 def entity_first_last_targets(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many targets were tried for each entity, and which came first and last."""
+    """How many targets were tried for each entity, and which came first and last.
+
+    One row per entity and context. Several targets mean that the container had to be searched for, or
+    that it moved. The first and last successful targets show where it was found.
+    """
     return entities.first_and_last_targets(Snapshot(spark, source_dir).sessions)
 
 
 def approx_heavy_entities(spark: SparkSession, source_dir: str, min_share: float = 0.005) -> DataFrame:
-    """The runaway transactions and shipments that take a large share of a context's scrapes."""
+    """The runaway transactions and shipments that take a large share of a context's scrapes.
+
+    One row per known context and entity with about ``min_share`` or more of its rows. Counts are
+    estimates from a sketch of fixed size, which makes this a cheap first look for skew or a retry loop.
+    """
     return entities.heavy_entities(Snapshot(spark, source_dir).sessions, min_share)
 
 
-def transaction_freshness(
-    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF
-) -> DataFrame:
-    """Each container's last success per scope, its last event and its pending refreshes."""
+def transaction_freshness(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Each container's last success per scope, its last event and its pending refreshes.
+
+    One row per container that any session, schedule or event mentions. Only what happened up to the
+    start of ``as_of`` counts, and ``stale_seconds`` is the age of the last success by then.
+    """
     snapshot = Snapshot(spark, source_dir)
     return entities.freshness(snapshot.resolved, snapshot.events, snapshot.unified, as_of)
 
 
 def transaction_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each container's schedules, scrapes and events as one numbered history."""
+    """Each container's schedules, scrapes and events as one numbered history.
+
+    One row per distinct entry, with the seconds since the one before, for tracing what happened to a
+    container. Of simultaneous entries, schedules come first and events last.
+    """
     snapshot = Snapshot(spark, source_dir)
     return entities.histories(snapshot.resolved, snapshot.events, snapshot.unified)
 
 
 def shipment_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sessions, events, timeliness and refresh delay, rolled up from containers to shipments."""
+    """Sessions, events, timeliness and refresh delay, rolled up from containers to shipments.
+
+    One row per shipment of the bridge. A scrape of the shipment counts once, not once per member, while
+    a container that is shared counts in full for each of its shipments.
+    """
     snapshot = Snapshot(spark, source_dir)
     delays = refresh_delays(snapshot.unified, snapshot.resolved)
     return entities.shipment_totals(snapshot.sessions, snapshot.bridge, snapshot.timeliness, delays)
 
 
 def linked_shipment_groups(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The groups of shipments that share containers, and whose scrapes feed each other's facts."""
+    """The groups of shipments that share containers, and whose scrapes feed each other's facts.
+
+    One row per shipment. Links are followed through chains of any length, and a group is named after
+    its smallest shipment id.
+    """
     return entities.linked_groups(Snapshot(spark, source_dir).bridge)

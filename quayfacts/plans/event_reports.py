@@ -10,55 +10,89 @@ from quayfacts.vocabulary import DEFAULT_AS_OF
 
 
 def event_recent_sessions(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
-    """Each event's audit trail: the last scrapes before it, whatever their outcome."""
+    """Each event's audit trail: the last scrapes before it, whatever their outcome.
+
+    Up to ``n`` rows per event, latest first, from the distinct sessions of its container, target and
+    scope. It is the place to look when an event's origin seems wrong.
+    """
     snapshot = Snapshot(spark, source_dir)
     return events.recent_sessions(snapshot.events, snapshot.resolved, n)
 
 
 def event_scrape_effort(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The scrapes spent on each event since the container's last event at the same target."""
+    """The scrapes spent on each event since the container's last event at the same target.
+
+    One row per event that has a container, scope and target, with the distinct sessions by outcome. It
+    shows what one piece of news costs. Simultaneous events get the same counts.
+    """
     snapshot = Snapshot(spark, source_dir)
     return events.scrape_effort(snapshot.events, snapshot.resolved)
 
 
 def unmatched_event_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Why no successful scrape was found, for every event without an origin."""
+    """Why no successful scrape was found, for every event without an origin.
+
+    The reason is the first that applies of unmapped_source, no_transaction, no_target, never_scraped,
+    scraped_later and no_success. The first three are faults of the event, the others gaps in scraping.
+    """
     snapshot = Snapshot(spark, source_dir)
     return events.unmatched_reasons(snapshot.events, snapshot.resolved)
 
 
 def detection_window_failures(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The events whose detection failed scrapes may have held up, and the time at stake."""
+    """The events whose detection failed scrapes may have held up, and the time at stake.
+
+    One row per event with a failed session strictly between its previous run and its origin.
+    ``lost_seconds`` run from the first of those to the origin.
+    """
     snapshot = Snapshot(spark, source_dir)
     return events.window_failures(snapshot.timeliness, snapshot.resolved)
 
 
 def detection_window_by_target(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per target, how long events could go unnoticed, and how long recording them took."""
+    """Per target, how long events could go unnoticed, and how long recording them took.
+
+    One row per scope and target, with exact percentiles. The window runs from an event's previous run
+    to its origin, and the lag from the origin to the event.
+    """
     return events.windows_by_target(Snapshot(spark, source_dir).timeliness)
 
 
 def timeliness_monthly_trend(
     spark: SparkSession, source_dir: str, timely_within: timedelta = timedelta(days=1)
 ) -> DataFrame:
-    """Month by month, the share of events that were detected in good time."""
+    """Month by month, the share of events that were detected in good time.
+
+    One row per scope and month, beside the month before. An event is timely if its detection window is
+    at most ``timely_within``; events without a window are counted, but not judged.
+    """
     return events.monthly_trend(Snapshot(spark, source_dir).timeliness, timely_within)
 
 
 def approx_detection_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimated percentiles of the detection window per scope and month, for a dashboard."""
+    """Estimated percentiles of the detection window per scope and month, for a dashboard.
+
+    Each estimate is a window that occurred, and its rank is off by about 0.01% at most. For exact
+    figures per target see ``detection_window_by_target``.
+    """
     return events.approximate_window_quantiles(Snapshot(spark, source_dir).timeliness)
 
 
-def timeliness_method_diff(
-    spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF
-) -> DataFrame:
-    """The recent events on which the two event fact tables disagree, for readers who switch."""
+def timeliness_method_diff(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The recent events on which the two event fact tables disagree, for readers who switch.
+
+    One row per event of the year before ``as_of`` whose origin or previous session differs between
+    ``event_timeliness`` and ``events_facts``.
+    """
     snapshot = Snapshot(spark, source_dir)
     return events.method_differences(snapshot.events, snapshot.resolved, as_of)
 
 
 def session_yield_by_target(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per target, how many of the successful scrapes found an event."""
+    """Per target, how many of the successful scrapes found an event.
+
+    One row per target and context. A session is productive if it is the origin of an event, so a low
+    share marks a target that could be scraped less often.
+    """
     snapshot = Snapshot(spark, source_dir)
     return events.yield_by_target(snapshot.sessions, snapshot.timeliness)

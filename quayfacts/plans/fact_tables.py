@@ -40,8 +40,8 @@ def event_timeliness(
     ``all_event_columns`` also keeps columns of the export that are not declared, but not the payload.
     """
     snapshot = Snapshot(spark, source_dir)
-    facts = events.timeliness(_events(snapshot, all_event_columns), snapshot.resolved)
-    return write_table(facts, output_location(spark, output_dir))
+    facts = events.timeliness(snapshot.events, snapshot.resolved)
+    return _write_event_table(facts, snapshot, output_dir, all_event_columns)
 
 
 def event_timeliness_compat(
@@ -49,8 +49,8 @@ def event_timeliness_compat(
 ) -> DataFrame:
     """Event timeliness for existing readers, with the event's own id as previous_session_id."""
     snapshot = Snapshot(spark, source_dir)
-    facts = events.timeliness(_events(snapshot, all_event_columns), snapshot.resolved)
-    return write_table(events.with_event_id_as_previous(facts), output_location(spark, output_dir))
+    facts = events.with_event_id_as_previous(events.timeliness(snapshot.events, snapshot.resolved))
+    return _write_event_table(facts, snapshot, output_dir, all_event_columns)
 
 
 def events_facts(
@@ -65,8 +65,8 @@ def events_facts(
     The year ends at ``as_of``, so the day of the run does not matter. Older events are kept unmatched.
     """
     snapshot = Snapshot(spark, source_dir)
-    facts = events.latest_run_facts(_events(snapshot, all_event_columns), snapshot.resolved, as_of)
-    return write_table(facts, output_location(spark, output_dir))
+    facts = events.latest_run_facts(snapshot.events, snapshot.resolved, as_of)
+    return _write_event_table(facts, snapshot, output_dir, all_event_columns)
 
 
 def search_engine_facts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -91,5 +91,9 @@ def search_engine_facts_compat(
     return write_table(facts, output_location(spark, output_dir))
 
 
-def _events(snapshot: Snapshot, all_columns: bool) -> DataFrame:
-    return snapshot.events_with_all_columns if all_columns else snapshot.events
+def _write_event_table(
+    facts: DataFrame, snapshot: Snapshot, output_dir: str | None, all_event_columns: bool
+) -> DataFrame:
+    if all_event_columns:
+        facts = snapshot.events_with_all_columns.join(facts.select("id", *events.BOUNDARIES), "id")
+    return write_table(facts, output_location(snapshot.spark, output_dir))

@@ -27,7 +27,11 @@ _SCHEDULES = ("transaction_schedules", "shipment_schedules")
 
 @scratch_scope()
 def session_upsert(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the newest version of every session, marked as inserted, updated or unchanged."""
+    """Keep the newest version of every session, marked as inserted, updated or unchanged.
+
+    The table has one row per session, filed by the month of its time. An older version never replaces a
+    newer one, and nothing is deleted. The mark compares a session with its row in the snapshot.
+    """
     snapshot, output = _open(spark, source_dir, output_dir, _SESSIONS)
     revisions = _session_revisions(snapshot, output)
     table = MonthlyTable(output / "table", ["id"], "session_month", "created_at")
@@ -40,10 +44,12 @@ def session_upsert(spark: SparkSession, source_dir: str, output_dir: str | None
 
 
 @scratch_scope()
-def schedule_history(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Keep every schedule's states across exports, as versions with periods of validity."""
+def schedule_history(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep every schedule's states across exports, as versions with periods of validity.
+
+    A version starts at a schedule's first export, and at each that changes its status, its end or its
+    refresh times. This answers what was known about a schedule at any time.
+    """
     snapshot, output = _open(spark, source_dir, output_dir, _SCHEDULES)
     revisions = _schedule_revisions(snapshot, output)
     table = MonthlyTable(output / "table", SCHEDULE, "schedule_month", "created_at")
@@ -56,9 +62,7 @@ def schedule_history(
 
 
 @scratch_scope()
-def session_stats_merge(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def session_stats_merge(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the session fact table current, also when sessions it has counted are corrected.
 
     A correction can take a first or last time away, so touched series are counted afresh. Rows are
@@ -78,10 +82,11 @@ def session_stats_merge(
 
 
 @scratch_scope()
-def resolved_sessions_merge(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Keep the transaction-level sessions current, rewriting only the months that updates touch."""
+def resolved_sessions_merge(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep the transaction-level sessions current, rewriting only the months that updates touch.
+
+    A session whose time or entity was corrected leaves no row of its older version, in any month.
+    """
     snapshot, output = _open(spark, source_dir, output_dir, _RESOLVED)
     revisions = _session_revisions(snapshot, output)
     table = MonthlyTable(output / "table", ["id"], "session_month", "created_at")
@@ -132,7 +137,11 @@ def event_timeliness_restatement(
 def search_engine_facts_merge(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the schedule fact table current with later exports of sessions and of schedules."""
+    """Keep the schedule fact table current with later exports of sessions and of schedules.
+
+    It counts afresh the schedules that were exported again, and those that an updated session belongs
+    or belonged to. Each schedule is judged by its own latest export time.
+    """
     snapshot, output = _open(spark, source_dir, output_dir, (*_RESOLVED, *_SCHEDULES))
     of_sessions = _session_revisions(snapshot, output)
     of_schedules = _schedule_revisions(snapshot, output)

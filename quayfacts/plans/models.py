@@ -56,14 +56,23 @@ def event_yield_model(
 def target_load_forecast(
     spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_FORECAST_CUTOFF, days: int = 14
 ) -> DataFrame:
-    """A forecast of each target's daily scrapes from the cutoff on, beside what happened."""
+    """A forecast of each target's daily scrapes from the cutoff on, beside what happened.
+
+    One row for each of ``days`` days and each target that was scraped before ``cutoff``.
+    ``baseline_count`` repeats the last week before the cutoff, and is the mark that the forecast has to
+    beat.
+    """
     return forecast.forecast_load(Snapshot(spark, source_dir).sessions, cutoff, days)
 
 
 def schedule_outcome_clusters(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, k: int = 5, seed: int = 0
 ) -> DataFrame:
-    """Sort schedules into typical patterns of outcome, and write each pattern's centre and size."""
+    """Sort schedules into typical patterns of outcome, and write each pattern's centre and size.
+
+    k-means finds ``k`` patterns in the shares of in-scope, successful, dataless and failed sessions.
+    The result has one row per schedule and container with sessions.
+    """
     clustered = clusters.cluster_outcomes(Snapshot(spark, source_dir).schedule_facts, k, seed)
     write_table(clusters.describe_clusters(clustered), output_location(spark, output_dir))
     return clustered
@@ -76,7 +85,12 @@ def refresh_interval_advice(
     shortest: timedelta = timedelta(minutes=30),
     longest: timedelta = timedelta(days=7),
 ) -> DataFrame:
-    """Refresh intervals, per target and stage of tracking, that find news soonest for the load."""
+    """Refresh intervals, per target and stage of tracking, that find news soonest for the load.
+
+    One row per scope, target and stage, with the learned rate of events and the present and advised
+    interval. A target keeps its load, times ``load_factor``, as far as ``shortest`` and ``longest``
+    allow.
+    """
     snapshot = Snapshot(spark, source_dir)
     activity = intervals.stage_activity(snapshot.unified, snapshot.resolved, snapshot.events)
     return intervals.advise_intervals(activity, load_factor, shortest, longest)

@@ -12,24 +12,32 @@ from quayfacts.sources.schemas import EVENTS_WITH_PAYLOAD
 
 
 def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Check the snapshot tables' schemas, and count rows, nulls and distinct values per column."""
+    """Check the snapshot tables' schemas, and count rows, nulls and distinct values per column.
+
+    One row per table and column, with exact counts. Run it when exports arrive: it fails on a missing
+    or mistyped column before any fact table is touched.
+    """
     snapshot = Snapshot(spark, source_dir)
     return quality.profile({table: snapshot.read(table) for table in SNAPSHOT_TABLES})
 
 
-def session_quarantine(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Split the sessions into the folders clean and quarantine, and list every rule broken."""
+def session_quarantine(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Split the sessions into the folders clean and quarantine, and list every rule broken.
+
+    One row per session and rule: no or two targets, no or two entities, a shipment without members, an
+    unknown context or status, or a time after the export. Each session is written once, unchanged.
+    """
     snapshot = Snapshot(spark, source_dir)
     judged = quality.judge_sessions(snapshot.sessions, snapshot.bridge)
     return _split(judged, output_location(spark, output_dir), "id AS session_id")
 
 
-def schedule_quarantine(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Split the schedules into the folders clean and quarantine, and list every rule broken."""
+def schedule_quarantine(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Split the schedules into the folders clean and quarantine, and list every rule broken.
+
+    One row per schedule and rule: no target, an unknown target type, a shipment without members, an end
+    before the start, no status, or a status that disagrees with the end.
+    """
     snapshot = Snapshot(spark, source_dir)
     judged = quality.judge_schedules(snapshot.schedules, snapshot.bridge)
     return _split(judged, output_location(spark, output_dir), "schedule_kind", "schedule_id")
@@ -45,7 +53,11 @@ def event_quarantine(spark: SparkSession, source_dir: str, output_dir: str | Non
 
 
 def bridge_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per shipment: missing or repeated bridge rows, shared members, and the rows it fans out to."""
+    """Per shipment: missing or repeated bridge rows, shared members, and the rows it fans out to.
+
+    Run it before an expansion. ``expanded_row_count`` is the number of rows that the shipment will have
+    in ``resolved_sessions``.
+    """
     snapshot = Snapshot(spark, source_dir)
     schedules = snapshot.read("shipment_schedules")
     return quality.audit_bridge(snapshot.bridge, snapshot.sessions, schedules)

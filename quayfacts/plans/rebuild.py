@@ -62,7 +62,10 @@ def fact_tables_audit(
 def _bring_up_to_date(
     snapshot: Snapshot, output: Location, as_of: date, tables: Sequence[str]
 ) -> dict[str, DataFrame]:
-    snapshot.check(*(source for name in tables for source in FACT_SOURCES[name]))
+    sources = sorted({source for name in tables for source in FACT_SOURCES[name]})
+    # Taken before the files are listed, so that one that arrives meanwhile marks the tables as outdated.
+    snapshot.fingerprints(*sources)
+    snapshot.check(*sources)
     store = FactStore(output, snapshot)
     facts = {}
     for name in (name for name in LINKED_ROWS if name in tables):

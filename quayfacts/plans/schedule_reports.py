@@ -7,50 +7,87 @@ from quayfacts.snapshot import Snapshot
 
 
 def refresh_delay_by_target(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each target's refresh backlog, refresh delay and refresh rate."""
+    """Each target's refresh backlog, refresh delay and refresh rate.
+
+    One row per scope and target, from the schedule fact table, so a shipment's schedule counts once per
+    member. Percentiles are exact.
+    """
     return schedules.delay_by_target(Snapshot(spark, source_dir).schedule_facts)
 
 
 def overdue_refresh_queue(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
-    """For each target, the refreshes that have waited longest without any scrape."""
+    """For each target, the refreshes that have waited longest without any scrape.
+
+    The ``k`` longest waits per scope and target, as a work list, with the size of the whole backlog.
+    Refreshes that lack a container, scope or target are left out, since nothing can serve them.
+    """
     snapshot = Snapshot(spark, source_dir)
     return schedules.overdue_queue(snapshot.unified, snapshot.resolved, k)
 
 
 def unscheduled_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The scrapes that ran outside every schedule, and how they missed."""
+    """The scrapes that ran outside every schedule, and how they missed.
+
+    One row per session that is in scope for none of its containers. It had no schedule at all, or was
+    early for all of them, late for all of them, or between two. Such scrapes are load that nobody asked
+    for.
+    """
     snapshot = Snapshot(spark, source_dir)
     return schedules.unscheduled(snapshot.unified, snapshot.resolved)
 
 
 def overlapping_schedules(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The pairs of schedules that refresh one container at one target at the same time."""
+    """The pairs of schedules that refresh one container at one target at the same time.
+
+    One row per container and pair, with the shared stretch of time. Spans that only touch do not
+    overlap. Each pair is a candidate for closing one of its schedules.
+    """
     return schedules.overlaps(Snapshot(spark, source_dir).unified)
 
 
 def schedule_coverage_periods(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each container's unbroken periods of tracking per scope, and the gaps between them."""
+    """Each container's unbroken periods of tracking per scope, and the gaps between them.
+
+    Spans that overlap or touch form one period, whatever their target. In a gap, nothing was watching
+    the container in that scope.
+    """
     return schedules.coverage_periods(Snapshot(spark, source_dir).unified)
 
 
 def schedule_blind_spots(spark: SparkSession, source_dir: str) -> DataFrame:
-    """For each schedule and container, the longest stretch without a successful scrape."""
+    """For each schedule and container, the longest stretch without a successful scrape.
+
+    The start and the end of the schedule's span bound a stretch too, so one without any success is
+    blind throughout. It is the longest that news could have gone unnoticed.
+    """
     snapshot = Snapshot(spark, source_dir)
     return schedules.blind_spots(snapshot.unified, snapshot.resolved)
 
 
 def open_schedules_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The schedules that were open, started and ended per target and day, for capacity planning."""
+    """The schedules that were open, started and ended per target and day, for capacity planning.
+
+    A schedule is open on every day that its span touches. Shipments are not expanded, and spans that
+    end before they start are left out.
+    """
     return schedules.open_per_day(Snapshot(spark, source_dir).schedules)
 
 
 def schedule_termination_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Why schedules ended, how long they lived, and how many never succeeded or were scraped on."""
+    """Why schedules ended, how long they lived, and how many never succeeded or were scraped on.
+
+    One row per kind of schedule, search type and termination code, over the terminated schedules. Each
+    counts once, however many members it has.
+    """
     snapshot = Snapshot(spark, source_dir)
     return schedules.termination_summary(snapshot.unified, snapshot.resolved)
 
 
 def time_to_first_success(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How long new schedules wait for a first success, allowing for those that never saw one."""
+    """How long new schedules wait for a first success, allowing for those that never saw one.
+
+    One Kaplan-Meier curve per scope, with a row for each whole number of hours that occurs. A plain
+    mean would look too good, because it would leave out the schedules that are still waiting.
+    """
     snapshot = Snapshot(spark, source_dir)
     return schedules.first_success_survival(snapshot.unified, snapshot.resolved)

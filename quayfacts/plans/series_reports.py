@@ -9,34 +9,58 @@ from quayfacts.snapshot import Snapshot
 
 
 def failure_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every run of failed scrapes of one lookup, traced to the scrape that ended it."""
+    """Every run of failed scrapes of one lookup, traced to the scrape that ended it.
+
+    One row per streak of failures of one entity at one target and context. Its length and duration show
+    how well retries work. A streak that is still open has no recovery.
+    """
     return series.failure_streaks(Snapshot(spark, source_dir).sessions)
 
 
 def status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per target, which outcome follows which when the same entity is scraped again."""
+    """Per target, which outcome follows which when the same entity is scraped again.
+
+    One row per target, context and pair of known statuses, with the pair's share of all that follow the
+    first. It tells passing failures from lasting ones.
+    """
     return series.transitions(Snapshot(spark, source_dir).sessions)
 
 
 def expected_scrapes_to_success(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per target, how many more scrapes a success takes after each kind of outcome."""
+    """Per target, how many more scrapes a success takes after each kind of outcome.
+
+    It takes ``status_transitions`` as a Markov chain and solves that exactly. The value is null where a
+    success may never come. It helps to choose limits on retries.
+    """
     return series.scrapes_to_success(status_transitions(spark, source_dir))
 
 
 def scrape_cadence(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How often each target is really revisited for the same transaction or shipment."""
+    """How often each target is really revisited for the same transaction or shipment.
+
+    One row per target and context, with exact percentiles of the seconds between consecutive sessions,
+    to compare with the interval that was intended.
+    """
     return series.cadence(Snapshot(spark, source_dir).sessions)
 
 
 def redundant_scrapes(
     spark: SparkSession, source_dir: str, fresh_for: timedelta = timedelta(minutes=15)
 ) -> DataFrame:
-    """The scrapes that repeated a fresh success for a container, also by way of its shipment."""
+    """The scrapes that repeated a fresh success for a container, also by way of its shipment.
+
+    One row per container and session that came within ``fresh_for`` of a success at the same target and
+    context. ``same_route`` is false where the two reached the container in different ways.
+    """
     return series.redundant(Snapshot(spark, source_dir).resolved, fresh_for)
 
 
 def stuck_sessions(
     spark: SparkSession, source_dir: str, stuck_after: timedelta = timedelta(hours=1)
 ) -> DataFrame:
-    """The sessions left in progress, and whether a later scrape has made up for each."""
+    """The sessions left in progress, and whether a later scrape has made up for each.
+
+    A session is stuck if it was still in progress when exported, more than ``stuck_after`` after it
+    began. Its successor is the next finished session of the same entity, target and context.
+    """
     return series.stuck(Snapshot(spark, source_dir).sessions, stuck_after)

@@ -98,7 +98,11 @@ def event_nth_runs(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_A
 
 
 def unified_schedules(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Both schedule tables in one transaction-level shape, with the refresh-pending flag."""
+    """Both schedule tables in one transaction-level shape, with the refresh-pending flag.
+
+    A shipment's schedule has one row per bridge row, or one with a null transaction if there is none.
+    ``schedule_kind`` is part of a schedule's identity, because the two tables share ids.
+    """
     return Snapshot(spark, source_dir).unified_with_repeats
 
 
@@ -115,7 +119,11 @@ def schedule_pending(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def schedule_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every session of each schedule's container and target, as early, in scope or late."""
+    """Every session of each schedule's container and target, as early, in scope or late.
+
+    One row per pair, and one for a schedule without sessions. Both ends of a span are in scope. The
+    schedule fact table counts these pairs without listing them.
+    """
     snapshot = Snapshot(spark, source_dir)
     return schedule_activity.pair_with_sessions(snapshot.unified_with_repeats, snapshot.resolved_with_repeats)
 

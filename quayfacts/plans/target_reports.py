@@ -11,12 +11,20 @@ from quayfacts.snapshot import Snapshot
 
 
 def target_daily_health(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each target's scrape outcomes per day, with a seven-day failure rate."""
+    """Each target's scrape outcomes per day, with a seven-day failure rate.
+
+    One row per target, context and day that has sessions. The weekly rate tells a scraper that is
+    getting worse from a single bad day.
+    """
     return targets.daily_health(Snapshot(spark, source_dir).sessions)
 
 
 def session_outcome_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Scrape outcomes and containers reached per context and target, with subtotals and a total."""
+    """Scrape outcomes and containers reached per context and target, with subtotals and a total.
+
+    ``level`` says whether a row is a target, a context or the total. Sessions add up from level to
+    level; the exact numbers of distinct containers need not.
+    """
     snapshot = Snapshot(spark, source_dir)
     return targets.outcome_rollup(snapshot.sessions, snapshot.members)
 
@@ -27,7 +35,11 @@ def target_outages(
     min_failures: int = targets.DOWN_MIN_FAILURES,
     min_failure_share: float = targets.DOWN_MIN_FAILURE_SHARE,
 ) -> DataFrame:
-    """The periods in which a target was down, and how many containers each outage hit."""
+    """The periods in which a target was down, and how many containers each outage hit.
+
+    An hour is bad if at least ``min_failures`` of the target's sessions in it failed, and these are at
+    least ``min_failure_share`` of all. An outage is an unbroken run of bad hours.
+    """
     snapshot = Snapshot(spark, source_dir)
     return targets.outages(snapshot.sessions, snapshot.members, min_failures, min_failure_share)
 
@@ -38,14 +50,22 @@ def outage_delayed_events(
     min_failures: int = targets.DOWN_MIN_FAILURES,
     min_failure_share: float = targets.DOWN_MIN_FAILURE_SHARE,
 ) -> DataFrame:
-    """What each outage cost: the events that may have waited for it to end, and for how long."""
+    """What each outage cost: the events that may have waited for it to end, and for how long.
+
+    One row per row of ``target_outages``, with the number and the mean length of the target's detection
+    windows that overlap it.
+    """
     snapshot = Snapshot(spark, source_dir)
     outages = targets.outages(snapshot.sessions, snapshot.members, min_failures, min_failure_share)
     return targets.events_across_outages(outages, snapshot.timeliness)
 
 
 def target_peak_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each target's busiest sliding hour per day, to compare with its rate limits."""
+    """Each target's busiest sliding hour per day, to compare with its rate limits.
+
+    The load at a session is the number of the target's sessions in the hour that ends with it, which
+    may reach into the day before. Clock hours would miss a peak that straddles two of them.
+    """
     return targets.peak_load(Snapshot(spark, source_dir).sessions)
 
 
@@ -71,8 +91,10 @@ def approx_transactions_per_target(
     return targets.containers_reached(sketches.where(in_range))
 
 
-def session_audit_sample(
-    spark: SparkSession, source_dir: str, size: int = 20, seed: int = 0
-) -> DataFrame:
-    """A repeatable random sample of sessions from every target and status, to inspect by hand."""
+def session_audit_sample(spark: SparkSession, source_dir: str, size: int = 20, seed: int = 0) -> DataFrame:
+    """A repeatable random sample of sessions from every target and status, to inspect by hand.
+
+    ``size`` sessions from each, all with the same chance. The same sessions and ``seed`` give the same
+    sample, in whatever order and however often their rows were exported.
+    """
     return targets.audit_sample(Snapshot(spark, source_dir).sessions, size, seed)

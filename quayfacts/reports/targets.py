@@ -77,9 +77,7 @@ def seems_down(min_failures: int, min_failure_share: float) -> Column:
     )
 
 
-def outages(
-    sessions: DataFrame, bridge: DataFrame, min_failures: int, min_failure_share: float
-) -> DataFrame:
+def outages(sessions: DataFrame, bridge: DataFrame, min_failures: int, min_failure_share: float) -> DataFrame:
     """The runs of consecutive hours in which a target seemed down, and the containers each hit."""
     # Consecutive hours keep the same distance to their row number, which so names their run.
     hours_before = F.row_number().over(Window.partitionBy(*TARGET).orderBy("hour_start"))

@@ -55,6 +55,11 @@ class MonthlyTable:
         """The stored rows with their month, by which Spark can skip folders."""
         return self._read(self.folder)
 
+    def read_since(self, times: DataFrame) -> DataFrame:
+        """The stored rows from the month of the earliest value in a column of ``times`` onward."""
+        first_month = times.toDF("time").select(month_of(F.min("time"))).first()[0]
+        return self.read_with_month().where(F.col(self.month) >= F.lit(first_month)).drop(self.month)
+
     def merge(
         self,
         rows: DataFrame,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quayfacts.files import Location
+from quayfacts.operators.unions import union_all
 from quayfacts.settings import TABLE_NAME_PREFIX
 from quayfacts.sources.schemas import SCHEMAS, check_schema
 
@@ -37,14 +38,12 @@ class Exports:
         for table in tables:
             self.read(table)
 
-    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, table: str, files_per_batch: int) -> DataFrame:
         """The files of a table as a stream, oldest first. Its folder may still be empty."""
         location = self._locate(table)
         if location.size():
             check_schema(table, SCHEMAS[table], self.exported_schema(table))
-        reader = self.spark.readStream.schema(SCHEMAS[table])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
         # The file source takes a plain path only if it is a folder, but a pattern matches both.
         parent, _, name = location.path.rpartition("/")
         return reader.parquet(f"{parent}/{{{name}}}")
@@ -58,12 +57,15 @@ class Exports:
 
         It is a hash of the files' names, sizes and times. No file is opened.
         """
-        for table in set(tables) - self._fingerprints.keys():
-            files = self.spark.read.format("binaryFile").load(self._locate(table).path)
-            hashed = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))")
-            self._fingerprints[table] = hashed.first()[0]
+        hashes = [self._hash_files(table) for table in set(tables) - self._fingerprints.keys()]
+        if hashes:
+            self._fingerprints.update(union_all(*hashes).collect())
         return {table: self._fingerprints[table] for table in tables}
 
+    def _hash_files(self, table: str) -> DataFrame:
+        files = self.spark.read.format("binaryFile").load(self._locate(table).path)
+        return files.selectExpr(f"'{table}' AS name", "bit_xor(xxhash64(path, length, modificationTime))")
+
     def _locate(self, table: str) -> Location:
         stem = self.spark.conf.get(TABLE_NAME_PREFIX + table, table)
         for name in (f"{stem}.parquet", stem):

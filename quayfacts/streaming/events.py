@@ -12,14 +12,14 @@ from quayfacts.operators.unions import union_all
 from quayfacts.scratch import output_location
 from quayfacts.sinks import BatchLog, MonthlyTable
 from quayfacts.snapshot import Snapshot
-from quayfacts.streaming.runner import run_stream
+from quayfacts.streaming.runner import FILES_PER_BATCH, run_stream
 
 
 def stream_event_timeliness(
     spark: SparkSession,
     source_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     poll_every: timedelta | None = None,
 ) -> DataFrame:
     """Give arriving events their origin and previous run, and correct them when a run comes late.
@@ -38,7 +38,8 @@ def stream_event_timeliness(
         new_events = batch.where("is_event").select(*events.columns).distinct()
         new_runs = runs.append(resolve(batch.where("NOT is_event"), snapshot.members), batch_id)
         if table.exists():
-            stored = affected_by(table.read(), new_runs).join(new_events, "id", "left_anti")
+            later_events = table.read_since(new_runs.select("created_at"))
+            stored = affected_by(later_events, new_runs).join(new_events, "id", "left_anti")
             table.merge(restate(union_all(new_events, stored), runs.read()).drop("stated"), in_place=True)
         else:
             table.merge(timeliness(new_events, new_runs))

@@ -14,7 +14,7 @@ from quayfacts.reports import targets
 from quayfacts.scratch import materialize, output_location
 from quayfacts.sinks import MonthlyTable, pin_settings
 from quayfacts.snapshot import Snapshot
-from quayfacts.streaming.runner import first_arrivals, run_stream, stored_rows
+from quayfacts.streaming.runner import FILES_PER_BATCH, first_arrivals, run_stream, stored_rows
 from quayfacts.vocabulary import ENTITY, SERIES
 
 _BURST_AS_SPAN = {"burst_start": "span_start", "burst_end": "span_end"}
@@ -26,10 +26,14 @@ def stream_target_hourly_health(
     output_dir: str | None = None,
     min_failures: int = targets.DOWN_MIN_FAILURES,
     min_failure_share: float = targets.DOWN_MIN_FAILURE_SHARE,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     poll_every: timedelta | None = None,
 ) -> DataFrame:
-    """Count each target's outcomes per hour as they arrive, and flag the hours it seems down."""
+    """Count each target's outcomes per hour as they arrive, and flag the hours it seems down.
+
+    A target seems down if at least ``min_failures`` of its sessions failed, and these are at least
+    ``min_failure_share`` of all. A late session can still set or clear the flag of its hour.
+    """
     arriving = Snapshot(spark, source_dir).stream("scraping_sessions", files_per_batch)
     output = output_location(spark, output_dir)
     pin_settings(output, {"min_failures": min_failures, "min_failure_share": min_failure_share})
@@ -53,7 +57,7 @@ def stream_failure_alerts(
     source_dir: str,
     output_dir: str | None = None,
     min_failures: int = 3,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     poll_every: timedelta | None = None,
 ) -> DataFrame:
     """Keep an alert for each lookup whose scrapes keep failing, and clear it on recovery.
@@ -84,7 +88,7 @@ def stream_scrape_bursts(
     source_dir: str,
     output_dir: str | None = None,
     max_gap: timedelta = timedelta(minutes=30),
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     poll_every: timedelta | None = None,
 ) -> DataFrame:
     """Group each entity's arriving scrapes into bursts, to expose retry storms.
@@ -109,7 +113,8 @@ def stream_scrape_bursts(
         )
         nearby = None
         if table.exists():
-            nearby = materialize(_within_reach(table.read(), parts, max_gap))
+            stored = table.read_since(parts.select(F.col("burst_start") - F.lit(max_gap)))
+            nearby = materialize(_within_reach(stored, parts, max_gap))
             parts = union_all(parts, nearby)
         table.merge(_merge_bursts(parts, max_gap), stale=nearby, batch_id=batch_id, in_place=True)
 

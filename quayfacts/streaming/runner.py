@@ -13,6 +13,9 @@ from quayfacts.sinks import BatchLog, MonthlyTable
 
 log = logging.getLogger(__name__)
 
+# A backlog is worked off in batches of this many files, so that a stop loses only one of them.
+FILES_PER_BATCH = 10_000
+
 # The id of the empty batch that sets up the tables of a stream that has had no files yet.
 SETUP_BATCH = -1
 

@@ -13,7 +13,7 @@ from quayfacts.operators.versions import newest_versions
 from quayfacts.scratch import materialize, output_location
 from quayfacts.sinks import MonthlyTable
 from quayfacts.snapshot import Snapshot
-from quayfacts.streaming.runner import run_stream, stored_rows
+from quayfacts.streaming.runner import FILES_PER_BATCH, run_stream, stored_rows
 from quayfacts.vocabulary import SCHEDULE
 
 
@@ -21,10 +21,14 @@ def stream_schedule_state(
     spark: SparkSession,
     source_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     poll_every: timedelta | None = None,
 ) -> DataFrame:
-    """Apply arriving schedule exports to the snapshot, keeping each schedule's newest state."""
+    """Apply arriving schedule exports to the snapshot, keeping each schedule's newest state.
+
+    One row per schedule, with the refresh-pending flag. Repeats and older versions change nothing, and
+    an update wins a tie with the snapshot.
+    """
     snapshot = Snapshot(spark, source_dir)
     arriving = stack(
         snapshot.stream("transaction_schedule_updates", files_per_batch),
@@ -47,10 +51,14 @@ def stream_refresh_delay(
     spark: SparkSession,
     source_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     poll_every: timedelta | None = None,
 ) -> DataFrame:
-    """Mark each due refresh as served when its first scrape arrives, or when an earlier one does."""
+    """Mark each due refresh as served when its first scrape arrives, or when an earlier one does.
+
+    One row per schedule and container whose refresh is or may be pending. One that no scrape has served
+    is overdue if it was due when its schedule was exported, and otherwise not_due.
+    """
     snapshot = Snapshot(spark, source_dir)
     arriving = snapshot.stream("scraping_sessions", files_per_batch)
     output = output_location(spark, output_dir)

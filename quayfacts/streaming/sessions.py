@@ -8,7 +8,7 @@ from quayfacts.facts.sessions import combine_summaries, resolve, summarize
 from quayfacts.scratch import output_location
 from quayfacts.sinks import BatchLog, MonthlyTable
 from quayfacts.snapshot import Snapshot
-from quayfacts.streaming.runner import first_arrivals, run_stream, stored_rows
+from quayfacts.streaming.runner import FILES_PER_BATCH, first_arrivals, run_stream, stored_rows
 from quayfacts.vocabulary import SERIES
 
 
@@ -16,10 +16,14 @@ def stream_resolved_sessions(
     spark: SparkSession,
     source_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     poll_every: timedelta | None = None,
 ) -> DataFrame:
-    """Append each arriving session at transaction level, exactly once for each member."""
+    """Append each arriving session at transaction level, exactly once for each member.
+
+    A repeated session row is recognised however long after the first it arrives, and repeated bridge
+    rows count once.
+    """
     snapshot = Snapshot(spark, source_dir)
     output = output_location(spark, output_dir)
     arriving = snapshot.stream("scraping_sessions", files_per_batch)
@@ -38,10 +42,14 @@ def stream_session_stats(
     spark: SparkSession,
     source_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     poll_every: timedelta | None = None,
 ) -> DataFrame:
-    """Keep the session fact table current by adding each batch to the series it touches."""
+    """Keep the session fact table current by adding each batch to the series it touches.
+
+    The sessions counted so far are kept in ``<output_dir>/seen_sessions``, so that a repeat adds
+    nothing.
+    """
     arriving = Snapshot(spark, source_dir).stream("scraping_sessions", files_per_batch)
     output = output_location(spark, output_dir)
     table = MonthlyTable(output / "table", SERIES, "last_session_month", "last_session_on")

@@ -1,10 +1,12 @@
 """The command line."""
 
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
 from quayfacts import cli
+from quayfacts.catalog import JOBS
 from tests.support.results import assert_matches_definition
 
 
@@ -33,3 +35,13 @@ def test_a_job_runs_and_its_result_is_saved(spark, odd_exports, tmp_path, name):
     output = str(tmp_path / "out")
     cli.main([name, "--source-dir", odd_exports, "--output-dir", output])
     assert_matches_definition(spark.read.parquet(output), odd_exports, name)
+
+
+def test_every_job_has_help_and_is_listed_in_the_readme(capsys):
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    parser = cli.build_parser()
+    for name in JOBS:
+        with pytest.raises(SystemExit, match="0"):
+            parser.parse_args([name, "--help"])
+        assert "--source-dir" in capsys.readouterr().out
+        assert f"| `{name}` |" in readme

@@ -112,12 +112,12 @@ def test_by_the_older_rule_events_before_the_last_year_are_kept_unmatched(spark,
 
 def test_event_tables_can_keep_further_event_columns_but_never_the_payload(spark, tmp_path):
     source = write_exports(tmp_path, scraping_sessions=RUNS)
-    wider = arrow_table("container_events", [event(1, 10)]).append_column("kind", pa.array(["gate in"]))
+    wider = arrow_table("container_events", [event(1, 10)]).append_column("origin", pa.array(["yard"]))
     pq.write_table(wider, tmp_path / "container_events.parquet/part-0.parquet")
-    assert "kind" not in fact_tables.event_timeliness(spark, source).columns
+    assert "origin" not in fact_tables.event_timeliness(spark, source).columns
     for job in (fact_tables.event_timeliness, fact_tables.events_facts):
         result = job(spark, source, all_event_columns=True)
-        assert tuples_of(result, "kind", *BOUNDARY_IDS) == [("gate in", 1, 2, 1)]
+        assert tuples_of(result, "origin", *BOUNDARY_IDS) == [("yard", 1, 2, 1)]
         assert "data" not in result.columns
 
 

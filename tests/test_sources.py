@@ -1,5 +1,7 @@
 """Exports are read with declared schemas, and refused clearly if they do not fit."""
 
+from functools import partial
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +17,7 @@ SESSIONS = arrow_table("scraping_sessions", [session(1, 0)])
 def test_a_missing_column_is_named(spark, tmp_path):
     pq.write_table(SESSIONS.drop_columns("status"), tmp_path / "scraping_sessions.parquet")
     exports = Exports(spark, str(tmp_path))
-    for open_table in (exports.read, exports.stream):
+    for open_table in (exports.read, partial(exports.stream, files_per_batch=1)):
         with pytest.raises(SchemaError, match=r"scraping_sessions: column status \(string\) is missing"):
             open_table("scraping_sessions")
 

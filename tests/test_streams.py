@@ -7,9 +7,10 @@ from datetime import timedelta
 import pytest
 
 from quayfacts.catalog import JOBS
+from quayfacts.streaming.events import stream_event_timeliness
 from quayfacts.streaming.monitors import stream_failure_alerts, stream_scrape_bursts
 from quayfacts.streaming.sessions import stream_session_stats
-from tests.support.exports import OddRows, at, deliver, session, write_exports
+from tests.support.exports import OddRows, at, deliver, event, session, write_exports
 from tests.support.results import assert_matches_definition, tuples_of
 
 SESSIONS = ("scraping_sessions",)
@@ -52,6 +53,24 @@ def test_a_late_session_joins_two_bursts(spark, tmp_path):
     assert bursts_after(session(3, 30), session(1, 0)) == [(at(0), at(60), 3)]
 
 
+def test_a_burst_goes_on_across_the_end_of_a_month(spark, tmp_path):
+    for arrival in (session(1, -10), session(2, 10)):
+        source = deliver(tmp_path / "in", scraping_sessions=[arrival])
+        result = stream_scrape_bursts(spark, source, str(tmp_path / "out"))
+    assert tuples_of(result, "burst_start", "burst_end") == [(at(-10), at(10))]
+
+
+def test_events_and_runs_may_arrive_in_separate_batches_and_months(spark, tmp_path):
+    def origins_after(**tables):
+        result = stream_event_timeliness(spark, deliver(tmp_path / "in", **tables), str(tmp_path / "out"))
+        return tuples_of(result, "id", "origin_session_id")
+
+    write_exports(tmp_path / "in")
+    assert origins_after(container_events=[event(1, 10)]) == [(1, None)]
+    assert origins_after(scraping_sessions=[session(7, -10)]) == [(1, 7)]
+    assert origins_after(container_events=[event(2, -5)]) == [(1, 7), (2, 7)]
+
+
 def test_an_alert_is_cleared_by_a_success_that_arrives_late(spark, tmp_path):
     def alerts_after(*sessions):
         source = deliver(tmp_path / "in", scraping_sessions=list(sessions))
