@@ -12,6 +12,7 @@ from quayfacts.catalog import JOBS, Job
 from quayfacts.files import Location
 from quayfacts.session import session_builder
 from quayfacts.sinks import write_table
+from quayfacts.sources import SchemaError
 
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
@@ -51,7 +52,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = JOBS[name]
     spark = session_builder(f"quayfacts {name}").config(map=dict(options.pop("conf"))).getOrCreate()
     report_dir = None if _stores(job) else options.pop("output_dir")
-    result = job(spark, **options)
+    try:
+        result = job(spark, **options)
+    except (FileNotFoundError, SchemaError) as fault:
+        raise SystemExit(f"quayfacts {name}: {fault}") from fault
     if report_dir:
         result = write_table(result, Location(spark, report_dir), "errorifexists")
     result.show(truncate=False)

@@ -14,7 +14,6 @@ from quayfacts.functions import all_set, is_finished, is_successful, seconds_bet
 from quayfacts.operators.asof import interleave, is_history, just_after, points_of
 from quayfacts.operators.joins import join_groups, matching
 from quayfacts.operators.measures import Measure, last_before, max_before, recent_before
-from quayfacts.scratch import materialize
 from quayfacts.vocabulary import LOOKUP, SCOPE_OF_SOURCE, SHIPPING_LINE_SOURCE
 
 BOUNDARIES = (
@@ -90,15 +89,15 @@ def affected_by(facts: DataFrame, resolved: DataFrame) -> DataFrame:
     return affected.select(*facts.columns, boundaries().alias("stated")).drop(*BOUNDARIES)
 
 
-def restate(events: DataFrame, resolved: DataFrame) -> DataFrame:
-    """The timeliness of some events, where it differs from their struct ``stated``.
-
-    Only the runs of these events' own lookups are sorted.
-    """
-    events = materialize(events)
+def runs_for(events: DataFrame, resolved: DataFrame) -> DataFrame:
+    """The resolved runs that have the container, target and scope of one of the events."""
     lookups = with_scope(events).withColumnRenamed("scope", "context")
-    runs = matching(resolved.where(is_finished()), lookups, ("transaction_id", "target_id", "context"))
-    return timeliness(events, materialize(runs)).where(~boundaries().eqNullSafe(F.col("stated")))
+    return matching(resolved.where(is_finished()), lookups, ("transaction_id", "target_id", "context"))
+
+
+def restate(events: DataFrame, resolved: DataFrame) -> DataFrame:
+    """The timeliness of some events, where it differs from their struct ``stated``."""
+    return timeliness(events, resolved).where(~boundaries().eqNullSafe(F.col("stated")))
 
 
 def with_event_id_as_previous(facts: DataFrame) -> DataFrame:

@@ -21,13 +21,17 @@ REGULARIZATION = 1e-3
 def train(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
     """Learn the probability of ``label`` from the named columns.
 
-    One featureless example of each class is added as a prior. It keeps the model defined when
-    there is no history yet, or when all examples have the same label.
+    Equal examples are counted first, so the solver iterates over those counts and not over every
+    session. One featureless example of each class is added as a prior. It keeps the model defined
+    when there is no history yet, or when all examples have the same label.
     """
     prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label")
+    counted = union_all(examples, prior).groupBy(*features, "label").count()
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-    regression = LogisticRegression(maxIter=MAX_ITERATIONS, tol=TOLERANCE, regParam=REGULARIZATION)
-    return Pipeline(stages=[hasher, regression]).fit(union_all(examples, prior))
+    regression = LogisticRegression(
+        maxIter=MAX_ITERATIONS, tol=TOLERANCE, regParam=REGULARIZATION, weightCol="count"
+    )
+    return Pipeline(stages=[hasher, regression]).fit(counted)
 
 
 def score(model: PipelineModel, examples: DataFrame) -> DataFrame:

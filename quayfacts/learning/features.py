@@ -19,6 +19,9 @@ from quayfacts.vocabulary import SCOPES, SERIES, TARGET
 
 CATEGORIES = ("target", "context", "entity_type")
 
+# Numbers are rounded, so that however many sessions there are, far fewer different examples remain.
+DECIMALS = 1
+
 # Failure rates start from this guess, which weighs as much as the given numbers of sessions.
 PRIOR_FAILURE_RATE = 0.15
 SERIES_PRIOR_SESSIONS = 2
@@ -113,9 +116,9 @@ def _examples(
         F.concat_ws(" ", *TARGET).alias("target"),
         "context",
         "entity_type",
-        *(F.coalesce(number.cast("double"), F.lit(0.0)).alias(name) for name, number in numbers.items()),
+        *(F.round(number.cast("double"), DECIMALS).alias(name) for name, number in numbers.items()),
     )
-    return examples, [*CATEGORIES, *numbers]
+    return examples.fillna(0.0, list(numbers)), [*CATEGORIES, *numbers]
 
 
 def _hours_since(moment: str) -> Column:

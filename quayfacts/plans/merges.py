@@ -6,7 +6,8 @@ The current version of an id is its newest export; an update wins a tie with the
 that was stopped can be run again, and one that finds no new updates leaves the table as it is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,82 +24,80 @@ from quayfacts.vocabulary import LOOKUP, SCHEDULE, SERIES
 _SESSIONS = ("scraping_sessions",)
 _RESOLVED = (*_SESSIONS, "shipment_transactions")
 _SCHEDULES = ("transaction_schedules", "shipment_schedules")
+_CONTAINER_TARGET = ("transaction_id", "target_id")
 
 
-@scratch_scope()
 def session_upsert(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the newest version of every session, marked as inserted, updated or unchanged.
 
     The table has one row per session, filed by the month of its time. An older version never replaces a
     newer one, and nothing is deleted. The mark compares a session with its row in the snapshot.
     """
-    snapshot, output = _open(spark, source_dir, output_dir, _SESSIONS)
-    revisions = _session_revisions(snapshot, output)
-    table = MonthlyTable(output / "table", ["id"], "session_month", "created_at")
-    if not table.exists():
-        table.merge(snapshot.sessions.distinct().withColumn("merge_action", F.lit("unchanged")))
-    if revisions.has_news():
-        table.merge(history.with_merge_action(revisions.touched_current(), revisions.touched_snapshot()))
-        revisions.mark_merged()
-    return table.read()
-
-
-@scratch_scope()
+    with _merging(spark, source_dir, output_dir, _SESSIONS) as (snapshot, output):
+        revisions = _session_revisions(snapshot, output)
+        table = MonthlyTable(output / "table", ["id"], "session_month", "created_at")
+        if not table.exists():
+            table.merge(snapshot.sessions.distinct().withColumn("merge_action", F.lit("unchanged")))
+        if revisions.has_news():
+            table.merge(history.with_merge_action(revisions.touched_current(), revisions.touched_snapshot()))
+            revisions.mark_merged()
+        return table.read()
+
+
 def schedule_history(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep every schedule's states across exports, as versions with periods of validity.
 
     A version starts at a schedule's first export, and at each that changes its status, its end or its
     refresh times. This answers what was known about a schedule at any time.
     """
-    snapshot, output = _open(spark, source_dir, output_dir, _SCHEDULES)
-    revisions = _schedule_revisions(snapshot, output)
-    table = MonthlyTable(output / "table", SCHEDULE, "schedule_month", "created_at")
-    if not table.exists():
-        table.merge(history.first_versions(snapshot.schedules))
-    if revisions.has_news():
-        table.merge(history.all_versions(revisions.touched_snapshot(), revisions.touched_updates()))
-        revisions.mark_merged()
-    return table.read().drop("created_at")
-
-
-@scratch_scope()
+    with _merging(spark, source_dir, output_dir, _SCHEDULES) as (snapshot, output):
+        revisions = _schedule_revisions(snapshot, output)
+        table = MonthlyTable(output / "table", SCHEDULE, "schedule_month", "created_at")
+        if not table.exists():
+            table.merge(history.first_versions(snapshot.schedules))
+        if revisions.has_news():
+            table.merge(history.all_versions(revisions.touched_snapshot(), revisions.touched_updates()))
+            revisions.mark_merged()
+        return table.read().drop("created_at")
+
+
 def session_stats_merge(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the session fact table current, also when sessions it has counted are corrected.
 
     A correction can take a first or last time away, so touched series are counted afresh. Rows are
     filed under the month of their last session, which keeps the live series together.
     """
-    snapshot, output = _open(spark, source_dir, output_dir, _SESSIONS)
-    revisions = _session_revisions(snapshot, output)
-    table = MonthlyTable(output / "table", SERIES, "last_session_month", "last_session_on")
-    if not table.exists():
-        table.merge(sessions.summarize(snapshot.sessions))
-    if revisions.has_news():
-        touched = sessions.with_references(revisions.touched_versions())
-        their_sessions = matching(sessions.with_references(revisions.current()), touched, SERIES)
-        table.merge(sessions.summarize(their_sessions), stale=touched)
-        revisions.mark_merged()
-    return table.read()
-
-
-@scratch_scope()
+    with _merging(spark, source_dir, output_dir, _SESSIONS) as (snapshot, output):
+        revisions = _session_revisions(snapshot, output)
+        table = MonthlyTable(output / "table", SERIES, "last_session_month", "last_session_on")
+        if not table.exists():
+            table.merge(sessions.summarize(snapshot.sessions))
+        if revisions.has_news():
+            touched = sessions.with_references(revisions.touched_versions())
+            their_sessions = revisions.current(
+                lambda rows: matching(sessions.with_references(rows), touched, SERIES)
+            )
+            table.merge(sessions.summarize(their_sessions), stale=touched)
+            revisions.mark_merged()
+        return table.read()
+
+
 def resolved_sessions_merge(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the transaction-level sessions current, rewriting only the months that updates touch.
 
     A session whose time or entity was corrected leaves no row of its older version, in any month.
     """
-    snapshot, output = _open(spark, source_dir, output_dir, _RESOLVED)
-    revisions = _session_revisions(snapshot, output)
-    table = MonthlyTable(output / "table", ["id"], "session_month", "created_at")
-    if not table.exists():
-        table.merge(sessions.resolve(snapshot.sessions.distinct(), snapshot.bridge))
-    if revisions.has_news():
-        table.merge(sessions.resolve(revisions.touched_current(), snapshot.bridge))
-        revisions.mark_merged()
-    return table.read_with_month()
-
-
-@scratch_scope()
+    with _merging(spark, source_dir, output_dir, _RESOLVED) as (snapshot, output):
+        revisions = _session_revisions(snapshot, output)
+        table = MonthlyTable(output / "table", ["id"], "session_month", "created_at")
+        if not table.exists():
+            table.merge(sessions.resolve(snapshot.sessions.distinct(), snapshot.bridge))
+        if revisions.has_news():
+            table.merge(sessions.resolve(revisions.touched_current(), snapshot.bridge))
+            revisions.mark_merged()
+        return table.read_with_month()
+
+
 def event_timeliness_restatement(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -107,33 +106,35 @@ def event_timeliness_restatement(
     A restated row keeps the snapshot's answer in ``first_stated``. The list, which is written to
     ``<output_dir>/changes``, is read off that, and so comes out the same after a restart.
     """
-    snapshot, output = _open(spark, source_dir, output_dir, (*_RESOLVED, "container_events"))
-    revisions = _session_revisions(snapshot, output)
-    table = MonthlyTable(output / "table", ["id"], "event_month", "created_at")
-    if not table.exists():
-        never_restated = F.when(F.lit(False), events.boundaries())
-        table.merge(snapshot.timeliness.withColumn("first_stated", never_restated))
-    if revisions.has_news():
-        touched = sessions.resolve(revisions.touched_versions(), snapshot.members)
-        current = sessions.resolve(revisions.current(), snapshot.members)
-        changed = events.restate(events.affected_by(table.read(), touched), current)
-        first_stated = F.coalesce("first_stated", "stated")
-        table.merge(changed.withColumn("first_stated", first_stated).drop("stated"), in_place=True)
-        revisions.mark_merged()
-    changes = (
-        table.read()
-        .where(events.boundaries() != F.col("first_stated"))
-        .selectExpr(
-            "id AS event_id",
-            "first_stated.origin_session_id AS old_origin_session_id",
-            "first_stated.previous_session_id AS old_previous_session_id",
-            *events.BOUNDARIES,
+    with _merging(spark, source_dir, output_dir, (*_RESOLVED, "container_events")) as (snapshot, output):
+        revisions = _session_revisions(snapshot, output)
+        table = MonthlyTable(output / "table", ["id"], "event_month", "created_at")
+        if not table.exists():
+            never_restated = F.when(F.lit(False), events.boundaries())
+            table.merge(snapshot.timeliness.withColumn("first_stated", never_restated))
+        if revisions.has_news():
+            touched = sessions.resolve(revisions.touched_versions(), snapshot.members)
+            affected = materialize(events.affected_by(table.read(), touched))
+            their_runs = revisions.current(
+                lambda rows: events.runs_for(affected, sessions.resolve(rows, snapshot.members))
+            )
+            changed = events.restate(affected, materialize(their_runs))
+            first_stated = F.coalesce("first_stated", "stated")
+            table.merge(changed.withColumn("first_stated", first_stated).drop("stated"), in_place=True)
+            revisions.mark_merged()
+        changes = (
+            table.read()
+            .where(events.boundaries() != F.col("first_stated"))
+            .selectExpr(
+                "id AS event_id",
+                "first_stated.origin_session_id AS old_origin_session_id",
+                "first_stated.previous_session_id AS old_previous_session_id",
+                *events.BOUNDARIES,
+            )
         )
-    )
-    return write_table(changes, output / "changes")
+        return write_table(changes, output / "changes")
 
 
-@scratch_scope()
 def search_engine_facts_merge(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -142,26 +143,28 @@ def search_engine_facts_merge(
     It counts afresh the schedules that were exported again, and those that an updated session belongs
     or belonged to. Each schedule is judged by its own latest export time.
     """
-    snapshot, output = _open(spark, source_dir, output_dir, (*_RESOLVED, *_SCHEDULES))
-    of_sessions = _session_revisions(snapshot, output)
-    of_schedules = _schedule_revisions(snapshot, output)
-    keys = (*SCHEDULE, "transaction_id")
-    table = MonthlyTable(output / "table", keys, "schedule_month", "span_start")
-    if not table.exists():
-        table.merge(schedule_activity.schedule_facts(snapshot.unified, snapshot.resolved, "span_start"))
-    if of_sessions.has_news() or of_schedules.has_news():
-        touched = materialize(_touched_schedules(of_schedules, of_sessions, snapshot.members))
-        current = sessions.resolve(of_sessions.current(), snapshot.members)
-        their_sessions = materialize(matching(current, touched, ("transaction_id", "target_id")))
-        # A schedule that moved has stored rows under transactions that it no longer covers.
-        stale = matching(table.read(), of_schedules.new, SCHEDULE).select(*keys)
-        table.merge(
-            schedule_activity.schedule_facts(touched, their_sessions, "span_start"),
-            stale=stale.unionByName(touched.select(*keys)),
-        )
-        of_sessions.mark_merged()
-        of_schedules.mark_merged()
-    return table.read().drop("span_start")
+    with _merging(spark, source_dir, output_dir, (*_RESOLVED, *_SCHEDULES)) as (snapshot, output):
+        of_sessions = _session_revisions(snapshot, output)
+        of_schedules = _schedule_revisions(snapshot, output)
+        keys = (*SCHEDULE, "transaction_id")
+        table = MonthlyTable(output / "table", keys, "schedule_month", "span_start")
+        if not table.exists():
+            table.merge(schedule_activity.schedule_facts(snapshot.unified, snapshot.resolved, "span_start"))
+        if of_sessions.has_news() or of_schedules.has_news():
+            touched = materialize(_touched_schedules(of_schedules, of_sessions, snapshot.members))
+            their_sessions = of_sessions.current(
+                lambda rows: matching(sessions.resolve(rows, snapshot.members), touched, _CONTAINER_TARGET)
+            )
+            # A schedule that moved has stored rows under transactions that it no longer covers.
+            updated = matching(table.read(), of_schedules.new, SCHEDULE).select(*keys, "span_start")
+            table.merge(
+                schedule_activity.schedule_facts(touched, materialize(their_sessions), "span_start"),
+                stale=materialize(updated.unionByName(touched.select(*updated.columns))),
+                in_place=True,
+            )
+            of_sessions.mark_merged()
+            of_schedules.mark_merged()
+        return table.read().drop("span_start")
 
 
 def _touched_schedules(of_schedules: Revisions, of_sessions: Revisions, bridge: DataFrame) -> DataFrame:
@@ -171,15 +174,17 @@ def _touched_schedules(of_schedules: Revisions, of_sessions: Revisions, bridge:
     return matching(unified, of_schedules.new, SCHEDULE).unionByName(matching(unified, moved, LOOKUP))
 
 
-def _open(
+@contextmanager
+def _merging(
     spark: SparkSession, source_dir: str, output_dir: str | None, tables: Sequence[str]
-) -> tuple[Snapshot, Location]:
-    """Check the snapshot's tables, and that they are the ones the output folder was begun with."""
+) -> Iterator[tuple[Snapshot, Location]]:
+    """Check that the snapshot is the one the output folder was begun with, and clean up afterwards."""
     snapshot = Snapshot(spark, source_dir)
     snapshot.check(*tables)
     output = output_location(spark, output_dir)
     pin_settings(output, {"snapshot_bytes": snapshot.sizes(*tables)})
-    return snapshot, output
+    with scratch_scope():
+        yield snapshot, output
 
 
 def _session_revisions(snapshot: Snapshot, output: Location) -> Revisions:

@@ -10,7 +10,7 @@ from quayfacts.facts import events, sessions
 from quayfacts.files import Location
 from quayfacts.operators.unions import union_all
 from quayfacts.reports.reconciliation import reconcile
-from quayfacts.scratch import output_location
+from quayfacts.scratch import materialize, output_location
 from quayfacts.sinks import FACT_SOURCES, FactStore
 from quayfacts.snapshot import Snapshot
 from quayfacts.vocabulary import DEFAULT_AS_OF
@@ -47,16 +47,26 @@ def fact_tables_rebuild(
 
 
 def fact_tables_audit(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    strict: bool = False,
 ) -> DataFrame:
     """Check that the stored fact tables add up to the exports, before readers are pointed at them.
 
     ``output_dir`` is the folder of ``fact_tables_rebuild``. Tables that it lacks are built first.
+    With ``strict`` the job fails on any disagreement, instead of only showing it.
     """
     output = output_location(spark, output_dir)
     snapshot = Snapshot(spark, source_dir, output.path)
     facts = _bring_up_to_date(snapshot, output, as_of, tuple(LINKED_ROWS))
-    return reconcile(facts, snapshot.sessions, snapshot.events, snapshot.schedules)
+    findings = reconcile(facts, snapshot.sessions, snapshot.events, snapshot.schedules)
+    if strict:
+        findings = materialize(findings)
+        if disagreements := findings.where("NOT agrees").collect():
+            raise ValueError(f"The tables in {output.path} do not add up: {disagreements}")
+    return findings
 
 
 def _bring_up_to_date(

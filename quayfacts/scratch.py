@@ -45,7 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove what ``materialize`` wrote inside a block or function, whose result must not need it.
+    """Remove what ``materialize`` wrote inside the block, whose result must not need it.
 
     Otherwise it stays until the application ends, and a stream would pile it up.
     """

@@ -83,12 +83,11 @@ class MonthlyTable:
             return
         rows = materialize(rows)
         stale = rows if stale is None else stale
-        stored = self.read_with_month()
-        replaced = self._with_month(stale) if in_place else matching(stored, stale, self.keys)
+        replaced = self._with_month(stale if in_place else matching(self.read(), stale, self.keys))
         months = self._months_of(replaced.select(self.month).union(rows.select(self.month)))
         if months:
-            kept = not_matching(stored.where(F.col(self.month).isin(months)), stale, self.keys)
-            self._rewrite(months, kept.unionByName(rows), batch_id)
+            stored = self.read_with_month().where(F.col(self.month).isin(months))
+            self._rewrite(months, not_matching(stored, stale, self.keys).unionByName(rows), batch_id)
 
     def _with_month(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.month, month_of(self.filed_by))

@@ -1,6 +1,6 @@
 """A snapshot table together with its later exports, as one stored table has seen them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -37,9 +37,14 @@ class Revisions:
         """Log the new updates. Until that is done, a restarted job merges them again."""
         self.new.write.mode("append").parquet(self._log.path)
 
-    def current(self) -> DataFrame:
-        """The current version of every id. Repeated rows of the snapshot may remain."""
-        return not_matching(self._snapshot, self._updates, self._keys).unionByName(self._newest)
+    def current(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current version of every id. Repeated rows of the snapshot may remain.
+
+        ``narrow`` turns each row into the rows of it that are wanted, with its keys. It is applied
+        first, so that only those have to be joined with the updates.
+        """
+        unrevised = not_matching(narrow(self._snapshot), self._updates, self._keys)
+        return unrevised.unionByName(narrow(self._newest))
 
     def touched_snapshot(self) -> DataFrame:
         """The snapshot's rows of the ids that have new updates, each once."""

@@ -5,11 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayfacts.facts.events import affected_by, restate, timeliness
+from quayfacts.facts.events import affected_by, restate, runs_for, timeliness
 from quayfacts.facts.sessions import resolve
 from quayfacts.functions import is_finished
 from quayfacts.operators.unions import union_all
-from quayfacts.scratch import output_location
+from quayfacts.scratch import materialize, output_location
 from quayfacts.sinks import BatchLog, MonthlyTable
 from quayfacts.snapshot import Snapshot
 from quayfacts.streaming.runner import FILES_PER_BATCH, run_stream
@@ -40,7 +40,9 @@ def stream_event_timeliness(
         if table.exists():
             later_events = table.read_since(new_runs.select("created_at"))
             stored = affected_by(later_events, new_runs).join(new_events, "id", "left_anti")
-            table.merge(restate(union_all(new_events, stored), runs.read()).drop("stated"), in_place=True)
+            unsettled = materialize(union_all(new_events, stored))
+            changed = restate(unsettled, materialize(runs_for(unsettled, runs.read())))
+            table.merge(changed.drop("stated"), in_place=True)
         else:
             table.merge(timeliness(new_events, new_runs))
 

@@ -37,6 +37,11 @@ def test_a_job_runs_and_its_result_is_saved(spark, odd_exports, tmp_path, name):
     assert_matches_definition(spark.read.parquet(output), odd_exports, name)
 
 
+def test_a_missing_table_ends_the_command_with_a_plain_message(spark, tmp_path):
+    with pytest.raises(SystemExit, match="Table scraping_sessions is not in"):
+        cli.main(["stuck_sessions", "--source-dir", str(tmp_path)])
+
+
 def test_every_job_has_help_and_is_listed_in_the_readme(capsys):
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     parser = cli.build_parser()

@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from quayfacts.catalog import JOBS
 from quayfacts.plans.rebuild import fact_tables_audit, fact_tables_rebuild
@@ -62,3 +63,5 @@ def test_the_audit_names_a_table_that_has_lost_its_files(spark, tmp_path):
         (facts / "events_facts" / file).unlink()
     findings = fact_tables_audit(spark, source, str(facts)).where("NOT agrees")
     assert tuples_of(findings) == [("events_facts", "events", 1, 0, False)]
+    with pytest.raises(ValueError, match="do not add up.*events_facts"):
+        fact_tables_audit(spark, source, str(facts), strict=True)

@@ -15,6 +15,7 @@ from quayfacts.operators.distribution import describe_values
 from quayfacts.operators.hot_keys import HOT_KEY, SLICE, find_hot_keys
 from quayfacts.operators.range_min import range_min
 from quayfacts.operators.ranking import top_rows
+from quayfacts.operators.spans import PARTNER_BLOCK, overlapping_pairs
 from quayfacts.operators.timeline import Timeline
 from quayfacts.settings import HOT_KEY_MAX_ROWS
 from tests.support.results import rows_of, tuples_of
@@ -112,6 +113,19 @@ def test_range_min_agrees_with_min_over_each_range(spark):
     }
 
 
+def test_overlaps_are_complete_also_for_spans_with_several_blocks_of_partners(sliced_spark):
+    chance = random.Random(6)
+    starts = [chance.randrange(200) for _ in range(3 * PARTNER_BLOCK)]
+    spans = [(1, id, start, start + chance.choice((0, 1, 5, 150))) for id, start in enumerate(starts)]
+    rows = frame(sliced_spark, spans + spans[::5], "key", "id", "span_start", "span_end")
+    assert tuples_of(overlapping_pairs(rows, ["key"], ["id"]), "earlier.id", "later.id") == [
+        (first, second)
+        for _, first, first_start, first_end in spans
+        for _, second, second_start, second_end in spans
+        if (first_start, first) < (second_start, second) and second_start < min(first_end, second_end)
+    ]
+
+
 def test_percentiles_agree_with_numpy(sliced_spark):
     chance = random.Random(3)
     groups = {"wide": [chance.randint(-99, 999) for _ in range(301)], "flat": [7] * 40, "one": [3]}

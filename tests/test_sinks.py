@@ -1,6 +1,7 @@
 """What is written where, and what survives a stop."""
 
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pyarrow as pa
@@ -100,6 +101,16 @@ def test_intermediate_results_lie_in_the_shared_folder_until_their_scope_ends(sp
     assert not file.exists()
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    def cluster_with(settings: dict) -> SimpleNamespace:
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
+
+    assert shared_folder(cluster_with({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(cluster_with({}))
+
+
 def test_an_existing_folder_cannot_be_claimed_as_temporary(spark, tmp_path):
     with pytest.raises(FileExistsError):
         TemporaryFolder(spark, str(tmp_path))
