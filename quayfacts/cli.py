@@ -14,6 +14,9 @@ from quayfacts.session import session_builder
 from quayfacts.sinks import write_table
 from quayfacts.sources import SchemaError
 
+# Jobs never read the clock, so their default for these is a fixed day that a scheduled run must not get.
+_DAYS_OF_THE_RUN = ("as_of", "cutoff")
+
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
@@ -76,13 +79,12 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         "--conf", type=setting, action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
     )
     for name, parameter in inspect.signature(job).parameters.items():
-        if name not in ("spark", "source_dir", "output_dir"):
-            command.add_argument(
-                f"--{name.replace('_', '-')}",
-                default=parameter.default,
-                help="default: %(default)s",
-                **_parsing(parameter.annotation),
-            )
+        option = f"--{name.replace('_', '-')}"
+        if name in _DAYS_OF_THE_RUN:
+            command.add_argument(option, required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
+        elif name not in ("spark", "source_dir", "output_dir"):
+            parsing = _parsing(parameter.annotation)
+            command.add_argument(option, default=parameter.default, help="default: %(default)s", **parsing)
 
 
 def _parsing(annotation: type) -> dict:

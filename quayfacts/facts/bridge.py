@@ -5,8 +5,8 @@ from functools import lru_cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayfacts.operators.copies import combine_copies
 from quayfacts.operators.joins import join_groups, salted_join
-from quayfacts.operators.shuffles import combine_copies
 from quayfacts.operators.unions import union_all
 from quayfacts.settings import LARGE_SHIPMENT_ROWS
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quayfacts.facts.bridge import expand_shipments
 from quayfacts.functions import all_set, is_finished, is_successful
+from quayfacts.operators.copies import with_weights
 from quayfacts.vocabulary import SERIES
 
 
@@ -74,16 +75,14 @@ def resolve(sessions: DataFrame, bridge: DataFrame, *extra: str) -> DataFrame:
 def summarize(sessions: DataFrame, may_repeat: bool = True) -> DataFrame:
     """The session fact table: how often and when each series was scraped, and with success.
 
-    Repeats are removed by whole rows first. That spreads a hot series over all tasks, and spares
-    the expansion that Spark would plan for two distinct counts.
+    A repeated session counts once. ``may_repeat=False`` saves the search for repeats.
     """
-    succeeded = is_successful().alias("succeeded")
-    rows = with_references(sessions).select(*SERIES, "id", "created_at", succeeded)
-    each_once = rows.distinct() if may_repeat else rows
+    rows = with_references(sessions).select(*SERIES, "id", "created_at", is_successful().alias("succeeded"))
+    weighted = with_weights(rows, (*SERIES, "id", "succeeded"), may_repeat)
     succeeded_at = F.expr("if(succeeded, created_at, NULL)")
-    return each_once.groupBy(*SERIES).agg(
-        F.count("*").alias("scraping_session_count"),
-        F.count_if("succeeded").alias("successful_scraping_session_count"),
+    return weighted.groupBy(*SERIES).agg(
+        F.sum("weight").alias("scraping_session_count"),
+        F.expr("sum(if(succeeded, weight, 0))").alias("successful_scraping_session_count"),
         F.min("created_at").alias("first_session_on"),
         F.min(succeeded_at).alias("first_successful_session_on"),
         F.max("created_at").alias("last_session_on"),

@@ -28,9 +28,3 @@ def shuffle_once(rows: DataFrame, *keys: str) -> DataFrame:
     """
     complete_rows = F.call_function("count", *rows.columns)
     return rows.repartition(*keys).observe(f"shuffle_{uuid4().hex}", complete_rows)
-
-
-def combine_copies(rows: DataFrame, copies: int) -> DataFrame:
-    """Keep ``copies`` of each row that has more, by an aggregate that works on the map side."""
-    counted = rows.groupBy(*rows.columns).agg(F.least(F.count("*"), F.lit(copies)).alias("_copies"))
-    return counted.withColumn("_copies", F.expr("explode(sequence(1, _copies))")).drop("_copies")

@@ -6,9 +6,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayfacts.operators.copies import combine_copies
 from quayfacts.operators.hot_keys import HOT_KEY, SLICE, find_hot_keys
 from quayfacts.operators.measures import Measure
-from quayfacts.operators.shuffles import combine_copies, shuffle_once
+from quayfacts.operators.shuffles import shuffle_once
 
 
 @dataclass(frozen=True)

@@ -11,6 +11,7 @@ from quayfacts.facts.events import detection_window
 from quayfacts.facts.sessions import with_references
 from quayfacts.functions import is_successful, seconds_between, sums_of, time_literal
 from quayfacts.operators.components import component_roots
+from quayfacts.operators.copies import with_weights
 from quayfacts.operators.joins import join_groups
 from quayfacts.operators.measures import count_before, last_before
 from quayfacts.operators.timeline import Timeline
@@ -141,10 +142,10 @@ def shipment_totals(
     ``delays`` has a ``delay`` for any number of refreshes of each ``transaction_id``. Everything is
     reduced to one row per container before it meets the bridge, so nothing is counted twice.
     """
-    own_sessions = sessions.where("transaction_id IS NOT NULL").select("transaction_id", "id")
+    own_sessions = with_weights(sessions.where("transaction_id IS NOT NULL"), ("transaction_id", "id"))
     per_container = (
         union_all(
-            own_sessions.distinct().selectExpr("transaction_id", "1 AS member_session_count"),
+            own_sessions.selectExpr("transaction_id", "weight AS member_session_count"),
             timeliness.select(
                 "transaction_id", F.expr("1 AS event_count"), detection_window().alias("window")
             ),

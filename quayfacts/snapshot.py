@@ -59,16 +59,16 @@ class Snapshot(Exports):
         """Both schedule tables, stacked."""
         return schedules.stack(self.read("transaction_schedules"), self.read("shipment_schedules"))
 
-    @property
+    @cached_property
     def session_updates(self) -> DataFrame:
         """The later exports of sessions."""
-        return self.read("session_updates")
+        return self.read_updates("session_updates")
 
     @cached_property
     def schedule_updates(self) -> DataFrame:
         """The later exports of both schedule tables, stacked."""
         return schedules.stack(
-            self.read("transaction_schedule_updates"), self.read("shipment_schedule_updates")
+            self.read_updates("transaction_schedule_updates"), self.read_updates("shipment_schedule_updates")
         )
 
     @cached_property

@@ -24,6 +24,11 @@ class Exports:
             self._tables[table] = self.read_as(table, SCHEMAS[table])
         return self._tables[table]
 
+    def read_updates(self, table: str) -> DataFrame:
+        """Like ``read``, for a table that gains files with every export."""
+        self._check_newest_file(table)
+        return self.read(table)
+
     def read_as(self, table: str, schema: StructType) -> DataFrame:
         """Like ``read``, for a job that needs other columns than the usual ones."""
         check_schema(table, schema, self.exported_schema(table))
@@ -40,12 +45,10 @@ class Exports:
 
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
         """The files of a table as a stream, oldest first. Its folder may still be empty."""
-        location = self._locate(table)
-        if location.size():
-            check_schema(table, SCHEMAS[table], self.exported_schema(table))
+        self._check_newest_file(table)
         reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
         # The file source takes a plain path only if it is a folder, but a pattern matches both.
-        parent, _, name = location.path.rpartition("/")
+        parent, _, name = self._locate(table).path.rpartition("/")
         return reader.parquet(f"{parent}/{{{name}}}")
 
     def sizes(self, *tables: str) -> dict[str, int]:
@@ -62,9 +65,18 @@ class Exports:
             self._fingerprints.update(union_all(*hashes).collect())
         return {table: self._fingerprints[table] for table in tables}
 
+    def _check_newest_file(self, table: str) -> None:
+        """A change of the export shows there first. Unnoticed, a lost column would be merged as nulls."""
+        (newest,) = self._files(table).selectExpr("max_by(path, modificationTime)").first()
+        if newest:
+            check_schema(table, SCHEMAS[table], self.spark.read.parquet(newest).schema)
+
     def _hash_files(self, table: str) -> DataFrame:
-        files = self.spark.read.format("binaryFile").load(self._locate(table).path)
-        return files.selectExpr(f"'{table}' AS name", "bit_xor(xxhash64(path, length, modificationTime))")
+        digest = "bit_xor(xxhash64(path, length, modificationTime)) AS digest"
+        return self._files(table).selectExpr(f"'{table}' AS name", digest)
+
+    def _files(self, table: str) -> DataFrame:
+        return self.spark.read.format("binaryFile").load(self._locate(table).path)
 
     def _locate(self, table: str) -> Location:
         stem = self.spark.conf.get(TABLE_NAME_PREFIX + table, table)

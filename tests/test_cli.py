@@ -17,7 +17,7 @@ def parse(line: str) -> dict:
 def test_options_are_read_by_the_type_of_their_parameter():
     folders = "--source-dir in --output-dir out"
     assert parse(f"events_facts {folders} --as-of 2025-03-01")["as_of"] == date(2025, 3, 1)
-    assert parse(f"fact_tables_rebuild {folders} --tables a b")["tables"] == ["a", "b"]
+    assert parse(f"fact_tables_rebuild {folders} --as-of 2025-03-01 --tables a b")["tables"] == ["a", "b"]
     assert parse(f"event_timeliness_backfill {folders} --rebuild")["rebuild"] is True
     bursts = parse(f"stream_scrape_bursts {folders} --max-gap 1.5h --files-per-batch 4")
     assert (bursts["max_gap"], bursts["files_per_batch"]) == (timedelta(minutes=90), 4)
@@ -30,6 +30,11 @@ def test_a_job_that_stores_its_result_needs_an_output_folder():
         parse("session_stats --source-dir in")
 
 
+def test_a_job_that_depends_on_the_day_must_be_told_the_day():
+    with pytest.raises(SystemExit):
+        parse("events_facts --source-dir in --output-dir out")
+
+
 @pytest.mark.parametrize("name", ["bridge_audit", "resolved_sessions"])
 def test_a_job_runs_and_its_result_is_saved(spark, odd_exports, tmp_path, name):
     output = str(tmp_path / "out")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quayfacts.operators import measures
 from quayfacts.operators.asof import look_back
 from quayfacts.operators.components import component_roots
+from quayfacts.operators.copies import with_weights
 from quayfacts.operators.distribution import describe_values
 from quayfacts.operators.hot_keys import HOT_KEY, SLICE, find_hot_keys
 from quayfacts.operators.range_min import range_min
@@ -98,6 +99,12 @@ def test_looking_back_sees_neither_simultaneous_rows_nor_repeats(spark, sliced_s
     ]
 
 
+def test_weights_count_each_row_once_however_often_it_repeats(spark):
+    rows = frame(spark, [("a", 1), ("a", 2), ("a", 2), *[(None, 3)] * 50], "key", "id")
+    totals = with_weights(rows, ["key", "id"]).groupBy("key").sum("weight")
+    assert tuples_of(totals) == [(None, 1), ("a", 2)]
+
+
 def test_range_min_agrees_with_min_over_each_range(spark):
     chance = random.Random(2)
     values = [(key, chance.randint(1, 70), chance.randint(0, 999)) for key in (1, 2) for _ in range(50)]

@@ -1,11 +1,13 @@
 """Exports are read with declared schemas, and refused clearly if they do not fit."""
 
+import os
 from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from quayfacts.catalog import JOBS
 from quayfacts.plans.rebuild import fact_tables_rebuild
 from quayfacts.settings import TABLE_NAME_PREFIX
 from quayfacts.sources import Exports, SchemaError
@@ -30,6 +32,19 @@ def test_a_mistyped_id_is_named_together_with_its_pair(spark, tmp_path):
         Exports(spark, str(tmp_path)).read("scraping_sessions")
 
 
+@pytest.mark.parametrize(
+    "job, table", [("session_upsert", "session_updates"), ("stream_session_stats", "scraping_sessions")]
+)
+def test_a_later_export_that_lost_a_column_is_refused_before_it_is_merged(spark, tmp_path, job, table):
+    source, output = write_exports(tmp_path / "in", **{table: [session(1, 0)]}), tmp_path / "out"
+    later = tmp_path / f"in/{table}.parquet/part-1.parquet"
+    pq.write_table(SESSIONS.drop_columns("status"), later)
+    os.utime(later, (later.stat().st_mtime + 60,) * 2)
+    with pytest.raises(SchemaError, match=f"{table}: column status"):
+        JOBS[job](spark, source, str(output))
+    assert not (output / "table").exists()
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="container_events"):
         Exports(spark, str(tmp_path)).read("container_events")
