@@ -21,6 +21,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether what is here is a folder."""
+        return self._files.getFileStatus(self._path).isDirectory()
+
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()

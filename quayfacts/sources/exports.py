@@ -26,7 +26,9 @@ class Exports:
 
     def read_updates(self, table: str) -> DataFrame:
         """Like ``read``, for a table that gains files with every export."""
-        self._check_newest_file(table)
+        location = self._locate(table)
+        if location.is_folder():
+            self._check_newest_file(table, basePath=location.path)
         return self.read(table)
 
     def read_as(self, table: str, schema: StructType) -> DataFrame:
@@ -44,9 +46,14 @@ class Exports:
             self.read(table)
 
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
-        """The files of a table as a stream, oldest first. Its folder may still be empty."""
+        """The files of a table as a stream, oldest first. Its folder may still be empty.
+
+        Files may lie in subfolders such as ``day=...``, but must hold all declared columns themselves.
+        """
         self._check_newest_file(table)
-        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(SCHEMAS[table]).options(
+            maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True
+        )
         # The file source takes a plain path only if it is a folder, but a pattern matches both.
         parent, _, name = self._locate(table).path.rpartition("/")
         return reader.parquet(f"{parent}/{{{name}}}")
@@ -65,11 +72,12 @@ class Exports:
             self._fingerprints.update(union_all(*hashes).collect())
         return {table: self._fingerprints[table] for table in tables}
 
-    def _check_newest_file(self, table: str) -> None:
+    def _check_newest_file(self, table: str, **read_options: str) -> None:
         """A change of the export shows there first. Unnoticed, a lost column would be merged as nulls."""
         (newest,) = self._files(table).selectExpr("max_by(path, modificationTime)").first()
         if newest:
-            check_schema(table, SCHEMAS[table], self.spark.read.parquet(newest).schema)
+            found = self.spark.read.options(**read_options).parquet(newest).schema
+            check_schema(table, SCHEMAS[table], found)
 
     def _hash_files(self, table: str) -> DataFrame:
         digest = "bit_xor(xxhash64(path, length, modificationTime)) AS digest"

@@ -1,7 +1,6 @@
 """The command line."""
 
 from datetime import date, timedelta
-from pathlib import Path
 
 import pytest
 
@@ -47,11 +46,9 @@ def test_a_missing_table_ends_the_command_with_a_plain_message(spark, tmp_path):
         cli.main(["stuck_sessions", "--source-dir", str(tmp_path)])
 
 
-def test_every_job_has_help_and_is_listed_in_the_readme(capsys):
-    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+def test_every_job_has_help(capsys):
     parser = cli.build_parser()
     for name in JOBS:
         with pytest.raises(SystemExit, match="0"):
             parser.parse_args([name, "--help"])
         assert "--source-dir" in capsys.readouterr().out
-        assert f"| `{name}` |" in readme

@@ -12,6 +12,7 @@ from quayfacts.plans.rebuild import fact_tables_rebuild
 from quayfacts.settings import TABLE_NAME_PREFIX
 from quayfacts.sources import Exports, SchemaError
 from tests.support.exports import arrow_table, event, session, write_exports
+from tests.support.results import tuples_of
 
 SESSIONS = arrow_table("scraping_sessions", [session(1, 0)])
 
@@ -58,6 +59,19 @@ def test_a_table_may_be_a_plain_folder_and_the_payload_is_left_out(spark, tmp_pa
     assert "data" not in events.columns
 
 
+def test_a_stream_reads_files_in_day_folders(spark, tmp_path):
+    for day in (1, 2):
+        folder = tmp_path / f"scraping_sessions/day={day}"
+        folder.mkdir(parents=True)
+        pq.write_table(arrow_table("scraping_sessions", [session(day, 0)]), folder / "a.parquet")
+    assert tuples_of(JOBS["stream_session_stats"](spark, str(tmp_path)), "scraping_session_count") == [(2,)]
+
+
+def test_an_update_table_may_be_partitioned_by_a_declared_column(spark, tmp_path):
+    pq.write_to_dataset(SESSIONS, tmp_path / "session_updates", partition_cols=["context"])
+    assert tuples_of(Exports(spark, str(tmp_path)).read_updates("session_updates"), "context") == [("GATE",)]
+
+
 def test_a_table_may_go_by_another_name(spark, tmp_path):
     (tmp_path / "dump/scrapes").mkdir(parents=True)
     pq.write_table(SESSIONS, tmp_path / "dump/scrapes/a.parquet")
