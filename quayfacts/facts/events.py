@@ -14,6 +14,7 @@ from quayfacts.functions import all_set, is_finished, is_successful, seconds_bet
 from quayfacts.operators.asof import interleave, is_history, just_after, points_of
 from quayfacts.operators.joins import join_groups, matching
 from quayfacts.operators.measures import Measure, last_before, max_before, recent_before
+from quayfacts.operators.unions import union_all
 from quayfacts.vocabulary import LOOKUP, SCOPE_OF_SOURCE, SHIPPING_LINE_SOURCE
 
 BOUNDARIES = (
@@ -23,6 +24,9 @@ BOUNDARIES = (
     "previous_session_created_at",
 )
 
+# The key of a lookup, as resolved sessions name it.
+_RUN_KEY = ("transaction_id", "target_id", "context")
+
 # An event's previous run, from the columns of ``_scan_runs``.
 _PREVIOUS_RUN = "nvl2(origin, before_origin, latest)"
 
@@ -92,7 +96,23 @@ def affected_by(facts: DataFrame, resolved: DataFrame) -> DataFrame:
 def runs_for(events: DataFrame, resolved: DataFrame) -> DataFrame:
     """The resolved runs that have the container, target and scope of one of the events."""
     lookups = with_scope(events).withColumnRenamed("scope", "context")
-    return matching(resolved.where(is_finished()), lookups, ("transaction_id", "target_id", "context"))
+    return matching(resolved.where(is_finished()), lookups, _RUN_KEY)
+
+
+def recent_runs_for(events: DataFrame, resolved: DataFrame, facts: DataFrame) -> DataFrame:
+    """``runs_for``, without the runs that some earlier timeliness ``facts`` show to be superseded.
+
+    As long as runs are only added, no event reaches back beyond the previous run of an earlier event
+    that has an origin. This keeps a monitored container's whole history from being sorted again.
+    """
+    lookups = with_scope(events).groupBy(*LOOKUP).agg(F.min("created_at").alias("_first_at"))
+    earlier = join_groups(with_scope(facts), lookups, LOOKUP).where(
+        "created_at <= _first_at AND origin_session_id IS NOT NULL"
+    )
+    reach = union_all(lookups, earlier).withColumnRenamed("scope", "context").groupBy(*_RUN_KEY)
+    reach = reach.agg(F.max("previous_session_created_at").alias("_since"))
+    bounded = join_groups(resolved.where(is_finished()), reach, _RUN_KEY)
+    return bounded.where("_since IS NULL OR created_at >= _since").drop("_since")
 
 
 def restate(events: DataFrame, resolved: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayfacts.facts.events import affected_by, restate, runs_for, timeliness
+from quayfacts.facts.events import affected_by, recent_runs_for, restate, timeliness
 from quayfacts.facts.sessions import resolve
 from quayfacts.functions import is_finished
 from quayfacts.operators.unions import union_all
@@ -38,10 +38,10 @@ def stream_event_timeliness(
         new_events = batch.where("is_event").select(*events.columns).distinct()
         new_runs = runs.append(resolve(batch.where("NOT is_event"), snapshot.members), batch_id)
         if table.exists():
-            later_events = table.read_since(new_runs.select("created_at"))
-            stored = affected_by(later_events, new_runs).join(new_events, "id", "left_anti")
+            facts = table.read_since(batch.select("created_at"))
+            stored = affected_by(facts, new_runs).join(new_events, "id", "left_anti")
             unsettled = materialize(union_all(new_events, stored))
-            changed = restate(unsettled, materialize(runs_for(unsettled, runs.read())))
+            changed = restate(unsettled, materialize(recent_runs_for(unsettled, runs.read(), facts)))
             table.merge(changed.drop("stated"), in_place=True)
         else:
             table.merge(timeliness(new_events, new_runs))

@@ -5,7 +5,9 @@ from datetime import date
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from quayfacts.facts.events import recent_runs_for
 from quayfacts.plans import fact_tables, steps
+from quayfacts.snapshot import Snapshot
 from tests.support.exports import (
     MICROSECOND,
     arrow_table,
@@ -91,6 +93,18 @@ def test_origin_is_the_latest_success_and_previous_lies_strictly_before_it(spark
     ]
 
 
+def test_an_earlier_event_with_an_origin_spares_later_ones_the_runs_before_its_previous(spark, tmp_path):
+    snapshot = Snapshot(spark, write_exports(tmp_path, scraping_sessions=RUNS, container_events=EVENTS))
+
+    def needed_after(known: str) -> set[int]:
+        facts = snapshot.timeliness.where(known)
+        runs = recent_runs_for(snapshot.events.where("id = 105"), snapshot.resolved, facts)
+        return {id for (id,) in tuples_of(runs, "id")}
+
+    assert needed_after("id <= 104") == {3, 5, 6, 7, 8}
+    assert needed_after("id <= 101") == {1, 2, 3, 5, 6, 7, 8}
+
+
 def test_by_the_older_rule_no_data_hides_a_success_and_copies_take_a_place(spark, tmp_path):
     source = write_exports(tmp_path, scraping_sessions=RUNS, container_events=EVENTS[:6])
     assert tuples_of(fact_tables.events_facts(spark, source), *BOUNDARY_IDS) == [

@@ -43,6 +43,20 @@ def test_late_and_repeated_rows_in_three_batches_with_a_stop(spark, stops, tmp_p
     assert_matches_definition(JOBS[name](spark, source, str(output), files_per_batch=1), source, name)
 
 
+def test_timeliness_of_rows_that_arrive_in_order_except_for_a_few(spark, tmp_path):
+    tables = OddRows(seed=5).tables()
+    arriving = {
+        table: sorted(tables.pop(table), key=lambda row: (row["id"] % 40 == 0, row["created_at"]))
+        for table in (*SESSIONS, "container_events")
+    }
+    source = write_exports(tmp_path / "in", **tables)
+    for part in range(5):
+        for table, rows in arriving.items():
+            deliver(tmp_path / "in", **{table: rows[part * len(rows) // 5 : (part + 1) * len(rows) // 5]})
+        result = stream_event_timeliness(spark, source, str(tmp_path / "out"))
+        assert_matches_definition(result, source, "stream_event_timeliness")
+
+
 def test_a_late_session_joins_two_bursts(spark, tmp_path):
     def bursts_after(*sessions):
         source = deliver(tmp_path / "in", scraping_sessions=list(sessions))
