@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -42,10 +43,15 @@ _JOB_MODULES = (
     monitors,
 )
 
-# Every public function of a job module is a job.
-JOBS: dict[str, Job] = {
-    name: member
-    for module in _JOB_MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and inspect.getmodule(member) is module and not name.startswith("_")
-}
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The jobs of some job modules, which are all their public functions."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and inspect.getmodule(member) is module and not name.startswith("_")
+    }
+
+
+JOBS = jobs_in(*_JOB_MODULES)

@@ -5,7 +5,7 @@ import inspect
 import logging
 import re
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
 from quayfacts.catalog import JOBS, Job
@@ -36,23 +36,23 @@ def setting(text: str) -> tuple[str, str]:
     return name, value
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """The parser for all jobs."""
     parser = argparse.ArgumentParser(prog="quayfacts", description="Run one job on exported tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job).replace("``", "")
         _add_options(commands.add_parser(name, help=text.splitlines()[0], description=text), job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the job that the arguments name, and show the first rows of its result."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("quayfacts").setLevel(logging.INFO)
     name = options.pop("job")
-    job = JOBS[name]
+    job = jobs[name]
     spark = session_builder(f"quayfacts {name}").config(map=dict(options.pop("conf"))).getOrCreate()
     report_dir = None if _stores(job) else options.pop("output_dir")
     try:

@@ -30,13 +30,14 @@ def output_location(spark: SparkSession, output_dir: str | None) -> Location:
     return Location(spark, output_dir) if output_dir else _new_folder(spark) / "output"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, lasting: bool = False) -> DataFrame:
     """Compute ``rows`` once, into Parquet, for a result that is read several times.
 
     Unlike a cache this survives the loss of executors, and it gives later joins a true size.
+    A ``lasting`` result outlives the ``scratch_scope`` that it is made in.
     """
     folder = _new_folder(rows.sparkSession)
-    if (made := _scope.get()) is not None:
+    if not lasting and (made := _scope.get()) is not None:
         made.append(folder)
     path = f"{folder.path}/rows"
     rows.write.parquet(path)

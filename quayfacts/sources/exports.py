@@ -26,7 +26,7 @@ class Exports:
 
     def read_updates(self, table: str) -> DataFrame:
         """Like ``read``, for a table that gains files with every export."""
-        location = self._locate(table)
+        location = self.locate(table)
         if location.is_folder():
             self._check_newest_file(table, basePath=location.path)
         return self.read(table)
@@ -34,11 +34,11 @@ class Exports:
     def read_as(self, table: str, schema: StructType) -> DataFrame:
         """Like ``read``, for a job that needs other columns than the usual ones."""
         check_schema(table, schema, self.exported_schema(table))
-        return self.spark.read.schema(schema).parquet(self._locate(table).path)
+        return self.spark.read.schema(schema).parquet(self.locate(table).path)
 
     def exported_schema(self, table: str) -> StructType:
         """All columns that a table has, as one of its files states them."""
-        return self.spark.read.parquet(self._locate(table).path).schema
+        return self.spark.read.parquet(self.locate(table).path).schema
 
     def check(self, *tables: str) -> None:
         """Raise now if any of the tables is absent or lacks its declared columns."""
@@ -55,12 +55,12 @@ class Exports:
             maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True
         )
         # The file source takes a plain path only if it is a folder, but a pattern matches both.
-        parent, _, name = self._locate(table).path.rpartition("/")
+        parent, _, name = self.locate(table).path.rpartition("/")
         return reader.parquet(f"{parent}/{{{name}}}")
 
     def sizes(self, *tables: str) -> dict[str, int]:
         """The bytes in each table, which a copy of it has too."""
-        return {table: self._locate(table).size() for table in tables}
+        return {table: self.locate(table).size() for table in tables}
 
     def fingerprints(self, *tables: str) -> dict[str, int]:
         """For each table, a number that changes when a file is added, removed or written again.
@@ -84,9 +84,10 @@ class Exports:
         return self._files(table).selectExpr(f"'{table}' AS name", digest)
 
     def _files(self, table: str) -> DataFrame:
-        return self.spark.read.format("binaryFile").load(self._locate(table).path)
+        return self.spark.read.format("binaryFile").load(self.locate(table).path)
 
-    def _locate(self, table: str) -> Location:
+    def locate(self, table: str) -> Location:
+        """The file or folder that holds a table."""
         stem = self.spark.conf.get(TABLE_NAME_PREFIX + table, table)
         for name in (f"{stem}.parquet", stem):
             location = self._folder / name
