@@ -4,7 +4,6 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from quayfacts.facts import events, schedule_activity, schedules, sessions
 from quayfacts.facts.bridge import without_piles
@@ -12,7 +11,7 @@ from quayfacts.files import Location
 from quayfacts.settings import FACTS_DIR
 from quayfacts.sinks import FactStore
 from quayfacts.sources import Exports
-from quayfacts.sources.schemas import EVENTS, EVENTS_WITH_PAYLOAD
+from quayfacts.sources.schemas import PAYLOAD
 
 
 class Snapshot(Exports):
@@ -50,9 +49,7 @@ class Snapshot(Exports):
     @property
     def events_with_all_columns(self) -> DataFrame:
         """The container events with every further column that the export has, except the payload."""
-        exported = self.exported_schema("container_events")
-        further = [field for field in exported if field.name not in EVENTS_WITH_PAYLOAD.names]
-        return self.read_as("container_events", StructType([*EVENTS, *further]))
+        return self.read_as("container_events", self.full_schema("container_events", PAYLOAD))
 
     @cached_property
     def schedules(self) -> DataFrame:
@@ -62,14 +59,12 @@ class Snapshot(Exports):
     @cached_property
     def session_updates(self) -> DataFrame:
         """The later exports of sessions."""
-        return self.read_updates("session_updates")
+        return self.read("session_updates")
 
     @cached_property
     def schedule_updates(self) -> DataFrame:
         """The later exports of both schedule tables, stacked."""
-        return schedules.stack(
-            self.read_updates("transaction_schedule_updates"), self.read_updates("shipment_schedule_updates")
-        )
+        return schedules.stack(*map(self.read, ("transaction_schedule_updates", "shipment_schedule_updates")))
 
     @cached_property
     def resolved(self) -> DataFrame:

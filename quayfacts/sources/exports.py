@@ -1,12 +1,21 @@
 """Access to one folder of exported tables."""
 
+import re
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quayfacts.files import Location
 from quayfacts.operators.unions import union_all
 from quayfacts.settings import TABLE_NAME_PREFIX
-from quayfacts.sources.schemas import SCHEMAS, check_schema
+from quayfacts.sources.footers import one_file_per_layout
+from quayfacts.sources.schemas import SCHEMAS, SchemaError, check_schema
+
+# A stream ignores files that are older than its newest one by more than this, a week unless told
+# otherwise. An export that is moved into place keeps its time, however old.
+_ANY_FILE_AGE = "365000d"
 
 
 class Exports:
@@ -17,47 +26,56 @@ class Exports:
         self._folder = Location(spark, source_dir)
         self._tables: dict[str, DataFrame] = {}
         self._fingerprints: dict[str, int] = {}
+        self._streamed: dict[str, StructType] = {}
+        self._arrived: dict[str, pa.Array] = {}
 
     def read(self, table: str) -> DataFrame:
-        """The declared columns of a table, after a check that its files have them."""
+        """The declared columns of a table, after a check that every one of its files has them."""
         if table not in self._tables:
             self._tables[table] = self.read_as(table, SCHEMAS[table])
         return self._tables[table]
 
-    def read_updates(self, table: str) -> DataFrame:
-        """Like ``read``, for a table that gains files with every export."""
-        location = self.locate(table)
-        if location.is_folder():
-            self._check_newest_file(table, basePath=location.path)
-        return self.read(table)
-
     def read_as(self, table: str, schema: StructType) -> DataFrame:
         """Like ``read``, for a job that needs other columns than the usual ones."""
-        check_schema(table, schema, self.exported_schema(table))
-        return self.spark.read.schema(schema).parquet(self.locate(table).path)
+        location = self.locate(table)
+        # This fixes the list of files, so none that arrives later can slip past the check.
+        rows = self.spark.read.schema(schema).parquet(location.path)
+        if location.is_folder():
+            self._check_files(table, schema, self._files(table), basePath=location.path)
+        else:
+            self._check_file(table, schema, location.path)
+        return rows
 
-    def exported_schema(self, table: str) -> StructType:
-        """All columns that a table has, as one of its files states them."""
-        return self.spark.read.parquet(self.locate(table).path).schema
+    def full_schema(self, table: str, *unwanted: str) -> StructType:
+        """The declared columns of a table, and then all others that its first file has."""
+        exported = self.spark.read.parquet(self.locate(table).path).schema
+        known = {*SCHEMAS[table].names, *unwanted}
+        return StructType([*SCHEMAS[table], *(field for field in exported if field.name not in known)])
 
     def check(self, *tables: str) -> None:
         """Raise now if any of the tables is absent or lacks its declared columns."""
         for table in tables:
             self.read(table)
 
-    def stream(self, table: str, files_per_batch: int) -> DataFrame:
-        """The files of a table as a stream, oldest first. Its folder may still be empty.
+    def stream(self, table: str, files_per_batch: int, schema: StructType | None = None) -> DataFrame:
+        """The files of a table as a stream, oldest first and of any age. Its folder may still be empty.
 
         Files may lie in subfolders such as ``day=...``, but must hold all declared columns themselves.
         """
-        self._check_newest_file(table)
-        reader = self.spark.readStream.schema(SCHEMAS[table]).options(
-            maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True
+        self._streamed[table] = schema or SCHEMAS[table]
+        self._check_new_files(table)
+        reader = self.spark.readStream.schema(self._streamed[table]).options(
+            maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE, recursiveFileLookup=True
         )
         # The file source takes a plain path only if it is a folder, but a pattern matches both.
         parent, _, name = self.locate(table).path.rpartition("/")
         return reader.parquet(f"{parent}/{{{name}}}")
 
+    def check_arrivals(self) -> None:
+        """Check the files that the streamed tables have gained. A lost column would read as nulls."""
+        for table in self._streamed:
+            self._check_new_files(table)
+
     def sizes(self, *tables: str) -> dict[str, int]:
         """The bytes in each table, which a copy of it has too."""
         return {table: self.locate(table).size() for table in tables}
@@ -72,20 +90,6 @@ class Exports:
             self._fingerprints.update(union_all(*hashes).collect())
         return {table: self._fingerprints[table] for table in tables}
 
-    def _check_newest_file(self, table: str, **read_options: str) -> None:
-        """A change of the export shows there first. Unnoticed, a lost column would be merged as nulls."""
-        (newest,) = self._files(table).selectExpr("max_by(path, modificationTime)").first()
-        if newest:
-            found = self.spark.read.options(**read_options).parquet(newest).schema
-            check_schema(table, SCHEMAS[table], found)
-
-    def _hash_files(self, table: str) -> DataFrame:
-        digest = "bit_xor(xxhash64(path, length, modificationTime)) AS digest"
-        return self._files(table).selectExpr(f"'{table}' AS name", digest)
-
-    def _files(self, table: str) -> DataFrame:
-        return self.spark.read.format("binaryFile").load(self.locate(table).path)
-
     def locate(self, table: str) -> Location:
         """The file or folder that holds a table."""
         stem = self.spark.conf.get(TABLE_NAME_PREFIX + table, table)
@@ -94,3 +98,31 @@ class Exports:
             if location.exists():
                 return location
         raise FileNotFoundError(f"Table {stem} is not in {self._folder.path}.")
+
+    def _check_new_files(self, table: str) -> None:
+        """This remembers the names of all files, as Spark's file source does too."""
+        listed = self._files(table, recursiveFileLookup="true").select("path").toArrow()
+        new = listed.filter(pc.invert(pc.is_in(listed["path"], self._arrived.get(table, pa.array([], pa.string())))))
+        if new.num_rows:
+            self._check_files(table, self._streamed[table], self.spark.createDataFrame(new))
+        self._arrived[table] = listed["path"].combine_chunks()
+
+    def _check_files(self, table: str, schema: StructType, files: DataFrame, **read_options: str) -> None:
+        # A lone file is its own example, and needs no pass over the executors.
+        first_two = [row.path for row in files.select("path").take(2)]
+        for path in one_file_per_layout(files) if len(first_two) > 1 else first_two:
+            self._check_file(table, schema, path, **read_options)
+
+    def _check_file(self, table: str, schema: StructType, path: str, **read_options: str) -> None:
+        not_a_pattern = re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+        try:
+            check_schema(table, schema, self.spark.read.options(**read_options).parquet(not_a_pattern).schema)
+        except SchemaError as fault:
+            raise SchemaError(f"{fault} The file is {path}.") from None
+
+    def _hash_files(self, table: str) -> DataFrame:
+        digest = "bit_xor(xxhash64(path, length, modificationTime)) AS digest"
+        return self._files(table).selectExpr(f"'{table}' AS name", digest)
+
+    def _files(self, table: str, **read_options: str) -> DataFrame:
+        return self.spark.read.format("binaryFile").options(**read_options).load(self.locate(table).path)

@@ -40,7 +40,8 @@ BRIDGE = _schema(shipment_id=ID, containertransaction_id=ID)
 EVENTS = _schema(
     id=ID, created_at=TIME, transaction_id=ID, source=TEXT, shipping_line_id=ID, terminal_id=ID
 )
-EVENTS_WITH_PAYLOAD = StructType([*EVENTS, StructField("data", TEXT)])
+PAYLOAD = "data"
+EVENTS_WITH_PAYLOAD = StructType([*EVENTS, StructField(PAYLOAD, TEXT)])
 TRANSACTION_SCHEDULES = _schema(
     id=ID,
     created_at=TIME,

@@ -49,5 +49,5 @@ def stream_event_timeliness(
     arriving = union_all(
         events.withColumn("is_event", F.lit(True)), sessions.withColumn("is_event", F.lit(False))
     )
-    run_stream(arriving, output, apply_batch, poll_every)
+    run_stream(snapshot, arriving, output, apply_batch, poll_every)
     return table.read()

@@ -34,7 +34,8 @@ def stream_target_hourly_health(
     A target seems down if at least ``min_failures`` of its sessions failed, and these are at least
     ``min_failure_share`` of all. A late session can still set or clear the flag of its hour.
     """
-    arriving = Snapshot(spark, source_dir).stream("scraping_sessions", files_per_batch)
+    snapshot = Snapshot(spark, source_dir)
+    arriving = snapshot.stream("scraping_sessions", files_per_batch)
     output = output_location(spark, output_dir)
     pin_settings(output, {"min_failures": min_failures, "min_failure_share": min_failure_share})
     table = MonthlyTable(output / "table", targets.TARGET_HOUR, "session_month", "hour_start")
@@ -48,7 +49,7 @@ def stream_target_hourly_health(
         is_down = targets.seems_down(min_failures, min_failure_share)
         table.merge(hours.withColumn("is_down", is_down), batch_id=batch_id, in_place=True)
 
-    run_stream(targets.at_known_targets(arriving), output, apply_batch, poll_every)
+    run_stream(snapshot, targets.at_known_targets(arriving), output, apply_batch, poll_every)
     return table.read()
 
 
@@ -65,7 +66,8 @@ def stream_failure_alerts(
     A series' last finished session only ever moves forward, so that session and the failures after
     it are all that must be remembered. They are kept in ``<output_dir>/open_sessions``.
     """
-    arriving = Snapshot(spark, source_dir).stream("scraping_sessions", files_per_batch)
+    snapshot = Snapshot(spark, source_dir)
+    arriving = snapshot.stream("scraping_sessions", files_per_batch)
     output = output_location(spark, output_dir)
     pin_settings(output, {"min_failures": min_failures})
     remembered = MonthlyTable(output / "open_sessions", SERIES, "session_month", "created_at")
@@ -79,7 +81,7 @@ def stream_failure_alerts(
         remembered.merge(tails, stale=stored, batch_id=batch_id, in_place=True)
 
     decided = in_series(arriving.where(is_failed() | is_finished()), is_failed().alias("failed"))
-    run_stream(decided, output, apply_batch, poll_every)
+    run_stream(snapshot, decided, output, apply_batch, poll_every)
     return alerts.read()
 
 
@@ -95,7 +97,8 @@ def stream_scrape_bursts(
 
     New sessions are merged with the stored bursts within their reach, so a late one can join two.
     """
-    arriving = Snapshot(spark, source_dir).stream("scraping_sessions", files_per_batch)
+    snapshot = Snapshot(spark, source_dir)
+    arriving = snapshot.stream("scraping_sessions", files_per_batch)
     output = output_location(spark, output_dir)
     pin_settings(output, {"max_gap_seconds": max_gap.total_seconds()})
     table = MonthlyTable(output / "table", (*ENTITY, "burst_start"), "burst_month", "burst_end")
@@ -120,7 +123,7 @@ def stream_scrape_bursts(
 
     scrapes = with_references(arriving).where("entity_id IS NOT NULL")
     scrapes = scrapes.select(*ENTITY, "id", "created_at", is_failed().alias("failed"))
-    run_stream(scrapes, output, apply_batch, poll_every)
+    run_stream(snapshot, scrapes, output, apply_batch, poll_every)
     return table.read()
 
 

@@ -4,12 +4,14 @@ import logging
 from collections.abc import Callable
 from datetime import timedelta
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from quayfacts.files import Location
 from quayfacts.operators.joins import matching
 from quayfacts.scratch import materialize, scratch_scope
 from quayfacts.sinks import BatchLog, MonthlyTable
+from quayfacts.sources import Exports
 
 log = logging.getLogger(__name__)
 
@@ -21,15 +23,20 @@ SETUP_BATCH = -1
 
 
 def run_stream(
+    exports: Exports,
     rows: DataFrame,
     output: Location,
     apply_batch: Callable[[DataFrame, int], None],
     poll_every: timedelta | None,
 ) -> None:
-    """Feed ``rows`` to ``apply_batch``, which may be given the last batch again after a stop."""
+    """Feed ``rows`` of the ``exports`` to ``apply_batch``, which may get the last batch again after a stop.
+
+    A file that lacks the declared columns ends the stream with a ``SchemaError`` before it is applied.
+    """
 
     def apply_and_clean_up(batch: DataFrame, batch_id: int) -> None:
         log.info("Applying batch %d to %s", batch_id, output.path)
+        exports.check_arrivals()
         with scratch_scope():
             apply_batch(batch, batch_id)
 
@@ -38,7 +45,12 @@ def run_stream(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{poll_every.total_seconds()} seconds")
-    writer.option("checkpointLocation", (output / "checkpoint").path).start().awaitTermination()
+    try:
+        writer.option("checkpointLocation", (output / "checkpoint").path).start().awaitTermination()
+    except StreamingQueryException:
+        # Spark passes on only the text of an error. If a file was refused, this raises the error itself.
+        exports.check_arrivals()
+        raise
     if not (output / "table").exists():
         apply_and_clean_up(output.spark.createDataFrame([], rows.schema), SETUP_BATCH)
 

@@ -43,7 +43,7 @@ def stream_schedule_state(
         stored = stored_rows(table, batch)
         table.merge(newest_versions(stored, batch, SCHEDULE), stored, batch_id=batch_id, in_place=True)
 
-    run_stream(_state(arriving), output, apply_batch, poll_every)
+    run_stream(snapshot, _state(arriving), output, apply_batch, poll_every)
     return table.read().drop("created_at")
 
 
@@ -77,7 +77,7 @@ def stream_refresh_delay(
         sooner = served.where(f"NOT least({FIRST_SESSION_WHEN_DUE}, served_at) <=> served_at")
         table.merge(_with_refresh_state(sooner.drop("served_at")), batch_id=batch_id, in_place=True)
 
-    run_stream(arriving, output, apply_batch, poll_every)
+    run_stream(snapshot, arriving, output, apply_batch, poll_every)
     return table.read().select(
         "schedule_kind",
         "schedule_id",

@@ -34,7 +34,7 @@ def stream_resolved_sessions(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         table.append(resolve(table.unseen(batch, batch_id), members), batch_id)
 
-    run_stream(arriving, output, apply_batch, poll_every)
+    run_stream(snapshot, arriving, output, apply_batch, poll_every)
     return table.read()
 
 
@@ -50,7 +50,8 @@ def stream_session_stats(
     The sessions counted so far are kept in ``<output_dir>/seen_sessions``, so that a repeat adds
     nothing.
     """
-    arriving = Snapshot(spark, source_dir).stream("scraping_sessions", files_per_batch)
+    snapshot = Snapshot(spark, source_dir)
+    arriving = snapshot.stream("scraping_sessions", files_per_batch)
     output = output_location(spark, output_dir)
     table = MonthlyTable(output / "table", SERIES, "last_session_month", "last_session_on")
 
@@ -61,5 +62,5 @@ def stream_session_stats(
         stored = stored_rows(table, added)
         table.merge(combine_summaries(added.unionByName(stored)), stored, batch_id=batch_id, in_place=True)
 
-    run_stream(arriving.drop("_export_timestamp"), output, apply_batch, poll_every)
+    run_stream(snapshot, arriving.drop("_export_timestamp"), output, apply_batch, poll_every)
     return table.read()

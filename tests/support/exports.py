@@ -55,8 +55,8 @@ def arrow_table(table: str, rows: Rows) -> pa.Table:
     return pa.Table.from_pylist(rows, schema)
 
 
-def deliver(folder: Path, **tables: Rows) -> str:
-    """Add one file to each of the given tables, as a new export would."""
+def deliver(folder: Path, age: timedelta = timedelta(0), **tables: Rows) -> str:
+    """Add one file to each of the given tables, as an export would that was written ``age`` ago."""
     for table, rows in tables.items():
         table_folder = folder / f"{table}.parquet"
         table_folder.mkdir(parents=True, exist_ok=True)
@@ -64,7 +64,7 @@ def deliver(folder: Path, **tables: Rows) -> str:
         # A running stream must not see half a file, and takes files in the order of their times.
         hidden = table_folder / f".part-{number}.parquet"
         pq.write_table(arrow_table(table, rows), hidden)
-        os.utime(hidden, (time.time() + number,) * 2)
+        os.utime(hidden, (time.time() + number - age.total_seconds(),) * 2)
         hidden.rename(table_folder / f"part-{number}.parquet")
     return str(folder)
 

@@ -11,8 +11,9 @@ from quayfacts.catalog import JOBS
 from quayfacts.plans.rebuild import fact_tables_rebuild
 from quayfacts.settings import TABLE_NAME_PREFIX
 from quayfacts.sources import Exports, SchemaError
-from tests.support.exports import arrow_table, event, session, write_exports
-from tests.support.results import tuples_of
+from quayfacts.sources.footers import one_file_per_layout
+from tests.support.exports import arrow_table, deliver, event, session, write_exports
+from tests.support.results import data_files, tuples_of
 
 SESSIONS = arrow_table("scraping_sessions", [session(1, 0)])
 
@@ -46,6 +47,29 @@ def test_a_later_export_that_lost_a_column_is_refused_before_it_is_merged(spark,
     assert not (output / "table").exists()
 
 
+@pytest.mark.parametrize("job", ["resolved_sessions", "event_timeliness", "session_quarantine", "fact_tables_rebuild"])
+@pytest.mark.parametrize("fault", ["status .* is missing", "terminal_id is string"])
+def test_a_fault_in_the_middle_one_of_three_files_leaves_earlier_output_intact(spark, tmp_path, job, fault):
+    source, output = write_exports(tmp_path / "in", scraping_sessions=[session(1, 0)]), tmp_path / "out"
+    JOBS[job](spark, source, str(output))
+    written = data_files(output)
+    mistyped = SESSIONS.drop_columns("terminal_id").append_column("terminal_id", pa.array(["T1"]))
+    faulty = SESSIONS.drop_columns("status") if "missing" in fault else mistyped
+    pq.write_table(faulty, tmp_path / "in/scraping_sessions.parquet/part-1 [odd].parquet")
+    deliver(tmp_path / "in", scraping_sessions=[session(3, 0)])
+    with pytest.raises(SchemaError, match=rf"column {fault}.*/part-1 \[odd].parquet"):
+        JOBS[job](spark, source, str(output))
+    assert data_files(output) == written
+
+
+def test_files_of_one_layout_need_one_check_and_unreachable_ones_one_each(spark, tmp_path):
+    for name, table in {"a": SESSIONS, "b c": SESSIONS, "d": SESSIONS.drop_columns("id")}.items():
+        pq.write_table(table, tmp_path / name)
+    paths = [*(f"file:{tmp_path}/{name}" for name in ("a", "b c", "d")), "viewfs://store/e", "viewfs://store/f"]
+    files = spark.createDataFrame(pa.table({"path": paths}))
+    assert sorted(one_file_per_layout(files)) == [paths[0], *paths[2:]]
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="container_events"):
         Exports(spark, str(tmp_path)).read("container_events")
@@ -69,7 +93,7 @@ def test_a_stream_reads_files_in_day_folders(spark, tmp_path):
 
 def test_an_update_table_may_be_partitioned_by_a_declared_column(spark, tmp_path):
     pq.write_to_dataset(SESSIONS, tmp_path / "session_updates", partition_cols=["context"])
-    assert tuples_of(Exports(spark, str(tmp_path)).read_updates("session_updates"), "context") == [("GATE",)]
+    assert tuples_of(Exports(spark, str(tmp_path)).read("session_updates"), "context") == [("GATE",)]
 
 
 def test_a_table_may_go_by_another_name(spark, tmp_path):

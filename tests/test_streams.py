@@ -4,13 +4,15 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from quayfacts.catalog import JOBS
+from quayfacts.sources import SchemaError
 from quayfacts.streaming.events import stream_event_timeliness
 from quayfacts.streaming.monitors import stream_failure_alerts, stream_scrape_bursts
 from quayfacts.streaming.sessions import stream_session_stats
-from tests.support.exports import OddRows, at, deliver, event, session, write_exports
+from tests.support.exports import OddRows, arrow_table, at, deliver, event, session, write_exports
 from tests.support.results import assert_matches_definition, tuples_of
 
 SESSIONS = ("scraping_sessions",)
@@ -29,7 +31,7 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_late_and_repeated_rows_in_three_batches_with_a_stop(spark, stops, tmp_path, name):
+def test_late_and_repeated_rows_in_files_dated_a_year_back_with_a_stop(spark, stops, tmp_path, name):
     arriving, stop_at = STREAMS[name]
     tables = OddRows(seed=3).tables()
     first, *later = ({table: tables[table][part::3] for table in arriving} for part in range(3))
@@ -37,7 +39,7 @@ def test_late_and_repeated_rows_in_three_batches_with_a_stop(spark, stops, tmp_p
 
     JOBS[name](spark, source, str(output))
     for export in later:
-        deliver(tmp_path / "in", **export)
+        deliver(tmp_path / "in", timedelta(days=365), **export)
     with stops.before_writing(output / stop_at):
         JOBS[name](spark, source, str(output), files_per_batch=1)
     assert_matches_definition(JOBS[name](spark, source, str(output), files_per_batch=1), source, name)
@@ -102,7 +104,7 @@ def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
     assert tuples_of(stream_session_stats(spark, source, output), "scraping_session_count") == [(1,)]
 
 
-def test_a_polling_stream_takes_in_files_that_arrive_while_it_runs(spark, tmp_path):
+def test_a_polling_stream_takes_in_new_files_until_one_lacks_a_column(spark, tmp_path):
     own_session, output = spark.newSession(), tmp_path / "out"
     source = deliver(tmp_path / "in", scraping_sessions=[session(1, 0)])
 
@@ -119,7 +121,12 @@ def test_a_polling_stream_takes_in_files_that_arrive_while_it_runs(spark, tmp_pa
             wait_for_batch(0)
             deliver(tmp_path / "in", scraping_sessions=[session(1, 0), session(2, 5)])
             wait_for_batch(1)
+            faulty = arrow_table("scraping_sessions", [session(3, 9)]).drop_columns("status")
+            pq.write_table(faulty, tmp_path / "faulty.parquet")
+            (tmp_path / "faulty.parquet").rename(tmp_path / "in/scraping_sessions.parquet/faulty.parquet")
+            with pytest.raises(SchemaError, match="column status .* is missing.*faulty.parquet"):
+                stream.result(timeout=300)
         finally:
             for running in own_session.streams.active:
                 running.stop()
-    assert tuples_of(stream.result(), "scraping_session_count") == [(2,)]
+    assert tuples_of(spark.read.parquet(str(output / "table")), "scraping_session_count") == [(2,)]
