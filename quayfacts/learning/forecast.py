@@ -1,14 +1,14 @@
 """Forecasts of each target's daily number of scrapes.
 
 A forecast is the target's recent level, times a weekday factor, times the growth of all targets
-together. Everything is learned from the weeks before the cutoff. Days are counted from the cutoff
-as an ``offset``, which is negative in the past.
+together. All are learned from every day between the first session and the cutoff, with weights that
+fade with age. Days are counted from the cutoff as an ``offset``, which is negative in the past.
 """
 
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quayfacts.facts.sessions import with_references
@@ -17,11 +17,10 @@ from quayfacts.scratch import materialize
 from quayfacts.vocabulary import TARGET
 
 WEEK = 7
-HISTORY_WEEKS = 12
-HISTORY_DAYS = HISTORY_WEEKS * WEEK
 LEVEL_HALF_LIFE_DAYS = 4
-# A steeper trend is more likely a launch or a gap in the exports than something that will go on.
-MAX_WEEKLY_GROWTH = 0.05
+PATTERN_HALF_LIFE_DAYS = 6 * WEEK
+# The usual size of weekly growth. A trend that the weeks do not bear out is shrunk toward none.
+USUAL_WEEKLY_GROWTH = 0.02
 
 
 def forecast_load(sessions: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
@@ -31,14 +30,14 @@ def forecast_load(sessions: DataFrame, cutoff: date, horizon_days: int) -> DataF
     days = _daily_counts(sessions, cutoff, horizon_days)
     shared_factors, daily_growth = _shared_pattern(days)
     shape = F.col("factor") * F.pow(F.lit(daily_growth), "offset")
-    weight = F.expr(f"if(offset < 0, pow(2, offset / {LEVEL_HALF_LIFE_DAYS}), 0)")
+    weight = _fading(LEVEL_HALF_LIFE_DAYS, "offset")
     of_target = Window.partitionBy(*TARGET)
-    level = F.sum(weight * F.col("count")).over(of_target) / F.sum(weight * shape).over(of_target)
-    last_week = F.expr(f"max(if(offset BETWEEN {-WEEK} AND -1, count, NULL))")
+    level = ratio(F.sum(weight * F.col("count")).over(of_target), F.sum(weight * shape).over(of_target))
+    last_week = F.expr(f"max(if(offset BETWEEN {-WEEK} AND -1, count, 0))")
     return (
         _with_weekday_factor(days, shared_factors)
         .withColumn("baseline_count", last_week.over(Window.partitionBy(*TARGET, "weekday")))
-        .withColumn("forecast_count", level * shape)
+        .withColumn("forecast_count", F.coalesce(level * shape, F.lit(0.0)))
         .where("offset >= 0")
         .select(
             "target_type",
@@ -52,7 +51,7 @@ def forecast_load(sessions: DataFrame, cutoff: date, horizon_days: int) -> DataF
 
 
 def _daily_counts(sessions: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
-    """One row for every day of history and horizon, for each target scraped before the cutoff."""
+    """For each target scraped before the cutoff, one row a day from its ``first_offset`` to the horizon."""
     counts = materialize(
         with_references(sessions)
         .select(*TARGET, "id", F.datediff(day_of("created_at"), F.lit(cutoff)).alias("offset"))
@@ -63,9 +62,9 @@ def _daily_counts(sessions: DataFrame, cutoff: date, horizon_days: int) -> DataF
     )
     return (
         counts.where("offset < 0")
-        .select(*TARGET)
-        .distinct()
-        .withColumn("offset", F.expr(f"explode(sequence({-HISTORY_DAYS}, {horizon_days - 1}))"))
+        .groupBy(*TARGET)
+        .agg(F.min("offset").alias("first_offset"))
+        .withColumn("offset", F.expr(f"explode(sequence(first_offset, {horizon_days - 1}))"))
         .join(counts, [*TARGET, "offset"], "left")
         .fillna(0, "count")
         .withColumn("weekday", F.pmod("offset", F.lit(WEEK)))
@@ -73,12 +72,29 @@ def _daily_counts(sessions: DataFrame, cutoff: date, horizon_days: int) -> DataF
 
 
 def _shared_pattern(days: DataFrame) -> tuple[list[float], float]:
-    """Seven positive weekday factors with a mean of one, and the daily growth, over all targets."""
+    """Seven positive weekday factors with a mean of one, and the daily growth, over all targets.
+
+    They come from the whole weeks. One without any session is a gap in the exports, and says nothing.
+    """
     totals = dict(days.where("offset < 0").groupBy("offset").sum("count").collect())
-    weeks = 1 + np.array([totals.get(offset, 0) for offset in range(-HISTORY_DAYS, 0)]).reshape(-1, WEEK)
-    slope, _ = np.polyfit(range(HISTORY_WEEKS), np.log(weeks.sum(axis=1)), 1)
-    weekly_growth = np.clip(slope, -MAX_WEEKLY_GROWTH, MAX_WEEKLY_GROWTH)
-    return (weeks.mean(axis=0) / weeks.mean()).tolist(), float(np.exp(weekly_growth / WEEK))
+    numbers = np.arange(-(len(totals) // WEEK), 0)
+    weeks = np.array([totals[offset] for offset in range(-WEEK * len(numbers), 0)]).reshape(-1, WEEK)
+    numbers, weeks = numbers[weeks.any(axis=1)], weeks[weeks.any(axis=1)]
+    fading = 2.0 ** ((numbers - numbers[-1:]) * WEEK / PATTERN_HALF_LIFE_DAYS)
+    per_weekday = 1 + fading @ weeks
+    loads = weeks.sum(axis=1)
+    weekly_growth = _shrunk_slope(numbers, np.log(loads), fading * loads)
+    return (per_weekday / per_weekday.mean()).tolist(), float(np.exp(weekly_growth / WEEK))
+
+
+def _shrunk_slope(times: np.ndarray, values: np.ndarray, weights: np.ndarray) -> float:
+    """The slope of a weighted line, damped by the scatter about it. It takes more than two points."""
+    points = weights.sum() ** 2 / (weights**2).sum() if len(weights) else 0
+    if points <= 2:
+        return 0.0
+    (spread, covariance), (_, variance) = np.cov(times, values, aweights=weights, bias=True)
+    scatter = max(variance - covariance**2 / spread, 0) / (points - 2)
+    return covariance / (spread + scatter / USUAL_WEEKLY_GROWTH**2)
 
 
 def _with_weekday_factor(days: DataFrame, shared_factors: list[float]) -> DataFrame:
@@ -88,15 +104,26 @@ def _with_weekday_factor(days: DataFrame, shared_factors: list[float]) -> DataFr
     from the others in the same way every week.
     """
     of_target = Window.partitionBy(*TARGET)
-    of_week = Window.partitionBy(*TARGET, F.col("offset") - F.col("weekday"))
+    of_week = Window.partitionBy(*TARGET, F.expr("offset - weekday"))
     of_weekday = Window.partitionBy(*TARGET, "weekday")
-    past = F.expr("if(offset < 0, count, NULL)")
+    weight = _fading(PATTERN_HALF_LIFE_DAYS, "offset - weekday")
+
+    def mean(value: Column, among: WindowSpec) -> Column:
+        return ratio(F.sum(weight * value).over(among), F.sum(weight).over(among))
+
+    count, residual, bias = map(F.col, ("count", "residual", "bias"))
     shared = F.get(F.lit(shared_factors), F.col("weekday"))
-    noise_share = ratio(F.sum("noise").over(of_target), F.expr("sum(bias * bias)").over(of_target))
-    own_part = F.greatest(1 - noise_share, F.lit(0)) * ratio("bias", F.avg(past).over(of_target))
+    weeks = ratio(F.sum(weight).over(of_weekday), mean(weight, of_weekday))
+    noise_share = ratio(F.sum("noise").over(of_target), F.sum(bias**2).over(of_target))
+    own_part = F.greatest(1 - noise_share, F.lit(0)) * ratio(bias, mean(count, of_target))
     return (
-        days.withColumn("residual", past - shared * F.avg(past).over(of_week))
-        .withColumn("bias", F.avg("residual").over(of_weekday))
-        .withColumn("noise", F.var_samp("residual").over(of_weekday) / HISTORY_WEEKS)
+        days.withColumn("residual", count - shared * F.avg(count).over(of_week))
+        .withColumn("bias", mean(residual, of_weekday))
+        .withColumn("noise", ratio(mean((residual - bias) ** 2, of_weekday), F.round(weeks - 1, 6)))
         .withColumn("factor", F.greatest(shared + F.coalesce(own_part, F.lit(0)), F.lit(0)))
     )
+
+
+def _fading(half_life_days: int, day: str) -> Column:
+    """The weight of a day from the target's first up to the cutoff; null for any other."""
+    return F.expr(f"if({day} BETWEEN first_offset AND -1, pow(2, ({day}) / {half_life_days}), NULL)")

@@ -110,6 +110,21 @@ def test_the_forecast_continues_a_steady_week_whatever_comes_after_the_cutoff(sp
     assert forecast == pytest.approx(per_day[:14], rel=0.02)
 
 
+@pytest.mark.parametrize("days", [3, 10, 28])
+def test_a_short_flat_history_is_forecast_flat(spark, tmp_path, days):
+    rows = [session(1000 * day + n, DAY * day) for day in range(days) for n in range(400)]
+    result = models.target_load_forecast(spark, write_exports(tmp_path, scraping_sessions=rows), at(days * DAY).date())
+    assert tuples_of(result, "forecast_count") == [(pytest.approx(400),)] * 14
+
+
+def test_the_forecast_still_weighs_what_is_over_twelve_weeks_old(spark, tmp_path):
+    per_day = [10 if day < 70 and day % 7 == 0 else 40 for day in range(168)]
+    rows = [session(1000 * day + n, DAY * day) for day, count in enumerate(per_day) for n in range(count)]
+    result = models.target_load_forecast(spark, write_exports(tmp_path, scraping_sessions=rows), at(168 * DAY).date())
+    (_, once_quiet), (_, other), *_ = tuples_of(result, "day", "forecast_count")
+    assert 30 < once_quiet < 0.95 * other
+
+
 def test_the_forecast_keeps_a_round_the_clock_target_flat_among_weekday_ones(spark, tmp_path):
     rows = [
         session(1000 * day + 100 * terminal + n, DAY * day, terminal_id=terminal)
