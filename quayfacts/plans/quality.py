@@ -36,11 +36,12 @@ def schedule_quarantine(spark: SparkSession, source_dir: str, output_dir: str |
     """Split the schedules into the folders clean and quarantine, and list every rule broken.
 
     One row per schedule and rule: no target, an unknown target type, a shipment without members, an end
-    before the start, no status, or a status that disagrees with the end.
+    before the start, no status, or a status that disagrees with the end. The written rows keep their
+    exported columns, and ``schedule_kind`` says which table each came from.
     """
     snapshot = Snapshot(spark, source_dir)
-    judged = quality.judge_schedules(snapshot.schedules, snapshot.bridge)
-    return _split(judged, output_location(spark, output_dir), "schedule_kind", "schedule_id")
+    judged = quality.judge_schedules(snapshot.schedules, snapshot.bridge).withColumnRenamed("schedule_id", "id")
+    return _split(judged, output_location(spark, output_dir), "schedule_kind", "id AS schedule_id")
 
 
 def event_quarantine(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -70,6 +71,10 @@ def session_changes_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _split(judged: DataFrame, output: Location, *identity: str) -> DataFrame:
-    write_table(judged.where("size(broken_rules) = 0").drop("broken_rules"), output / "clean")
-    quarantined = write_table(judged.where("size(broken_rules) > 0"), output / "quarantine")
+    judged.persist()
+    try:
+        write_table(judged.where("size(broken_rules) = 0").drop("broken_rules"), output / "clean")
+        quarantined = write_table(judged.where("size(broken_rules) > 0"), output / "quarantine")
+    finally:
+        judged.unpersist()
     return quarantined.selectExpr(*identity, "explode(broken_rules) AS broken_rule")
