@@ -1,5 +1,8 @@
 """An append-only Parquet folder of session rows, written batch by batch from a stream."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
@@ -7,31 +10,39 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 from quayfacts.files import Location
 from quayfacts.functions import month_of
 from quayfacts.operators.joins import matching, not_matching
-from quayfacts.sinks.parquet import write_months
+from quayfacts.sinks.parquet import gathered, months_in, stored_months
 
 BATCH = "batch"
 MONTH = "session_month"
 
 
 class BatchLog:
-    """Rows with an ``id`` and a ``created_at``, in folders ``batch=<n>/session_month=<month>``.
+    """Rows with an ``id`` and a ``created_at``, in folders ``session_month=<month>/batch=<n>``.
 
-    A batch that is replayed after a stop overwrites its own folder, so each row is stored once.
+    A batch that is replayed after a stop overwrites its own folders, so each row is stored once. The
+    month comes first so that reading some months does not even list the batches of the others.
     """
 
-    def __init__(self, folder: Location, schema: StructType):
+    def __init__(self, folder: Location, schema: StructType, sorted_by: str = "id"):
         self.folder = folder
         self.schema = schema
+        self.sorted_by = sorted_by
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of a batch, and return them as written."""
-        folder = self.folder / f"{BATCH}={batch_id}"
-        write_months(rows.withColumn(MONTH, month_of("created_at")), folder, MONTH)
-        return self._read(folder).drop(BATCH, MONTH)
+        filed = gathered(rows.withColumn(MONTH, month_of("created_at")), MONTH).withColumn(BATCH, F.lit(batch_id))
+        writer = filed.sortWithinPartitions(MONTH, BATCH, self.sorted_by).write.partitionBy(MONTH, BATCH)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
+        own_folders = (self.folder / f"{MONTH}={month}/{BATCH}={batch_id}" for month in self.months())
+        return self._read(own_folders).drop(BATCH)
+
+    def months(self) -> set[date]:
+        """The months that have rows."""
+        return stored_months(self.folder, MONTH)
 
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self._read(self.folder).drop(BATCH, MONTH)
+    def read(self, months: Iterable[date] | None = None) -> DataFrame:
+        """The rows of all batches, in all months or in some."""
+        return self._read_months(self.months() if months is None else months).drop(BATCH)
 
     def unseen(self, sessions: DataFrame, batch_id: int) -> DataFrame:
         """The sessions that no earlier batch has stored, each once.
@@ -42,13 +53,15 @@ class BatchLog:
         """
         if batch_id <= 0:
             return sessions.distinct()
-        months = sessions.select(month_of("created_at")).distinct().collect()
-        earlier = self._read(self.folder).where(
-            (F.col(BATCH) < batch_id) & F.col(MONTH).isin([month for (month,) in months])
-        )
+        earlier = self._read_months(months_in(sessions, "created_at")).where(F.col(BATCH) < batch_id)
         # Picking out the repeats first lets Spark broadcast a small batch and just scan the log.
         return not_matching(sessions.distinct(), matching(earlier, sessions, ["id"]), ["id"])
 
-    def _read(self, folder: Location) -> DataFrame:
-        partitions = [StructField(BATCH, LongType()), StructField(MONTH, DateType())]
-        return folder.spark.read.schema(StructType([*self.schema, *partitions])).parquet(folder.path)
+    def _read_months(self, months: Iterable[date]) -> DataFrame:
+        return self._read(self.folder / f"{MONTH}={month}" for month in months)
+
+    def _read(self, folders: Iterable[Location]) -> DataFrame:
+        schema = StructType([*self.schema, StructField(MONTH, DateType()), StructField(BATCH, LongType())])
+        paths = [folder.path for folder in folders if folder.exists()]
+        reader = self.folder.spark.read.schema(schema).options(**{"basePath": self.folder.path} if paths else {})
+        return reader.parquet(*paths).drop(MONTH)

@@ -12,8 +12,9 @@ from pyspark.sql.types import StructType
 from quayfacts.files import Location, TemporaryFolder
 from quayfacts.functions import month_of
 from quayfacts.operators.joins import matching, not_matching
+from quayfacts.operators.key_ranges import near_values
 from quayfacts.scratch import materialize
-from quayfacts.sinks.parquet import overwrite_months, stored_months, write_months
+from quayfacts.sinks.parquet import months_in, overwrite_months, stored_months, write_months
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +28,10 @@ class MonthlyTable:
     """
 
     def __init__(self, folder: Location, keys: Sequence[str], month: str, filed_by: str):
-        """Rows are filed under the month of their time ``filed_by``, in folders ``<month>=...``."""
+        """Rows are filed under the month of their time ``filed_by``, in folders ``<month>=...``.
+
+        The first of the ``keys`` must be an integer. Files are sorted by it.
+        """
         self.folder = folder
         self.keys = tuple(keys)
         self.month = month
@@ -60,6 +64,14 @@ class MonthlyTable:
         first_month = times.toDF("time").select(month_of(F.min("time"))).first()[0]
         return self.read_with_month().where(F.col(self.month) >= F.lit(first_month)).drop(self.month)
 
+    def rows_with_keys(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows that have a key of ``wanted``, from only the months or pages that can hold one."""
+        if self.filed_by in self.keys:
+            may_match = F.col(self.month).isin(list(months_in(wanted, self.filed_by)))
+        else:
+            may_match = near_values(wanted, self.keys[0])
+        return matching(self.read_with_month().where(may_match).drop(self.month), wanted, self.keys)
+
     def merge(
         self,
         rows: DataFrame,
@@ -71,20 +83,21 @@ class MonthlyTable:
         """Remove the stored rows whose keys are in ``stale``, and add ``rows``.
 
         Without ``stale`` this is an upsert: ``rows`` replace the stored rows with their keys.
-        ``stale`` is read twice, so it should be cheap to compute. The first merge makes the table.
+        ``stale`` is read several times, so it should be cheap to compute. The first merge makes the table.
 
         ``in_place`` promises that the stale rows come with the time that they are filed under, so
         that the other months need not be searched for them.
         """
         rows = self._with_month(rows)
         if not self.exists():
-            write_months(rows, self.folder, self.month)
+            write_months(rows, self.folder, self.month, self.keys[0])
             self._record({"schema": rows.schema.jsonValue(), "batch_id": batch_id})
             return
         rows = materialize(rows)
         stale = rows if stale is None else stale
-        replaced = self._with_month(stale if in_place else matching(self.read(), stale, self.keys))
-        months = self._months_of(replaced.select(self.month).union(rows.select(self.month)))
+        replaced = stale if in_place else self.rows_with_keys(stale)
+        times = replaced.select(self.filed_by).union(rows.select(self.filed_by))
+        months = sorted(map(str, months_in(times, self.filed_by)))
         if months:
             stored = self.read_with_month().where(F.col(self.month).isin(months))
             self._rewrite(months, not_matching(stored, stale, self.keys).unionByName(rows), batch_id)
@@ -96,15 +109,11 @@ class MonthlyTable:
         log.info("Rewriting %d months of %s", len(months), self.folder.path)
         name = f"_staging/{uuid4().hex}"
         staging = TemporaryFolder(self.folder.spark, f"{self.folder.path}/{name}", keep=True)
-        write_months(rows, staging, self.month)
+        write_months(rows, staging, self.month, self.keys[0])
         self._record({**self._entry, "batch_id": batch_id, "staging": name, "months": months})
         self._publish()
         staging.remove()
 
-    def _months_of(self, rows: DataFrame) -> list[str]:
-        """One value per calendar month, however many rows there are."""
-        return sorted(str(month) for (month,) in rows.select(self.month).distinct().collect())
-
     def _publish(self) -> None:
         staging = self.folder / self._entry["staging"]
         touched = set(map(date.fromisoformat, self._entry["months"]))

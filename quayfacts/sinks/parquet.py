@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from quayfacts.files import Location
+from quayfacts.functions import month_of
 
 # Written into a folder after its data. Replacing the folder takes the note with it.
 FINISHED_NOTE = "_finished.json"
@@ -17,9 +18,12 @@ def write_table(rows: DataFrame, folder: Location, mode: str = "overwrite") -> D
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
-def write_months(rows: DataFrame, folder: Location, month: str) -> None:
-    """Make ``rows`` the whole content of ``folder``, in one subfolder for each ``month``."""
-    _month_writer(_gathered(rows, month), month, "static").parquet(folder.path)
+def write_months(rows: DataFrame, folder: Location, month: str, sorted_by: str) -> None:
+    """Make ``rows`` the whole content of ``folder``, in one subfolder for each ``month``.
+
+    Files are sorted, so that a reader who wants some values of that column can skip most pages.
+    """
+    _month_writer(gathered(rows, month).sortWithinPartitions(month, sorted_by), month, "static").parquet(folder.path)
 
 
 def overwrite_months(
@@ -33,11 +37,16 @@ def overwrite_months(
 
     ``gather=False`` saves the shuffle for rows that are read from month folders already.
     """
-    _month_writer(_gathered(rows, month) if gather else rows, month, "dynamic").parquet(folder.path)
+    _month_writer(gathered(rows, month) if gather else rows, month, "dynamic").parquet(folder.path)
     for value in emptied:
         rows.drop(month).limit(0).write.mode("overwrite").parquet(f"{folder.path}/{month}={value}")
 
 
+def months_in(rows: DataFrame, time: str) -> set[date]:
+    """The months of a column of times: one value per calendar month, however many rows there are."""
+    return {month for (month,) in rows.select(month_of(time)).distinct().collect()}
+
+
 def stored_months(folder: Location, month: str) -> set[date]:
     """The months that have a subfolder in ``folder``."""
     return {date.fromisoformat(name.partition("=")[2]) for name in folder.names(f"{month}=*")}
@@ -56,7 +65,7 @@ def pin_settings(folder: Location, settings: dict) -> None:
         )
 
 
-def _gathered(rows: DataFrame, month: str) -> DataFrame:
+def gathered(rows: DataFrame, month: str) -> DataFrame:
     """Bring each month's rows into few files. Spark splits a large month over many tasks."""
     return rows.hint("rebalance", month)
 

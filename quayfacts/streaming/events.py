@@ -1,17 +1,19 @@
 """The stream that keeps event timeliness current."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayfacts.facts.events import affected_by, recent_runs_for, restate, timeliness
+from quayfacts.facts import events
 from quayfacts.facts.sessions import resolve
 from quayfacts.functions import is_finished
+from quayfacts.operators.key_ranges import near_values
 from quayfacts.operators.unions import union_all
 from quayfacts.scratch import materialize, output_location
-from quayfacts.sinks import BatchLog, MonthlyTable
+from quayfacts.sinks import BatchLog, MonthlyTable, months_in
 from quayfacts.snapshot import Snapshot
+from quayfacts.sources.schemas import EVENTS, PAYLOAD
 from quayfacts.streaming.runner import FILES_PER_BATCH, run_stream
 
 
@@ -21,33 +23,54 @@ def stream_event_timeliness(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     poll_every: timedelta | None = None,
+    all_event_columns: bool = False,
 ) -> DataFrame:
     """Give arriving events their origin and previous run, and correct them when a run comes late.
 
     A run of any age can be an event's origin, so all runs are kept in ``<output_dir>/runs``. Each
     batch works out its new events, and the stored ones that lie at or after one of its new runs.
+    ``all_event_columns`` also keeps the further columns of the first event file, but not the payload.
     """
     snapshot = Snapshot(spark, source_dir)
     output = output_location(spark, output_dir)
-    events = snapshot.stream("container_events", files_per_batch)
+    schema = snapshot.full_schema("container_events", PAYLOAD) if all_event_columns else EVENTS
+    arriving_events = snapshot.stream("container_events", files_per_batch, schema)
     sessions = snapshot.stream("scraping_sessions", files_per_batch).where(is_finished())
-    runs = BatchLog(output / "runs", resolve(sessions, snapshot.members).schema)
+    runs = BatchLog(output / "runs", resolve(sessions, snapshot.members).schema, sorted_by="transaction_id")
     table = MonthlyTable(output / "table", ["id"], "event_month", "created_at")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        new_events = batch.where("is_event").select(*events.columns).distinct()
-        new_runs = runs.append(resolve(batch.where("NOT is_event"), snapshot.members), batch_id)
-        if table.exists():
-            facts = table.read_since(batch.select("created_at"))
-            stored = affected_by(facts, new_runs).join(new_events, "id", "left_anti")
-            unsettled = materialize(union_all(new_events, stored))
-            changed = restate(unsettled, materialize(recent_runs_for(unsettled, runs.read(), facts)))
-            table.merge(changed.drop("stated"), in_place=True)
-        else:
-            table.merge(timeliness(new_events, new_runs))
-
-    arriving = union_all(
-        events.withColumn("is_event", F.lit(True)), sessions.withColumn("is_event", F.lit(False))
-    )
+        new_events = batch.where("event IS NOT NULL").select("event.*").dropDuplicates(["id"])
+        new_runs = runs.append(resolve(batch.where("event IS NULL"), snapshot.members), batch_id)
+        if not table.exists():
+            facts = events.timeliness(new_events.select(*EVENTS.names), new_runs)
+            table.merge(events.with_columns_of(new_events, facts))
+            return
+        stored = table.read_since(batch.selectExpr("coalesce(event.created_at, created_at)"))
+        facts = stored.select(*EVENTS.names, *events.BOUNDARIES)
+        affected = events.affected_by(facts, new_runs).join(new_events, "id", "left_anti")
+        affected = events.with_columns_of(stored.select(*schema.names), affected)
+        unsettled = materialize(union_all(new_events, affected))
+        plain = unsettled.select(*EVENTS.names, "stated")
+        changed = events.restate(plain, _deciding_runs(plain, runs, facts)).drop("stated")
+        table.merge(events.with_columns_of(unsettled.drop("stated"), changed), in_place=True)
+
+    arriving = union_all(arriving_events.select(F.struct("*").alias("event")), sessions)
     run_stream(snapshot, arriving, output, apply_batch, poll_every)
     return table.read()
+
+
+def _deciding_runs(unsettled: DataFrame, runs: BatchLog, facts: DataFrame) -> DataFrame:
+    """The stored runs that these events need, at a cost that does not grow with the age of the stream.
+
+    The events' months and the one before settle most lookups. Older months are searched for the other
+    containers only. Those are mostly new, and then no old file holds ids in their range.
+    """
+    first_month = min(months_in(unsettled, "created_at"), default=date.max)
+    old_months = {month for month in runs.months() if first_month - month > timedelta(days=31)}
+    recent = materialize(events.recent_runs_for(unsettled, runs.read(runs.months() - old_months), facts))
+    if not old_months:
+        return recent
+    undecided = materialize(events.reaching_beyond(unsettled, recent))
+    older = runs.read(old_months).where(near_values(undecided, "transaction_id"))
+    return recent.unionByName(materialize(events.runs_for(undecided, older)))

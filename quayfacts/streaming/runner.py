@@ -8,7 +8,6 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from quayfacts.files import Location
-from quayfacts.operators.joins import matching
 from quayfacts.scratch import materialize, scratch_scope
 from quayfacts.sinks import BatchLog, MonthlyTable
 from quayfacts.sources import Exports
@@ -62,7 +61,7 @@ def first_arrivals(sessions: DataFrame, batch_id: int, output: Location) -> Data
 
 
 def stored_rows(table: MonthlyTable, arrived: DataFrame) -> DataFrame:
-    """The stored rows that have a key of ``arrived``, in its columns, from one scan of the table."""
+    """The stored rows that have a key of ``arrived``, in its columns."""
     if not table.exists():
         return arrived.limit(0)
-    return materialize(matching(table.read(), arrived, table.keys).select(*arrived.columns))
+    return materialize(table.rows_with_keys(arrived).select(*arrived.columns))

@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB's."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -50,6 +52,23 @@ def data_files(folder: Path) -> set[Path]:
     return {file.relative_to(folder) for file in folder.rglob("part-*.parquet")}
 
 
+@contextmanager
+def unreadable_rows(*folders: Path) -> Iterator[None]:
+    """Within the block, reading any row of the Parquet files below these folders fails. Footers stay whole."""
+    files = {folder / name: (folder / name).read_bytes() for folder in folders for name in data_files(folder)}
+    assert files
+    for file, content in files.items():
+        footer = 8 + int.from_bytes(content[-8:-4], "little")
+        # Deliberately corrupted for the test, and without the checksum that would refuse the footer too.
+        file.write_bytes(content[:4] + b"\xff" * (len(content) - 4 - footer) + content[-footer:])
+        file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+    try:
+        yield
+    finally:
+        for file, content in files.items():
+            file.write_bytes(content)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 

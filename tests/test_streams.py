@@ -13,9 +13,10 @@ from quayfacts.streaming.events import stream_event_timeliness
 from quayfacts.streaming.monitors import stream_failure_alerts, stream_scrape_bursts
 from quayfacts.streaming.sessions import stream_session_stats
 from tests.support.exports import OddRows, arrow_table, at, deliver, event, session, write_exports
-from tests.support.results import assert_matches_definition, tuples_of
+from tests.support.results import assert_matches_definition, tuples_of, unreadable_rows
 
 SESSIONS = ("scraping_sessions",)
+MONTH = 31 * 24 * 60
 
 # Each stream's arriving tables, and a path that it writes late in its second batch.
 STREAMS = {
@@ -26,7 +27,7 @@ STREAMS = {
     "stream_session_stats": (SESSIONS, "table"),
     "stream_target_hourly_health": (SESSIONS, "table/_journal/00000002.json"),
     "stream_schedule_state": (("transaction_schedule_updates", "shipment_schedule_updates"), "table"),
-    "stream_resolved_sessions": (SESSIONS, "table/batch=1"),
+    "stream_resolved_sessions": (SESSIONS, "table"),
 }
 
 
@@ -59,6 +60,29 @@ def test_timeliness_of_rows_that_arrive_in_order_except_for_a_few(spark, tmp_pat
         assert_matches_definition(result, source, "stream_event_timeliness")
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["stream_event_timeliness", "stream_session_stats", "stream_target_hourly_health", "stream_failure_alerts"],
+)
+def test_a_batch_in_order_reads_no_row_of_old_months(spark, tmp_path, name):
+    def export(number: int, minutes: int) -> dict:
+        """Scrapes and an event of the monitored container 1, and of one that is new in this export."""
+        containers, first_id = (1, 1000 + number), 10 * number
+        return {
+            "scraping_sessions": [session(first_id + n, minutes + n, transaction_id=containers[n % 2]) for n in range(3)],
+            "container_events": [event(first_id + n, minutes + 5, transaction_id=containers[n]) for n in range(2)],
+        }
+
+    source, output = write_exports(tmp_path / "in"), tmp_path / "out"
+    for month in range(5):
+        deliver(tmp_path / "in", **export(month, month * MONTH))
+    JOBS[name](spark, source, str(output))
+    deliver(tmp_path / "in", **export(900, 4 * MONTH + 60))
+    with unreadable_rows(*output.glob("*/*=2024-0[678]-01")):
+        result = JOBS[name](spark, source, str(output))
+    assert_matches_definition(result, source, name)
+
+
 def test_a_late_session_joins_two_bursts(spark, tmp_path):
     def bursts_after(*sessions):
         source = deliver(tmp_path / "in", scraping_sessions=list(sessions))
