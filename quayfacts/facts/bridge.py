@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayfacts.operators.copies import combine_copies
-from quayfacts.operators.joins import join_groups, salted_join
+from quayfacts.operators.joins import join_groups, matching, salted_join
 from quayfacts.operators.unions import union_all
 from quayfacts.settings import LARGE_SHIPMENT_ROWS
 
@@ -23,27 +23,41 @@ def memberships(bridge: DataFrame) -> DataFrame:
     return bridge.selectExpr("shipment_id", "containertransaction_id AS transaction_id")
 
 
-def expand_shipments(rows: DataFrame, bridge: DataFrame) -> DataFrame:
+def expand_shipments(rows: DataFrame, bridge: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """Repeat each shipment's row for every bridge row of that shipment.
 
     ``shipment_id`` gives way to ``derived_from_shipment``, which is null on a transaction's own
-    rows. A shipment without members keeps one row with a null ``transaction_id``.
+    rows. A shipment without members keeps one row with a null ``transaction_id``. If the rows of
+    ``only`` some ``transaction_id`` values are wanted, the others go before anything is repeated.
 
     Only the rows of shipments take part in the join. The others would all carry a null join key,
     and be shuffled to one task for nothing.
     """
     own = rows.where(f"NOT ({FOR_A_SHIPMENT})").drop("shipment_id")
-    derived = _join_members(rows.where(FOR_A_SHIPMENT).drop("transaction_id"), bridge)
+    of_shipments, members = rows.where(FOR_A_SHIPMENT).drop("transaction_id"), memberships(bridge)
+    if only is not None:
+        own, members = (matching(each, only, ["transaction_id"]) for each in (own, members))
+    derived = _join_members(of_shipments, members, _large_shipments(bridge), "left" if only is None else "inner")
     return union_all(own, derived.withColumnRenamed("shipment_id", "derived_from_shipment"))
 
 
+def expand_sample(rows: DataFrame, bridge: DataFrame) -> DataFrame:
+    """``expand_shipments`` in one pass, for rows that are few enough for all to take part in the join."""
+    members = bridge.selectExpr("shipment_id AS derived_from_shipment", "containertransaction_id AS member")
+    return (
+        rows.withColumn("derived_from_shipment", F.expr(f"if({FOR_A_SHIPMENT}, shipment_id, NULL)"))
+        .join(members, "derived_from_shipment", "left")
+        .withColumn("transaction_id", F.coalesce("transaction_id", "member"))
+        .drop("shipment_id", "member")
+    )
+
+
 def without_piles(bridge: DataFrame) -> DataFrame:
-    """The bridge for rules that can tell no more than two copies of a row apart.
+    """The bridge with at most two copies of each row, for rules that can tell no more apart.
 
-    A pair that was exported a million times would multiply its shipment's rows as often. Only a
-    large shipment can hide such a pile, so a bridge without one is left as it is.
+    A pair that was exported a million times would multiply its shipment's rows as often.
     """
-    return combine_copies(bridge, 2) if _large_shipments(bridge) else bridge
+    return combine_copies(bridge, 2)
 
 
 def with_member_count(rows: DataFrame, bridge: DataFrame) -> DataFrame:
@@ -53,14 +67,12 @@ def with_member_count(rows: DataFrame, bridge: DataFrame) -> DataFrame:
     return union_all(rows.where(f"NOT ({FOR_A_SHIPMENT})"), of_shipments.fillna(0, "member_count"))
 
 
-def _join_members(rows: DataFrame, bridge: DataFrame) -> DataFrame:
-    """A left join. Spark splits a shipment that is hot in ``rows``, but not one with many members."""
-    members = memberships(bridge)
-    large = _large_shipments(bridge)
+def _join_members(rows: DataFrame, members: DataFrame, large: tuple[int, ...], how: str) -> DataFrame:
+    """Spark splits a shipment that is hot in ``rows``, but not a ``large`` one with many members."""
     if not large:
-        return rows.join(members, "shipment_id", "left")
+        return rows.join(members, "shipment_id", how)
     is_large = F.col("shipment_id").isin(*large)
-    ordinary = rows.where(~is_large).join(members.where(~is_large), "shipment_id", "left")
+    ordinary = rows.where(~is_large).join(members.where(~is_large), "shipment_id", how)
     max_salts = LARGE_SHIPMENT_ROWS.of(rows.sparkSession)
     salted = salted_join(rows.where(is_large), members.where(is_large), "shipment_id", max_salts)
     return ordinary.unionByName(salted)

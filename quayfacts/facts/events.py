@@ -3,6 +3,8 @@
 An event's *runs* are the finished sessions of its container, target and scope that were created
 at or before it. Its *origin* is the run taken to have found it and its *previous* run is the one
 before that, so the event appeared at the target between the two. The greatest id wins a tie in time.
+
+Where a rule takes a ``sample``, that is ``resolve_sample`` of the same sessions. It only saves work.
 """
 
 from datetime import date
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quayfacts.functions import all_set, is_finished, is_successful, seconds_between
 from quayfacts.operators.asof import interleave, is_history, just_after, points_of
-from quayfacts.operators.joins import join_groups, matching
+from quayfacts.operators.joins import join_groups, matching, not_matching
 from quayfacts.operators.measures import Measure, last_before, max_before, recent_before
 from quayfacts.operators.unions import union_all
 from quayfacts.vocabulary import LOOKUP, SCOPE_OF_SOURCE, SHIPPING_LINE_SOURCE
@@ -43,9 +45,9 @@ def with_scope(events: DataFrame) -> DataFrame:
     )
 
 
-def is_recent(as_of: date) -> Column:
-    """True for events created no more than a year before the start of the day ``as_of``."""
-    return F.col("created_at") >= F.add_months(F.lit(as_of.isoformat()), -12).cast("timestamp_ntz")
+def is_recent(as_of: date, time: str = "created_at") -> Column:
+    """True for a time no more than a year before the start of the day ``as_of``."""
+    return F.col(time) >= F.add_months(F.lit(as_of.isoformat()), -12).cast("timestamp_ntz")
 
 
 def session_history(resolved: DataFrame, *columns: Column | str) -> DataFrame:
@@ -55,20 +57,18 @@ def session_history(resolved: DataFrame, *columns: Column | str) -> DataFrame:
     )
 
 
-def timeliness(events: DataFrame, resolved: DataFrame) -> DataFrame:
+def timeliness(events: DataFrame, resolved: DataFrame, sample: DataFrame | None = None) -> DataFrame:
     """Every event with its origin and previous run.
 
     The origin is the latest successful run. Previous is the latest run strictly before the origin
     or, if there is no origin, the latest run.
     """
-    return _with_boundaries(_scan_runs(events, resolved), events, "origin", _PREVIOUS_RUN)
+    return _with_boundaries(_scan_runs(events, resolved, sample), events, "origin", _PREVIOUS_RUN)
 
 
 def by_both_rules(events: DataFrame, resolved: DataFrame) -> DataFrame:
     """The ids that ``timeliness`` and ``latest_run_facts`` give these recent events, from one sort."""
-    # Each run is set against the latest one so far. The latest of the losers is the second-latest run.
-    runner_up = F.when(is_history() & F.isnotnull("latest"), F.least(_run(), "latest"))
-    return _scan_runs(events, resolved, second_latest=max_before(runner_up)).selectExpr(
+    return _scan_runs(events, resolved, second_latest=_second_latest()).selectExpr(
         "id AS event_id",
         "origin.id AS timeliness_origin_id",
         f"({_PREVIOUS_RUN}).id AS timeliness_previous_id",
@@ -77,6 +77,13 @@ def by_both_rules(events: DataFrame, resolved: DataFrame) -> DataFrame:
     )
 
 
+def runs_relied_on(events: DataFrame, resolved: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+    """The ``id`` and ``created_at`` of each run that decides either rule for one of the events, with repeats."""
+    scanned = _scan_runs(events, resolved, sample, second_latest=_second_latest())
+    runs = scanned.selectExpr(f"inline(array_compact(array(origin, {_PREVIOUS_RUN}, latest, second_latest)))")
+    return runs.select("id", "created_at")
+
+
 def boundaries() -> Column:
     """The four columns that timeliness adds to an event, as one struct."""
     return F.struct(*BOUNDARIES)
@@ -115,35 +122,60 @@ def recent_runs_for(events: DataFrame, resolved: DataFrame, facts: DataFrame) ->
     return bounded.where("_since IS NULL OR created_at >= _since").drop("_since")
 
 
+def reaching_beyond(events: DataFrame, resolved: DataFrame) -> DataFrame:
+    """The events that may need runs older than these: those that lack an origin or a previous run here."""
+    lookups = with_scope(events).where(all_set(*LOOKUP))
+    firsts = lookups.groupBy(*LOOKUP).agg(F.min("created_at").alias("_first_at"))
+    settled = (
+        join_groups(_runs(resolved), firsts, LOOKUP)
+        .where("created_at <= _first_at")
+        .groupBy(*LOOKUP)
+        .agg(F.expr("max(if(succeeded, created_at, NULL)) > min(created_at) AS is_settled"))
+        .where("is_settled")
+    )
+    return not_matching(lookups, settled, LOOKUP).select(*events.columns)
+
+
 def restate(events: DataFrame, resolved: DataFrame) -> DataFrame:
     """The timeliness of some events, where it differs from their struct ``stated``."""
     return timeliness(events, resolved).where(~boundaries().eqNullSafe(F.col("stated")))
 
 
+def with_columns_of(events: DataFrame, facts: DataFrame) -> DataFrame:
+    """Some events' facts, with all columns that ``events`` has for them in front."""
+    if set(events.columns) <= set(facts.columns):
+        return facts
+    return events.join(facts.drop(*set(events.columns) - {"id"}), "id")
+
+
 def with_event_id_as_previous(facts: DataFrame) -> DataFrame:
     """Timeliness as its long-standing readers get it: the event's own id marks a previous run."""
     return facts.withColumn("previous_session_id", F.expr("nvl2(previous_session_id, id, NULL)"))
 
 
-def latest_two_runs(events: DataFrame, resolved: DataFrame, as_of: date) -> DataFrame:
+def latest_two_runs(
+    events: DataFrame, resolved: DataFrame, as_of: date, sample: DataFrame | None = None
+) -> DataFrame:
     """Every event with the array ``runs``, latest first. It is empty unless the event is recent.
 
     Copies of a run, from repeated session or bridge rows, each take a place.
     """
     instant = just_after(F.when(is_recent(as_of), F.col("created_at")))
-    timeline = interleave(with_scope(events), _runs(resolved), LOOKUP, [instant], copies=2).scan(
-        runs=recent_before(_run(), 2).among(is_history())
+    timeline = interleave(
+        with_scope(events), _runs(resolved), LOOKUP, [instant], copies=2, sample=sample and _runs(sample)
     )
-    return points_of(timeline, "runs")
+    return points_of(timeline.scan(runs=recent_before(_run(), 2).among(is_history())), "runs")
 
 
-def latest_run_facts(events: DataFrame, resolved: DataFrame, as_of: date) -> DataFrame:
+def latest_run_facts(
+    events: DataFrame, resolved: DataFrame, as_of: date, sample: DataFrame | None = None
+) -> DataFrame:
     """Every event with its origin and previous run by the older rule.
 
     The origin is the latest run, but only if that was successful, so a later run without data hides
     an earlier success. Previous is the second-latest run. Only recent events are matched.
     """
-    found = latest_two_runs(events, resolved, as_of)
+    found = latest_two_runs(events, resolved, as_of, sample)
     origin = "if(get(runs, 0).succeeded, get(runs, 0), NULL)"
     return _with_boundaries(found, events, origin, "get(runs, 1)")
 
@@ -162,7 +194,14 @@ def _run() -> Column:
     return F.struct("created_at", "id", "succeeded")
 
 
-def _scan_runs(events: DataFrame, resolved: DataFrame, **further: Measure) -> DataFrame:
+def _second_latest() -> Measure:
+    """Each run is set against the latest one so far. The latest of the losers is the second-latest run."""
+    return max_before(F.when(is_history() & F.isnotnull("latest"), F.least(_run(), "latest")))
+
+
+def _scan_runs(
+    events: DataFrame, resolved: DataFrame, sample: DataFrame | None = None, **further: Measure
+) -> DataFrame:
     """Each event with its runs ``latest``, ``origin`` and ``before_origin``, and further measures."""
     # Successes come first among runs of the same time. The first of them therefore sees only
     # strictly earlier runs, and the second scan hands that view on to the events.
@@ -173,6 +212,7 @@ def _scan_runs(events: DataFrame, resolved: DataFrame, **further: Measure) -> Da
         [just_after("created_at")],
         tie_rank="if(succeeded, 0, 1)",
         copies=2,
+        sample=sample and _runs(sample),
     )
     timeline = timeline.scan(
         latest=max_before(_run()).among(is_history()),

@@ -20,6 +20,7 @@ from quayfacts.operators.asof import as_of_join, interval_join, just_after, just
 from quayfacts.operators.joins import join_groups, not_matching
 from quayfacts.operators.measures import count_before, count_overall, first_after, last_before
 from quayfacts.operators.shuffles import spread
+from quayfacts.scratch import materialize
 from quayfacts.vocabulary import IN_PROGRESS, LOOKUP, SCHEDULE
 
 FIRST_IN_SCOPE = "_first_in_scope_session_created_at"
@@ -86,6 +87,13 @@ def with_first_session_when_due(refreshes: DataFrame, resolved: DataFrame) -> Da
     return as_of_join(refreshes, scheduled_history(resolved), LOOKUP, due, **first)
 
 
+def sessions_once_due(refreshes: DataFrame, resolved: DataFrame) -> DataFrame:
+    """The resolved sessions that can serve one of the refreshes. Those of the past are most, and cannot."""
+    earliest = refreshes.groupBy(*LOOKUP).agg(F.min("next_refresh_at").alias("due_at"))
+    compared = join_groups(scheduled_history(resolved, "context"), earliest, LOOKUP)
+    return compared.where("created_at >= due_at").drop("due_at", "scope")
+
+
 def awaited_refreshes(unified: DataFrame) -> DataFrame:
     """One row per schedule and transaction whose refresh is pending, or may be."""
     return (
@@ -97,20 +105,24 @@ def awaited_refreshes(unified: DataFrame) -> DataFrame:
 
 def refresh_delays(unified: DataFrame, resolved: DataFrame) -> DataFrame:
     """The ``awaited_refreshes`` with their first session and ``delay``, and no session counts."""
-    served = with_first_session_when_due(awaited_refreshes(unified), resolved)
+    refreshes = materialize(awaited_refreshes(unified))
+    served = with_first_session_when_due(refreshes, materialize(sessions_once_due(refreshes, resolved)))
     return served.withColumn("delay", refresh_delay())
 
 
-def schedule_facts(unified: DataFrame, resolved: DataFrame, *extra: Column) -> DataFrame:
+def schedule_facts(
+    unified: DataFrame, resolved: DataFrame, *extra: Column, sample: DataFrame | None = None
+) -> DataFrame:
     """The schedule fact table: one row per schedule and transaction.
 
     It counts distinct sessions by punctuality and by outcome, and gives the refresh rate within the
     span and the delay of the next refresh. ``extra`` columns may use the schedule's ``span_start``.
+    ``sample`` is ``resolve_sample`` of the same sessions, and only saves work.
     """
-    return _count_sessions(unified, resolved).select(*_fact_columns(), "schedule_kind", *extra)
+    return _count_sessions(unified, resolved, sample).select(*_fact_columns(), "schedule_kind", *extra)
 
 
-def schedule_facts_by_id(unified: DataFrame, resolved: DataFrame) -> DataFrame:
+def schedule_facts_by_id(unified: DataFrame, resolved: DataFrame, sample: DataFrame | None = None) -> DataFrame:
     """The schedule fact table as its long-standing readers get it, blind to the schedule's kind.
 
     Schedules of the two kinds that agree in id, transaction, target and context are counted as one.
@@ -122,7 +134,7 @@ def schedule_facts_by_id(unified: DataFrame, resolved: DataFrame) -> DataFrame:
     joint_run = f"max({run_start} + in_scope_session_count) - min({run_start})"
     greatest = ("total_session_count", "late_session_count", "early_session_count", LAST_IN_SCOPE)
     groups = (
-        _count_sessions(unified, resolved)
+        _count_sessions(unified, resolved, sample)
         .groupBy(*_SUBJECT)
         .agg(
             F.expr(f"least(sum(in_scope_session_count), {joint_run}) AS in_scope_session_count"),
@@ -140,7 +152,7 @@ def schedule_facts_by_id(unified: DataFrame, resolved: DataFrame) -> DataFrame:
     )
 
 
-def _count_sessions(unified: DataFrame, resolved: DataFrame) -> DataFrame:
+def _count_sessions(unified: DataFrame, resolved: DataFrame, sample: DataFrame | None) -> DataFrame:
     """Read running counts off the sessions at each schedule's start, end and due time."""
     schedules = with_span(unified).select(
         *SCHEDULE, *LOOKUP, "target_type", "context", "span_start", "span_end", *STATE
@@ -156,6 +168,7 @@ def _count_sessions(unified: DataFrame, resolved: DataFrame) -> DataFrame:
         scheduled_history(resolved, "status"),
         LOOKUP,
         instants,
+        sample=sample and scheduled_history(sample),
         seen=count_before(),
         previous_at=last_before("created_at"),
         next_at=first_after("created_at"),

@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayfacts.facts.bridge import expand_shipments
+from quayfacts.facts.bridge import expand_sample, expand_shipments
 from quayfacts.functions import all_set, is_finished, is_successful
 from quayfacts.operators.copies import with_weights
+from quayfacts.operators.hot_keys import sample_of
 from quayfacts.vocabulary import SERIES
 
+_RESOLVED = ("created_at", "id", "context", "status", "target_id", "transaction_id", "derived_from_shipment")
+
 
 def with_references(sessions: DataFrame) -> DataFrame:
     """Add one typed target and one typed entity. The terminal and the transaction come first."""
@@ -55,21 +58,18 @@ def candidate_times() -> list[Column]:
     ]
 
 
-def resolve(sessions: DataFrame, bridge: DataFrame, *extra: str) -> DataFrame:
+def resolve(sessions: DataFrame, bridge: DataFrame, *extra: str, only: DataFrame | None = None) -> DataFrame:
     """Sessions at transaction level: a shipment's scrape is repeated for each of its members.
 
-    Nothing is deduplicated. ``extra`` names further columns to keep, such as ``target_type``.
+    Nothing is deduplicated. ``extra`` names further columns to keep, such as ``target_type``, and
+    ``only`` limits the result to the containers in its column ``transaction_id``.
     """
-    return expand_shipments(with_references(sessions), bridge).select(
-        "created_at",
-        "id",
-        "context",
-        "status",
-        "target_id",
-        "transaction_id",
-        "derived_from_shipment",
-        *extra,
-    )
+    return expand_shipments(with_references(sessions), bridge, only).select(*_RESOLVED, *extra)
+
+
+def resolve_sample(sessions: DataFrame, bridge: DataFrame) -> DataFrame:
+    """A stand-in for the ``sample_of`` the resolved sessions, from one scan and a join of the sample alone."""
+    return expand_sample(sample_of(with_references(sessions)), bridge).select(*_RESOLVED)
 
 
 def summarize(sessions: DataFrame, may_repeat: bool = True) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayfacts.functions.columns import all_set, as_column
+from quayfacts.operators.hot_keys import sample_of
 from quayfacts.operators.measures import Measure, last_before
 from quayfacts.operators.timeline import Timeline
 
@@ -53,31 +54,31 @@ def interleave(
     instants: Sequence[Instant],
     tie_rank: Column | str = "0",
     copies: int = 1,
+    sample: DataFrame | None = None,
 ) -> Timeline:
     """One timeline of the history rows and of each point at each of its instants.
 
     History rows created at the same time are ordered by the small number ``tie_rank``, then by id.
-    Points that are equal in all columns may come out as one. For ``copies`` see ``Timeline.of``.
+    Of equal points, as of equal history rows, ``copies`` are kept. ``sample`` may stand in for the
+    ``sample_of`` the history.
     """
-    payload = F.struct(*(name for name in points.columns if name not in keys))
+    own_columns = [name for name in points.columns if name not in keys]
     places = [
-        F.named_struct(
-            F.lit("created_at"),
-            time,
-            F.lit("_tie_rank"),
-            F.lit(rank),
-            F.lit(INSTANT),
-            F.lit(index),
-        )
+        F.struct(time.alias("created_at"), F.lit(rank).alias("_tie_rank"), F.lit(index).alias(INSTANT))
         for index, (time, rank) in enumerate(instants)
     ]
     # The hash orders points that share an instant, so that even those can be cut into slices.
-    placed = points.select(
-        *keys, payload.alias(POINT), F.xxhash64(payload).alias("id"), F.inline(F.array(*places))
-    )
-    matchable = history.where(all_set(*keys)).withColumn("_tie_rank", as_column(tie_rank))
-    rows = matchable.unionByName(placed, allowMissingColumns=True)
-    return Timeline.of(rows, keys, ("created_at", "_tie_rank", "id"), copies)
+    identity = F.xxhash64(POINT, INSTANT, *(F.isnull(F.col(POINT)[name]) for name in own_columns))
+    placed = points.select(*keys, F.struct(*own_columns).alias(POINT), F.inline(F.array(*places)))
+    placed = placed.withColumn("id", identity)
+
+    def merged(history: DataFrame, placed: DataFrame) -> DataFrame:
+        matchable = history.where(all_set(*keys)).withColumn("_tie_rank", as_column(tie_rank))
+        return matchable.unionByName(placed, allowMissingColumns=True)
+
+    if sample is not None:
+        sample = merged(sample, sample_of(placed))
+    return Timeline.of(merged(history, placed), keys, ("created_at", "_tie_rank", "id"), copies, sample)
 
 
 def points_of(timeline: Timeline, *names: str) -> DataFrame:
@@ -86,20 +87,10 @@ def points_of(timeline: Timeline, *names: str) -> DataFrame:
 
 
 def as_of_join(
-    points: DataFrame,
-    history: DataFrame,
-    keys: Sequence[str],
-    instant: Instant,
-    *,
-    distinct: bool = False,
-    **measures: Measure,
+    points: DataFrame, history: DataFrame, keys: Sequence[str], instant: Instant, **measures: Measure
 ) -> DataFrame:
-    """Every point, with measures of its key's history as seen from its instant.
-
-    Pass ``distinct=True`` if the history may repeat rows and a measure would count them.
-    """
-    timeline = interleave(points, history, keys, [instant])
-    return points_of(_scan_history(timeline, measures, distinct), *measures)
+    """Every distinct point, with measures of its key's distinct history rows as seen from its instant."""
+    return points_of(_scan_history(interleave(points, history, keys, [instant]), measures), *measures)
 
 
 def look_back(rows: DataFrame, keys: Sequence[str], **measures: Measure) -> DataFrame:
@@ -107,7 +98,7 @@ def look_back(rows: DataFrame, keys: Sequence[str], **measures: Measure) -> Data
 
     This is the as-of join of a history with itself, at half the rows. Null keys form groups.
     """
-    timeline = Timeline.of(rows, keys, ("created_at", "id")).distinct()
+    timeline = Timeline.of(rows, keys, ("created_at", "id"))
     timeline = timeline.scan(_previous_at=last_before("created_at"), **measures)
     # Of several simultaneous rows only the first sees none of the others, so all take its view.
     own_view = F.when(F.expr("NOT _previous_at <=> created_at"), F.struct(*measures))
@@ -122,15 +113,16 @@ def interval_join(
     instants: Mapping[str, Instant],
     *,
     tie_rank: Column | str = "0",
+    sample: DataFrame | None = None,
     **measures: Measure,
 ) -> DataFrame:
     """Every distinct point, with one struct of measures for each named instant.
 
     The difference of a running count at two instants is the count between them. Repeated history
-    rows count once. For ``tie_rank`` see ``interleave``.
+    rows count once. For ``tie_rank`` and ``sample`` see ``interleave``.
     """
-    timeline = interleave(points, history, keys, list(instants.values()), tie_rank)
-    scanned = _scan_history(timeline, measures, distinct=True).rows.where(F.isnotnull(INSTANT))
+    timeline = interleave(points, history, keys, list(instants.values()), tie_rank, sample=sample)
+    scanned = _scan_history(timeline, measures).rows.where(F.isnotnull(INSTANT))
     regrouped = scanned.groupBy(*keys, POINT).agg(*readings(list(instants), list(measures)))
     return regrouped.select(*keys, f"{POINT}.*", *instants)
 
@@ -147,8 +139,5 @@ def _reading(index: int, name: str) -> str:
     return f"max(if({INSTANT} = {index}, `{name}`, NULL)) AS `{name}`"
 
 
-def _scan_history(timeline: Timeline, measures: dict[str, Measure], distinct: bool) -> Timeline:
-    history = is_history()
-    if distinct:
-        timeline = timeline.distinct(among=history)
-    return timeline.scan(**{name: measure.among(history) for name, measure in measures.items()})
+def _scan_history(timeline: Timeline, measures: dict[str, Measure]) -> Timeline:
+    return timeline.scan(**{name: measure.among(is_history()) for name, measure in measures.items()})

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayfacts.operators.unions import union_all
@@ -28,5 +28,16 @@ def with_weights(rows: DataFrame, counted_by: Sequence[str], may_repeat: bool =
 
 def combine_copies(rows: DataFrame, copies: int) -> DataFrame:
     """Keep ``copies`` of each row that has more, by an aggregate that works on the map side."""
-    counted = rows.groupBy(*rows.columns).agg(F.least(F.count("*"), F.lit(copies)).alias("_copies"))
-    return counted.withColumn("_copies", F.expr("explode(sequence(1, _copies))")).drop("_copies")
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    return repeated(counted, F.least("_copies", F.lit(copies))).drop("_copies")
+
+
+def surplus(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Each ``row`` that two tables do not hold equally often, with its ``surplus`` in the first."""
+    signed = rows.selectExpr("struct(*) AS row", "1 AS sign").union(others.selectExpr("struct(*)", "-1"))
+    return signed.groupBy("row").agg(F.sum("sign").alias("surplus")).where("surplus != 0")
+
+
+def repeated(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row as many times as a number says, and not at all unless that is positive."""
+    return rows.where(times > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), times))).drop("_copy")

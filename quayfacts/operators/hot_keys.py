@@ -50,17 +50,25 @@ class HotKeys:
         return rows.drop("_cuts", "_position")
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> HotKeys | None:
-    """Look for hot keys in one scan of the key and order columns. Returns None if there are none."""
-    fraction = min(1.0, SAMPLES_PER_SHARE / HOT_KEY_MIN_ROWS.of(rows.sparkSession))
-    sample = rows.select(*keys, *order).sample(fraction, SIZING_SEED).persist()
+def sample_of(rows: DataFrame) -> DataFrame:
+    """The rows that hot keys are looked for in. A costly join is best made after this, not before."""
+    return rows.sample(_sampling_rate(rows), SIZING_SEED)
+
+
+def find_hot_keys(sample: DataFrame, keys: Sequence[str], order: Sequence[str]) -> HotKeys | None:
+    """Look for hot keys in one scan of the key and order columns of a ``sample_of`` some rows."""
+    sample = sample.select(*keys, *order).persist()
     try:
-        share = _share_exceeded(sample, keys, fraction)
+        share = _share_exceeded(sample, keys, _sampling_rate(sample))
         return _cut(sample, keys, order, share) if share else None
     finally:
         sample.unpersist()
 
 
+def _sampling_rate(rows: DataFrame) -> float:
+    return min(1.0, SAMPLES_PER_SHARE / HOT_KEY_MIN_ROWS.of(rows.sparkSession))
+
+
 def _share_exceeded(sample: DataFrame, keys: Sequence[str], fraction: float) -> float | None:
     """The number of sampled rows that one key may have, if the largest key has more."""
     spark = sample.sparkSession

@@ -4,6 +4,7 @@ Every measure skips null values, so ``F.when(condition, value)`` restricts it to
 Measures that look before or after a row leave the row itself out.
 """
 
+import math
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
@@ -27,12 +28,14 @@ class Measure:
             ``{row_number}`` and their results ``{within}`` the slice.
         combine: SQL for the result, from those ``{within}`` a slice and ``{across}`` the slices.
             The latter is null for a key that was not cut.
+        copies_seen: How many copies of a row can make a difference to the result.
     """
 
     value: Column
     over: str
     summary: str
     combine: str
+    copies_seen: float = math.inf
 
     def among(self, rows: Column) -> "Measure":
         """The same measure over only the rows where ``rows`` is true."""
@@ -61,6 +64,7 @@ def max_before(value: Column | str) -> Measure:
         over="max({value}) " + _EARLIER_ROWS,
         summary="max({value})",
         combine="greatest({within}, {across})",
+        copies_seen=1,
     )
 
 
@@ -71,6 +75,7 @@ def last_before(value: Column | str) -> Measure:
         over="lag({value}) IGNORE NULLS OVER ({window})",
         summary="max_by({value}, nvl2({value}, {position}, NULL))",
         combine="coalesce({within}, {across})",
+        copies_seen=1,
     )
 
 
@@ -98,6 +103,7 @@ def recent_before(value: Column | str, count: int) -> Measure:
         over=f"slice(concat({earlier}), 1, {count})",
         summary="max_by(concat({value}, {within}), nvl2({value}, {row_number}, NULL))",
         combine=f"slice(concat({{within}}, coalesce({{across}}, array())), 1, {count})",
+        copies_seen=count,
     )
 
 

@@ -36,7 +36,6 @@ def merge_spans(
     timeline = (
         Timeline.of(spans, keys, ("span_start", *identity))
         .scan(previous_end=max_before("span_end"))
-        .distinct()
         .scan(opened=count_before(opens))
     )
     return (
@@ -64,7 +63,7 @@ def overlapping_pairs(spans: DataFrame, keys: Sequence[str], identity: Sequence[
         F.struct(*(name for name in spans.columns if name not in keys)).alias("span"),
         F.expr("stack(2, span_start, true, span_end, false) AS (instant, is_start)"),
     )
-    timeline = Timeline.of(ends, keys, ("instant", "is_start", *identity)).distinct()
+    timeline = Timeline.of(ends, keys, ("instant", "is_start", *identity))
     numbered = materialize(
         timeline.scan(started=count_before("is_start"))
         .rows.groupBy(*keys, "span")
@@ -129,7 +128,6 @@ def _scan_segments(spans: DataFrame, history: DataFrame, keys: Sequence[str]) ->
     from_history = is_history()
     return (
         interleave(spans, history, keys, [just_before("span_start"), just_after("span_end")])
-        .distinct(among=from_history)
         .scan(
             segment=count_before(~from_history),
             seen=count_before(from_history),

@@ -1,16 +1,18 @@
 """Ordered window functions for keys of any size."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayfacts.operators.copies import combine_copies
-from quayfacts.operators.hot_keys import HOT_KEY, SLICE, find_hot_keys
+from quayfacts.operators.hot_keys import HOT_KEY, SLICE, find_hot_keys, sample_of
 from quayfacts.operators.measures import Measure
 from quayfacts.operators.shuffles import shuffle_once
 
+Scan = Mapping[str, Measure]
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -22,90 +24,114 @@ class Timeline:
 
     Example:
         timeline = Timeline.of(sessions, ["transaction_id"], ["created_at", "id"])
-        timeline.distinct().scan(previous_status=last_before("status")).rows
+        timeline.scan(previous_status=last_before("status")).rows
     """
 
-    _rows: DataFrame
+    _shuffled: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    _partition: tuple[str, ...]
+    copies: int
+    is_sliced: bool
+    _scans: tuple[Scan, ...] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], copies: int = 1) -> "Timeline":
-        """Order ``rows``. This runs a job to look for hot keys, so ``rows`` should be cheap to scan.
-
-        Rows that agree in ``keys`` and ``order`` must be copies. Copies cannot be cut apart, so
-        where they pile up they are combined before the shuffle; ``copies`` says how many of them
-        can make a difference to the caller. Null keys form groups of their own.
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        copies: int = 1,
+        sample: DataFrame | None = None,
+    ) -> "Timeline":
+        """Order ``rows``, keeping at most ``copies`` of each. Null keys form groups of their own.
+
+        Rows that agree in ``keys`` and ``order`` must be copies. This runs a job that looks for hot
+        keys in ``sample_of(rows)``, or in a ``sample`` at that rate which is cheaper to come by.
         """
-        hot_keys = find_hot_keys(rows, keys, order)
+        hot_keys = find_hot_keys(sample_of(rows) if sample is None else sample, keys, order)
         if hot_keys is None:
-            partition, shuffled = tuple(keys), rows.repartition(*keys)
+            shuffled = rows.repartition(*keys)
         else:
+            # Copies cannot be cut apart, so where they pile up the surplus goes before the shuffle.
             sliced = hot_keys.assign_slices(combine_copies(rows, copies) if hot_keys.has_piles else rows)
-            partition, shuffled = (*keys, HOT_KEY, SLICE), shuffle_once(sliced, *keys, SLICE)
-        # The windows would sort too, but only after the values of all measures had widened the rows.
-        return cls(shuffled.sortWithinPartitions(*partition, *order), tuple(keys), tuple(order), partition)
+            shuffled = shuffle_once(sliced, *keys, SLICE)
+        return cls(shuffled, tuple(keys), tuple(order), copies, hot_keys is not None)
 
-    @property
-    def is_sliced(self) -> bool:
-        """Whether any key was cut into slices."""
-        return SLICE in self._partition
+    def scan(self, **measures: Measure) -> "Timeline":
+        """Add one column for each measure. A later scan may use the columns of an earlier one."""
+        return replace(self, _scans=(*self._scans, measures))
 
     @property
     def rows(self) -> DataFrame:
         """The rows, with the columns that scans have added."""
-        return self._rows.drop(HOT_KEY, SLICE) if self.is_sliced else self._rows
-
-    def distinct(self, among: Column | None = None) -> "Timeline":
-        """Keep the first of each run of copies, optionally only ``among`` some of the rows.
-
-        Copies are neighbours in the sort, so this needs no shuffle. Call it before a scan that
-        counts or looks ahead. After ``last_before`` or ``max_before`` it is just as right, and
-        Spark then does both in one pass.
-        """
-        same = " AND ".join(f"lag(`{name}`) OVER ({self._window}) <=> `{name}`" for name in self.order)
-        is_copy = F.expr(same) if among is None else F.expr(same) & among
-        rows = self._rows.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
-        return replace(self, _rows=rows)
+        # The first pass drops the surplus copies. It may be a scan, if that cannot tell them apart.
+        first, *_ = scans = self._scans or ({},)
+        if any(measure.copies_seen > self.copies for measure in first.values()):
+            scans = ({}, *scans)
+        rows = self._sorted(self._shuffled)
+        hot_rows = self._sorted(self._hot_rows()) if self.is_sliced else None
+        for number, scan in enumerate(scans):
+            rows = self._within_slices(rows, scan, drops_copies=number == 0)
+            if self.is_sliced:
+                hot_rows = self._within_slices(hot_rows, scan, drops_copies=number == 0)
+                if scan:
+                    across = self._across_slices(hot_rows, scan)
+                    rows, hot_rows = _corrected(rows, across, scan), _corrected(hot_rows, across, scan)
+        return rows.drop(HOT_KEY, SLICE, *(f"_value_{name}" for scan in scans for name in scan))
 
-    def scan(self, **measures: Measure) -> "Timeline":
-        """Add one column for each measure. A later scan may use the columns of an earlier one."""
-        values = {f"_value_{name}": measure.value for name, measure in measures.items()}
-        rows = self._rows.withColumns(values).selectExpr("*", *_windows(measures, self._window))
-        if self.is_sliced:
-            rows = self._combine_slices(rows, measures)
-        return replace(self, _rows=rows.drop(*values))
+    @property
+    def _partition(self) -> tuple[str, ...]:
+        return (*self.keys, HOT_KEY, SLICE) if self.is_sliced else self.keys
 
     @property
     def _window(self) -> str:
         return f"PARTITION BY {_name_list(self._partition)} ORDER BY {_name_list(self.order)}"
 
-    def _combine_slices(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-        hot_rows = rows.where(f"{HOT_KEY} IS NOT NULL").selectExpr(
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        """The windows would sort too, but only after the values of all measures had widened the rows."""
+        return rows.sortWithinPartitions(*self._partition, *self.order)
+
+    def _hot_rows(self) -> DataFrame:
+        """Every scan reads these for its summaries. They are picked out of the whole shuffle only once."""
+        hot_rows = self._shuffled.where(f"{HOT_KEY} IS NOT NULL")
+        return shuffle_once(hot_rows, HOT_KEY, SLICE) if len(self._scans) > 1 else hot_rows
+
+    def _within_slices(self, rows: DataFrame, scan: Scan, drops_copies: bool) -> DataFrame:
+        values = [measure.value.alias(f"_value_{name}") for name, measure in scan.items()]
+        columns = _windows(scan, self._window)
+        if not drops_copies:
+            return rows.select("*", *values).selectExpr("*", *columns)
+        # Copies are neighbours in the sort. The constant tells a row of nulls from no row at all.
+        compared = ("true", *(f"`{name}`" for name in self.order))
+        same = " AND ".join(f"lag({each}, {self.copies}) OVER ({self._window}) <=> {each}" for each in compared)
+        flagged = rows.select("*", *values).selectExpr("*", *columns, f"{same} AS _is_surplus")
+        return flagged.where("NOT _is_surplus").drop("_is_surplus")
+
+    def _across_slices(self, hot_rows: DataFrame, scan: Scan) -> DataFrame:
+        numbered = hot_rows.selectExpr(
             "*",
             f"struct({_name_list(self.order)}) AS _position",
             f"row_number() OVER ({self._window}) AS _row_number",
         )
-        summaries = hot_rows.groupBy(*self._partition).agg(
-            *(F.expr(f"{_fill(each.summary, name)} AS _value_{name}") for name, each in measures.items())
-        )
-        across = shuffle_once(summaries, HOT_KEY).selectExpr(
-            HOT_KEY, SLICE, *_windows(measures, f"PARTITION BY {HOT_KEY} ORDER BY {SLICE}", "_across_")
+        summaries = numbered.groupBy(*self._partition).agg(
+            *(F.expr(f"{_fill(each.summary, name)} AS _value_{name}") for name, each in scan.items())
         )
-        # One row per slice, of which there are at most about MAX_SLICES.
-        return (
-            rows.join(F.broadcast(across), [HOT_KEY, SLICE], "left")
-            .withColumns({name: F.expr(_fill(each.combine, name)) for name, each in measures.items()})
-            .drop(*(f"_across_{name}" for name in measures))
+        return shuffle_once(summaries, HOT_KEY).selectExpr(
+            HOT_KEY, SLICE, *_windows(scan, f"PARTITION BY {HOT_KEY} ORDER BY {SLICE}", "_across_")
         )
 
 
-def _windows(measures: dict[str, Measure], window: str, prefix: str = "") -> list[str]:
-    return [
-        f"{_fill(measure.over, name, window)} AS `{prefix}{name}`"
-        for name, measure in measures.items()
-    ]
+def _corrected(rows: DataFrame, across: DataFrame, scan: Scan) -> DataFrame:
+    # One row per slice, of which there are at most about MAX_SLICES.
+    return (
+        rows.join(F.broadcast(across), [HOT_KEY, SLICE], "left")
+        .withColumns({name: F.expr(_fill(each.combine, name)) for name, each in scan.items()})
+        .drop(*(f"_across_{name}" for name in scan))
+    )
+
+
+def _windows(scan: Scan, window: str, prefix: str = "") -> list[str]:
+    return [f"{_fill(measure.over, name, window)} AS `{prefix}{name}`" for name, measure in scan.items()]
 
 
 def _fill(template: str, name: str, window: str = "") -> str:

@@ -55,8 +55,9 @@ def shipment_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     a container that is shared counts in full for each of its shipments.
     """
     snapshot = Snapshot(spark, source_dir)
+    snapshot.resolve_once()
     delays = refresh_delays(snapshot.unified, snapshot.resolved)
-    return entities.shipment_totals(snapshot.sessions, snapshot.bridge, snapshot.timeliness, delays)
+    return entities.shipment_totals(snapshot.resolved, snapshot.bridge, snapshot.timeliness, delays)
 
 
 def linked_shipment_groups(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayfacts.facts import events, schedule_activity, sessions
+from quayfacts.facts import events, schedule_activity
 from quayfacts.scratch import output_location
 from quayfacts.sinks import write_table
 from quayfacts.snapshot import Snapshot
@@ -17,7 +17,7 @@ def session_stats(spark: SparkSession, source_dir: str, output_dir: str | None =
     Shipments are not expanded, and a session that was exported twice counts once. Unlike the other
     fact tables, this one is never replaced: the job fails if its folder exists.
     """
-    stats = sessions.summarize(Snapshot(spark, source_dir).sessions)
+    stats = Snapshot(spark, source_dir).derive("session_stats")
     return write_table(stats, output_location(spark, output_dir), "errorifexists")
 
 
@@ -27,7 +27,7 @@ def resolved_sessions(spark: SparkSession, source_dir: str, output_dir: str | No
     One scrape of a shipment serves all its containers, so this is the table that events and
     schedules are matched with. Repeated session and bridge rows multiply.
     """
-    resolved = Snapshot(spark, source_dir).resolved_with_repeats
+    resolved = Snapshot(spark, source_dir).derive("resolved_sessions")
     return write_table(resolved, output_location(spark, output_dir))
 
 
@@ -39,18 +39,16 @@ def event_timeliness(
     The event appeared at the target between those two, which bounds how long it went unnoticed.
     ``all_event_columns`` also keeps columns of the export that are not declared, but not the payload.
     """
-    snapshot = Snapshot(spark, source_dir)
-    facts = events.timeliness(snapshot.events, snapshot.resolved)
-    return _write_event_table(facts, snapshot, output_dir, all_event_columns)
+    facts = Snapshot(spark, source_dir).derive("event_timeliness", all_event_columns=all_event_columns)
+    return write_table(facts, output_location(spark, output_dir))
 
 
 def event_timeliness_compat(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, all_event_columns: bool = False
 ) -> DataFrame:
     """Event timeliness for existing readers, with the event's own id as previous_session_id."""
-    snapshot = Snapshot(spark, source_dir)
-    facts = events.with_event_id_as_previous(events.timeliness(snapshot.events, snapshot.resolved))
-    return _write_event_table(facts, snapshot, output_dir, all_event_columns)
+    facts = Snapshot(spark, source_dir).derive("event_timeliness", all_event_columns=all_event_columns)
+    return write_table(events.with_event_id_as_previous(facts), output_location(spark, output_dir))
 
 
 def events_facts(
@@ -64,9 +62,8 @@ def events_facts(
 
     The year ends at ``as_of``, so the day of the run does not matter. Older events are kept unmatched.
     """
-    snapshot = Snapshot(spark, source_dir)
-    facts = events.latest_run_facts(snapshot.events, snapshot.resolved, as_of)
-    return _write_event_table(facts, snapshot, output_dir, all_event_columns)
+    facts = Snapshot(spark, source_dir).derive("events_facts", as_of, all_event_columns)
+    return write_table(facts, output_location(spark, output_dir))
 
 
 def search_engine_facts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -74,8 +71,7 @@ def search_engine_facts(spark: SparkSession, source_dir: str, output_dir: str |
 
     It shows whether the scrapes that a schedule asked for took place, and in time.
     """
-    snapshot = Snapshot(spark, source_dir)
-    facts = schedule_activity.schedule_facts(snapshot.unified, snapshot.resolved)
+    facts = Snapshot(spark, source_dir).derive("search_engine_facts")
     return write_table(facts, output_location(spark, output_dir))
 
 
@@ -87,13 +83,7 @@ def search_engine_facts_compat(
     A shipment's schedule with k members thereby has k times k rows. New readers should not use it.
     """
     snapshot = Snapshot(spark, source_dir)
-    facts = schedule_activity.schedule_facts_by_id(snapshot.unified_with_repeats, snapshot.resolved)
+    facts = schedule_activity.schedule_facts_by_id(
+        snapshot.unified_with_repeats, snapshot.resolved, snapshot.resolved_sample
+    )
     return write_table(facts, output_location(spark, output_dir))
-
-
-def _write_event_table(
-    facts: DataFrame, snapshot: Snapshot, output_dir: str | None, all_event_columns: bool
-) -> DataFrame:
-    if all_event_columns:
-        facts = snapshot.events_with_all_columns.join(facts.select("id", *events.BOUNDARIES), "id")
-    return write_table(facts, output_location(snapshot.spark, output_dir))

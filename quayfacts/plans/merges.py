@@ -24,7 +24,6 @@ from quayfacts.vocabulary import LOOKUP, SCHEDULE, SERIES
 _SESSIONS = ("scraping_sessions",)
 _RESOLVED = (*_SESSIONS, "shipment_transactions")
 _SCHEDULES = ("transaction_schedules", "shipment_schedules")
-_CONTAINER_TARGET = ("transaction_id", "target_id")
 
 
 def session_upsert(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -39,7 +38,8 @@ def session_upsert(spark: SparkSession, source_dir: str, output_dir: str | None
         if not table.exists():
             table.merge(snapshot.sessions.distinct().withColumn("merge_action", F.lit("unchanged")))
         if revisions.has_news():
-            table.merge(history.with_merge_action(revisions.touched_current(), revisions.touched_snapshot()))
+            current = history.with_merge_action(revisions.touched_current(), revisions.touched_snapshot())
+            table.merge(current, stale=revisions.touched_versions(), in_place=True)
             revisions.mark_merged()
         return table.read()
 
@@ -93,34 +93,39 @@ def resolved_sessions_merge(spark: SparkSession, source_dir: str, output_dir: st
         if not table.exists():
             table.merge(sessions.resolve(snapshot.sessions.distinct(), snapshot.bridge))
         if revisions.has_news():
-            table.merge(sessions.resolve(revisions.touched_current(), snapshot.bridge))
+            current = sessions.resolve(revisions.touched_current(), snapshot.bridge)
+            table.merge(current, stale=revisions.touched_versions(), in_place=True)
             revisions.mark_merged()
         return table.read_with_month()
 
 
 def event_timeliness_restatement(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, all_event_columns: bool = False
 ) -> DataFrame:
     """Restate stored timeliness after late and corrected sessions, and list the changed events.
 
     A restated row keeps the snapshot's answer in ``first_stated``. The list, which is written to
     ``<output_dir>/changes``, is read off that, and so comes out the same after a restart.
+    ``all_event_columns`` also stores the events' undeclared columns, but not their payload.
     """
     with _merging(spark, source_dir, output_dir, (*_RESOLVED, "container_events")) as (snapshot, output):
         revisions = _session_revisions(snapshot, output)
         table = MonthlyTable(output / "table", ["id"], "event_month", "created_at")
+        exported = snapshot.event_columns(all_event_columns)
         if not table.exists():
             never_restated = F.when(F.lit(False), events.boundaries())
-            table.merge(snapshot.timeliness.withColumn("first_stated", never_restated))
+            facts = events.with_columns_of(exported, snapshot.timeliness)
+            table.merge(facts.withColumn("first_stated", never_restated))
         if revisions.has_news():
             touched = sessions.resolve(revisions.touched_versions(), snapshot.members)
-            affected = materialize(events.affected_by(table.read(), touched))
+            stored = table.read().select(*snapshot.events.columns, *events.BOUNDARIES, "first_stated")
+            affected = materialize(events.affected_by(stored, touched))
             their_runs = revisions.current(
-                lambda rows: events.runs_for(affected, sessions.resolve(rows, snapshot.members))
+                lambda rows: events.runs_for(affected, sessions.resolve(rows, snapshot.members, only=affected))
             )
             changed = events.restate(affected, materialize(their_runs))
-            first_stated = F.coalesce("first_stated", "stated")
-            table.merge(changed.withColumn("first_stated", first_stated).drop("stated"), in_place=True)
+            changed = changed.withColumn("first_stated", F.coalesce("first_stated", "stated")).drop("stated")
+            table.merge(events.with_columns_of(exported, changed), in_place=True)
             revisions.mark_merged()
         changes = (
             table.read()
@@ -149,16 +154,21 @@ def search_engine_facts_merge(
         keys = (*SCHEDULE, "transaction_id")
         table = MonthlyTable(output / "table", keys, "schedule_month", "span_start")
         if not table.exists():
-            table.merge(schedule_activity.schedule_facts(snapshot.unified, snapshot.resolved, "span_start"))
+            table.merge(
+                schedule_activity.schedule_facts(
+                    snapshot.unified, snapshot.resolved, "span_start", sample=snapshot.resolved_sample
+                )
+            )
         if of_sessions.has_news() or of_schedules.has_news():
             touched = materialize(_touched_schedules(of_schedules, of_sessions, snapshot.members))
-            their_sessions = of_sessions.current(
-                lambda rows: matching(sessions.resolve(rows, snapshot.members), touched, _CONTAINER_TARGET)
+            their_sessions = of_sessions.current(lambda rows: sessions.resolve(rows, snapshot.members, only=touched))
+            sample = matching(snapshot.resolved_sample, touched, ["transaction_id"]).unionByName(
+                sessions.resolve_sample(of_sessions.updates, snapshot.members)
             )
             # A schedule that moved has stored rows under transactions that it no longer covers.
             updated = matching(table.read(), of_schedules.new, SCHEDULE).select(*keys, "span_start")
             table.merge(
-                schedule_activity.schedule_facts(touched, materialize(their_sessions), "span_start"),
+                schedule_activity.schedule_facts(touched, their_sessions, "span_start", sample=sample),
                 stale=materialize(updated.unionByName(touched.select(*updated.columns))),
                 in_place=True,
             )

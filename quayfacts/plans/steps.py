@@ -85,7 +85,7 @@ def event_nth_runs(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_A
     """The latest and second-latest run of each event of the last year, one row per run."""
     snapshot = Snapshot(spark, source_dir)
     return (
-        events.latest_two_runs(snapshot.events, snapshot.resolved, as_of)
+        events.latest_two_runs(snapshot.events, snapshot.resolved, as_of, snapshot.resolved_sample)
         .selectExpr("id AS event_id", "posexplode(runs) AS (place, run)")
         .selectExpr(
             "event_id",

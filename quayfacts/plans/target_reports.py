@@ -41,7 +41,8 @@ def target_outages(
     least ``min_failure_share`` of all. An outage is an unbroken run of bad hours.
     """
     snapshot = Snapshot(spark, source_dir)
-    return targets.outages(snapshot.sessions, snapshot.members, min_failures, min_failure_share)
+    hours = targets.outage_hours(snapshot.sessions, min_failures, min_failure_share)
+    return targets.outages_with_containers(hours, snapshot.sessions, snapshot.members)
 
 
 def outage_delayed_events(
@@ -56,7 +57,7 @@ def outage_delayed_events(
     windows that overlap it.
     """
     snapshot = Snapshot(spark, source_dir)
-    outages = targets.outages(snapshot.sessions, snapshot.members, min_failures, min_failure_share)
+    outages = targets.outages(targets.outage_hours(snapshot.sessions, min_failures, min_failure_share))
     return targets.events_across_outages(outages, snapshot.timeliness)
 
 

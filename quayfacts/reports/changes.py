@@ -23,7 +23,7 @@ def update_effects(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
     versions = known.withColumn("is_update", F.lit(False)).unionByName(
         updates.withColumn("is_update", F.lit(True))
     )
-    timeline = Timeline.of(versions, ["id"], ("_export_timestamp", "is_update")).distinct()
+    timeline = Timeline.of(versions, ["id"], ("_export_timestamp", "is_update"))
     timeline = timeline.scan(
         before=last_before(content_of(updates)),
         snapshot_at=first_after("_export_timestamp").among(~F.col("is_update")),

@@ -6,12 +6,11 @@ from math import ceil
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayfacts.facts.bridge import FOR_A_SHIPMENT, memberships
+from quayfacts.facts.bridge import memberships
 from quayfacts.facts.events import detection_window
 from quayfacts.facts.sessions import with_references
 from quayfacts.functions import is_successful, seconds_between, sums_of, time_literal
 from quayfacts.operators.components import component_roots
-from quayfacts.operators.copies import with_weights
 from quayfacts.operators.joins import join_groups
 from quayfacts.operators.measures import count_before, last_before
 from quayfacts.operators.timeline import Timeline
@@ -122,7 +121,7 @@ def histories(resolved: DataFrame, events: DataFrame, unified: DataFrame) -> Dat
         entries(events, "'event'", "id", "source"),
     )
     timeline = Timeline.of(everything, ["transaction_id"], ("entry_at", "type_number", "entry_id"))
-    numbered = timeline.distinct().scan(earlier=count_before(), previous_at=last_before("entry_at"))
+    numbered = timeline.scan(earlier=count_before(), previous_at=last_before("entry_at"))
     return numbered.rows.select(
         "transaction_id",
         F.expr("earlier + 1 AS entry_number"),
@@ -135,17 +134,26 @@ def histories(resolved: DataFrame, events: DataFrame, unified: DataFrame) -> Dat
 
 
 def shipment_totals(
-    sessions: DataFrame, bridge: DataFrame, timeliness: DataFrame, delays: DataFrame
+    resolved: DataFrame, bridge: DataFrame, timeliness: DataFrame, delays: DataFrame
 ) -> DataFrame:
     """Per shipment of the bridge, its own sessions and the totals of its distinct members.
 
     ``delays`` has a ``delay`` for any number of refreshes of each ``transaction_id``. Everything is
     reduced to one row per container before it meets the bridge, so nothing is counted twice.
     """
-    own_sessions = with_weights(sessions.where("transaction_id IS NOT NULL"), ("transaction_id", "id"))
+    own_container = "nvl2(derived_from_shipment, NULL, transaction_id) AS transaction_id"
+    sessions_per_entity = materialize(
+        resolved.selectExpr("derived_from_shipment AS shipment_id", own_container, "id")
+        .groupBy("shipment_id", "transaction_id")
+        .agg(F.count_distinct("id").alias("count"))
+    )
+    of_containers, of_shipments = (
+        sessions_per_entity.dropna(subset=key).selectExpr(key, f"count AS {name}")
+        for key, name in (("transaction_id", "member_session_count"), ("shipment_id", "shipment_session_count"))
+    )
     per_container = (
         union_all(
-            own_sessions.selectExpr("transaction_id", "weight AS member_session_count"),
+            of_containers,
             timeliness.select(
                 "transaction_id", F.expr("1 AS event_count"), detection_window().alias("window")
             ),
@@ -158,14 +166,12 @@ def shipment_totals(
         )
     )
     members = join_groups(memberships(bridge).distinct(), per_container, ["transaction_id"], "left")
-    shipment_sessions = sessions.where(FOR_A_SHIPMENT).select("shipment_id", "id").distinct()
     return (
-        union_all(members, shipment_sessions)
+        union_all(members, of_shipments)
         .groupBy("shipment_id")
         .agg(
             F.count("transaction_id").alias("member_count"),
-            F.count("id").alias("shipment_session_count"),
-            *sums_of("member_session_count", "event_count"),
+            *sums_of("shipment_session_count", "member_session_count", "event_count"),
             F.expr("count_if(event_count > 0) AS members_with_events"),
             F.max("window").alias("max_window_seconds"),
             F.max("delay").alias("max_delay"),

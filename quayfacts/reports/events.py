@@ -45,7 +45,6 @@ def run_counts(events: DataFrame, resolved: DataFrame) -> DataFrame:
         session_history(resolved.where(is_finished())),
         LOOKUP,
         just_after("created_at"),
-        distinct=True,
         run_count=count_before(),
         latest_run_at=last_before("created_at"),
     )
@@ -59,7 +58,6 @@ def recent_sessions(events: DataFrame, resolved: DataFrame, n: int) -> DataFrame
         session_history(resolved, "status"),
         LOOKUP,
         just_after("created_at"),
-        distinct=True,
         sessions=recent_before(F.struct("id", "created_at", "status"), n),
     )
     return found.selectExpr("*", "posexplode(sessions) AS (place, session)").select(
@@ -84,7 +82,6 @@ def scrape_effort(events: DataFrame, resolved: DataFrame) -> DataFrame:
             LOOKUP,
             [just_after("created_at")],
         )
-        .distinct(among=from_history)
         .scan(
             next_event_at=first_after(event_time),
             **{name: count_before(outcome) for name, outcome in zip(OUTCOME_COUNTS, outcomes)},
@@ -233,7 +230,7 @@ def yield_by_target(sessions: DataFrame, timeliness: DataFrame) -> DataFrame:
     return (
         with_references(sessions)
         .select(*group, "id", is_successful().alias("succeeded"))
-        .distinct()
+        .dropDuplicates(["id"])
         .join(found, "id", "left")
         .groupBy(*group)
         .agg(

@@ -34,7 +34,7 @@ def failure_streaks(sessions: DataFrame) -> DataFrame:
     """
     decided = in_series(sessions.where(is_failed() | is_finished()), is_failed().alias("failed"))
     session = F.struct(*_ORDER)
-    timeline = Timeline.of(decided, SERIES, _ORDER).distinct()
+    timeline = Timeline.of(decided, SERIES, _ORDER)
     return (
         timeline.scan(recovery=first_after(session).among(~F.col("failed")))
         .rows.where("failed")
@@ -59,8 +59,7 @@ def transitions(sessions: DataFrame) -> DataFrame:
     timeline = Timeline.of(known, SERIES, _ORDER).scan(from_status=last_before("to_status"))
     leaving = F.sum("transition_count").over(Window.partitionBy(*_TARGET_CONTEXT, "from_status"))
     return (
-        timeline.distinct()
-        .rows.where("from_status IS NOT NULL")
+        timeline.rows.where("from_status IS NOT NULL")
         .groupBy(*_TARGET_CONTEXT, "from_status", "to_status")
         .agg(F.count("*").alias("transition_count"))
         .withColumn("share", ratio("transition_count", leaving))
@@ -85,7 +84,7 @@ def scrapes_to_success(status_transitions: DataFrame) -> DataFrame:
 
 def cadence(sessions: DataFrame) -> DataFrame:
     """Per target and context, the exact distribution of seconds between sessions of a series."""
-    timeline = Timeline.of(in_series(sessions), SERIES, _ORDER).distinct()
+    timeline = Timeline.of(in_series(sessions), SERIES, _ORDER)
     gaps = (
         timeline.scan(previous_at=last_before("created_at"), earlier=count_before())
         .rows.where("earlier > 0")
@@ -103,8 +102,7 @@ def redundant(resolved: DataFrame, fresh_for: timedelta) -> DataFrame:
     success = last_before(F.struct(*_ORDER, "derived_from_shipment")).among(is_successful())
     timeline = Timeline.of(resolved.where(all_set(*keys)), keys, _ORDER).scan(success=success)
     return (
-        timeline.distinct()
-        .rows.where(F.expr("created_at - success.created_at") <= F.lit(fresh_for))
+        timeline.rows.where(F.expr("created_at - success.created_at") <= F.lit(fresh_for))
         .select(
             "transaction_id",
             F.expr("id AS session_id"),

@@ -77,35 +77,44 @@ def seems_down(min_failures: int, min_failure_share: float) -> Column:
     )
 
 
-def outages(sessions: DataFrame, bridge: DataFrame, min_failures: int, min_failure_share: float) -> DataFrame:
-    """The runs of consecutive hours in which a target seemed down, and the containers each hit."""
+def outage_hours(sessions: DataFrame, min_failures: int, min_failure_share: float) -> DataFrame:
+    """The hours in which a target seemed down. Consecutive ones have the same ``outage``."""
     # Consecutive hours keep the same distance to their row number, which so names their run.
     hours_before = F.row_number().over(Window.partitionBy(*TARGET).orderBy("hour_start"))
-    bad_hours = materialize(
+    return (
         hourly_outcomes(at_known_targets(sessions).distinct())
         .where(seems_down(min_failures, min_failure_share))
         .withColumn("outage", F.col("hour_start") - F.make_dt_interval(hours=hours_before))
     )
-    containers_hit = (
-        resolve(sessions.where(is_failed()), bridge, "target_type")
-        .withColumn("hour_start", hour_of("created_at"))
-        .join(bad_hours, list(TARGET_HOUR))
-        .select(*TARGET, "outage", "transaction_id")
-        .distinct()
-    )
+
+
+def outages(hours: DataFrame, *further: Column) -> DataFrame:
+    """One row for each run of ``outage_hours``, with its sessions and any further aggregates."""
     return (
-        union_all(bad_hours, containers_hit)
-        .groupBy("target_type", "target_id", "outage")
+        hours.groupBy("target_type", "target_id", "outage")
         .agg(
             F.expr("min(hour_start) AS outage_start"),
             F.expr("max(hour_start) + INTERVAL 1 HOUR AS outage_end"),
             *sums_of("session_count", "failed_count"),
-            F.count("transaction_id").alias("transaction_count"),
+            *further,
         )
         .drop("outage")
     )
 
 
+def outages_with_containers(hours: DataFrame, sessions: DataFrame, bridge: DataFrame) -> DataFrame:
+    """The ``outages``, with the number of containers whose scrapes failed in each."""
+    hours = materialize(hours)
+    containers_hit = (
+        resolve(sessions.where(is_failed()), bridge, "target_type")
+        .withColumn("hour_start", hour_of("created_at"))
+        .join(hours, list(TARGET_HOUR))
+        .select(*TARGET, "outage", "transaction_id")
+        .distinct()
+    )
+    return outages(union_all(hours, containers_hit), F.count("transaction_id").alias("transaction_count"))
+
+
 def events_across_outages(found_outages: DataFrame, timeliness: DataFrame) -> DataFrame:
     """For each of the ``outages``, its target's events whose detection window overlaps it.
 
@@ -180,7 +189,7 @@ def peak_load(sessions: DataFrame) -> DataFrame:
     changes = at_known_targets(sessions).selectExpr(
         *TARGET, "id", "stack(2, created_at, 1, created_at + INTERVAL 1 HOUR, -1) AS (moment, step)"
     )
-    timeline = Timeline.of(changes, TARGET, ("moment", "step", "id")).distinct()
+    timeline = Timeline.of(changes, TARGET, ("moment", "step", "id"))
     return (
         timeline.scan(load_before=sum_before("step"))
         .rows.where("step = 1")

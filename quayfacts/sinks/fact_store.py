@@ -9,7 +9,7 @@ from quayfacts.sources import Exports
 
 _RESOLVED = ("scraping_sessions", "shipment_transactions")
 
-# The exports that each fact table is built from.
+# The exports that each fact table is built from, in the order of building.
 FACT_SOURCES = {
     "session_stats": ("scraping_sessions",),
     "resolved_sessions": _RESOLVED,
@@ -26,21 +26,25 @@ class FactStore:
         self._folder = folder
         self._exports = exports
 
-    def read(self, name: str, **parameters: str) -> DataFrame | None:
-        """The stored table, or None unless it was finished from the same exports and parameters."""
-        table = self._folder / name
-        note = (table / FINISHED_NOTE).read_note()
-        if note is None or note["built_from"] != self._provenance(name, parameters):
-            return None
-        return table.spark.read.schema(StructType.fromJson(note["schema"])).parquet(table.path)
-
-    def write(self, name: str, rows: DataFrame, **parameters: str) -> DataFrame:
-        """Replace a table, mark it as finished and return it as written."""
-        table = self._folder / name
+    def is_current(self, name: str, **parameters: str | bool) -> bool:
+        """Whether a table was finished from the same exports, and with these parameters among its own."""
+        note = self._note(name).read_note()
+        built_from = note and note["built_from"]
+        return bool(built_from) and built_from == self._provenance(name, built_from["parameters"] | parameters)
+
+    def read(self, name: str) -> DataFrame | None:
+        """The stored table, current or not, or None if it was never finished."""
+        note, table = self._note(name).read_note(), self._folder / name
+        return note and table.spark.read.schema(StructType.fromJson(note["schema"])).parquet(table.path)
+
+    def write(self, name: str, rows: DataFrame, **parameters: str | bool) -> None:
+        """Replace a table and mark it as finished."""
         provenance = self._provenance(name, parameters)
-        written = write_table(rows, table)
-        (table / FINISHED_NOTE).write_note({"built_from": provenance, "schema": written.schema.jsonValue()})
-        return written
+        written = write_table(rows, self._folder / name)
+        self._note(name).write_note({"built_from": provenance, "schema": written.schema.jsonValue()})
+
+    def _note(self, name: str) -> Location:
+        return self._folder / name / FINISHED_NOTE
 
-    def _provenance(self, name: str, parameters: dict[str, str]) -> dict:
+    def _provenance(self, name: str, parameters: dict) -> dict:
         return {"exports": self._exports.fingerprints(*FACT_SOURCES[name]), "parameters": parameters}

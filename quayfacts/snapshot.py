@@ -1,30 +1,35 @@
 """One folder of exports, with the tables that most jobs derive from it."""
 
 from collections.abc import Callable
-from functools import cached_property
+from datetime import date
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayfacts.facts import events, schedule_activity, schedules, sessions
 from quayfacts.facts.bridge import without_piles
 from quayfacts.files import Location
+from quayfacts.operators.hot_keys import sample_of
+from quayfacts.operators.versions import newest_versions
+from quayfacts.scratch import materialize
 from quayfacts.settings import FACTS_DIR
 from quayfacts.sinks import FactStore
 from quayfacts.sources import Exports
-from quayfacts.sources.schemas import PAYLOAD
+from quayfacts.sources.schemas import EVENTS, PAYLOAD
+from quayfacts.vocabulary import DEFAULT_AS_OF, SCHEDULE
 
 
 class Snapshot(Exports):
     """The exported tables by role. A table is opened, and checked, only when it is first used.
 
     A derived table is read from ``facts_dir``, or else from the folder in the session's setting
-    ``FACTS_DIR``, if it is stored there and up to date.
+    ``FACTS_DIR``, if it is stored there and up to date, unless ``reuse_facts`` is off.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, facts_dir: str | None = None):
+    def __init__(self, spark: SparkSession, source_dir: str, facts_dir: str | None = None, reuse_facts: bool = True):
         super().__init__(spark, source_dir)
         facts_dir = facts_dir or spark.conf.get(FACTS_DIR, None)
-        self._store = FactStore(Location(spark, facts_dir), self) if facts_dir else None
+        self._store = FactStore(Location(spark, facts_dir), self) if facts_dir and reuse_facts else None
 
     @property
     def sessions(self) -> DataFrame:
@@ -46,10 +51,9 @@ class Snapshot(Exports):
         """The container events, without their payload."""
         return self.read("container_events")
 
-    @property
-    def events_with_all_columns(self) -> DataFrame:
-        """The container events with every further column that the export has, except the payload."""
-        return self.read_as("container_events", self.full_schema("container_events", PAYLOAD))
+    def event_columns(self, all_event_columns: bool) -> DataFrame:
+        """The ``events``, if asked with every further column that the export has, except the payload."""
+        return self._events_with_all_columns if all_event_columns else self.events
 
     @cached_property
     def schedules(self) -> DataFrame:
@@ -71,6 +75,18 @@ class Snapshot(Exports):
         """The sessions at transaction level, for rules that do not ask how often a row repeats."""
         return self._stored_or("resolved_sessions", lambda: sessions.resolve(self.sessions, self.members))
 
+    @cached_property
+    def resolved_sample(self) -> DataFrame:
+        """The rows of ``resolved`` in which to look for hot keys."""
+        stored = self._stored("resolved_sessions")
+        return sessions.resolve_sample(self.sessions, self.members) if stored is None else sample_of(stored)
+
+    def resolve_once(self) -> None:
+        """Store ``resolved``, unless it is stored already, for a job that reads it several times."""
+        if self._stored("resolved_sessions") is None:
+            self.resolved = materialize(self.resolved)
+            self.resolved_sample = sample_of(self.resolved)
+
     @property
     def resolved_with_repeats(self) -> DataFrame:
         """The sessions at transaction level, with one row for every bridge row."""
@@ -89,15 +105,58 @@ class Snapshot(Exports):
     @cached_property
     def timeliness(self) -> DataFrame:
         """The events with their origin and previous run."""
-        return self._stored_or("event_timeliness", lambda: events.timeliness(self.events, self.resolved))
+        return self._stored_or("event_timeliness", lambda: self.derive("event_timeliness")).select(
+            *EVENTS.names, *events.BOUNDARIES
+        )
 
     @cached_property
     def schedule_facts(self) -> DataFrame:
         """The schedule fact table."""
-        return self._stored_or(
-            "search_engine_facts", lambda: schedule_activity.schedule_facts(self.unified, self.resolved)
-        )
+        return self._stored_or("search_engine_facts", lambda: self.derive("search_engine_facts"))
+
+    def derive(self, table: str, as_of: date = DEFAULT_AS_OF, all_event_columns: bool = False) -> DataFrame:
+        """One of the five fact tables, worked out anew even if it is stored."""
+        if table == "session_stats":
+            return sessions.summarize(self.sessions)
+        if table == "resolved_sessions":
+            return self.resolved_with_repeats
+        if table == "search_engine_facts":
+            return schedule_activity.schedule_facts(self.unified, self.resolved, sample=self.resolved_sample)
+        rules = {"event_timeliness": events.timeliness, "events_facts": partial(events.latest_run_facts, as_of=as_of)}
+        facts = rules[table](self.events, self.resolved, sample=self.resolved_sample)
+        return events.with_columns_of(self.event_columns(all_event_columns), facts)
+
+    @cached_property
+    def _events_with_all_columns(self) -> DataFrame:
+        return self.read_as("container_events", self.full_schema("container_events", PAYLOAD))
+
+    def _stored(self, name: str) -> DataFrame | None:
+        return self._store.read(name) if self._store and self._store.is_current(name) else None
 
     def _stored_or(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
-        stored = self._store.read(name) if self._store else None
+        stored = self._stored(name)
         return derive() if stored is None else stored
+
+
+class DistinctSnapshot(Snapshot):
+    """The snapshot with one row for each session. Its ``facts_dir`` must be its own."""
+
+    @cached_property
+    def sessions(self) -> DataFrame:
+        """The scrapes, each once."""
+        return materialize(self.read("scraping_sessions").distinct())
+
+
+class UpdatedSnapshot(Snapshot):
+    """The snapshot as the later exports have changed it. Its ``facts_dir`` must be its own."""
+
+    @cached_property
+    def sessions(self) -> DataFrame:
+        """The current version of each scrape."""
+        return materialize(newest_versions(self.read("scraping_sessions"), self.session_updates, ["id"]))
+
+    @cached_property
+    def schedules(self) -> DataFrame:
+        """The current version of each schedule."""
+        exported = schedules.stack(self.read("transaction_schedules"), self.read("shipment_schedules"))
+        return materialize(newest_versions(exported, self.schedule_updates, SCHEDULE))

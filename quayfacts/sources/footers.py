@@ -24,8 +24,9 @@ def one_file_per_layout(files: DataFrame) -> Iterator[str]:
                 schema = pq.read_metadata(file).schema
         except (OSError, pa.ArrowException):
             return path
-        columns = [(each.path, each.physical_type, str(each.logical_type), each.max_repetition_level) for each in schema]
-        return repr((columns, [folder.partition("=")[0] for folder in name.split("/")[:-1] if "=" in folder]))
+        columns = [(column.path, column.physical_type, str(column.logical_type)) for column in schema]
+        partitions = [folder.partition("=")[0] for folder in name.split("/")[:-1] if "=" in folder]
+        return repr((columns, partitions))
 
     def with_layouts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -23,11 +23,11 @@ class Revisions:
         self._keys = tuple(keys)
         self._log = log
         self._is_first_merge = not log.exists()
-        self.new = self._updates = updates
+        self.new = self.updates = updates
         if not self._is_first_merge:
             merged = log.spark.read.schema(updates.schema).parquet(log.path)
             self.new = materialize(not_matching(updates, merged, (*keys, "_export_timestamp")))
-            self._updates = merged.unionByName(self.new)
+            self.updates = merged.unionByName(self.new)
 
     def has_news(self) -> bool:
         """Whether there may be anything to merge."""
@@ -43,7 +43,7 @@ class Revisions:
         ``narrow`` turns each row into the rows of it that are wanted, with its keys. It is applied
         first, so that only those have to be joined with the updates.
         """
-        unrevised = not_matching(narrow(self._snapshot), self._updates, self._keys)
+        unrevised = not_matching(narrow(self._snapshot), self.updates, self._keys)
         return unrevised.unionByName(narrow(self._newest))
 
     def touched_snapshot(self) -> DataFrame:
@@ -52,11 +52,11 @@ class Revisions:
 
     def touched_updates(self) -> DataFrame:
         """All updates, old and new, of the ids that have new updates."""
-        return self._touched(self._updates)
+        return self._touched(self.updates)
 
     def touched_versions(self) -> DataFrame:
         """Every version of the ids that have new updates: where they were, and where they are."""
-        return self._touched(self._revised.unionByName(self._updates))
+        return self._touched(self._revised.unionByName(self.updates))
 
     def touched_current(self) -> DataFrame:
         """The current version of the ids that have new updates."""
@@ -64,11 +64,11 @@ class Revisions:
 
     @cached_property
     def _revised(self) -> DataFrame:
-        return materialize(matching(self._snapshot, self._updates, self._keys).distinct())
+        return materialize(matching(self._snapshot, self.updates, self._keys).distinct())
 
     @cached_property
     def _newest(self) -> DataFrame:
-        return newest_versions(self._revised, self._updates, self._keys)
+        return newest_versions(self._revised, self.updates, self._keys)
 
     def _touched(self, rows: DataFrame) -> DataFrame:
         return rows if self._is_first_merge else matching(rows, self.new, self._keys)

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
 import re
+from functools import cached_property
 
 import pytest
 from pyspark.sql import DataFrame
@@ -9,9 +10,12 @@ from pyspark.sql import functions as F
 from quayfacts.catalog import JOBS
 from quayfacts.facts import sessions
 from quayfacts.facts.bridge import expand_shipments, without_piles
+from quayfacts.facts.schedule_activity import refresh_delays
 from quayfacts.operators.joins import join_groups
 from quayfacts.operators.measures import last_before, sum_before
 from quayfacts.operators.timeline import Timeline
+from quayfacts.reports.entities import shipment_totals
+from quayfacts.settings import HOT_KEY_MAX_ROWS, HOT_KEY_MIN_ROWS
 from quayfacts.snapshot import Snapshot
 from tests.support.results import tuples_of
 
@@ -20,6 +24,34 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_but_for_the_bridge(plan: str) -> int:
+    return len(re.findall(r"Exchange hashpartitioning\((?!shipment_id#\w+, containertransaction_id)", plan))
+
+
+class CountingSnapshot(Snapshot):
+    """Counts how often all sessions are read, if no shipment is so large as to get a filtered scan of its own."""
+
+    def __init__(self, sliced_spark, source_dir: str):
+        super().__init__(sliced_spark.newSession(), source_dir)
+        for name in (HOT_KEY_MIN_ROWS.name, HOT_KEY_MAX_ROWS.name, "spark.sql.autoBroadcastJoinThreshold"):
+            self.spark.conf.set(name, sliced_spark.conf.get(name))
+
+    @cached_property
+    def sessions(self) -> DataFrame:
+        self._rows_read = rows_read = self.spark.sparkContext.accumulator(0)
+
+        def counted(batches):
+            for batch in batches:
+                rows_read.add(batch.num_rows)
+                yield batch
+
+        rows = self.read("scraping_sessions")
+        return rows.mapInArrow(counted, rows.schema)
+
+    def scans(self) -> float:
+        return self._rows_read.value / self.read("scraping_sessions").count()
+
+
 def skew_prone(spark):
     """A session with Spark's own rules for skewed joins, but thresholds that small tables reach."""
     session = spark.newSession()
@@ -35,14 +67,14 @@ def test_timeliness_pushes_the_status_filter_down_and_joins_only_the_bridge(spar
     assert "In(status, [COMPLETED,NO_DATA_FOUND])" in plan
     assert "data#" not in plan
     assert re.findall(r"Join \[(\w+)#", plan) == ["shipment_id"]
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert shuffles_but_for_the_bridge(plan) == 1
     assert plan.count("+- Sort ") == 1
 
 
 def test_schedule_facts_shuffle_the_sessions_once_and_form_no_pairs(spark, odd_exports):
     plan = plan_of(Snapshot(spark, odd_exports).schedule_facts)
     assert set(re.findall(r"Join \[(\w+)#", plan)) == {"shipment_id"}
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert shuffles_but_for_the_bridge(plan) == 1
     assert "Expand" not in plan
 
 
@@ -94,10 +126,11 @@ def test_a_shipment_with_very_many_members_is_expanded_by_all_tasks(spark):
     assert max(per_task) < 25_000
 
 
-def test_a_pile_of_bridge_rows_multiplies_sessions_only_where_a_rule_asks_for_that(spark):
+@pytest.mark.parametrize("copies", [3, 5_000])
+def test_a_pile_of_bridge_rows_multiplies_sessions_only_where_a_rule_asks_for_that(spark, copies):
     rows = spark.range(3).selectExpr("id", "bigint(NULL) AS transaction_id", "1L AS shipment_id")
-    bridge = spark.range(5_000).selectExpr("1L AS shipment_id", "7L AS containertransaction_id")
-    assert expand_shipments(rows, bridge).count() == 3 * 5_000
+    bridge = spark.range(copies).selectExpr("1L AS shipment_id", "7L AS containertransaction_id")
+    assert expand_shipments(rows, bridge).count() == 3 * copies
     assert expand_shipments(rows, without_piles(bridge)).count() == 3 * 2
 
 
@@ -115,3 +148,35 @@ def test_a_sliced_timeline_computes_its_rows_once_to_sample_and_once_to_scan(sli
     assert timeline.is_sliced
     assert scanned.rows.toArrow().num_rows == 300
     assert computed.value == 2 * 300
+
+
+@pytest.mark.parametrize("table", ["event_timeliness", "events_facts", "search_engine_facts"])
+def test_a_sliced_fact_table_scans_the_sessions_three_times_and_expands_them_once(sliced_spark, odd_exports, table):
+    snapshot = CountingSnapshot(sliced_spark, odd_exports)
+    facts = snapshot.derive(table)
+    facts.toArrow()
+    assert "_slice" in plan_of(facts)
+    assert snapshot.scans() == 3
+    sampling = snapshot.resolved_sample._jdf.queryExecution().optimizedPlan().toString()
+    assert sampling.index("Join") < sampling.index("Sample")
+
+
+def test_the_rollup_scans_the_sessions_only_to_expand_them_once(sliced_spark, odd_exports):
+    snapshot = CountingSnapshot(sliced_spark, odd_exports)
+    snapshot.resolve_once()
+    delays = refresh_delays(snapshot.unified, snapshot.resolved)
+    shipment_totals(snapshot.resolved, snapshot.bridge, snapshot.timeliness, delays).toArrow()
+    assert snapshot.scans() == 2
+    rollup = JOBS["shipment_rollup"](sliced_spark, odd_exports)
+    assert not any("scraping_sessions" in file for file in rollup.inputFiles())
+
+
+@pytest.mark.parametrize("scans", [1, 3])
+def test_a_sliced_timeline_fetches_its_whole_shuffle_twice_however_many_scans_it_has(sliced_spark, scans):
+    timeline = Timeline.of(sliced_spark.range(300).selectExpr("if(id < 200, -1, id) AS key", "id"), ["key"], ["id"])
+    for number in range(scans):
+        timeline = timeline.scan(**{f"total_{number}": sum_before(f"total_{number - 1}" if number else "id")})
+    rows = timeline.rows
+    rows.toArrow()
+    executed = plan_of(rows).partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"Exchange hashpartitioning\(key#\w+, _slice", executed)) == 2
