@@ -15,7 +15,7 @@ from quayfacts.sinks import write_table
 from quayfacts.sources import SchemaError
 
 # Jobs never read the clock, so their default for these is a fixed day that a scheduled run must not get.
-_DAYS_OF_THE_RUN = ("as_of", "cutoff")
+_DAYS_OF_THE_RUN = ("as_of", "snapshot_as_of", "cutoff")
 
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
@@ -92,6 +92,6 @@ def _parsing(annotation: type) -> dict:
     if annotation is bool:
         return {"action": "store_true"}
     if typing.get_origin(annotation) is Sequence:
-        return {"nargs": "+"}
+        return {"nargs": "+", "type": typing.get_args(annotation)[0]}
     kind, *_ = typing.get_args(annotation) or (annotation,)
     return {"type": {date: date.fromisoformat, timedelta: duration}.get(kind, kind)}

@@ -1,23 +1,27 @@
-"""Rebuilding all fact tables in one run that can be stopped and started again."""
+"""Building, updating and auditing all fact tables together, in runs that can be stopped and started again."""
 
 import logging
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quayfacts.facts import events, sessions
 from quayfacts.files import Location
+from quayfacts.functions import sums_of
+from quayfacts.operators.copies import repeated, surplus
 from quayfacts.operators.unions import union_all
-from quayfacts.reports.reconciliation import reconcile
-from quayfacts.scratch import materialize, output_location
-from quayfacts.sinks import FACT_SOURCES, FactStore
-from quayfacts.snapshot import Snapshot
-from quayfacts.vocabulary import DEFAULT_AS_OF
+from quayfacts.reports import reconciliation
+from quayfacts.scratch import materialize, output_location, scratch_scope
+from quayfacts.settings import FACTS_DIR
+from quayfacts.sinks import FACT_SOURCES, FINISHED_NOTE, Editions, FactStore, write_table
+from quayfacts.snapshot import DistinctSnapshot, Snapshot, UpdatedSnapshot
+from quayfacts.sources import SCHEMAS, SNAPSHOT_TABLES
+from quayfacts.vocabulary import DEFAULT_AS_OF, DEFAULT_UPDATE_AS_OF
 
 log = logging.getLogger(__name__)
 
-# The rows of each fact table that found a counterpart, in the order of building.
+# The rows of each fact table that found a counterpart.
 LINKED_ROWS = {
     "session_stats": "successful_scraping_session_count > 0",
     "resolved_sessions": "transaction_id IS NOT NULL",
@@ -32,72 +36,140 @@ def fact_tables_rebuild(
     source_dir: str,
     output_dir: str | None = None,
     as_of: date = DEFAULT_AS_OF,
-    tables: Sequence[str] = tuple(LINKED_ROWS),
+    tables: Sequence[str] = tuple(FACT_SOURCES),
+    all_event_columns: bool = False,
 ) -> DataFrame:
     """Build the fact tables, each in its own folder, and report their rows.
 
     A table that an earlier run finished from the same files is kept. Once ``resolved_sessions`` is
-    stored, the later tables read it instead of expanding the shipments again.
+    stored, the later tables read it instead of expanding the shipments again. ``all_event_columns``
+    also keeps the events' undeclared columns, but not their payload.
     """
-    if not tables or not set(tables) <= LINKED_ROWS.keys():
-        raise ValueError(f"tables must be some of {list(LINKED_ROWS)}, not {list(tables)}.")
+    if not tables or not set(tables) <= FACT_SOURCES.keys():
+        raise ValueError(f"tables must be some of {list(FACT_SOURCES)}, not {list(tables)}.")
     output = output_location(spark, output_dir)
-    facts = _bring_up_to_date(Snapshot(spark, source_dir, output.path), output, as_of, tables)
+    facts = _bring_up_to_date(Snapshot(spark, source_dir, output.path), output, as_of, tables, all_event_columns)
     return union_all(*(_report(name, rows) for name, rows in facts.items()))
 
 
-def fact_tables_audit(
+def fact_tables_update(
     spark: SparkSession,
     source_dir: str,
     output_dir: str | None = None,
+    snapshot_as_of: date = DEFAULT_AS_OF,
+    as_of: date = DEFAULT_UPDATE_AS_OF,
+) -> DataFrame:
+    """Move all fact tables on from the snapshot to the later exports, and publish them together.
+
+    Both states are stored as editions, with every event column but the payload, and with each session
+    counted once. The new edition's folder ``changes`` holds the rows ``added`` to and ``removed`` from
+    each table of the snapshot, for readers who keep copies. Returns the counts of all four.
+    """
+    exports = Snapshot(spark, source_dir)
+    editions = Editions(output_location(spark, output_dir))
+    old_sources = {**exports.fingerprints(*SNAPSHOT_TABLES), "as_of": str(snapshot_as_of)}
+    new_sources = {**exports.fingerprints(*SCHEMAS), "as_of": str(as_of), "compared_with": old_sources}
+    old_folder, new_folder = map(editions.built_from, (old_sources, new_sources))
+    exports.check(*SCHEMAS)
+
+    def build(kind: type[Snapshot], folder: Location, day: date) -> dict[str, DataFrame]:
+        with scratch_scope():
+            return _bring_up_to_date(kind(spark, source_dir, folder.path), folder, day, FACT_SOURCES, True)
+
+    old = build(DistinctSnapshot, old_folder, snapshot_as_of)
+    if editions.published() is None:
+        editions.publish(old_folder)
+    new = build(UpdatedSnapshot, new_folder, as_of)
+    counts = []
+    for name in FACT_SOURCES:
+        parts = {"old": old[name], "new": new[name], **_changes(old[name], new[name], new_folder / "changes" / name)}
+        for part, rows in parts.items():
+            counts.append(rows.selectExpr(f"'{name}' AS fact_table", f"count(*) AS {part}_row_count"))
+    editions.publish(new_folder)
+    report = union_all(*counts)
+    return report.groupBy("fact_table").agg(*sums_of(*report.columns[1:]))
+
+
+def fact_tables_audit(
+    spark: SparkSession,
+    source_dir: str,
+    facts_dir: str | None = None,
     as_of: date = DEFAULT_AS_OF,
     strict: bool = False,
 ) -> DataFrame:
     """Check that the stored fact tables add up to the exports, before readers are pointed at them.
 
-    ``output_dir`` is the folder of ``fact_tables_rebuild``. Tables that it lacks are built first.
-    With ``strict`` the job fails on any disagreement, instead of only showing it.
+    ``facts_dir`` is the output of ``fact_tables_rebuild``, and is only read. A table that is absent,
+    unfinished, or built from other files or for another day shows as not current. Without a folder, here
+    or in the session's settings, a trial build in a scratch folder is audited. With ``strict`` the job
+    fails on any disagreement, instead of only showing it.
     """
-    output = output_location(spark, output_dir)
-    snapshot = Snapshot(spark, source_dir, output.path)
-    facts = _bring_up_to_date(snapshot, output, as_of, tuple(LINKED_ROWS))
-    findings = reconcile(facts, snapshot.sessions, snapshot.events, snapshot.schedules)
-    if strict:
-        findings = materialize(findings)
-        if disagreements := findings.where("NOT agrees").collect():
-            raise ValueError(f"The tables in {output.path} do not add up: {disagreements}")
+    facts_dir = facts_dir or spark.conf.get(FACTS_DIR, None)
+    folder = output_location(spark, facts_dir)
+    if not facts_dir:
+        fact_tables_rebuild(spark, source_dir, folder.path, as_of)
+    exports = Snapshot(spark, source_dir, reuse_facts=False)
+    with scratch_scope():
+        findings = materialize(_findings(exports, FactStore(folder, exports), as_of), lasting=True)
+    if strict and (disagreements := findings.where("NOT agrees").collect()):
+        raise ValueError(f"The tables in {folder.path} do not add up: {disagreements}")
     return findings
 
 
 def _bring_up_to_date(
-    snapshot: Snapshot, output: Location, as_of: date, tables: Sequence[str]
+    snapshot: Snapshot, output: Location, as_of: date, tables: Sequence[str], all_event_columns: bool
 ) -> dict[str, DataFrame]:
     sources = sorted({source for name in tables for source in FACT_SOURCES[name]})
     # Taken before the files are listed, so that one that arrives meanwhile marks the tables as outdated.
     snapshot.fingerprints(*sources)
     snapshot.check(*sources)
+    if "container_events" in sources:
+        snapshot.event_columns(all_event_columns)
     store = FactStore(output, snapshot)
-    facts = {}
-    for name in (name for name in LINKED_ROWS if name in tables):
-        parameters = {"as_of": as_of.isoformat()} if name == "events_facts" else {}
-        facts[name] = store.read(name, **parameters)
-        if facts[name] is None:
-            log.info("Building %s", name)
-            facts[name] = store.write(name, _build(name, snapshot, as_of), **parameters)
-        else:
+    names = [name for name in FACT_SOURCES if name in tables]
+    for name in names:
+        parameters = _day_of(name, as_of)
+        if "container_events" in FACT_SOURCES[name]:
+            parameters["all_event_columns"] = all_event_columns
+        if store.is_current(name, **parameters):
             log.info("Keeping %s, which is finished and up to date", name)
-    return facts
-
-
-def _build(name: str, snapshot: Snapshot, as_of: date) -> DataFrame:
-    builders = {
-        "session_stats": lambda: sessions.summarize(snapshot.sessions),
-        "resolved_sessions": lambda: snapshot.resolved_with_repeats,
-        "event_timeliness": lambda: snapshot.timeliness,
-        "events_facts": lambda: events.latest_run_facts(snapshot.events, snapshot.resolved, as_of),
-        "search_engine_facts": lambda: snapshot.schedule_facts,
-    }
-    return builders[name]()
+        else:
+            log.info("Building %s", name)
+            store.write(name, snapshot.derive(name, as_of, all_event_columns), **parameters)
+    return {name: store.read(name) for name in names}
+
+
+def _day_of(name: str, as_of: date) -> dict:
+    return {"as_of": as_of.isoformat()} if name == "events_facts" else {}
+
+
+def _changes(old: DataFrame, new: DataFrame, folder: Location) -> dict[str, DataFrame]:
+    signs = {"added": 1, "removed": -1}
+    if not (folder / FINISHED_NOTE).exists():
+        with scratch_scope():
+            differences = materialize(surplus(new, old))
+            for part, sign in signs.items():
+                write_table(repeated(differences, sign * F.col("surplus")).select("row.*"), folder / part)
+        (folder / FINISHED_NOTE).write_note({})
+    return {part: folder.spark.read.schema(new.schema).parquet((folder / part).path) for part in signs}
+
+
+def _findings(exports: Snapshot, store: FactStore, as_of: date) -> DataFrame:
+    exports.resolve_once()
+    one_row = exports.spark.range(1, numPartitions=1)
+    expected = union_all(
+        reconciliation.totals(one_row, **dict.fromkeys(FACT_SOURCES, {"is_current": "1L", "same_content": "1L"})),
+        reconciliation.session_totals(exports.sessions, exports.bridge),
+        reconciliation.event_totals(exports.events, exports.resolved, as_of),
+        reconciliation.schedule_totals(exports.unified, exports.resolved),
+    )
+    current = {name: {"is_current": f"{store.is_current(name, **_day_of(name, as_of)):d}L"} for name in FACT_SOURCES}
+    measured = [
+        reconciliation.stored_totals(name, stored, exports.derive(name, as_of))
+        for name in FACT_SOURCES
+        if (stored := store.read(name)) is not None
+    ]
+    return reconciliation.compare(expected, union_all(reconciliation.totals(one_row, **current), *measured))
 
 
 def _report(name: str, rows: DataFrame) -> DataFrame:

@@ -1,68 +1,108 @@
-"""Checks that stored fact tables add up to the exports they were built from."""
+"""Checks that stored fact tables add up to the exports they were built from.
+
+Expected values come from the exports alone. The totals take another route than the tables do: plain
+aggregates and joins of aggregates, with no timeline, so they can also expose a fault in the build.
+"""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayfacts.functions import is_successful, sums_of
-from quayfacts.operators.joins import matching
+from quayfacts.facts.bridge import FOR_A_SHIPMENT
+from quayfacts.facts.events import is_recent, session_history, with_scope
+from quayfacts.facts.schedule_activity import scheduled_history
+from quayfacts.facts.schedules import with_span
+from quayfacts.functions import all_set, is_finished, is_successful, sums_of
+from quayfacts.operators.joins import join_groups
+from quayfacts.operators.ranking import top_rows
 from quayfacts.operators.unions import union_all
-from quayfacts.vocabulary import SCHEDULE
+from quayfacts.vocabulary import LOOKUP, SCHEDULE
 
+# The quantities that are compared, as aggregates over each stored table.
+STORED_TOTALS = {
+    "session_stats": {
+        "sessions": "sum(scraping_session_count)",
+        "successful_sessions": "sum(successful_scraping_session_count)",
+    },
+    "resolved_sessions": {"sessions": "count(DISTINCT id)", "rows": "count(*)"},
+    "event_timeliness": {"events": "count(*)", "origins": "count(origin_session_id)"},
+    "events_facts": {"events": "count(*)", "previous_runs": "count(previous_session_id)"},
+    "search_engine_facts": {
+        "rows": "count(*)",
+        "matched_sessions": "sum(total_session_count)",
+        "successful_sessions": "sum(successful_session_count)",
+    },
+}
 
-def reconcile(
-    facts: Mapping[str, DataFrame], sessions: DataFrame, events: DataFrame, schedules: DataFrame
-) -> DataFrame:
-    """One row per fact table and quantity, counted in the table and again by an independent route."""
-    timeliness, schedule_facts = facts["event_timeliness"], facts["search_engine_facts"]
-    origins = timeliness.where("origin_session_created_at <= created_at").selectExpr(
-        "origin_session_id AS id", "origin_session_created_at AS created_at"
-    )
-    each_session = sessions.select("id", is_successful().alias("succeeded")).distinct()
-    by_punctuality = "sum(early_session_count + in_scope_session_count + late_session_count)"
-    expected = union_all(
-        _totals(
-            each_session,
-            ("session_stats", "sessions", "count(*)"),
-            ("session_stats", "successful_sessions", "count_if(succeeded)"),
-            ("resolved_sessions", "sessions", "count(*)"),
+
+def session_totals(sessions: DataFrame, bridge: DataFrame) -> DataFrame:
+    """What the two session tables must add up to."""
+    per_shipment = sessions.groupBy(F.expr(f"if({FOR_A_SHIPMENT}, shipment_id, NULL) AS shipment_id")).count()
+    fan_out = bridge.groupBy("shipment_id").agg(F.count("*").alias("bridge_rows"))
+    return union_all(
+        totals(
+            sessions.select("id", is_successful().alias("succeeded")).distinct(),
+            session_stats={"sessions": "count(*)", "successful_sessions": "count_if(succeeded)"},
+            resolved_sessions={"sessions": "count(*)"},
         ),
-        _totals(events, ("event_timeliness", "events", "count(*)"), ("events_facts", "events", "count(*)")),
-        _totals(
-            matching(origins, sessions.where(is_successful()), ("id", "created_at")),
-            ("event_timeliness", "successful_origins", "count(*)"),
+        totals(
+            per_shipment.join(fan_out, "shipment_id", "left"),
+            resolved_sessions={"rows": "sum(count * coalesce(bridge_rows, 1))"},
         ),
-        _totals(schedules, ("search_engine_facts", "schedules", "count(*)")),
-        _totals(schedule_facts, ("search_engine_facts", "matched_sessions", by_punctuality)),
     )
-    actual = union_all(
-        _totals(
-            facts["session_stats"],
-            ("session_stats", "sessions", "sum(scraping_session_count)"),
-            ("session_stats", "successful_sessions", "sum(successful_scraping_session_count)"),
-        ),
-        _totals(facts["resolved_sessions"], ("resolved_sessions", "sessions", "count(DISTINCT id)")),
-        _totals(
-            timeliness,
-            ("event_timeliness", "events", "count(*)"),
-            ("event_timeliness", "successful_origins", "count(origin_session_id)"),
-        ),
-        _totals(facts["events_facts"], ("events_facts", "events", "count(*)")),
-        _totals(
-            schedule_facts,
-            ("search_engine_facts", "schedules", f"count(DISTINCT {', '.join(SCHEDULE)})"),
-            ("search_engine_facts", "matched_sessions", "sum(total_session_count)"),
-        ),
+
+
+def event_totals(events: DataFrame, resolved: DataFrame, as_of: date) -> DataFrame:
+    """An event has an origin from its lookup's first success on, and a second-latest run from its second."""
+    runs = session_history(resolved.where(is_finished()), is_successful().alias("succeeded"))
+    earliest = top_rows(runs.where(all_set(*LOOKUP)), [*LOOKUP, "succeeded"], ["created_at"], 2, "place")
+    firsts = earliest.groupBy(*LOOKUP).agg(
+        F.expr("min(created_at) FILTER (WHERE succeeded) AS first_success_at"),
+        F.expr("get(sort_array(collect_list(created_at)), 1) AS second_run_at"),
     )
-    both = union_all(
-        expected.withColumnRenamed("total", "expected"), actual.withColumnRenamed("total", "actual")
+    return totals(
+        join_groups(with_scope(events), firsts, LOOKUP, "left").withColumn("is_recent", is_recent(as_of)),
+        event_timeliness={"events": "count(*)", "origins": "count_if(first_success_at <= created_at)"},
+        events_facts={"events": "count(*)", "previous_runs": "count_if(is_recent AND second_run_at <= created_at)"},
     )
+
+
+def schedule_totals(unified: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Each schedule and container counts all distinct sessions of its lookup."""
+    sessions = scheduled_history(resolved, is_successful().alias("succeeded")).where(all_set(*LOOKUP)).distinct()
+    per_lookup = sessions.groupBy(*LOOKUP).agg(
+        F.count("*").alias("sessions"), F.count_if("succeeded").alias("successes")
+    )
+    return totals(
+        join_groups(with_span(unified).select(*SCHEDULE, *LOOKUP).distinct(), per_lookup, LOOKUP, "left"),
+        search_engine_facts={
+            "rows": "count(*)",
+            "matched_sessions": "sum(sessions)",
+            "successful_sessions": "sum(successes)",
+        },
+    )
+
+
+def stored_totals(name: str, stored: DataFrame, derived: DataFrame) -> DataFrame:
+    """A stored table's quantities. It has the ``same_content`` as the derived one if their row hashes cancel out."""
+    digest = F.xxhash64(*derived.columns, *map(F.isnull, derived.columns)).cast("decimal(28)")
+    signed = stored.select(digest.alias("digest")).union(derived.select(-digest))
+    return union_all(
+        totals(stored, **{name: STORED_TOTALS[name]}),
+        totals(signed, **{name: {"same_content": "bigint(coalesce(sum(digest), 0) = 0)"}}),
+    )
+
+
+def compare(expected: DataFrame, actual: DataFrame) -> DataFrame:
+    """One row per fact table and quantity. A total that is missing counts as 0."""
+    both = union_all(expected.withColumnRenamed("total", "expected"), actual.withColumnRenamed("total", "actual"))
     compared = both.groupBy("fact_table", "quantity").agg(*sums_of("expected", "actual"))
     return compared.withColumn("agrees", F.col("expected") == F.col("actual"))
 
 
-def _totals(rows: DataFrame, *totals: tuple[str, str, str]) -> DataFrame:
-    """One row for each fact table, quantity and SQL aggregate, from one pass over ``rows``."""
-    entries = ", ".join(f"'{table}', '{quantity}', {aggregate}" for table, quantity, aggregate in totals)
-    return rows.selectExpr(f"stack({len(totals)}, {entries}) AS (fact_table, quantity, total)")
+def totals(rows: DataFrame, **quantities: Mapping[str, str]) -> DataFrame:
+    """One row for each fact table's quantities, given as SQL aggregates, from one pass over ``rows``."""
+    entries = [f"'{table}', '{name}', {sql}" for table, own in quantities.items() for name, sql in own.items()]
+    return rows.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (fact_table, quantity, total)")

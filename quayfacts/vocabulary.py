@@ -25,8 +25,10 @@ SCOPE_OF_SOURCE = {
 # The status of a schedule that has ended.
 TERMINATED = "terminated"
 
-# The day that jobs take for today unless told otherwise. They never read the clock.
+# The days that jobs take for today, before and after the updates, unless told otherwise.
+# They never read the clock.
 DEFAULT_AS_OF = date(2025, 1, 15)
+DEFAULT_UPDATE_AS_OF = date(2025, 1, 29)
 
 # Keys. Ids come first, because Spark sorts fastest on a leading column with many values.
 ENTITY = ("entity_id", "entity_type")

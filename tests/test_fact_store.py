@@ -1,16 +1,19 @@
 """Stored fact tables are reused while their exports are unchanged, and can be audited."""
 
 import os
+from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from quayfacts.catalog import JOBS
 from quayfacts.plans.rebuild import fact_tables_audit, fact_tables_rebuild
 from quayfacts.settings import FACTS_DIR
-from tests.support.exports import arrow_table, event, session, write_exports
-from tests.support.results import assert_matches_definition, data_files, tuples_of
+from quayfacts.sinks import FACT_SOURCES
+from tests.support.exports import arrow_table, event, members, schedule, session, write_exports
+from tests.support.results import assert_matches_definition, tuples_of
 
 
 def reading_facts_from(spark, folder: Path):
@@ -55,13 +58,65 @@ def test_a_single_fact_table_can_be_written_over_its_stored_self(spark, odd_expo
         assert_matches_definition(result, odd_exports, name)
 
 
-def test_the_audit_names_a_table_that_has_lost_its_files(spark, tmp_path):
-    source = write_exports(tmp_path / "in", scraping_sessions=[session(1, 0)], container_events=[event(1, 5)])
-    facts = tmp_path / "facts"
-    fact_tables_rebuild(spark, source, str(facts))
-    for file in data_files(facts / "events_facts"):
-        (facts / "events_facts" / file).unlink()
-    findings = fact_tables_audit(spark, source, str(facts)).where("NOT agrees")
-    assert tuples_of(findings) == [("events_facts", "events", 1, 0, False)]
+def built_facts(spark, folder: Path, **options) -> tuple[str, Path]:
+    """Two scrapes of a shipment with three members, an event and a schedule, and their fact tables."""
+    source = write_exports(
+        folder / "in",
+        scraping_sessions=[session(id, id, transaction_id=None, shipment_id=1) for id in (1, 2)],
+        shipment_transactions=members(1, 1, 2, 3),
+        container_events=[event(1, 5)],
+        transaction_schedules=[schedule(1, 0)],
+    )
+    fact_tables_rebuild(spark, source, str(folder / "facts"), **options)
+    return source, folder / "facts"
+
+
+def disagreements(spark, source: str, facts: Path) -> list[tuple]:
+    """What the audit finds, after a check that it has changed no file."""
+    before = {file: file.read_bytes() for file in facts.rglob("*") if file.is_file()}
+    findings = fact_tables_audit(reading_facts_from(spark, facts), source).where("NOT agrees")
+    assert {file: file.read_bytes() for file in facts.rglob("*") if file.is_file()} == before
+    return tuples_of(findings.drop("agrees"))
+
+
+def test_the_audit_reports_absent_and_stale_tables_and_leaves_them_so(spark, tmp_path):
+    tables = [name for name in FACT_SOURCES if name != "session_stats"]
+    source, facts = built_facts(spark, tmp_path, as_of=date(2026, 1, 1), tables=tables)
+    assert disagreements(spark, source, facts) == [
+        ("events_facts", "is_current", 1, 0),
+        ("events_facts", "previous_runs", 1, 0),
+        ("events_facts", "same_content", 1, 0),
+        ("session_stats", "is_current", 1, 0),
+        ("session_stats", "same_content", 1, 0),
+        ("session_stats", "sessions", 2, 0),
+        ("session_stats", "successful_sessions", 2, 0),
+    ]
     with pytest.raises(ValueError, match="do not add up.*events_facts"):
         fact_tables_audit(spark, source, str(facts), strict=True)
+
+
+def test_the_audit_sees_nulled_origins_zeroed_counts_lost_members_and_altered_values(spark, tmp_path):
+    source, facts = built_facts(spark, tmp_path)
+    # Deliberate corruptions, made up for the test.
+    corruptions = {
+        "event_timeliness": lambda row: row | {"origin_session_id": None},
+        "search_engine_facts": lambda row: row | {name: 0 for name in row if name.endswith("_count")},
+        "resolved_sessions": lambda row: row["transaction_id"] == 1 and row,
+        "session_stats": lambda row: row | {"context": "SSL"},
+    }
+    for name, corrupt in corruptions.items():
+        for file in (facts / name).glob("part-*"):
+            table = pq.read_table(file)
+            rows = list(filter(None, map(corrupt, table.to_pylist())))
+            pq.write_table(pa.Table.from_pylist(rows, table.schema), file)
+            file.with_name(f".{file.name}.crc").unlink()
+    assert disagreements(spark, source, facts) == [
+        ("event_timeliness", "origins", 1, 0),
+        ("event_timeliness", "same_content", 1, 0),
+        ("resolved_sessions", "rows", 6, 2),
+        ("resolved_sessions", "same_content", 1, 0),
+        ("search_engine_facts", "matched_sessions", 2, 0),
+        ("search_engine_facts", "same_content", 1, 0),
+        ("search_engine_facts", "successful_sessions", 2, 0),
+        ("session_stats", "same_content", 1, 0),
+    ]
