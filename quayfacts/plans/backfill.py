@@ -11,7 +11,7 @@ from quayfacts.facts import events
 from quayfacts.files import Location
 from quayfacts.functions import month_of, time_literal
 from quayfacts.scratch import output_location
-from quayfacts.sinks import FINISHED_NOTE, overwrite_months, stored_months
+from quayfacts.sinks import FACT_SOURCES, FINISHED_NOTE, months_in, overwrite_months, stored_months
 from quayfacts.snapshot import Snapshot
 
 log = logging.getLogger(__name__)
@@ -32,29 +32,36 @@ def event_timeliness_backfill(
     last_month: date = date.max,
     rebuild: bool = False,
     months_per_step: int = 12,
+    all_event_columns: bool = False,
 ) -> DataFrame:
     """Store event timeliness in one folder per month, and report on all stored months.
 
-    Finished months in the range are skipped unless ``rebuild`` is set. Each step scans the sessions
-    once, so ``months_per_step`` trades total work against the work that a stop can lose.
+    Finished months in the range are skipped unless ``rebuild`` is set, with a warning if the exports
+    have changed since. Each step scans the sessions once, so ``months_per_step`` trades total work
+    against the work that a stop can lose. ``all_event_columns`` also keeps undeclared columns.
     """
     if months_per_step < 1:
         raise ValueError("months_per_step must be at least 1.")
     snapshot = Snapshot(spark, source_dir)
     output = output_location(spark, output_dir)
-    with_events = {row[0] for row in snapshot.events.select(month_of("created_at")).distinct().collect()}
-    pending = [
-        month
+    exports = snapshot.fingerprints(*FACT_SOURCES["event_timeliness"])
+    built_from = {"exports": exports, "all_event_columns": all_event_columns}
+    with_events = months_in(snapshot.events, "created_at")
+    notes = {
+        month: None if rebuild else _finished_note(output, month).read_note()
         for month in sorted(with_events | stored_months(output, MONTH))
         if first_month.replace(day=1) <= month <= last_month
-        and (rebuild or not _finished_note(output, month).exists())
-    ]
+    }
+    if outdated := [str(month) for month, note in notes.items() if note not in (None, built_from)]:
+        log.warning("Skipping months of %s that were built from other exports or columns: %s", output.path, outdated)
+    pending = [month for month, note in notes.items() if note is None]
     for start in range(0, len(pending), months_per_step):
         step = pending[start : start + months_per_step]
         log.info("Writing %d months from %s to %s", len(step), step[0], step[-1])
-        overwrite_months(_timeliness_in(snapshot, step), output, MONTH, set(step) - with_events)
+        facts = events.with_columns_of(snapshot.event_columns(all_event_columns), _timeliness_in(snapshot, step))
+        overwrite_months(facts, output, MONTH, set(step) - with_events)
         for month in step:
-            _finished_note(output, month).write_note({})
+            _finished_note(output, month).write_note(built_from)
     return _report(output)
 
 
@@ -63,7 +70,8 @@ def _timeliness_in(snapshot: Snapshot, months: Sequence[date]) -> DataFrame:
     has_begun = F.col("created_at") >= time_literal(min(months))
     is_not_later = F.col("created_at") < F.add_months(F.lit(max(months)), 1).cast("timestamp_ntz")
     their_events = snapshot.events.where(has_begun & is_not_later & month_of("created_at").isin(*months))
-    facts = events.timeliness(their_events, snapshot.resolved.where(is_not_later))
+    resolved, sample = (rows.where(is_not_later) for rows in (snapshot.resolved, snapshot.resolved_sample))
+    facts = events.timeliness(their_events, resolved, sample)
     return facts.withColumn(MONTH, month_of("created_at"))
 
 

@@ -1,15 +1,21 @@
 """Jobs that keep stored tables can be stopped, repeated and fed one export after another."""
 
+import logging
+from collections import Counter
 from datetime import date
+from logging.handlers import BufferingHandler
+from pathlib import Path
 
 import pytest
 
 from quayfacts.catalog import JOBS
+from quayfacts.files import Location
 from quayfacts.plans.backfill import event_timeliness_backfill
 from quayfacts.plans.merges import resolved_sessions_merge
-from quayfacts.plans.rebuild import fact_tables_rebuild
-from tests.support.exports import OddRows, event, session, write_exports
-from tests.support.results import assert_matches_definition, data_files, tuples_of
+from quayfacts.plans.rebuild import fact_tables_rebuild, fact_tables_update
+from quayfacts.sinks import FACT_SOURCES, Editions
+from tests.support.exports import OddRows, deliver, event, session, write_exports
+from tests.support.results import assert_matches_definition, data_files, tuples_of, unreadable_rows
 
 MERGES = (
     "search_engine_facts_merge",
@@ -57,6 +63,40 @@ def test_a_corrected_session_leaves_its_old_month_and_other_months_keep_their_fi
     assert data_files(output / "table/session_month=2024-06-01") == june
 
 
+@pytest.mark.parametrize("name", ["session_upsert", "resolved_sessions_merge"])
+def test_a_session_merge_opens_only_the_months_that_it_touches(spark, tmp_path, name):
+    snapshot, output = [session(1, 0), session(2, MONTH), session(3, 0)], tmp_path / "out"
+    JOBS[name](spark, write_exports(tmp_path / "a", scraping_sessions=snapshot), str(output))
+    later = write_exports(tmp_path / "b", scraping_sessions=snapshot, session_updates=[session(2, 2 * MONTH)])
+    with unreadable_rows(output / "table/session_month=2024-06-01"):
+        result = JOBS[name](spark, later, str(output))
+    assert_matches_definition(result, later, name)
+
+
+def test_an_update_publishes_all_tables_at_once_with_what_changed(spark, odd_exports, stops, tmp_path):
+    def published(output: Path) -> Path:
+        return Path(Editions(Location(spark, str(output))).published().path)
+
+    def rows_in(folder: Path) -> Counter:
+        return Counter(tuples_of(spark.read.parquet(str(folder))))
+
+    report = tuples_of(fact_tables_update(spark, odd_exports, str(tmp_path / "unbroken")))
+    output = tmp_path / "stopped"
+    new = output / "editions" / published(tmp_path / "unbroken").name
+    with stops.before_writing(new / "events_facts"):
+        fact_tables_update(spark, odd_exports, str(output))
+    old = published(output)
+    assert old != new and {folder.name for folder in old.iterdir()} == set(FACT_SOURCES)
+
+    assert tuples_of(fact_tables_update(spark, odd_exports, str(output))) == report
+    files = data_files(output)
+    assert tuples_of(fact_tables_update(spark, odd_exports, str(output))) == report
+    assert (published(output), data_files(output)) == (new, files)
+    for name in FACT_SOURCES:
+        before, after, changes = rows_in(old / name), rows_in(new / name), new / "changes" / name
+        assert (rows_in(changes / "added"), rows_in(changes / "removed")) == (after - before, before - after)
+
+
 def test_a_rebuild_keeps_finished_tables_and_redoes_a_half_written_one(spark, odd_exports, stops, tmp_path):
     with stops.before_writing(tmp_path / "event_timeliness/_finished.json"):
         fact_tables_rebuild(spark, odd_exports, str(tmp_path))
@@ -101,3 +141,19 @@ def test_rebuilding_a_month_that_has_lost_its_events_empties_it(spark, tmp_path)
     june_only = write_exports(tmp_path / "b", container_events=[event(1, 0)])
     report = event_timeliness_backfill(spark, june_only, output, rebuild=True)
     assert tuples_of(report, "event_month", "event_count") == [(date(2024, 6, 1), 1)]
+
+
+def test_a_backfill_warns_of_months_that_it_finished_from_other_exports(spark, tmp_path):
+    source, output = write_exports(tmp_path / "in", container_events=[event(1, 0)]), str(tmp_path / "out")
+    heard = BufferingHandler(capacity=10_000)
+    logging.getLogger("quayfacts").addHandler(heard)
+
+    def warnings_of_a_run() -> list[str]:
+        event_timeliness_backfill(spark, source, output)
+        return [record.getMessage() for record in heard.buffer if output in record.getMessage()]
+
+    assert warnings_of_a_run() == warnings_of_a_run() == []
+    deliver(tmp_path / "in", container_events=[event(2, 5)])
+    (warning,) = warnings_of_a_run()
+    logging.getLogger("quayfacts").removeHandler(heard)
+    assert "2024-06-01" in warning
