@@ -7,6 +7,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from quayfacts.plans import (
+    archive,
     backfill,
     entity_reports,
     event_reports,
@@ -29,6 +30,7 @@ _JOB_MODULES = (
     rebuild,
     merges,
     backfill,
+    archive,
     quality,
     steps,
     event_reports,

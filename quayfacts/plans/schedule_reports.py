@@ -1,8 +1,10 @@
-"""Jobs that report on refresh schedules. The rules are in ``quayfacts.reports.schedules``."""
+"""Jobs that report on refresh schedules. The rules are in ``quayfacts.reports``."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayfacts.reports import schedules
+from quayfacts.reports import schedules, service_levels
 from quayfacts.snapshot import Snapshot
 
 
@@ -91,3 +93,25 @@ def time_to_first_success(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     snapshot = Snapshot(spark, source_dir)
     return schedules.first_success_survival(snapshot.unified, snapshot.resolved)
+
+
+def fresh_time_share_daily(
+    spark: SparkSession, source_dir: str, fresh_for: timedelta = timedelta(hours=24)
+) -> DataFrame:
+    """The service level per target and day: the share of tracked container time with a fresh success.
+
+    A container is tracked while any schedule covers it, and fresh for ``fresh_for`` after each successful
+    scrape. One that was never fresh while tracked on a day counts as stale.
+    """
+    snapshot = Snapshot(spark, source_dir)
+    return service_levels.fresh_time(snapshot.unified, snapshot.resolved, fresh_for, snapshot.resolved_sample)
+
+
+def refresh_backlog_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many refreshes were pending and overdue at each day's last export, and how that changed.
+
+    One row per export day and kind of schedule. The newly overdue and the cleared refreshes show whether
+    a steady backlog is turning over or standing still.
+    """
+    snapshot = Snapshot(spark, source_dir)
+    return service_levels.backlog_per_export_day(snapshot.schedules, snapshot.schedule_updates)

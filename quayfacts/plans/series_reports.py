@@ -1,10 +1,11 @@
-"""Jobs that report on repeated lookups. The rules are in ``quayfacts.reports.series``."""
+"""Jobs that report on repeated lookups. The rules are in ``quayfacts.reports``."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayfacts.reports import series
+from quayfacts.reports import savings, series
 from quayfacts.snapshot import Snapshot
 
 
@@ -64,3 +65,25 @@ def stuck_sessions(
     began. Its successor is the next finished session of the same entity, target and context.
     """
     return series.stuck(Snapshot(spark, source_dir).sessions, stuck_after)
+
+
+def shipment_scrape_savings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members of one shipment that were scraped one by one, where a scrape of the shipment would have done.
+
+    One row per shipment, target, context and clock hour with runs of at least two members. A shared
+    container counts for each of its shipments, so the savings of different shipments can overlap.
+    """
+    snapshot = Snapshot(spark, source_dir)
+    return savings.member_scrapes(snapshot.sessions, snapshot.bridge)
+
+
+def scrape_throttle_replay(
+    spark: SparkSession, source_dir: str, pause_hours: Sequence[int] = (1, 6, 24)
+) -> DataFrame:
+    """Replay the history with a forced pause after each success, to weigh scrapes saved against news lost.
+
+    One row per pause, target and context, with the sessions that would have been skipped, and the events
+    that would then have been found later or never.
+    """
+    snapshot = Snapshot(spark, source_dir)
+    return savings.throttle_replay(snapshot.sessions, snapshot.timeliness, pause_hours)

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from quayfacts.operators import measures
 from quayfacts.operators.asof import look_back
+from quayfacts.operators.chains import reachable
 from quayfacts.operators.components import component_roots
 from quayfacts.operators.copies import with_weights
 from quayfacts.operators.distribution import describe_values
-from quayfacts.operators.hot_keys import HOT_KEY, SLICE, find_hot_keys
+from quayfacts.operators.hot_keys import HOT_KEY, SLICE, find_hot_keys, sample_of
+from quayfacts.operators.key_ranges import near_values
 from quayfacts.operators.range_min import range_min
 from quayfacts.operators.ranking import top_rows
 from quayfacts.operators.spans import PARTNER_BLOCK, overlapping_pairs
@@ -38,7 +40,7 @@ def test_every_measure_agrees_with_a_loop_over_the_rows(spark, sliced_spark, cut
     repeated = frame(sliced_spark if cut else spark, rows + rows[::7], "key", "place", "value")
     timeline = Timeline.of(repeated, ["key"], ["place"])
     assert timeline.is_sliced == cut
-    scanned = timeline.distinct().scan(
+    scanned = timeline.scan(
         rows_before=measures.count_before(),
         running_sum=measures.sum_before("value"),
         running_max=measures.max_before("value"),
@@ -75,17 +77,23 @@ def test_a_key_with_a_third_of_the_rows_is_cut_into_small_slices_and_the_others_
     session = spark.newSession()
     session.conf.set(HOT_KEY_MAX_ROWS.name, "60000")
     rows = session.range(900_000).selectExpr("if(id < 300000, -1, id DIV 10) AS key", "id")
-    sliced = find_hot_keys(rows, ["key"], ["id"]).assign_slices(rows).where(F.isnotnull(HOT_KEY))
+    sliced = find_hot_keys(sample_of(rows), ["key"], ["id"]).assign_slices(rows).where(F.isnotnull(HOT_KEY))
     sizes = tuples_of(sliced.groupBy("key", SLICE).count(), "key", "count")
     assert {key for key, _ in sizes} == {-1}
     assert sum(size for _, size in sizes) == 300_000
     assert max(size for _, size in sizes) < 60_000
 
 
-def test_a_pile_of_copies_is_combined_before_the_shuffle(sliced_spark):
-    rows = frame(sliced_spark, [(1, 5)] * 200 + [(1, 4), (1, 6)], "key", "place")
+@pytest.mark.parametrize("cut", [False, True])
+def test_a_timeline_keeps_the_same_copies_whether_or_not_they_pile_up(spark, sliced_spark, cut):
+    places = [None, 4, 4, 4, *[5] * 200, 6]
+    rows = frame(sliced_spark if cut else spark, [(1, place) for place in places], "key", "place")
     timeline = Timeline.of(rows, ["key"], ["place"], copies=2)
-    assert tuples_of(timeline.rows, "place") == [(4,), (5,), (5,), (6,)]
+    kept = [None, 4, 4, 5, 5, 6]
+    assert timeline.is_sliced == cut
+    assert tuples_of(timeline.rows, "place") == [(place,) for place in kept]
+    counted = timeline.scan(earlier=measures.count_before()).rows
+    assert tuples_of(counted, "earlier", "place") == list(enumerate(kept))
 
 
 @pytest.mark.parametrize("cut", [False, True])
@@ -162,3 +170,20 @@ def test_components_follow_long_chains_stars_and_cycles(spark):
         **dict.fromkeys([*range(101, 150), 500], 100),
         **dict.fromkeys([2, 3], 1),
     }
+
+
+def test_chains_are_followed_to_their_end_from_their_starts_only(spark):
+    steps = [("long", node, node + 3) for node in range(100)] + [("short", 1, 2), ("short", 0, 2)]
+    starts = frame(spark, [("long", 1), ("short", 1), ("alone", 5)], "key", "node")
+    reached = reachable(starts, frame(spark, steps, "key", "node", "next"), ["key"])
+    long_chain = [("long", node) for node in range(1, 103, 3)]
+    assert tuples_of(reached) == [("alone", 5), *long_chain, ("short", 1), ("short", 2)]
+
+
+@pytest.mark.parametrize("values", [[], [None], [7], [-(2**63), None, 5, 6, 2**62 + 1, 2**63 - 1]])
+def test_the_ranges_near_some_values_hold_them_all_and_nothing_far_off(spark, values):
+    def table(values):
+        return spark.createDataFrame(pa.table({"id": pa.array(values, pa.int64())}))
+
+    found = table([*values, 10**9, -(10**18)]).where(near_values(table(values), "id"))
+    assert Counter(id for (id,) in tuples_of(found)) == Counter(values)

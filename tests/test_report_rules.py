@@ -1,11 +1,17 @@
 """The rules of some reports, on rows whose results were worked out by hand."""
 
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 
+import pytest
+
+from quayfacts.catalog import JOBS
 from quayfacts.plans import quality, target_reports
-from tests.support.exports import EXPORTED, MICROSECOND, at, event, session, write_exports
+from tests.support.exports import EXPORTED, MICROSECOND, at, event, members, schedule, session, write_exports
 from tests.support.results import tuples_of
 
+HOUR, DAY = 60, 24 * 60
+OF_SHIPMENT = {"transaction_id": None, "shipment_id": 1}
+
 
 def test_an_event_is_a_repeat_only_if_its_whole_payload_is_the_same(spark, tmp_path):
     long_text = "x" * 70_000
@@ -59,3 +65,219 @@ def test_a_window_overlaps_an_outage_from_its_first_instant_but_not_at_its_end(s
     assert tuples_of(target_reports.outage_delayed_events(spark, source)) == [
         ("terminal", 1, at(60), at(120), 2, 90 * 60)
     ]
+
+
+def test_session_stats_count_ids_once_and_keep_nulls_and_spellings_apart(spark, tmp_path):
+    rows = [
+        session(1, 0, "FAILED"),
+        *[session(2, 5, shipping_line_id=9, shipment_id=9)] * 2,
+        session(3, 9, "completed"),
+        session(4, 1, None, context="gate"),
+        session(5, 2, context=None, terminal_id=None, transaction_id=None),
+        session(6, 3, terminal_id=None, shipping_line_id=1, **OF_SHIPMENT),
+    ]
+    source = write_exports(tmp_path, scraping_sessions=rows, shipment_transactions=members(1, 1, 2))
+    assert tuples_of(JOBS["session_stats"](spark, source)) == [
+        (None, "shipment", None, "shipping_line", None, 1, 1, at(2), at(2), at(2), at(2)),
+        (1, "shipment", 1, "shipping_line", "GATE", 1, 1, at(3), at(3), at(3), at(3)),
+        (1, "transaction", 1, "terminal", "GATE", 3, 1, at(0), at(5), at(9), at(5)),
+        (1, "transaction", 1, "terminal", "gate", 1, 0, at(1), None, at(1), None),
+    ]
+
+
+def test_the_earliest_of_equally_long_blind_spots_wins_and_a_microsecond_breaks_the_tie(spark, tmp_path):
+    source = write_exports(
+        tmp_path,
+        scraping_sessions=[session(1, 0), *[session(2, 30)] * 2, session(3, 45, "NO_DATA_FOUND"), session(4, 60)],
+        transaction_schedules=[
+            schedule(1, 0, terminated_at=at(60)),
+            schedule(2, 0, terminated_at=at(90) + MICROSECOND),
+            schedule(3, 31, terminated_at=at(59)),
+            schedule(4, 30, terminated_at=at(30)),
+            schedule(5, 30, terminated_at=at(29)),
+        ],
+        shipment_schedules=[schedule(1, 0, _export_timestamp=at(10))],
+    )
+    assert tuples_of(JOBS["schedule_blind_spots"](spark, source)) == [
+        ("shipment", 1, None, 0, at(0), at(10), 600),
+        ("transaction", 1, 1, 3, at(0), at(30), 1800),
+        ("transaction", 2, 1, 3, at(60), at(90) + MICROSECOND, 1800),
+        ("transaction", 3, 1, 0, at(31), at(59), 1680),
+        ("transaction", 4, 1, 1, at(30), at(30), 0),
+    ]
+
+
+def test_a_session_is_unscheduled_only_if_no_span_of_any_member_includes_it(spark, tmp_path):
+    rows = [session(id, minutes) for id, minutes in enumerate((9, 10, 20, 21, 41))] * 2
+    rows += [session(5, 15, context=None), session(6, 15, terminal_id=2), session(7, 15, context="Gate")]
+    rows += [session(8, 55, **OF_SHIPMENT), session(9, 45, **OF_SHIPMENT), session(10, 15, transaction_id=None)]
+    spans = [(1, 10, 20), (1, 30, 40), (2, 50, 60)]
+    source = write_exports(
+        tmp_path,
+        scraping_sessions=rows,
+        shipment_transactions=members(1, 1, 2),
+        transaction_schedules=[schedule(a, a, terminated_at=at(b), transaction_id=id) for id, a, b in spans],
+    )
+    assert dict(tuples_of(JOBS["unscheduled_sessions"](spark, source), "session_id", "reason")) == {
+        0: "early",
+        3: "between",
+        4: "late",
+        5: "no_schedule",
+        6: "no_schedule",
+        9: "between",
+        10: "no_schedule",
+    }
+
+
+def test_waiting_for_a_first_success_is_censored_at_the_end_and_counts_a_shipment_once(spark, tmp_path):
+    source = write_exports(
+        tmp_path,
+        scraping_sessions=[session(1, -5), session(2, 2 * HOUR), session(3, 5 * HOUR, transaction_id=2)],
+        shipment_transactions=members(1, 1, 2),
+        shipment_schedules=[schedule(1, 0)],
+        transaction_schedules=[
+            schedule(1, 1, terminated_at=at(2 * HOUR)),
+            schedule(2, 0, terminated_at=at(2 * HOUR) - MICROSECOND),
+            schedule(3, 0, transaction_id=3, _export_timestamp=at(7 * HOUR)),
+            schedule(4, 0, target_type=None),
+            schedule(5, 9, terminated_at=at(8)),
+        ],
+    )
+    assert tuples_of(JOBS["time_to_first_success"](spark, source)) == [
+        ("GATE", 1, 4, 1, 1, 0.75),
+        ("GATE", 2, 2, 1, 0, 0.375),
+        ("GATE", 7, 1, 0, 1, 0.375),
+    ]
+
+
+def test_the_sliding_hour_includes_ties_at_its_end_but_not_its_start_and_crosses_midnight(spark, tmp_path):
+    rows = [session(id, minutes, None) for id, minutes in enumerate((-70, -10, 20, 20, 50, 300))] * 2
+    rows += [session(10, 20, terminal_id=None, shipping_line_id=1), session(11, 20, terminal_id=None)]
+    assert tuples_of(JOBS["target_peak_load"](spark, write_exports(tmp_path, scraping_sessions=rows))) == [
+        ("shipping_line", 1, date(2024, 6, 1), 1, 1, at(20)),
+        ("terminal", 1, date(2024, 5, 31), 2, 1, at(-70)),
+        ("terminal", 1, date(2024, 6, 1), 4, 3, at(20)),
+    ]
+
+
+def test_effort_runs_from_just_after_the_prior_event_and_simultaneous_events_share_it(spark, tmp_path):
+    outcomes = [(0, "FAILED"), (10, "COMPLETED"), (11, "ABORTED"), (12, None), (20, "NO_DATA_FOUND"), (21, "FAILED")]
+    rows = [session(id, *outcome) for id, outcome in enumerate(outcomes)] * 2 + [session(9, 15, context="gate")]
+    events = [event(1, 10), event(2, 20), event(3, 20), event(4, 15, terminal_id=2), event(5, 15, source="manual")]
+    source = write_exports(tmp_path, scraping_sessions=rows, container_events=events)
+    assert tuples_of(JOBS["event_scrape_effort"](spark, source)) == [
+        (1, None, 2, 1, 0, 1),
+        (2, at(10), 3, 0, 1, 1),
+        (3, at(10), 3, 0, 1, 1),
+        (4, None, 0, 0, 0, 0),
+    ]
+
+
+def test_a_streak_passes_over_undecided_sessions_and_ids_order_those_of_one_time(spark, tmp_path):
+    rows = [
+        *[session(1, 0, "FAILED", created_at=at(0) + MICROSECOND)] * 2,
+        session(2, 1, "IN_PROGRESS"),
+        session(3, 2, "ABORTED"),
+        session(4, 2, "NO_DATA_FOUND"),
+        session(5, 2, "FAILED"),
+        session(6, 3, "completed"),
+        session(7, 4, "FAILED", context=None),
+    ]
+    series = ("transaction", 1, "terminal", 1, "GATE")
+    assert tuples_of(JOBS["failure_recovery"](spark, write_exports(tmp_path, scraping_sessions=rows))) == [
+        (*series, 1, at(0) + MICROSECOND, 2, 4, 119),
+        (*series, 5, at(2), 1, None, None),
+    ]
+
+
+def test_another_kinds_state_can_give_existing_readers_a_negative_delay_cut_toward_zero(spark, tmp_path):
+    source = write_exports(
+        tmp_path,
+        scraping_sessions=[session(1, 10)],
+        transaction_schedules=[schedule(7, 0, next_refresh_at=at(9))],
+        shipment_schedules=[schedule(7, 0, next_refresh_at=at(11.01), _export_timestamp=at(11))],
+    )
+    facts = JOBS["search_engine_facts_compat"](spark, source)
+    assert tuples_of(facts, "transaction_id", "next_refresh_at", "delay") == [
+        (None, at(9), (EXPORTED - at(9)).total_seconds()),
+        (None, at(11.01), None),
+        (1, at(9), 60),
+        (1, at(11.01), -60),
+    ]
+
+
+@pytest.mark.parametrize("cut", [False, True])
+def test_only_a_kept_success_starts_a_pause_and_its_end_is_free_again(spark, sliced_spark, tmp_path, cut):
+    rows = [session(id, 20 * id) for id in range(50)] + [session(-1, 0, "FAILED"), session(99, 0, None)]
+    events = [event(1, 0), event(2, 25), event(3, 25), event(4, 49 * 20)]
+    source = write_exports(tmp_path, scraping_sessions=rows * 2, container_events=events)
+    replayed = JOBS["scrape_throttle_replay"](sliced_spark if cut else spark, source, [1, 24])
+    assert tuples_of(replayed) == [
+        (1, "terminal", 1, "GATE", 52, 34, 4, 2, 1, 2 * 40 * 60),
+        (24, "terminal", 1, "GATE", 52, 50, 4, 0, 3, 0),
+    ]
+
+
+def test_members_scraped_in_one_clock_hour_save_all_but_one_scrape_or_all(spark, tmp_path):
+    scrapes = [(0, 1), (5, 1), (59, 2), (60, 1), (61, 2), (120, 1), (121, 1)]
+    rows = [session(id, minutes, transaction_id=container) for id, (minutes, container) in enumerate(scrapes)] * 2
+    rows += [session(10, 70, **OF_SHIPMENT), session(11, 122, "FAILED", transaction_id=2)]
+    source = write_exports(tmp_path, scraping_sessions=rows, shipment_transactions=members(1, 1, 2, 2, 3))
+    assert tuples_of(JOBS["shipment_scrape_savings"](spark, source)) == [
+        (1, "terminal", 1, "GATE", at(0), 3, 2, 3, 0, 2),
+        (1, "terminal", 1, "GATE", at(60), 3, 2, 2, 1, 2),
+    ]
+
+
+def test_tracked_time_counts_once_and_freshness_may_begin_before_it(spark, tmp_path):
+    source = write_exports(
+        tmp_path,
+        scraping_sessions=[session(1, -18 * HOUR, context="gate"), session(2, 30 * HOUR, "NO_DATA_FOUND")],
+        transaction_schedules=[
+            schedule(1, 0, terminated_at=at(30 * HOUR)),
+            schedule(2, 12 * HOUR, _export_timestamp=at(2 * DAY)),
+            schedule(3, 0, terminated_at=at(6 * HOUR), transaction_id=2),
+            schedule(4, 5 * DAY, terminated_at=at(4 * DAY)),
+        ],
+    )
+    assert tuples_of(JOBS["fresh_time_share_daily"](spark, source)) == [
+        ("GATE", 1, date(2024, 6, 1), 2, 1, 30.0, 6.0, 0.2),
+        ("GATE", 1, date(2024, 6, 2), 1, 1, 24.0, 0.0, 0.0),
+    ]
+
+
+def test_a_refresh_falls_overdue_without_being_exported_again_and_is_cleared_by_an_export(spark, tmp_path):
+    def state(id: int, exported: int, due: int, **columns) -> dict:
+        return schedule(id, 0, _export_timestamp=at(exported), next_refresh_at=at(due), **columns)
+
+    source = write_exports(
+        tmp_path,
+        transaction_schedules=[state(1, 5, due=10), state(2, 10, due=DAY), state(3, 10, due=0, status=None)],
+        transaction_schedule_updates=[state(1, 2 * DAY, due=10, last_refresh_at=at(10))] * 2,
+    )
+    assert tuples_of(JOBS["refresh_backlog_daily"](spark, source)) == [
+        (date(2024, 6, 1), "transaction", at(10), 3, 2, 1, 1, 1, 0, 0.0, 0),
+        (date(2024, 6, 3), "transaction", at(2 * DAY), 3, 1, 1, 1, 1, 1, 86_400.0, 86_400),
+    ]
+
+
+def test_an_old_session_is_archived_unless_a_live_event_or_schedule_rests_on_it(spark, tmp_path):
+    cutoff, long_ago = datetime(2024, 1, 15), -200 * DAY
+    statuses = ["COMPLETED"] * 3 + ["NO_DATA_FOUND"] * 3
+    rows = [session(id, long_ago + id, status) for id, status in enumerate(statuses)]
+    rows += [session(id, long_ago, "FAILED", transaction_id=id) for id in (6, 7)]
+    source = write_exports(
+        tmp_path,
+        scraping_sessions=[*rows, session(8, 0, "FAILED", created_at=cutoff)],
+        container_events=[event(1, 0, created_at=cutoff), event(2, long_ago)],
+        transaction_schedules=[
+            schedule(1, 0, transaction_id=6, terminated_at=cutoff),
+            schedule(2, 0, transaction_id=7, terminated_at=cutoff - MICROSECOND),
+        ],
+    )
+    assert dict(tuples_of(JOBS["session_archive"](spark, source), "session_id", "placement")) == {
+        **dict.fromkeys([0, 3, 7], "archived"),
+        **dict.fromkeys([1, 2, 4, 5], "kept_for_event"),
+        6: "kept_for_schedule",
+        8: "recent",
+    }

@@ -1,19 +1,26 @@
 """What is written where, and what survives a stop."""
 
+from inspect import signature
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
+from quayfacts.catalog import JOBS
+from quayfacts.facts.events import latest_run_facts
+from quayfacts.facts.sessions import resolve
 from quayfacts.files import Location, TemporaryFolder
 from quayfacts.plans import fact_tables, quality
 from quayfacts.scratch import materialize, scratch_scope, shared_folder
 from quayfacts.sinks import MonthlyTable, pin_settings
-from tests.support.exports import at, session, write_exports
-from tests.support.results import data_files, tuples_of
+from quayfacts.snapshot import Snapshot
+from quayfacts.vocabulary import DEFAULT_AS_OF
+from tests.support.exports import arrow_table, at, deliver, event, session, write_exports
+from tests.support.results import assert_matches_definition, data_files, tuples_of
 
 MONTH = 31 * 24 * 60
 
@@ -53,6 +60,51 @@ def test_every_session_is_either_clean_or_quarantined(spark, odd_exports, tmp_pa
     assert tuples_of(clean.union(quarantined.drop("broken_rules"))) == tuples_of(exported)
 
 
+@pytest.mark.parametrize("kind", ["transaction", "shipment"])
+def test_every_schedule_is_written_unchanged_as_clean_or_quarantined(spark, odd_exports, tmp_path, kind):
+    quality.schedule_quarantine(spark, odd_exports, str(tmp_path))
+    clean, quarantined = (spark.read.parquet(str(tmp_path / name)) for name in ("clean", "quarantine"))
+    written = clean.union(quarantined.drop("broken_rules")).where(f"schedule_kind = '{kind}'")
+    exported = spark.read.parquet(f"{odd_exports}/{kind}_schedules.parquet")
+    assert tuples_of(written, *exported.columns) == tuples_of(exported)
+
+
+def test_the_archive_loses_no_row_and_the_retained_ones_give_the_same_recent_facts(spark, data_dir, tmp_path):
+    source = data_dir / "sf0.001"
+    JOBS["session_archive"](spark, str(source), str(tmp_path))
+    archived, retained = (spark.read.parquet(str(tmp_path / name)) for name in ("archived", "retained"))
+    snapshot = Snapshot(spark, str(source))
+    assert not archived.isEmpty()
+    assert tuples_of(archived.union(retained)) == tuples_of(snapshot.sessions)
+    facts = latest_run_facts(snapshot.events, resolve(retained, snapshot.bridge), DEFAULT_AS_OF)
+    assert_matches_definition(facts, str(source), "events_facts")
+
+
+@pytest.mark.parametrize(
+    "job, tables",
+    [
+        ("fact_tables_rebuild", "event*"),
+        ("event_timeliness_backfill", "event_month=*"),
+        ("event_timeliness_restatement", "table"),
+        ("stream_event_timeliness", "table"),
+        ("fact_tables_update", "editions/*/event*"),
+    ],
+)
+def test_stored_event_tables_can_keep_further_event_columns(spark, tmp_path, job, tables):
+    source = write_exports(tmp_path / "in", scraping_sessions=[session(1, 0)], session_updates=[session(3, 7)])
+    deliver(tmp_path / "in", scraping_sessions=[session(2, 5)])
+    tags = pa.array([[("gate", "north")]], pa.map_(pa.string(), pa.string()))
+    wider = arrow_table("container_events", [event(1, 10)]).append_column("scope", pa.array(["yard"]))
+    pq.write_table(wider.append_column("tags", tags), tmp_path / "in/container_events.parquet/part-0.parquet")
+    options = {"all_event_columns": True, "files_per_batch": 1}
+    accepted = {name: options[name] for name in options.keys() & signature(JOBS[job]).parameters}
+    JOBS[job](spark, source, str(tmp_path / "out"), **accepted)
+    rows = [row for table in (tmp_path / "out").glob(tables) for row in spark.read.parquet(str(table)).collect()]
+    assert rows
+    assert all((row.scope, row.tags) == ("yard", {"gate": "north"}) and row.previous_session_id for row in rows)
+    assert not any("data" in row for row in rows)
+
+
 def test_a_merge_moves_rows_empties_months_and_leaves_other_files_alone(spark, tmp_path):
     table = open_table(spark, tmp_path)
     table.merge(rows(spark, {1: 0, None: 1, 3: 2}))
