@@ -80,7 +80,8 @@ def index_keys(lines: pa.Array, max_edits: int, min_chars: int) -> pa.Array:
         substrings = hashes.of(line_starts + starts.clip(0, lengths), line_starts + (starts + size).clip(0, lengths))
         return substrings + mix(index * (max_edits + 1) + segment)
 
-    index, shorter_index = lengths // LENGTHS_PER_INDEX, np.maximum(lengths - max_edits, min_chars) // LENGTHS_PER_INDEX
+    index = lengths // LENGTHS_PER_INDEX
+    shorter_index = np.maximum(lengths - max_edits, min_chars) // LENGTHS_PER_INDEX
     needed = np.hstack([lengths >= min_chars, shorter_index < index]).repeat(len(segment), axis=1)
     keys = np.hstack([keys_in(index), keys_in(shorter_index)])
     return lists_of(keys[needed].view(np.int64), needed.sum(axis=1))

@@ -37,14 +37,15 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     """
     text = whole_text()
     words = F.when(text.rlike(r"[\p{L}\p{N}]"), words_of(text)).otherwise(F.array(text))
-    terms = docs.select("doc_id", F.xxhash64(text).alias("mark"), F.sort_array(F.transform(words, _term)).alias("terms"))
+    # Sorted, the occurrences of a term are neighbours. The first one votes, and looks ahead for its count.
+    terms = F.sort_array(F.transform(words, _term))
     doublings = (f"int(get(terms, position + {2**n - 1}) <=> term)" for n in range(1, _MAX_DOUBLINGS + 1))
+    weight = f"(term & {_MAX_LENGTH}) * (1 + {' + '.join(doublings)})"
     votes = (
-        terms.select("*", F.posexplode_outer("terms").alias("position", "term"))
+        docs.select("doc_id", F.xxhash64(text).alias("mark"), terms.alias("terms"))
+        .select("*", F.posexplode_outer("terms").alias("position", "term"))
         .where("get(terms, position - 1) IS DISTINCT FROM term")
-        .selectExpr(
-            "doc_id", "mark", "xxhash64(term) AS bits", f"(term & {_MAX_LENGTH}) * (1 + {' + '.join(doublings)}) AS weight"
-        )
+        .selectExpr("doc_id", "mark", "xxhash64(term) AS bits", f"{weight} AS weight")
     )
     lanes = [F.expr(f"sum((bits >> {i} & {_BOTH_LANES}) * weight) AS ayes_{i}") for i in range(_LANE_BITS)]
     ayes = (f"(ayes_{bit % _LANE_BITS} >> {bit - bit % _LANE_BITS} & {2**_LANE_BITS - 1})" for bit in range(BITS))
@@ -75,7 +76,8 @@ def near_pairs(prints: DataFrame, radius: int = 3, blocks: int = 6, block_rows:
         .dropna()
         .distinct()
         .selectExpr("fingerprint", f"posexplode(array({keys})) AS (table, key)")
-        .selectExpr("fingerprint", "table", "xxhash64(table, key) AS key", "true AS probes", "true AS indexed", "1 AS weight")
+        .selectExpr("fingerprint", "table", "xxhash64(table, key) AS key")
+        .selectExpr("*", "true AS probes", "true AS indexed", "1 AS weight")
     )
     tiles = materialize(tiled(entries, "key", block_rows))
     low = tiles.where("probes").selectExpr("table", "key", "tile", "fingerprint AS low")
@@ -111,9 +113,8 @@ def near_groups(prints: DataFrame, radius: int = 3, blocks: int = 6, block_rows:
         rooted = materialize(
             classes.join(component_roots(pairs).toDF("fingerprint", "root"), "fingerprint", "left")
             .join(neighbours, "fingerprint", "left")
-            .selectExpr(
-                "fingerprint", "first", "coalesce(root, fingerprint) AS root", "copies - 1 + coalesce(neighbours, 0) AS n_near"
-            ),
+            .withColumn("root", F.coalesce("root", "fingerprint"))
+            .withColumn("n_near", F.expr("copies - 1 + coalesce(neighbours, 0)")),
             lasting=True,
         )
     named = join_groups(rooted, rooted.groupBy("root").agg(F.min("first").alias("group_id")), ["root"])

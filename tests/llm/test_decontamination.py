@@ -53,7 +53,8 @@ def test_overlaps_match_brute_force_on_odd_rows(sliced_spark, max_broadcast_seed
     def leak():
         passage = chance.choice(passages)[chance.choice([0, 0, 1, 3]) :]
         altered = ["other" if chance.random() < 0.13 else word for word in passage]
-        return f"{prose(chance, chance.choice([0, 9]))} {', '.join(altered).upper()}\n{prose(chance, chance.choice([0, 9]))}"
+        before, after = (prose(chance, chance.choice([0, 9])) for _ in range(2))
+        return f"{before} {', '.join(altered).upper()}\n{after}"
 
     whole = " ".join(passages[7])
     rows = [*enumerate(leak() for _ in range(400)), *odd_documents(1000)]
@@ -74,7 +75,8 @@ def test_two_substitutions_are_caught_and_three_are_not(spark):
 
 
 def test_an_empty_benchmark_contaminates_nothing(spark):
-    assert drop_contaminated(documents(spark, odd_documents(0)), benchmark_of(spark, [])).count() == len(odd_documents(0))
+    rows = odd_documents(0)
+    assert tuples_of(drop_contaminated(documents(spark, rows), benchmark_of(spark, []))) == rows
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():

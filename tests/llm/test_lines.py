@@ -67,7 +67,8 @@ def test_removals_match_brute_force_on_odd_rows(sliced_spark, edits, min_chars,
     texts += ["-" * 60, "-" * 62, "-" * 65, "same\r\n\nsame\n\n", long, f"!{long}?"]
     rows = [*enumerate(texts, -3), *odd_documents(1000), *odd_documents(2000)]
     result = lines.remove_repeated_lines(with_clashes(documents(sliced_spark, rows)), edits, min_chars, block_lines)
-    assert tuples_of(result, "doc_id", "text", "exact_repeats", "near_repeats") == list(brute_force(rows, edits, min_chars))
+    found = tuples_of(result, "doc_id", "text", "exact_repeats", "near_repeats")
+    assert found == list(brute_force(rows, edits, min_chars))
 
 
 def test_blank_documents_go_and_null_ids_come_last(spark):

@@ -25,9 +25,12 @@ def brute_force(rows, width, percent=80):
     for doc_id, text in rows:
         parts = (text or "").encode().lower().split()
         sets[doc_id] = {tuple(parts[i : i + width]) for i in range(max(len(parts) - width + 1, bool(parts)))}
-    pairs = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2))
-    links = [(a, b) for a, b, common in pairs if common and 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common)]
-    first = smallest_connected(sets, links)
+
+    def linked(first, second):
+        common = len(first & second)
+        return common and 100 * common >= percent * (len(first) + len(second) - common)
+
+    first = smallest_connected(sets, [(a, b) for a, b in combinations(sets, 2) if linked(sets[a], sets[b])])
     return sorted((doc_id, len(sets[doc_id]), first[doc_id], first[doc_id] == doc_id) for doc_id in sets)
 
 
@@ -42,7 +45,8 @@ def test_groups_match_all_pairs_around_the_threshold(sliced_spark, width, block_
     chance.shuffle(texts)
     rows = [*enumerate(texts, -5), *odd_documents(1000)]
     docs = with_clashes(documents(sliced_spark, rows))
-    assert tuples_of(minhash.near_duplicate_groups(docs, width, block_shingles=block_shingles)) == brute_force(rows, width)
+    groups = minhash.near_duplicate_groups(docs, width, block_shingles=block_shingles)
+    assert tuples_of(groups) == brute_force(rows, width)
 
 
 def test_the_threshold_itself_links(spark):

@@ -65,7 +65,8 @@ def test_other_kinds_of_tokenizer_are_refused():
 def test_sequences_hold_every_id_of_odd_rows_once(spark):
     chance = random.Random(0)
     rows = [*enumerate(prose(chance, chance.randint(0, 30)) for _ in range(300)), *odd_documents(1000)]
-    rows += [(None, "no id"), (3, "twice"), (3, "twice"), (2000, prose(chance, 30_000)), (2001, " a" * 63), (2002, " a" * 64)]
+    rows += [(None, "no id"), (3, "twice"), (3, "twice"), (2000, prose(chance, 30_000))]
+    rows += [(2001, " a" * 63), (2002, " a" * 64)]
     pieces = packing.token_pieces(with_clashes(documents(spark, rows)), TOKENIZER, 64, 0)
     packed = packing.pack(pieces, 64, groups=3)
     assert Counter(tuples_of(packed, "doc_id", "start", "doc_tokens", "ids")) == Counter(plain_pieces(rows, 64))

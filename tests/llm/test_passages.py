@@ -66,7 +66,8 @@ def test_spans_match_brute_force_on_odd_rows(sliced_spark, window, bucket_bytes)
 
 def test_a_repeat_needs_the_full_length(spark):
     shared = prose(random.Random(1), 100, "abcdefgh")
-    rows = [(1, f"<{shared[:200]}>"), (2, f"[{shared[:200]}]"), (3, f"<{shared[250:449]}>"), (4, f"[{shared[250:449]}]")]
+    enough, too_short = shared[:200], shared[250:449]
+    rows = [(1, f"<{enough}>"), (2, f"[{enough}]"), (3, f"<{too_short}>"), (4, f"[{too_short}]")]
     kept = tuples_of(remove_repeated_passages(documents(spark, rows)), "doc_id", "kept")
     assert kept == [(1, b"<>"), (2, b"[]"), (3, rows[2][1].encode()), (4, rows[3][1].encode())]
 

@@ -17,12 +17,13 @@ JOBS = jobs_in(jobs)
 
 
 def write_tables(folder, rows, benchmark=(), extra_columns=()):
-    """Made-up documents in one language, of which every other one is labelled as good."""
+    """Made-up documents in one language, some of them without labels."""
     ids, texts = pa.array([row[0] for row in rows], pa.int64()), pa.array([row[1] for row in rows], pa.string())
+    langs = ["xx" if number % 5 < 4 and len(text or "") >= 100 else None for number, (_, text) in enumerate(rows)]
     docs = {
         "doc_id": ids,
         "text": texts,
-        "lang": pa.array([None if number % 5 == 4 or len(text or "") < 100 else "xx" for number, (_, text) in enumerate(rows)], pa.string()),
+        "lang": pa.array(langs, pa.string()),
         "source": pa.nulls(len(rows), pa.string()),
         "n_chars": pa.array([None if text is None else len(text) for _, text in rows], pa.int64()),
     }
@@ -38,7 +39,8 @@ def write_tables(folder, rows, benchmark=(), extra_columns=()):
 
 def write_odd_tables(folder):
     text = prose(random.Random(0), 200)
-    rows = [*odd_documents(-3), (None, text), (None, None), (20, text), (20, text), (20, text[50:]), (2**63 - 1, text * 300)]
+    rows = [*odd_documents(-3), (None, text), (None, None), (20, text), (20, text), (20, text[50:])]
+    rows += [(2**63 - 1, text * 300)]
     return write_tables(folder, rows, [None, text[:100]], [*CLASHING_NAMES, "a.b"])
 
 
