@@ -5,9 +5,11 @@ Texts are never cut, so a task needs memory in proportion to one slice or to its
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,20 @@ SLICE_BYTES = 1 << 17
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 16 << 20
 
 BatchKernel = Callable[[pa.RecordBatch], pa.RecordBatch]
+Value = TypeVar("Value")
+
+
+def once_per_worker(spark: SparkSession, make: Callable[[], Value]) -> Callable[[], Value]:
+    """A function that gives the result of ``make``, which is broadcast and called once in each Python worker."""
+    broadcast = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps(make)})
+
+    def made() -> Value:
+        held = broadcast.value
+        if "value" not in held:
+            held["value"] = cloudpickle.loads(held["recipe"])()
+        return held["value"]
+
+    return made
 
 
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

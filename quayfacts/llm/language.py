@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayfacts.llm.arrays import SpanHashes, offsets_of, ranges
-from quayfacts.llm.batches import code_points_of, map_slices, text_function
+from quayfacts.llm.batches import code_points_of, map_slices, once_per_worker, text_function
 from quayfacts.llm.corpus import with_results, workspace
 from quayfacts.scratch import materialize
 
@@ -83,11 +83,11 @@ class LanguageFilters:
     def _verdict(self, spark: SparkSession) -> Column:
         if not self.languages:
             return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-        shared = spark.sparkContext.broadcast(self)
+        filters = once_per_worker(spark, lambda: self)
 
         def verdicts(texts: pa.Array) -> pa.Array:
-            shares, totals = shared.value.shares(texts)
-            names = pa.array([UNDETERMINED, *shared.value.languages])
+            shares, totals = filters().shares(texts)
+            names = pa.array([UNDETERMINED, *filters().languages])
             winners = np.where(totals > 0, 1 + shares.argmax(axis=1), 0)
             scores = pa.array(shares.max(axis=1).clip(0, 1))
             return pa.StructArray.from_arrays([names.take(winners), scores], ["lang_pred", "score"])

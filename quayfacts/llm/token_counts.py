@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayfacts.llm.arrays import chop, offsets_of, owners, ranges, run_starts
-from quayfacts.llm.batches import bytes_of, distinct_parts, text_function
+from quayfacts.llm.batches import bytes_of, distinct_parts, once_per_worker, text_function
 from quayfacts.llm.corpus import with_results
 
 # Bounds the depth of the trie. A longer run without a space is cut between characters.
@@ -65,14 +65,14 @@ class UnigramModel:
         As in SentencePiece, a space is put before the text. A pre-token is a line break, or any spaces
         with what follows them up to the next space or line break. Null and empty texts count 0.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
+        model = once_per_worker(docs.sparkSession, lambda: self)
         names = ("n_pretokens", "n_tokens")
 
         def counts(texts: pa.Array) -> pa.Array:
             data, offsets = bytes_of(texts)
             cuts = _pretoken_cuts(data, offsets)
             pretokens, occurrences = distinct_parts(data, cuts)
-            running = offsets_of(shared.value.terminal_counts(pretokens)[occurrences])
+            running = offsets_of(model().terminal_counts(pretokens)[occurrences])
             firsts = np.searchsorted(cuts, offsets)
             return pa.StructArray.from_arrays([np.diff(firsts), np.diff(running[firsts])], names)
 
