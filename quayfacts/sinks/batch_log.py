@@ -24,6 +24,8 @@ class BatchLog:
     """
 
     def __init__(self, folder: Location, schema: StructType, sorted_by: str = "id"):
+        if folder.count(f"{BATCH}=*"):
+            raise ValueError(f"{folder.path} is filed by batch, not by month. Name a new output folder.")
         self.folder = folder
         self.schema = schema
         self.sorted_by = sorted_by

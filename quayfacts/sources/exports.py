@@ -46,9 +46,9 @@ class Exports:
             self._check_file(table, schema, location.path)
         return rows
 
-    def full_schema(self, table: str, *unwanted: str) -> StructType:
+    def full_schema(self, table: str, *unwanted: str, **read_options: str) -> StructType:
         """The declared columns of a table, and then all others that its first file has."""
-        exported = self.spark.read.parquet(self.locate(table).path).schema
+        exported = self.spark.read.options(**read_options).parquet(self.locate(table).path).schema
         known = {*SCHEMAS[table].names, *unwanted}
         return StructType([*SCHEMAS[table], *(field for field in exported if field.name not in known)])
 

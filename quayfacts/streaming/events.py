@@ -33,7 +33,9 @@ def stream_event_timeliness(
     """
     snapshot = Snapshot(spark, source_dir)
     output = output_location(spark, output_dir)
-    schema = snapshot.full_schema("container_events", PAYLOAD) if all_event_columns else EVENTS
+    schema = EVENTS
+    if all_event_columns:
+        schema = snapshot.full_schema("container_events", PAYLOAD, recursiveFileLookup="true")
     arriving_events = snapshot.stream("container_events", files_per_batch, schema)
     sessions = snapshot.stream("scraping_sessions", files_per_batch).where(is_finished())
     runs = BatchLog(output / "runs", resolve(sessions, snapshot.members).schema, sorted_by="transaction_id")
