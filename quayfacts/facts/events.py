@@ -3,8 +3,6 @@
 An event's *runs* are the finished sessions of its container, target and scope that were created
 at or before it. Its *origin* is the run taken to have found it and its *previous* run is the one
 before that, so the event appeared at the target between the two. The greatest id wins a tie in time.
-
-Where a rule takes a ``sample``, that is ``resolve_sample`` of the same sessions. It only saves work.
 """
 
 from datetime import date
@@ -14,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quayfacts.functions import all_set, is_finished, is_successful, seconds_between
 from quayfacts.operators.asof import interleave, is_history, just_after, points_of
+from quayfacts.operators.hot_keys import Rows
 from quayfacts.operators.joins import join_groups, matching, not_matching
 from quayfacts.operators.measures import Measure, last_before, max_before, recent_before
 from quayfacts.operators.unions import union_all
@@ -50,23 +49,23 @@ def is_recent(as_of: date, time: str = "created_at") -> Column:
     return F.col(time) >= F.add_months(F.lit(as_of.isoformat()), -12).cast("timestamp_ntz")
 
 
-def session_history(resolved: DataFrame, *columns: Column | str) -> DataFrame:
+def session_history(resolved: Rows, *columns: Column | str) -> Rows:
     """Resolved sessions keyed as events look for them: the context must equal the scope exactly."""
-    return resolved.withColumnRenamed("context", "scope").select(
-        *LOOKUP, "created_at", "id", *columns
+    return resolved.transform(
+        lambda rows: rows.withColumnRenamed("context", "scope").select(*LOOKUP, "created_at", "id", *columns)
     )
 
 
-def timeliness(events: DataFrame, resolved: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+def timeliness(events: DataFrame, resolved: Rows) -> DataFrame:
     """Every event with its origin and previous run.
 
     The origin is the latest successful run. Previous is the latest run strictly before the origin
     or, if there is no origin, the latest run.
     """
-    return _with_boundaries(_scan_runs(events, resolved, sample), events, "origin", _PREVIOUS_RUN)
+    return _with_boundaries(_scan_runs(events, resolved), events, "origin", _PREVIOUS_RUN)
 
 
-def by_both_rules(events: DataFrame, resolved: DataFrame) -> DataFrame:
+def by_both_rules(events: DataFrame, resolved: Rows) -> DataFrame:
     """The ids that ``timeliness`` and ``latest_run_facts`` give these recent events, from one sort."""
     return _scan_runs(events, resolved, second_latest=_second_latest()).selectExpr(
         "id AS event_id",
@@ -77,9 +76,9 @@ def by_both_rules(events: DataFrame, resolved: DataFrame) -> DataFrame:
     )
 
 
-def runs_relied_on(events: DataFrame, resolved: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+def runs_relied_on(events: DataFrame, resolved: Rows) -> DataFrame:
     """The ``id`` and ``created_at`` of each run that decides either rule for one of the events, with repeats."""
-    scanned = _scan_runs(events, resolved, sample, second_latest=_second_latest())
+    scanned = _scan_runs(events, resolved, second_latest=_second_latest())
     runs = scanned.selectExpr(f"inline(array_compact(array(origin, {_PREVIOUS_RUN}, latest, second_latest)))")
     return runs.select("id", "created_at")
 
@@ -153,29 +152,23 @@ def with_event_id_as_previous(facts: DataFrame) -> DataFrame:
     return facts.withColumn("previous_session_id", F.expr("nvl2(previous_session_id, id, NULL)"))
 
 
-def latest_two_runs(
-    events: DataFrame, resolved: DataFrame, as_of: date, sample: DataFrame | None = None
-) -> DataFrame:
+def latest_two_runs(events: DataFrame, resolved: Rows, as_of: date) -> DataFrame:
     """Every event with the array ``runs``, latest first. It is empty unless the event is recent.
 
     Copies of a run, from repeated session or bridge rows, each take a place.
     """
     instant = just_after(F.when(is_recent(as_of), F.col("created_at")))
-    timeline = interleave(
-        with_scope(events), _runs(resolved), LOOKUP, [instant], copies=2, sample=sample and _runs(sample)
-    )
+    timeline = interleave(with_scope(events), _runs(resolved), LOOKUP, [instant], copies=2)
     return points_of(timeline.scan(runs=recent_before(_run(), 2).among(is_history())), "runs")
 
 
-def latest_run_facts(
-    events: DataFrame, resolved: DataFrame, as_of: date, sample: DataFrame | None = None
-) -> DataFrame:
+def latest_run_facts(events: DataFrame, resolved: Rows, as_of: date) -> DataFrame:
     """Every event with its origin and previous run by the older rule.
 
     The origin is the latest run, but only if that was successful, so a later run without data hides
     an earlier success. Previous is the second-latest run. Only recent events are matched.
     """
-    found = latest_two_runs(events, resolved, as_of, sample)
+    found = latest_two_runs(events, resolved, as_of)
     origin = "if(get(runs, 0).succeeded, get(runs, 0), NULL)"
     return _with_boundaries(found, events, origin, "get(runs, 1)")
 
@@ -185,7 +178,7 @@ def detection_window() -> Column:
     return seconds_between("previous_session_created_at", "origin_session_created_at")
 
 
-def _runs(resolved: DataFrame) -> DataFrame:
+def _runs(resolved: Rows) -> Rows:
     return session_history(resolved.where(is_finished()), is_successful().alias("succeeded"))
 
 
@@ -199,9 +192,7 @@ def _second_latest() -> Measure:
     return max_before(F.when(is_history() & F.isnotnull("latest"), F.least(_run(), "latest")))
 
 
-def _scan_runs(
-    events: DataFrame, resolved: DataFrame, sample: DataFrame | None = None, **further: Measure
-) -> DataFrame:
+def _scan_runs(events: DataFrame, resolved: Rows, **further: Measure) -> DataFrame:
     """Each event with its runs ``latest``, ``origin`` and ``before_origin``, and further measures."""
     # Successes come first among runs of the same time. The first of them therefore sees only
     # strictly earlier runs, and the second scan hands that view on to the events.
@@ -212,7 +203,6 @@ def _scan_runs(
         [just_after("created_at")],
         tie_rank="if(succeeded, 0, 1)",
         copies=2,
-        sample=sample and _runs(sample),
     )
     timeline = timeline.scan(
         latest=max_before(_run()).among(is_history()),

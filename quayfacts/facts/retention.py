@@ -9,22 +9,21 @@ from quayfacts.facts.events import is_recent, runs_relied_on
 from quayfacts.facts.schedule_activity import scheduled_history
 from quayfacts.facts.schedules import with_span
 from quayfacts.functions import all_set
+from quayfacts.operators.hot_keys import Rows, Sampled
 from quayfacts.operators.joins import matching
 from quayfacts.operators.unions import union_all
 from quayfacts.vocabulary import LOOKUP
 
 
-def still_needed(
-    resolved: DataFrame, events: DataFrame, unified: DataFrame, as_of: date, sample: DataFrame | None = None
-) -> DataFrame:
+def still_needed(resolved: Rows, events: DataFrame, unified: DataFrame, as_of: date) -> DataFrame:
     """The sessions from before the year up to ``as_of`` that must be kept, each with its ``placement``.
 
     An event of that year needs the runs that bound it by either rule. A schedule that had not ended
     before that year counts all sessions of its lookup, and so needs them all. The event comes first.
     """
     live = with_span(unified.where(F.isnull("terminated_at") | is_recent(as_of, "terminated_at")))
-    for_schedules = matching(scheduled_history(resolved).where(all_set(*LOOKUP)), live, LOOKUP)
-    for_events = runs_relied_on(events.where(is_recent(as_of)), resolved, sample)
+    for_schedules = matching(scheduled_history(Sampled.of(resolved).rows).where(all_set(*LOOKUP)), live, LOOKUP)
+    for_events = runs_relied_on(events.where(is_recent(as_of)), resolved)
     return (
         union_all(for_events.withColumn("for_event", F.lit(True)), for_schedules)
         .where(~is_recent(as_of))

@@ -17,6 +17,7 @@ from quayfacts.functions import (
     status_in,
 )
 from quayfacts.operators.asof import as_of_join, interval_join, just_after, just_before
+from quayfacts.operators.hot_keys import Rows
 from quayfacts.operators.joins import join_groups, not_matching
 from quayfacts.operators.measures import count_before, count_overall, first_after, last_before
 from quayfacts.operators.shuffles import spread
@@ -36,10 +37,10 @@ _OUTCOME_COUNTS = (
 )
 
 
-def scheduled_history(resolved: DataFrame, *columns: Column | str) -> DataFrame:
+def scheduled_history(resolved: Rows, *columns: Column | str) -> Rows:
     """Resolved sessions keyed as schedules look for them."""
-    return resolved.withColumn("scope", F.upper("context")).select(
-        *LOOKUP, "created_at", "id", *columns
+    return resolved.transform(
+        lambda rows: rows.withColumn("scope", F.upper("context")).select(*LOOKUP, "created_at", "id", *columns)
     )
 
 
@@ -80,7 +81,7 @@ def pair_with_sessions(unified: DataFrame, resolved: DataFrame) -> DataFrame:
     )
 
 
-def with_first_session_when_due(refreshes: DataFrame, resolved: DataFrame) -> DataFrame:
+def with_first_session_when_due(refreshes: DataFrame, resolved: Rows) -> DataFrame:
     """Add the time of the first session, of any status, at or after ``next_refresh_at``."""
     due = just_before("next_refresh_at")
     first = {FIRST_SESSION_WHEN_DUE: first_after("created_at")}
@@ -110,19 +111,16 @@ def refresh_delays(unified: DataFrame, resolved: DataFrame) -> DataFrame:
     return served.withColumn("delay", refresh_delay())
 
 
-def schedule_facts(
-    unified: DataFrame, resolved: DataFrame, *extra: Column, sample: DataFrame | None = None
-) -> DataFrame:
+def schedule_facts(unified: DataFrame, resolved: Rows, *extra: Column) -> DataFrame:
     """The schedule fact table: one row per schedule and transaction.
 
     It counts distinct sessions by punctuality and by outcome, and gives the refresh rate within the
     span and the delay of the next refresh. ``extra`` columns may use the schedule's ``span_start``.
-    ``sample`` is ``resolve_sample`` of the same sessions, and only saves work.
     """
-    return _count_sessions(unified, resolved, sample).select(*_fact_columns(), "schedule_kind", *extra)
+    return _count_sessions(unified, resolved).select(*_fact_columns(), "schedule_kind", *extra)
 
 
-def schedule_facts_by_id(unified: DataFrame, resolved: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+def schedule_facts_by_id(unified: DataFrame, resolved: Rows) -> DataFrame:
     """The schedule fact table as its long-standing readers get it, blind to the schedule's kind.
 
     Schedules of the two kinds that agree in id, transaction, target and context are counted as one.
@@ -134,7 +132,7 @@ def schedule_facts_by_id(unified: DataFrame, resolved: DataFrame, sample: DataFr
     joint_run = f"max({run_start} + in_scope_session_count) - min({run_start})"
     greatest = ("total_session_count", "late_session_count", "early_session_count", LAST_IN_SCOPE)
     groups = (
-        _count_sessions(unified, resolved, sample)
+        _count_sessions(unified, resolved)
         .groupBy(*_SUBJECT)
         .agg(
             F.expr(f"least(sum(in_scope_session_count), {joint_run}) AS in_scope_session_count"),
@@ -152,7 +150,7 @@ def schedule_facts_by_id(unified: DataFrame, resolved: DataFrame, sample: DataFr
     )
 
 
-def _count_sessions(unified: DataFrame, resolved: DataFrame, sample: DataFrame | None) -> DataFrame:
+def _count_sessions(unified: DataFrame, resolved: Rows) -> DataFrame:
     """Read running counts off the sessions at each schedule's start, end and due time."""
     schedules = with_span(unified).select(
         *SCHEDULE, *LOOKUP, "target_type", "context", "span_start", "span_end", *STATE
@@ -168,7 +166,6 @@ def _count_sessions(unified: DataFrame, resolved: DataFrame, sample: DataFrame |
         scheduled_history(resolved, "status"),
         LOOKUP,
         instants,
-        sample=sample and scheduled_history(sample),
         seen=count_before(),
         previous_at=last_before("created_at"),
         next_at=first_after("created_at"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayfacts.functions.columns import all_set, as_column
-from quayfacts.operators.hot_keys import sample_of
+from quayfacts.operators.hot_keys import Rows, Sampled
 from quayfacts.operators.measures import Measure, last_before
 from quayfacts.operators.timeline import Timeline
 
@@ -49,18 +49,16 @@ def is_history() -> Column:
 
 def interleave(
     points: DataFrame,
-    history: DataFrame,
+    history: Rows,
     keys: Sequence[str],
     instants: Sequence[Instant],
     tie_rank: Column | str = "0",
     copies: int = 1,
-    sample: DataFrame | None = None,
 ) -> Timeline:
     """One timeline of the history rows and of each point at each of its instants.
 
     History rows created at the same time are ordered by the small number ``tie_rank``, then by id.
-    Of equal points, as of equal history rows, ``copies`` are kept. ``sample`` may stand in for the
-    ``sample_of`` the history.
+    Of equal points, as of equal history rows, ``copies`` are kept.
     """
     own_columns = [name for name in points.columns if name not in keys]
     places = [
@@ -70,15 +68,10 @@ def interleave(
     # The hash orders points that share an instant, so that even those can be cut into slices.
     identity = F.xxhash64(POINT, INSTANT, *(F.isnull(F.col(POINT)[name]) for name in own_columns))
     placed = points.select(*keys, F.struct(*own_columns).alias(POINT), F.inline(F.array(*places)))
-    placed = placed.withColumn("id", identity)
-
-    def merged(history: DataFrame, placed: DataFrame) -> DataFrame:
-        matchable = history.where(all_set(*keys)).withColumn("_tie_rank", as_column(tie_rank))
-        return matchable.unionByName(placed, allowMissingColumns=True)
-
-    if sample is not None:
-        sample = merged(sample, sample_of(placed))
-    return Timeline.of(merged(history, placed), keys, ("created_at", "_tie_rank", "id"), copies, sample)
+    matchable = Sampled.of(history).where(all_set(*keys))
+    ranked = matchable.transform(lambda rows: rows.withColumn("_tie_rank", as_column(tie_rank)))
+    rows = ranked.plus(placed.withColumn("id", identity))
+    return Timeline.of(rows, keys, ("created_at", "_tie_rank", "id"), copies)
 
 
 def points_of(timeline: Timeline, *names: str) -> DataFrame:
@@ -87,7 +80,7 @@ def points_of(timeline: Timeline, *names: str) -> DataFrame:
 
 
 def as_of_join(
-    points: DataFrame, history: DataFrame, keys: Sequence[str], instant: Instant, **measures: Measure
+    points: DataFrame, history: Rows, keys: Sequence[str], instant: Instant, **measures: Measure
 ) -> DataFrame:
     """Every distinct point, with measures of its key's distinct history rows as seen from its instant."""
     return points_of(_scan_history(interleave(points, history, keys, [instant]), measures), *measures)
@@ -108,20 +101,19 @@ def look_back(rows: DataFrame, keys: Sequence[str], **measures: Measure) -> Data
 
 def interval_join(
     points: DataFrame,
-    history: DataFrame,
+    history: Rows,
     keys: Sequence[str],
     instants: Mapping[str, Instant],
     *,
     tie_rank: Column | str = "0",
-    sample: DataFrame | None = None,
     **measures: Measure,
 ) -> DataFrame:
     """Every distinct point, with one struct of measures for each named instant.
 
     The difference of a running count at two instants is the count between them. Repeated history
-    rows count once. For ``tie_rank`` and ``sample`` see ``interleave``.
+    rows count once. For ``tie_rank`` see ``interleave``.
     """
-    timeline = interleave(points, history, keys, list(instants.values()), tie_rank, sample=sample)
+    timeline = interleave(points, history, keys, list(instants.values()), tie_rank)
     scanned = _scan_history(timeline, measures).rows.where(F.isnotnull(INSTANT))
     regrouped = scanned.groupBy(*keys, POINT).agg(*readings(list(instants), list(measures)))
     return regrouped.select(*keys, f"{POINT}.*", *instants)

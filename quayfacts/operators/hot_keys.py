@@ -4,13 +4,14 @@ The cuts come from a sample, like those of ``repartitionByRange``. They decide o
 runs: results are the same for any cuts, and every row is processed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayfacts.operators.joins import join_groups
+from quayfacts.operators.unions import union_all
 from quayfacts.settings import HOT_KEY_MAX_ROWS, HOT_KEY_MIN_ROWS
 
 # Slices grow rather than multiply beyond this number. For input of any size, that bounds the sample
@@ -28,6 +29,39 @@ HOT_KEY = "_hot_key"
 SLICE = "_slice"
 
 
+@dataclass(frozen=True)
+class Sampled:
+    """Rows, and a stand-in for the ``sample_of`` them that is cheaper to compute.
+
+    Steps that treat each row by itself are applied to both, under the names that a DataFrame has for them.
+    """
+
+    rows: DataFrame
+    sample: DataFrame
+
+    @classmethod
+    def of(cls, rows: "Rows") -> "Sampled":
+        """The rows with the sample that they have, or else with one drawn from them."""
+        return rows if isinstance(rows, cls) else cls(rows, sample_of(rows))
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Sampled":
+        """Both after a step."""
+        return Sampled(step(self.rows), step(self.sample))
+
+    def where(self, condition: Column) -> "Sampled":
+        """Both after a filter."""
+        return self.transform(lambda rows: rows.where(condition))
+
+    def plus(self, more: "Rows") -> "Sampled":
+        """These and more rows, matched by column name."""
+        more = Sampled.of(more)
+        return Sampled(union_all(self.rows, more.rows), union_all(self.sample, more.sample))
+
+
+# What a timeline can be made of.
+Rows = DataFrame | Sampled
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """Where to cut each hot key. ``has_piles`` says that rows at one position fill a slice."""

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayfacts.operators.asof import POINT, interleave, is_history, just_after, just_before, readings
+from quayfacts.operators.hot_keys import Rows
 from quayfacts.operators.measures import count_before, first_after, last_before, max_before
 from quayfacts.operators.range_min import range_min
 from quayfacts.operators.shuffles import spread
@@ -88,7 +89,7 @@ def overlapping_pairs(spans: DataFrame, keys: Sequence[str], identity: Sequence[
     )
 
 
-def longest_gaps(spans: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+def longest_gaps(spans: DataFrame, history: Rows, keys: Sequence[str]) -> DataFrame:
     """For each distinct span, the longest stretch of it without a history row of its key.
 
     Adds ``row_count``, the distinct history rows in the span, and ``gap_start`` and ``gap_end``.
@@ -123,7 +124,7 @@ def longest_gaps(spans: DataFrame, history: DataFrame, keys: Sequence[str]) -> D
     )
 
 
-def _scan_segments(spans: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _scan_segments(spans: DataFrame, history: Rows, keys: Sequence[str]) -> DataFrame:
     """Number the segments between span ends, and give each row its neighbours in the history."""
     from_history = is_history()
     return (

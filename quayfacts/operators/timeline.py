@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayfacts.operators.copies import combine_copies
-from quayfacts.operators.hot_keys import HOT_KEY, SLICE, find_hot_keys, sample_of
+from quayfacts.operators.hot_keys import HOT_KEY, SLICE, Rows, Sampled, find_hot_keys
 from quayfacts.operators.measures import Measure
 from quayfacts.operators.shuffles import shuffle_once
 
@@ -35,20 +35,14 @@ class Timeline:
     _scans: tuple[Scan, ...] = ()
 
     @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        copies: int = 1,
-        sample: DataFrame | None = None,
-    ) -> "Timeline":
+    def of(cls, rows: Rows, keys: Sequence[str], order: Sequence[str], copies: int = 1) -> "Timeline":
         """Order ``rows``, keeping at most ``copies`` of each. Null keys form groups of their own.
 
         Rows that agree in ``keys`` and ``order`` must be copies. This runs a job that looks for hot
-        keys in ``sample_of(rows)``, or in a ``sample`` at that rate which is cheaper to come by.
+        keys in a sample, so rows that are costly to compute should come as ``Sampled``.
         """
-        hot_keys = find_hot_keys(sample_of(rows) if sample is None else sample, keys, order)
+        sampled = Sampled.of(rows)
+        rows, hot_keys = sampled.rows, find_hot_keys(sampled.sample, keys, order)
         if hot_keys is None:
             shuffled = rows.repartition(*keys)
         else:

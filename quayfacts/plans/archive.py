@@ -26,7 +26,7 @@ def session_archive(
     """
     snapshot = Snapshot(spark, source_dir)
     rows = snapshot.read_as("scraping_sessions", snapshot.full_schema("scraping_sessions"))
-    needed = still_needed(snapshot.resolved, snapshot.events, snapshot.unified, as_of, snapshot.resolved_sample)
+    needed = still_needed(snapshot.history, snapshot.events, snapshot.unified, as_of)
     output = output_location(spark, output_dir)
     needed = write_table(needed, output / "reasons")
     recent, old = rows.where(is_recent(as_of)), rows.where(~is_recent(as_of))

@@ -70,8 +70,7 @@ def _timeliness_in(snapshot: Snapshot, months: Sequence[date]) -> DataFrame:
     has_begun = F.col("created_at") >= time_literal(min(months))
     is_not_later = F.col("created_at") < F.add_months(F.lit(max(months)), 1).cast("timestamp_ntz")
     their_events = snapshot.events.where(has_begun & is_not_later & month_of("created_at").isin(*months))
-    resolved, sample = (rows.where(is_not_later) for rows in (snapshot.resolved, snapshot.resolved_sample))
-    facts = events.timeliness(their_events, resolved, sample)
+    facts = events.timeliness(their_events, snapshot.history.where(is_not_later))
     return facts.withColumn(MONTH, month_of("created_at"))
 
 

@@ -16,7 +16,7 @@ def event_recent_sessions(spark: SparkSession, source_dir: str, n: int = 5) -> D
     scope. It is the place to look when an event's origin seems wrong.
     """
     snapshot = Snapshot(spark, source_dir)
-    return events.recent_sessions(snapshot.events, snapshot.resolved, n)
+    return events.recent_sessions(snapshot.events, snapshot.history, n)
 
 
 def event_scrape_effort(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def event_scrape_effort(spark: SparkSession, source_dir: str) -> DataFrame:
     shows what one piece of news costs. Simultaneous events get the same counts.
     """
     snapshot = Snapshot(spark, source_dir)
-    return events.scrape_effort(snapshot.events, snapshot.resolved)
+    return events.scrape_effort(snapshot.events, snapshot.history)
 
 
 def unmatched_event_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def detection_window_failures(spark: SparkSession, source_dir: str) -> DataFrame
     ``lost_seconds`` run from the first of those to the origin.
     """
     snapshot = Snapshot(spark, source_dir)
-    return events.window_failures(snapshot.timeliness, snapshot.resolved)
+    return events.window_failures(snapshot.timeliness, snapshot.history)
 
 
 def detection_window_by_target(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def timeliness_method_diff(spark: SparkSession, source_dir: str, as_of: date = D
     ``event_timeliness`` and ``events_facts``.
     """
     snapshot = Snapshot(spark, source_dir)
-    return events.method_differences(snapshot.events, snapshot.resolved, as_of)
+    return events.method_differences(snapshot.events, snapshot.history, as_of)
 
 
 def session_yield_by_target(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -83,7 +83,5 @@ def search_engine_facts_compat(
     A shipment's schedule with k members thereby has k times k rows. New readers should not use it.
     """
     snapshot = Snapshot(spark, source_dir)
-    facts = schedule_activity.schedule_facts_by_id(
-        snapshot.unified_with_repeats, snapshot.resolved, snapshot.resolved_sample
-    )
+    facts = schedule_activity.schedule_facts_by_id(snapshot.unified_with_repeats, snapshot.history)
     return write_table(facts, output_location(spark, output_dir))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quayfacts.facts import events, history, schedule_activity, schedules, sessions
 from quayfacts.files import Location
+from quayfacts.operators.hot_keys import Sampled
 from quayfacts.operators.joins import matching
 from quayfacts.scratch import materialize, output_location, scratch_scope
 from quayfacts.sinks import MonthlyTable, pin_settings, write_table
@@ -154,21 +155,16 @@ def search_engine_facts_merge(
         keys = (*SCHEDULE, "transaction_id")
         table = MonthlyTable(output / "table", keys, "schedule_month", "span_start")
         if not table.exists():
-            table.merge(
-                schedule_activity.schedule_facts(
-                    snapshot.unified, snapshot.resolved, "span_start", sample=snapshot.resolved_sample
-                )
-            )
+            table.merge(schedule_activity.schedule_facts(snapshot.unified, snapshot.history, "span_start"))
         if of_sessions.has_news() or of_schedules.has_news():
             touched = materialize(_touched_schedules(of_schedules, of_sessions, snapshot.members))
             their_sessions = of_sessions.current(lambda rows: sessions.resolve(rows, snapshot.members, only=touched))
-            sample = matching(snapshot.resolved_sample, touched, ["transaction_id"]).unionByName(
-                sessions.resolve_sample(of_sessions.updates, snapshot.members)
-            )
+            sample = sessions.resolve_sample(snapshot.sessions.union(of_sessions.updates), snapshot.members)
+            their_sessions = Sampled(their_sessions, matching(sample, touched, ["transaction_id"]))
             # A schedule that moved has stored rows under transactions that it no longer covers.
             updated = matching(table.read(), of_schedules.new, SCHEDULE).select(*keys, "span_start")
             table.merge(
-                schedule_activity.schedule_facts(touched, their_sessions, "span_start", sample=sample),
+                schedule_activity.schedule_facts(touched, their_sessions, "span_start"),
                 stale=materialize(updated.unionByName(touched.select(*updated.columns))),
                 in_place=True,
             )

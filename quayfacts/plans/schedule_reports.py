@@ -63,7 +63,7 @@ def schedule_blind_spots(spark: SparkSession, source_dir: str) -> DataFrame:
     blind throughout. It is the longest that news could have gone unnoticed.
     """
     snapshot = Snapshot(spark, source_dir)
-    return schedules.blind_spots(snapshot.unified, snapshot.resolved)
+    return schedules.blind_spots(snapshot.unified, snapshot.history)
 
 
 def open_schedules_daily(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def schedule_termination_summary(spark: SparkSession, source_dir: str) -> DataFr
     counts once, however many members it has.
     """
     snapshot = Snapshot(spark, source_dir)
-    return schedules.termination_summary(snapshot.unified, snapshot.resolved)
+    return schedules.termination_summary(snapshot.unified, snapshot.history)
 
 
 def time_to_first_success(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def time_to_first_success(spark: SparkSession, source_dir: str) -> DataFrame:
     mean would look too good, because it would leave out the schedules that are still waiting.
     """
     snapshot = Snapshot(spark, source_dir)
-    return schedules.first_success_survival(snapshot.unified, snapshot.resolved)
+    return schedules.first_success_survival(snapshot.unified, snapshot.history)
 
 
 def fresh_time_share_daily(
@@ -104,7 +104,7 @@ def fresh_time_share_daily(
     scrape. One that was never fresh while tracked on a day counts as stale.
     """
     snapshot = Snapshot(spark, source_dir)
-    return service_levels.fresh_time(snapshot.unified, snapshot.resolved, fresh_for, snapshot.resolved_sample)
+    return service_levels.fresh_time(snapshot.unified, snapshot.history, fresh_for)
 
 
 def refresh_backlog_daily(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ def redundant_scrapes(
     One row per container and session that came within ``fresh_for`` of a success at the same target and
     context. ``same_route`` is false where the two reached the container in different ways.
     """
-    return series.redundant(Snapshot(spark, source_dir).resolved, fresh_for)
+    return series.redundant(Snapshot(spark, source_dir).history, fresh_for)
 
 
 def stuck_sessions(

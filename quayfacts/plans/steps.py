@@ -59,7 +59,7 @@ def recent_events(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS
 def event_run_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many runs each event could be matched with, and when the latest of them was."""
     snapshot = Snapshot(spark, source_dir)
-    return run_counts(snapshot.events, snapshot.resolved)
+    return run_counts(snapshot.events, snapshot.history)
 
 
 def event_boundaries(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def event_nth_runs(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_A
     """The latest and second-latest run of each event of the last year, one row per run."""
     snapshot = Snapshot(spark, source_dir)
     return (
-        events.latest_two_runs(snapshot.events, snapshot.resolved, as_of, snapshot.resolved_sample)
+        events.latest_two_runs(snapshot.events, snapshot.history, as_of)
         .selectExpr("id AS event_id", "posexplode(runs) AS (place, run)")
         .selectExpr(
             "event_id",

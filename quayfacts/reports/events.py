@@ -29,6 +29,7 @@ from quayfacts.operators.asof import (
     points_of,
 )
 from quayfacts.operators.distribution import describe_values
+from quayfacts.operators.hot_keys import Rows
 from quayfacts.operators.joins import join_groups
 from quayfacts.operators.measures import count_before, first_after, last_before, recent_before
 from quayfacts.scratch import materialize
@@ -38,7 +39,7 @@ from quayfacts.vocabulary import LOOKUP
 QUANTILE_ACCURACY = 10_000
 
 
-def run_counts(events: DataFrame, resolved: DataFrame) -> DataFrame:
+def run_counts(events: DataFrame, resolved: Rows) -> DataFrame:
     """For each event that has runs, how many distinct ones there are and the time of the latest."""
     counted = as_of_join(
         _event_points(events),
@@ -51,7 +52,7 @@ def run_counts(events: DataFrame, resolved: DataFrame) -> DataFrame:
     return counted.where("run_count > 0").select("event_id", "run_count", "latest_run_at")
 
 
-def recent_sessions(events: DataFrame, resolved: DataFrame, n: int) -> DataFrame:
+def recent_sessions(events: DataFrame, resolved: Rows, n: int) -> DataFrame:
     """The last ``n`` sessions of any status at or before each event, one row each, latest first."""
     found = as_of_join(
         _event_points(events),
@@ -68,7 +69,7 @@ def recent_sessions(events: DataFrame, resolved: DataFrame, n: int) -> DataFrame
     )
 
 
-def scrape_effort(events: DataFrame, resolved: DataFrame) -> DataFrame:
+def scrape_effort(events: DataFrame, resolved: Rows) -> DataFrame:
     """The sessions, by outcome, since the strictly earlier event of the same lookup."""
     from_history = is_history()
     event_time = F.when(~from_history, F.col("created_at"))
@@ -121,7 +122,7 @@ def unmatched_reasons(events: DataFrame, resolved: DataFrame) -> DataFrame:
     )
 
 
-def window_failures(timeliness: DataFrame, resolved: DataFrame) -> DataFrame:
+def window_failures(timeliness: DataFrame, resolved: Rows) -> DataFrame:
     """The events with failed sessions strictly between their previous run and their origin."""
     windows = _with_windows(timeliness).where("window IS NOT NULL")
     measured = interval_join(
@@ -212,7 +213,7 @@ def approximate_window_quantiles(timeliness: DataFrame) -> DataFrame:
     )
 
 
-def method_differences(events: DataFrame, resolved: DataFrame, as_of: date) -> DataFrame:
+def method_differences(events: DataFrame, resolved: Rows, as_of: date) -> DataFrame:
     """The recent events whose origin or previous session differs between the two fact tables."""
     return (
         by_both_rules(events.where(is_recent(as_of)), resolved)

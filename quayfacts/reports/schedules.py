@@ -13,6 +13,7 @@ from quayfacts.facts.schedules import (
 from quayfacts.functions import all_set, is_successful, seconds_between, sums_of
 from quayfacts.operators.asof import as_of_join, just_after, just_before
 from quayfacts.operators.distribution import describe_values
+from quayfacts.operators.hot_keys import Rows
 from quayfacts.operators.joins import join_groups
 from quayfacts.operators.measures import first_after, max_before, max_overall
 from quayfacts.operators.ranking import top_rows, with_group_size
@@ -137,7 +138,7 @@ def coverage_periods(unified: DataFrame) -> DataFrame:
     )
 
 
-def blind_spots(unified: DataFrame, resolved: DataFrame) -> DataFrame:
+def blind_spots(unified: DataFrame, resolved: Rows) -> DataFrame:
     """Per schedule and transaction, the longest stretch of the span without a successful session."""
     spans = with_valid_span(unified).select(*LOOKUP, *SCHEDULE, *_SPAN)
     successes = scheduled_history(resolved.where(is_successful()))
@@ -190,7 +191,7 @@ def open_per_day(schedules: DataFrame) -> DataFrame:
     )
 
 
-def termination_summary(unified: DataFrame, resolved: DataFrame) -> DataFrame:
+def termination_summary(unified: DataFrame, resolved: Rows) -> DataFrame:
     """Terminated schedules by kind, search type and code: their lifetime and how they were served."""
     lifetime = seconds_between("span_start", "terminated_at")
     terminated = with_span(unified.where(F.col("status") == TERMINATED))
@@ -210,7 +211,7 @@ def termination_summary(unified: DataFrame, resolved: DataFrame) -> DataFrame:
     )
 
 
-def first_success_survival(unified: DataFrame, resolved: DataFrame) -> DataFrame:
+def first_success_survival(unified: DataFrame, resolved: Rows) -> DataFrame:
     """Per scope, the Kaplan-Meier curve of the hours that schedules wait for a first success.
 
     A schedule that ends, or is exported, before any success is censored at that moment.
@@ -231,7 +232,7 @@ def first_success_survival(unified: DataFrame, resolved: DataFrame) -> DataFrame
     )
 
 
-def _outcomes(spans: DataFrame, resolved: DataFrame, *kept: str) -> DataFrame:
+def _outcomes(spans: DataFrame, resolved: Rows, *kept: str) -> DataFrame:
     """One row per schedule: its first in-scope success and its last session, over all members."""
     measured = as_of_join(
         spans.select(*LOOKUP, *SCHEDULE, *_SPAN, *kept),

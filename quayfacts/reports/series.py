@@ -17,6 +17,7 @@ from quayfacts.functions import (
 )
 from quayfacts.operators.asof import as_of_join, just_after
 from quayfacts.operators.distribution import describe_values
+from quayfacts.operators.hot_keys import Rows
 from quayfacts.operators.markov import expected_steps
 from quayfacts.operators.measures import count_before, first_after, last_before
 from quayfacts.operators.timeline import Timeline
@@ -96,7 +97,7 @@ def cadence(sessions: DataFrame) -> DataFrame:
     )
 
 
-def redundant(resolved: DataFrame, fresh_for: timedelta) -> DataFrame:
+def redundant(resolved: Rows, fresh_for: timedelta) -> DataFrame:
     """The scrapes of a container that came within ``fresh_for`` of a success on the same lookup."""
     keys = ("transaction_id", "target_id", "context")
     success = last_before(F.struct(*_ORDER, "derived_from_shipment")).among(is_successful())

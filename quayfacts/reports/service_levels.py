@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayfacts.facts.schedule_activity import scheduled_history
 from quayfacts.facts.schedules import is_refresh_pending, with_span
 from quayfacts.functions import all_set, day_of, is_successful, ratio, seconds_between, sums_of
-from quayfacts.operators.hot_keys import sample_of
+from quayfacts.operators.hot_keys import Rows, Sampled
 from quayfacts.operators.measures import first_after, max_before
 from quayfacts.operators.timeline import Timeline
 from quayfacts.operators.unions import union_all
@@ -17,9 +17,7 @@ from quayfacts.scratch import materialize
 from quayfacts.vocabulary import LOOKUP, SCHEDULE
 
 
-def fresh_time(
-    unified: DataFrame, resolved: DataFrame, fresh_for: timedelta, sample: DataFrame | None = None
-) -> DataFrame:
+def fresh_time(unified: DataFrame, resolved: Rows, fresh_for: timedelta) -> DataFrame:
     """Per scope, target and day: the container time under a schedule, and the part with a fresh success.
 
     Schedules and successes each cover a lookup from their start until some time. From one start to the
@@ -28,15 +26,10 @@ def fresh_time(
     tracked = with_span(unified).where("span_start < span_end")
     tracked = tracked.selectExpr(*LOOKUP, "created_at", "span_end AS tracked_until")
     covers = ("tracked_until", "fresh_until")
-
-    def starts(tracked: DataFrame, resolved: DataFrame) -> DataFrame:
-        until = (F.col("created_at") + F.lit(fresh_for)).alias("fresh_until")
-        successes = scheduled_history(resolved.where(is_successful()), until).drop("id")
-        return union_all(tracked, successes).where(all_set(*LOOKUP))
-
-    if sample is not None:
-        sample = starts(sample_of(tracked), sample)
-    timeline = Timeline.of(starts(tracked, resolved), LOOKUP, ("created_at", *covers), sample=sample)
+    until = (F.col("created_at") + F.lit(fresh_for)).alias("fresh_until")
+    successes = scheduled_history(resolved.where(is_successful()), until).transform(lambda rows: rows.drop("id"))
+    starts = Sampled.of(successes).plus(tracked).where(all_set(*LOOKUP))
+    timeline = Timeline.of(starts, LOOKUP, ("created_at", *covers))
     timeline = timeline.scan(next_at=first_after("created_at"), **{f"was_{name}": max_before(name) for name in covers})
     stretches = (
         timeline.rows.withColumns({name: F.greatest(name, f"was_{name}", "created_at") for name in covers})

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayfacts.facts import events, schedule_activity, schedules, sessions
 from quayfacts.facts.bridge import without_piles
 from quayfacts.files import Location
-from quayfacts.operators.hot_keys import sample_of
+from quayfacts.operators.hot_keys import Rows, Sampled
 from quayfacts.operators.versions import newest_versions
 from quayfacts.scratch import materialize
 from quayfacts.settings import FACTS_DIR
@@ -76,16 +76,16 @@ class Snapshot(Exports):
         return self._stored_or("resolved_sessions", lambda: sessions.resolve(self.sessions, self.members))
 
     @cached_property
-    def resolved_sample(self) -> DataFrame:
-        """The rows of ``resolved`` in which to look for hot keys."""
-        stored = self._stored("resolved_sessions")
-        return sessions.resolve_sample(self.sessions, self.members) if stored is None else sample_of(stored)
+    def history(self) -> Rows:
+        """``resolved`` for a timeline, whose search for hot keys then need not expand all sessions again."""
+        if self._stored("resolved_sessions") is not None:
+            return self.resolved
+        return Sampled(self.resolved, sessions.resolve_sample(self.sessions, self.members))
 
     def resolve_once(self) -> None:
         """Store ``resolved``, unless it is stored already, for a job that reads it several times."""
         if self._stored("resolved_sessions") is None:
-            self.resolved = materialize(self.resolved)
-            self.resolved_sample = sample_of(self.resolved)
+            self.resolved = self.history = materialize(self.resolved)
 
     @property
     def resolved_with_repeats(self) -> DataFrame:
@@ -121,9 +121,9 @@ class Snapshot(Exports):
         if table == "resolved_sessions":
             return self.resolved_with_repeats
         if table == "search_engine_facts":
-            return schedule_activity.schedule_facts(self.unified, self.resolved, sample=self.resolved_sample)
+            return schedule_activity.schedule_facts(self.unified, self.history)
         rules = {"event_timeliness": events.timeliness, "events_facts": partial(events.latest_run_facts, as_of=as_of)}
-        facts = rules[table](self.events, self.resolved, sample=self.resolved_sample)
+        facts = rules[table](self.events, self.history)
         return events.with_columns_of(self.event_columns(all_event_columns), facts)
 
     @cached_property

@@ -157,7 +157,7 @@ def test_a_sliced_fact_table_scans_the_sessions_three_times_and_expands_them_onc
     facts.toArrow()
     assert "_slice" in plan_of(facts)
     assert snapshot.scans() == 3
-    sampling = snapshot.resolved_sample._jdf.queryExecution().optimizedPlan().toString()
+    sampling = snapshot.history.sample._jdf.queryExecution().optimizedPlan().toString()
     assert sampling.index("Join") < sampling.index("Sample")
 
 

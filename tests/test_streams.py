@@ -68,10 +68,9 @@ def test_a_batch_in_order_reads_no_row_of_old_months(spark, tmp_path, name):
     def export(number: int, minutes: int) -> dict:
         """Scrapes and an event of the monitored container 1, and of one that is new in this export."""
         containers, first_id = (1, 1000 + number), 10 * number
-        return {
-            "scraping_sessions": [session(first_id + n, minutes + n, transaction_id=containers[n % 2]) for n in range(3)],
-            "container_events": [event(first_id + n, minutes + 5, transaction_id=containers[n]) for n in range(2)],
-        }
+        scrapes = [session(first_id + n, minutes + n, transaction_id=containers[n % 2]) for n in range(3)]
+        events = [event(first_id + n, minutes + 5, transaction_id=containers[n]) for n in range(2)]
+        return {"scraping_sessions": scrapes, "container_events": events}
 
     source, output = write_exports(tmp_path / "in"), tmp_path / "out"
     for month in range(5):
