@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayfacts.llm.arrays import LOWER_CASE, SpanHashes, mix, nonzero_runs, offsets_of, ranges, run_starts
-from quayfacts.llm.batches import bytes_of, lists_of, text_function
+from quayfacts.llm.batches import bytes_of, group_starts, lists_of, map_groups, text_function
 from quayfacts.llm.corpus import KEY_SCHEMA, doc_id_of, key_columns, one_row_each, workspace
 from quayfacts.llm.tiles import tiled
 from quayfacts.operators.components import component_roots
@@ -29,6 +29,8 @@ from quayfacts.scratch import materialize
 VALUES_PER_BAND = 6
 
 _SHINGLES_PER_STEP = 1024
+_NODE = f"struct<{KEY_SCHEMA}>"
+_TILE = ("pool", "tile")
 
 
 def near_duplicate_groups(
@@ -36,7 +38,7 @@ def near_duplicate_groups(
     shingle_words: int = 5,
     min_percent: int = 80,
     miss_rate: float = 1e-6,
-    block_shingles: int = 100_000,
+    block_bytes: int = 640_000,
 ) -> DataFrame:
     """Each document's ``doc_id`` and ``n_shingles``, its group's ``component_id``, and whether it is ``kept``.
 
@@ -47,9 +49,9 @@ def near_duplicate_groups(
     A repeated row counts once.
 
     A link at the very threshold is missed with probability ``miss_rate``, and closer ones far less
-    often. ``block_shingles`` bounds what a task compares at once.
+    often. ``block_bytes`` bounds what a task compares at once.
     """
-    groups = _groups(docs, shingle_words, min_percent, miss_rate, block_shingles)
+    groups = _groups(docs, shingle_words, min_percent, miss_rate, block_bytes)
     return groups.select("doc_id", "n_shingles", "component_id", "kept")
 
 
@@ -58,10 +60,10 @@ def drop_near_duplicates(
     shingle_words: int = 5,
     min_percent: int = 80,
     miss_rate: float = 1e-6,
-    block_shingles: int = 100_000,
+    block_bytes: int = 640_000,
 ) -> DataFrame:
     """One row of ``docs``, unchanged, for each of the ``near_duplicate_groups``: that of its first document."""
-    return one_row_each(docs, _groups(docs, shingle_words, min_percent, miss_rate, block_shingles).where("kept"))
+    return one_row_each(docs, _groups(docs, shingle_words, min_percent, miss_rate, block_bytes).where("kept"))
 
 
 def bands_for(similarity: float, miss_rate: float) -> int:
@@ -102,7 +104,7 @@ def min_max_signatures(sets: list[np.ndarray], permutations: int) -> np.ndarray:
 
 
 def _groups(
-    docs: DataFrame, shingle_words: int, min_percent: int, miss_rate: float, block_shingles: int
+    docs: DataFrame, shingle_words: int, min_percent: int, miss_rate: float, block_bytes: int
 ) -> DataFrame:
     """One row of results per ``KEY``. Below, a *node* is a key as one column."""
     spark = docs.sparkSession
@@ -117,10 +119,16 @@ def _groups(
             .agg(F.min("node").alias("original"), F.first("buckets").alias("buckets"))
         )
         candidates = materialize(_candidates(originals.selectExpr("original AS node", "explode(buckets) AS bucket")))
-        sets = materialize(_sets_of(candidates, texts, shingle_words))
-        roots = component_roots(_confirmed(candidates, sets, min_percent))
-        further_links = _links_in_tiles(_still_apart(candidates, roots), sets, min_percent, block_shingles)
-        roots = component_roots(roots.union(further_links)).toDF("original", "root")
+        texts = materialize(_texts_of(candidates, texts))
+        compare = partial(_links_in_tiles, shingle_words=shingle_words, min_percent=min_percent)
+
+        def confirmed(members: DataFrame) -> DataFrame:
+            weighed = materialize(members.join(texts.drop("text"), "node"))
+            tiles = tiled(weighed, "pool", block_bytes).join(texts.drop("weight"), "node")
+            return map_groups(tiles, _TILE, [], "text", compare, f"node {_NODE}, partner {_NODE}")
+
+        roots = component_roots(confirmed(_around_leaders(candidates)))
+        roots = component_roots(roots.union(confirmed(_still_apart(candidates, roots)))).toDF("original", "root")
         rooted = originals.join(roots, "original", "left").select("digest", "original", "root")
         first = F.coalesce("root", "original", "node")
         groups = join_groups(sketches, rooted, ["digest"], "left").select(
@@ -159,71 +167,58 @@ def _candidates(entries: DataFrame) -> DataFrame:
     )
 
 
-def _sets_of(candidates: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
-    """The sets are larger than the texts, so they are only stored for the few that need them."""
-
-    def sets(texts: pa.Array) -> pa.Array:
-        return pa.array(shingle_sets(texts, shingle_words), pa.list_(pa.int64()))
-
+def _texts_of(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    """The candidates' texts, which are half the size of their sets. A hash join spares sorting all others."""
     nodes = candidates.selectExpr("explode(array(leader, node)) AS node").distinct()
-    chosen = texts.join(nodes, "node", "left_semi").dropDuplicates(["node"])
-    shingles = text_function(texts.sparkSession, sets, "array<long>")("text")
-    return chosen.select("node", shingles.alias("shingles")).withColumn("weight", F.size("shingles"))
+    chosen = texts.join(nodes.hint("shuffle_hash"), "node", "left_semi").dropDuplicates(["node"])
+    return chosen.withColumn("weight", F.octet_length("text"))
 
 
-def _confirmed(candidates: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    common = F.size(F.array_intersect("shingles", "leader_shingles")).cast("long")
-    both = F.col("weight").cast("long") + F.col("leader_weight")
-    return (
-        candidates.join(sets, "node")
-        .join(sets.toDF("leader", "leader_shingles", "leader_weight"), "leader")
-        .where((100 + min_percent) * common >= min_percent * both)
-        .select("leader", "node")
-    )
+def _around_leaders(candidates: DataFrame) -> DataFrame:
+    """One ``pool`` per leader, in which it alone probes."""
+    members = candidates.selectExpr("xxhash64(leader) AS pool", "stack(2, leader, true, node, false) AS (node, probes)")
+    return members.distinct().selectExpr("*", "NOT probes AS indexed", "xxhash64(node) AS component")
 
 
 def _still_apart(candidates: DataFrame, roots: DataFrame) -> DataFrame:
-    """The nodes that share a bucket with one of another component, each with its ``root``.
+    """The nodes that share a bucket with one of another ``component``, other than its leader.
 
-    Buckets whose leaders are of one component overlap heavily, so they are pooled into one ``pool``.
+    Buckets whose leaders are of one component overlap heavily, so they form one ``pool``. Only the nodes
+    outside that component probe, so a large group of near copies costs little.
     """
     members = materialize(
         candidates.where("has_third")
-        .join(roots.toDF("leader", "pool"), "leader", "left")
+        .join(roots.toDF("leader", "leader_root"), "leader", "left")
         .join(roots, "node", "left")
-        .selectExpr("xxhash64(coalesce(pool, leader)) AS pool", "node", "coalesce(root, node) AS root")
+        .select(F.xxhash64(F.coalesce("leader_root", "leader")), "node", F.xxhash64(F.coalesce("root", "node")))
+        .toDF("pool", "node", "component")
         .distinct()
     )
-    mixed = members.groupBy("pool").agg(F.expr("min(root) != max(root) AS mixed")).where("mixed")
-    return matching(members, mixed, ["pool"])
-
-
-def _links_in_tiles(members: DataFrame, sets: DataFrame, min_percent: int, block_shingles: int) -> DataFrame:
-    """Only the nodes outside the leaders' component probe, so a large group of near copies costs little."""
-
-    def links(tile: pa.Table) -> pa.Table:
-        sets = tile["shingles"].combine_chunks()
-        shingles = sets.flatten().dictionary_encode().indices.to_numpy().astype(np.int64)
-        sizes = sets.value_lengths().to_numpy().astype(np.int64)
-        offsets, indexed = offsets_of(sizes), tile["indexed"].to_numpy()
-        component = tile["component"].to_numpy().copy()
-        pairs = []
-        for row in np.flatnonzero(tile["probes"].to_numpy()):
-            is_own = np.zeros(len(shingles), bool)
-            is_own[shingles[offsets[row] : offsets[row + 1]]] = True
-            common = np.add.reduceat(is_own.take(shingles), offsets[:-1], dtype=np.int64)
-            similar = (100 + min_percent) * common >= min_percent * (sizes + sizes[row])
-            partners = np.flatnonzero(similar & indexed & (component != component[row]))
-            reached, firsts = np.unique(component[partners], return_index=True)
-            component[np.isin(component, reached)] = component[row]
-            pairs.extend((row, partner) for partner in partners[firsts])
-        ends = np.array(pairs, np.int64).reshape(-1, 2).T
-        return pa.table({"node": tile["node"].take(ends[0]), "partner": tile["node"].take(ends[1])})
-
-    component = F.xxhash64("root")
-    weighed = members.join(sets.select("node", "weight"), "node").withColumns(
-        {"component": component, "probes": component != F.col("pool"), "indexed": F.lit(True)}
-    )
-    tiles = tiled(materialize(weighed.drop("root")), "pool", block_shingles).join(sets.drop("weight"), "node")
-    node = f"struct<{KEY_SCHEMA}>"
-    return tiles.groupBy("pool", "tile").applyInArrow(links, f"node {node}, partner {node}")
+    mixed = members.groupBy("pool").agg(F.expr("min(component) != max(component) AS mixed")).where("mixed")
+    return matching(members, mixed, ["pool"]).selectExpr("*", "component != pool AS probes", "true AS indexed")
+
+
+def _links_in_tiles(members: pa.RecordBatch, shingle_words: int, min_percent: int) -> pa.RecordBatch:
+    """Links from the probing to the indexed members of each tile, one for every two components that they join."""
+    sets = shingle_sets(members["text"], shingle_words)
+    sizes = np.array([len(shingles) for shingles in sets])
+    offsets = offsets_of(sizes)
+    shingles = pa.array(np.concatenate(sets)).dictionary_encode().indices.to_numpy().astype(np.int64)
+    probes, indexed, component = (np.array(members[name]) for name in ("probes", "indexed", "component"))
+    is_own = np.zeros(len(shingles), bool)
+    pairs = []
+    for first, stop in pairwise([*np.flatnonzero(group_starts(members, _TILE)), len(members)]):
+        tile, theirs = slice(first, stop), shingles[offsets[first] : offsets[stop]]
+        labels = component[tile]
+        for row in first + np.flatnonzero(probes[tile]):
+            own = shingles[offsets[row] : offsets[row + 1]]
+            is_own[own] = True
+            common = np.add.reduceat(is_own.take(theirs), offsets[tile] - offsets[first], dtype=np.int64)
+            is_own[own] = False
+            similar = (100 + min_percent) * common >= min_percent * (sizes[tile] + sizes[row])
+            partners = np.flatnonzero(similar & indexed[tile] & (labels != component[row]))
+            reached, firsts = np.unique(labels[partners], return_index=True)
+            labels[np.isin(labels, reached)] = component[row]
+            pairs.extend((row, first + partner) for partner in partners[firsts])
+    ends = np.array(pairs, np.int64).reshape(-1, 2).T
+    return pa.record_batch({"node": members["node"].take(ends[0]), "partner": members["node"].take(ends[1])})

@@ -34,9 +34,9 @@ def brute_force(rows, width, percent=80):
     return sorted((doc_id, len(sets[doc_id]), first[doc_id], first[doc_id] == doc_id) for doc_id in sets)
 
 
-@pytest.mark.parametrize("width, block_shingles", [(2, 100_000), (2, 500), (5, 2000)])
-def test_groups_match_all_pairs_around_the_threshold(sliced_spark, width, block_shingles):
-    chance = random.Random(block_shingles)
+@pytest.mark.parametrize("width, block_bytes", [(2, 640_000), (2, 3000), (5, 12_000)])
+def test_groups_match_all_pairs_around_the_threshold(sliced_spark, width, block_bytes):
+    chance = random.Random(block_bytes)
     spare, base, chain = words(chance, 500), words(chance, 40 * width), words(chance, 30 * width)
     texts = [" ".join(edited(chance, base, chance.randint(1, 7), spare)) for _ in range(250)]
     texts += [" ".join(chain := edited(chance, chain, 3, spare)) for _ in range(40)]
@@ -45,7 +45,7 @@ def test_groups_match_all_pairs_around_the_threshold(sliced_spark, width, block_
     chance.shuffle(texts)
     rows = [*enumerate(texts, -5), *odd_documents(1000)]
     docs = with_clashes(documents(sliced_spark, rows))
-    groups = minhash.near_duplicate_groups(docs, width, block_shingles=block_shingles)
+    groups = minhash.near_duplicate_groups(docs, width, block_bytes=block_bytes)
     assert tuples_of(groups) == brute_force(rows, width)
 
 
