@@ -18,7 +18,7 @@ from quayfacts.llm.batches import bytes_of, distinct_parts
 _OPENS_WORD = np.array([bytes([byte]).isalpha() or byte >= 0xC3 for byte in range(256)])
 _OPENS_WORD[0xE1:0xE4] = False
 
-_MAX_KNOWN_BYTES = 16 << 20
+_MAX_KNOWN_BYTES = 32 << 20
 _WORDS_PER_CALL = 200
 
 
@@ -71,7 +71,10 @@ class WordEncoder:
         """Encode the words that are new, and give the places of all in the memory."""
         if self._words.nbytes > _MAX_KNOWN_BYTES:
             self._forget()
-        numbers = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # The hash table is built of the fewer words, which are the new batch's.
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        numbers = np.full(len(words), -1)
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
         new = words.filter(numbers < 0)
         numbers[numbers < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
@@ -86,7 +89,7 @@ class WordEncoder:
         joins_safely[::_WORDS_PER_CALL] = False
         text = data.tobytes()
         strings = (text[a:b].decode() for a, b in pairwise([*starts[~joins_safely].tolist(), len(text)]))
-        encodings = (self._tokenizer.encode(string, add_special_tokens=False).ids for string in strings)
-        ids = np.fromiter(chain.from_iterable(encodings), np.uint32)
+        encodings = (self._tokenizer.encode_batch_fast([string], add_special_tokens=False) for string in strings)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for (encoding,) in encodings), np.uint32)
         firsts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
         return pa.ListArray.from_arrays(firsts.astype(np.int32), ids)

@@ -7,6 +7,7 @@ but a tournament tree of the room left in each sequence.
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from quayfacts.llm.arrays import chop
-from quayfacts.llm.batches import bound_batches, parts_of, with_columns
+from quayfacts.llm.batches import bound_batches, once_per_worker, parts_of, with_columns
 from quayfacts.llm.corpus import whole_text
 from quayfacts.llm.encoding import WordEncoder, read_definition
 
@@ -61,13 +62,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     and its ``ids`` as little-endian 32-bit numbers. A null or empty text is ``end_id`` alone, and bytes
     that are not UTF-8 are replaced. Every row gives pieces, whether its id is null or repeated or not.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_file))
+    encoder = once_per_worker(docs.sparkSession, partial(WordEncoder, read_definition(tokenizer_file)))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in batches:
-            encoder = encoder or WordEncoder(definition.value)
-            ids, offsets = encoder.encode(batch["text"])
+            ids, offsets = encoder().encode(batch["text"])
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             doc, starts, ends = chop(offsets[:-1], offsets[1:], capacity)
             yield with_columns(
