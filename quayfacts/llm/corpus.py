@@ -61,21 +61,21 @@ def attach(docs: DataFrame, findings: DataFrame, derive: Callable[[Column], dict
 
     ``findings`` has at most one row per ``KEY``. Its columns cannot clash with those of ``docs``.
     """
-    name = _unused_name(docs)
-    return _join(docs, findings, name, "left").withColumns(derive(F.col(name))).drop(name)
+    joined, (found, *key) = _join(docs, findings, "left")
+    return joined.withColumns(derive(F.col(found))).drop(found, *key)
 
 
-def where_found(docs: DataFrame, findings: DataFrame, condition: Callable[[Column], Column]) -> DataFrame:
-    """Like ``attach``, but gives the rows of ``docs``, unchanged, that meet a condition."""
-    name = _unused_name(docs)
-    return _join(docs, findings, name, "left").where(condition(F.col(name))).drop(name)
+def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose ``KEY`` is not in ``unwanted``."""
+    joined, helpers = _join(docs, unwanted.select(*KEY), "left_anti")
+    return joined.drop(*helpers)
 
 
 def one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of ``docs``, unchanged, for each ``KEY`` in ``chosen``."""
-    name = _unused_name(docs)
-    copy = F.row_number().over(Window.partitionBy(*key_columns()).orderBy("doc_id"))
-    return _join(docs, chosen, name, "left_semi").withColumn(name, copy).where(F.col(name) == 1).drop(name)
+    joined, (copy, *key) = _join(docs, chosen.select(*KEY), "left_semi")
+    numbered = joined.withColumn(copy, F.row_number().over(Window.partitionBy(*key).orderBy(*key)))
+    return numbered.where(F.col(copy) == 1).drop(copy, *key)
 
 
 @contextmanager
@@ -95,9 +95,15 @@ def workspace(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(_SHUFFLE_CLEANUP)
 
 
-def _join(docs: DataFrame, keyed: DataFrame, name: str, how: str) -> DataFrame:
-    same_document = [own == F.col(name)[part] for part, own in zip(KEY, key_columns())]
-    return docs.join(keyed.select(F.struct("*").alias(name)), same_document, how)
+def _join(docs: DataFrame, keyed: DataFrame, how: str) -> tuple[DataFrame, list[str]]:
+    """A join by ``KEY``, and the names that it uses for the row of ``keyed`` and for the key.
+
+    The key is computed before the join, so the text is shuffled only if something needs it afterwards.
+    """
+    name = _unused_name(docs)
+    own = {name + part: column for part, column in zip(KEY, key_columns())}
+    same_document = [F.col(name + part) == F.col(name)[part] for part in KEY]
+    return docs.withColumns(own).join(keyed.select(F.struct("*").alias(name)), same_document, how), [name, *own]
 
 
 def _unused_name(docs: DataFrame) -> str:

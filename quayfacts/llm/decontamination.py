@@ -5,17 +5,16 @@ of what it picks. The masks are chosen so that every overlap leaves at least one
 its substitutions fall (Burkhardt and Kärkkäinen, "Better Filtering with Gapped q-Grams", 2003). Seeds of
 the corpus are joined to those of the benchmark, and the words around each hit are then compared.
 
-Everything is built-in expressions.
+Everything is built-in expressions. While the benchmark can be broadcast, no text leaves its task.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayfacts.llm.corpus import KEY, attach, key_columns, let, where_found, whole_text, words_of, workspace
+from quayfacts.llm.corpus import KEY, attach, key_columns, let, whole_text, without, words_of, workspace
 from quayfacts.scratch import materialize
 
 # A benchmark with more seeds than this is joined by a shuffle instead of a broadcast.
@@ -38,6 +37,11 @@ class OverlapRule:
     substitutions: int = 2
     masks: tuple[str, ...] = ("####-##", "###-#--##")
 
+    @property
+    def shortest_mask(self) -> int:
+        """The fewest words that a seed spans."""
+        return min(map(len, self.masks))
+
     def __post_init__(self):
         seeds = [
             {start + position for position in _positions(mask)}
@@ -66,10 +70,10 @@ def find_overlaps(
     """
 
     def results(found: Column) -> dict[str, Column]:
-        overlaps = _verified(found, rule)
+        overlaps = F.coalesce(found["overlaps"], F.array())
         return {"contaminated": F.size(overlaps) > 0, "overlaps": overlaps}
 
-    return attach(docs, _suspects(docs, benchmark, rule, max_broadcast_seeds), results)
+    return attach(docs, _overlaps(docs, benchmark, rule, max_broadcast_seeds), results)
 
 
 def drop_contaminated(
@@ -79,73 +83,65 @@ def drop_contaminated(
     max_broadcast_seeds: int = MAX_BROADCAST_SEEDS,
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, in which ``find_overlaps`` finds none."""
-    suspects = _suspects(docs, benchmark, rule, max_broadcast_seeds)
-    return where_found(docs, suspects, lambda found: F.size(_verified(found, rule)) == 0)
+    return without(docs, _overlaps(docs, benchmark, rule, max_broadcast_seeds))
 
 
-def _suspects(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, max_broadcast_seeds: int) -> DataFrame:
-    """For each ``KEY`` with hits, its ``alignments``: an item's words around them, and where they would start."""
-    words = words_of(whole_text()).alias("words")
+def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, max_broadcast_seeds: int) -> DataFrame:
+    """The ``overlaps`` of each ``KEY`` that has any."""
+    words, agreeing = words_of(whole_text()).alias("words"), rule.window - rule.substitutions
+    texts = docs.select(*key_columns(), "text")
+    probes = _seeds(texts.select(*KEY, words), rule)
     with workspace(docs.sparkSession):
         items = materialize(
             benchmark.select("item_id", words)
-            .where(F.size("words") >= min(rule.window - rule.substitutions, *map(len, rule.masks)))
+            .where(F.size("words") >= min(agreeing, rule.shortest_mask))
             .distinct()
             .withColumn("item", F.xxhash64("item_id", "words"))
         )
-        index = materialize(_seeds(items, ["item"], rule).withColumnRenamed("position", "item_position"))
+        index = materialize(_seeds(items, rule).selectExpr("seed", "item", "position AS item_position"))
         if index.count() <= max_broadcast_seeds:
-            index = F.broadcast(index)
-        hits = (
-            _seeds(docs.select(*key_columns(), words), KEY, rule)
-            .join(index, "seed")
-            .groupBy(*KEY, "item", F.expr("position - item_position AS shift"))
-            .agg(
-                F.expr(f"greatest(min(item_position) - {rule.window}, 0) AS low"),
-                F.expr(f"max(item_position) + {rule.window} AS high"),
-            )
-        )
-        alignment = F.struct(
-            "item_id",
-            F.expr("low + shift AS start"),
-            F.expr("slice(words, low + 1, high - low) AS expected"),
-            F.expr(f"least(size(words), {rule.window - rule.substitutions}) AS needed"),
+            hits = probes.join(F.broadcast(index), "seed")
+        else:
+            hit = F.struct("position", "item", "item_position")
+            per_document = probes.join(index, "seed").groupBy(*KEY).agg(F.collect_list(hit).alias("hits"))
+            hits = texts.join(per_document, list(KEY)).select(*KEY, "hits", words).select("*", F.inline("hits"))
+        verified = (
+            hits.select(*KEY, "item", "position", "item_position", _around("words", "position", rule).alias("found"))
+            .join(items.withColumnRenamed("words", "item_words"), "item")
+            .withColumn("expected", _around("item_words", "item_position", rule))
+            .withColumn("bounds", _dense_bounds(F.least(F.size("item_words"), F.lit(agreeing)), rule))
+            .groupBy(*KEY, "item", "item_id", F.expr("position - item_position"))
+            .agg(F.min("bounds.first").alias("first_word"), F.max("bounds.last").alias("last_word"))
+            .where("first_word IS NOT NULL")
         )
-        suspects = hits.join(items, "item").groupBy(*KEY).agg(F.collect_list(alignment).alias("alignments"))
-        return materialize(suspects, lasting=True)
+        overlaps = F.sort_array(F.collect_list(F.struct("first_word", "last_word", "item_id")))
+        return materialize(verified.groupBy(*KEY).agg(overlaps.alias("overlaps")), lasting=True)
 
 
-def _seeds(texts: DataFrame, identity: Sequence[str], rule: OverlapRule) -> DataFrame:
-    """The ``seed`` of every mask at every ``position`` of the column ``words``."""
+def _seeds(texts: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Each row with the ``seed`` of every mask at every ``position`` of its ``words``."""
     hashes = (
         f"xxhash64({number}, {', '.join(f'get(words, position + {offset})' for offset in _positions(mask))})"
         for number, mask in enumerate(rule.masks)
     )
-    last = f"greatest(size(words) - {min(map(len, rule.masks))}, 0)"
-    positions = texts.selectExpr(*identity, "words", f"explode_outer(sequence(0, {last})) AS position")
-    return positions.selectExpr(*identity, "position", f"explode(array({', '.join(hashes)})) AS seed")
-
+    positions = f"explode_outer(sequence(0, greatest(size(words) - {rule.shortest_mask}, 0))) AS position"
+    return texts.selectExpr("*", positions).selectExpr("*", f"explode(array({', '.join(hashes)})) AS seed")
 
-def _verified(found: Column, rule: OverlapRule) -> Column:
-    """The overlaps among a document's alignments. Only documents that have any are split into words."""
 
-    def overlap(words: Column, alignment: Column) -> Column:
-        start, expected, further = alignment["start"], alignment["expected"], alignment["needed"] - 1
-        places = F.sequence(start, start + F.size(expected) - 1)
+def _around(words: str, position: str, rule: OverlapRule) -> Column:
+    """The words of all windows that can hold a seed at this position. Past the ends they are null."""
+    offsets = range(rule.shortest_mask - rule.window, rule.window)
+    return F.expr(f"array({', '.join(f'get({words}, {position} + {offset})' for offset in offsets)})")
 
-        def bounds(agreeing: Column) -> Column:
-            firsts = F.filter(agreeing, lambda place, i: F.get(agreeing, i + further) - place < rule.window)
-            lasts = F.filter(agreeing, lambda place, i: place - F.get(agreeing, i - further) < rule.window)
-            return F.struct(
-                F.array_min(firsts).alias("first_word"),
-                F.array_max(lasts).alias("last_word"),
-                alignment["item_id"].alias("item_id"),
-            )
 
-        return let(F.filter(places, lambda place, i: F.get(words, place) == expected[i]), bounds)
+def _dense_bounds(needed: Column, rule: OverlapRule) -> Column:
+    """The ``first`` and ``last`` of any ``needed`` words in one window that are ``found`` as ``expected``."""
+    start = F.col("position") + rule.shortest_mask - rule.window
+    places = F.transform("found", lambda word, i: F.when(word == F.col("expected")[i], start + i))
 
-    def overlaps(words: Column) -> Column:
-        tried = F.transform(found["alignments"], lambda alignment: overlap(words, alignment))
-        return F.sort_array(F.filter(tried, lambda bounds: bounds["first_word"].isNotNull()))
+    def bounds(agreeing: Column) -> Column:
+        firsts = F.filter(agreeing, lambda place, i: F.get(agreeing, i + needed - 1) - place < rule.window)
+        lasts = F.filter(agreeing, lambda place, i: place - F.get(agreeing, i - needed + 1) < rule.window)
+        return F.struct(F.array_min(firsts).alias("first"), F.array_max(lasts).alias("last"))
 
-    return F.when(found.isNull(), F.array()).otherwise(let(words_of(whole_text()), overlaps))
+    return let(F.array_compact(places), bounds)
