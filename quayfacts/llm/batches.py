@@ -18,8 +18,8 @@ from quayfacts.llm.arrays import offsets_of, run_starts
 # Small enough for the working arrays of a slice to stay in the processor's cache.
 SLICE_BYTES = 1 << 17
 
-# Spark's default batches are four times as large, and lie outside the heap on both sides of the pipe.
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 16 << 20
+# Spark's default batches are eight times as large, and lie outside the heap on both sides of the pipe.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 BatchKernel = Callable[[pa.RecordBatch], pa.RecordBatch]
 Value = TypeVar("Value")

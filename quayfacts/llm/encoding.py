@@ -18,7 +18,7 @@ from quayfacts.llm.batches import bytes_of, distinct_parts
 _OPENS_WORD = np.array([bytes([byte]).isalpha() or byte >= 0xC3 for byte in range(256)])
 _OPENS_WORD[0xE1:0xE4] = False
 
-_MAX_KNOWN_BYTES = 32 << 20
+_MEMORY_BYTES = 40 << 20
 _WORDS_PER_CALL = 200
 
 
@@ -50,7 +50,7 @@ class WordEncoder:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         for number, added in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[number] = len(added.content.encode())
-        self._forget()
+        self._memory: list[pa.RecordBatch] = []
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their offsets. The texts must be valid UTF-8."""
@@ -60,26 +60,25 @@ class WordEncoder:
         is_cut[spaces[_OPENS_WORD[data[spaces + 1]]]] = is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words, occurrences = distinct_parts(data, cuts)
-        numbers = self._learn(words)
-        encoded = self._ids.take(numbers[occurrences])
+        encoded = self._ids_of(words).take(occurrences)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
-
-    def _learn(self, words: pa.Array) -> np.ndarray:
-        """Encode the words that are new, and give the places of all in the memory."""
-        if self._words.nbytes > _MAX_KNOWN_BYTES:
-            self._forget()
-        # The hash table is built of the fewer words, which are the new batch's.
-        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        numbers = np.full(len(words), -1)
-        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new = words.filter(numbers < 0)
-        numbers[numbers < 0] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._tokenize(new)])
-        return numbers
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. The memory is a list of batches, so it is never copied as it grows."""
+        parts, places = [], []
+        for known in self._memory:
+            place = pc.index_in(known["word"], words)
+            parts.append(known["ids"].filter(place.is_valid()))
+            places.append(place.drop_null().to_numpy())
+        is_new = np.ones(len(words), bool)
+        for found in places:
+            is_new[found] = False
+        new = pa.record_batch({"word": words.filter(is_new), "ids": self._tokenize(words.filter(is_new))})
+        # Frequent words come early, so those that find the memory full are the least worth keeping.
+        if sum(known.nbytes for known in self._memory) < _MEMORY_BYTES:
+            self._memory.append(new)
+        order = np.argsort(np.concatenate([*places, np.flatnonzero(is_new)]))
+        return pa.concat_arrays([*parts, new["ids"]]).take(order)
 
     def _tokenize(self, words: pa.Array) -> pa.ListArray:
         """Words are passed on in strings of many, and the tokens' lengths tell where each one ends."""

@@ -34,7 +34,7 @@ _PROBES = 3
 _FIRST_SHIFT, _STEP_SHIFT, _MAX_CELL_BITS = 40, 16, 24
 
 _BLANK = ord(" ")
-_COUNTING_SLICE_BYTES = 2 << 20
+_COUNTING_SLICE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)

@@ -76,6 +76,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
                 doc_tokens=np.diff(offsets)[doc],
                 ids=parts_of(ids.astype("<u4", copy=False), _ID_BYTES * np.append(starts, len(ids))),
             )
+            # Arrow would hold on to as much again as the worker needs.
+            pa.default_memory_pool().release_unused()
 
     bound_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))

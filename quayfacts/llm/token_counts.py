@@ -31,7 +31,7 @@ _TOKEN_BITS = 16
 _NO_PIECE = 1 << 60
 _FALLBACK_PENALTY = 10.0
 
-_TRIE_BYTES = 16 << 20
+_TRIE_BYTES = 8 << 20
 _SPACE, _NEWLINE = b" \n"
 
 
