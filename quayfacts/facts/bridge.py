@@ -23,18 +23,22 @@ def memberships(bridge: DataFrame) -> DataFrame:
     return bridge.selectExpr("shipment_id", "containertransaction_id AS transaction_id")
 
 
-def expand_shipments(rows: DataFrame, bridge: DataFrame, only: DataFrame | None = None) -> DataFrame:
+def expand_shipments(
+    rows: DataFrame, bridge: DataFrame, only: DataFrame | None = None, piles: bool = True
+) -> DataFrame:
     """Repeat each shipment's row for every bridge row of that shipment.
 
     ``shipment_id`` gives way to ``derived_from_shipment``, which is null on a transaction's own
     rows. A shipment without members keeps one row with a null ``transaction_id``. If the rows of
     ``only`` some ``transaction_id`` values are wanted, the others go before anything is repeated.
+    ``piles=False`` takes the bridge ``without_piles``.
 
     Only the rows of shipments take part in the join. The others would all carry a null join key,
     and be shuffled to one task for nothing.
     """
     own = rows.where(f"NOT ({FOR_A_SHIPMENT})").drop("shipment_id")
-    of_shipments, members = rows.where(FOR_A_SHIPMENT).drop("transaction_id"), memberships(bridge)
+    of_shipments = rows.where(FOR_A_SHIPMENT).drop("transaction_id")
+    members = memberships(bridge if piles else without_piles(bridge))
     if only is not None:
         own, members = (matching(each, only, ["transaction_id"]) for each in (own, members))
     derived = _join_members(of_shipments, members, _large_shipments(bridge), "left" if only is None else "inner")
@@ -42,7 +46,12 @@ def expand_shipments(rows: DataFrame, bridge: DataFrame, only: DataFrame | None
 
 
 def expand_sample(rows: DataFrame, bridge: DataFrame) -> DataFrame:
-    """``expand_shipments`` in one pass, for rows that are few enough for all to take part in the join."""
+    """``expand_shipments`` in one pass, for a sample, which is small enough to take part in the join whole.
+
+    A sample decides only where work runs, so piles are removed only if a large shipment may hide one.
+    """
+    if _large_shipments(bridge):
+        bridge = without_piles(bridge)
     members = bridge.selectExpr("shipment_id AS derived_from_shipment", "containertransaction_id AS member")
     return (
         rows.withColumn("derived_from_shipment", F.expr(f"if({FOR_A_SHIPMENT}, shipment_id, NULL)"))

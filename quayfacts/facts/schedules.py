@@ -18,9 +18,9 @@ def stack(transaction_schedules: DataFrame, shipment_schedules: DataFrame) -> Da
     return both.withColumnRenamed("id", "schedule_id")
 
 
-def unify(schedules: DataFrame, bridge: DataFrame) -> DataFrame:
+def unify(schedules: DataFrame, bridge: DataFrame, piles: bool = True) -> DataFrame:
     """Stacked schedules at transaction level: a shipment's schedule is repeated for each member."""
-    return expand_shipments(schedules, bridge).select(
+    return expand_shipments(schedules, bridge, piles=piles).select(
         "schedule_kind",
         "schedule_id",
         "created_at",

@@ -58,13 +58,15 @@ def candidate_times() -> list[Column]:
     ]
 
 
-def resolve(sessions: DataFrame, bridge: DataFrame, *extra: str, only: DataFrame | None = None) -> DataFrame:
+def resolve(
+    sessions: DataFrame, bridge: DataFrame, *extra: str, only: DataFrame | None = None, piles: bool = True
+) -> DataFrame:
     """Sessions at transaction level: a shipment's scrape is repeated for each of its members.
 
-    Nothing is deduplicated. ``extra`` names further columns to keep, such as ``target_type``, and
-    ``only`` limits the result to the containers in its column ``transaction_id``.
+    Nothing is deduplicated. ``extra`` names further columns to keep, such as ``target_type``.
+    For ``only`` and ``piles`` see ``expand_shipments``.
     """
-    return expand_shipments(with_references(sessions), bridge, only).select(*_RESOLVED, *extra)
+    return expand_shipments(with_references(sessions), bridge, only, piles).select(*_RESOLVED, *extra)
 
 
 def resolve_sample(sessions: DataFrame, bridge: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from quayfacts.operators.hot_keys import Rows, Sampled
 from quayfacts.operators.versions import newest_versions
 from quayfacts.scratch import materialize
 from quayfacts.settings import FACTS_DIR
-from quayfacts.sinks import FactStore
+from quayfacts.sinks import FACT_SOURCES, FactStore
 from quayfacts.sources import Exports
 from quayfacts.sources.schemas import EVENTS, PAYLOAD
 from quayfacts.vocabulary import DEFAULT_AS_OF, SCHEDULE
@@ -73,14 +73,14 @@ class Snapshot(Exports):
     @cached_property
     def resolved(self) -> DataFrame:
         """The sessions at transaction level, for rules that do not ask how often a row repeats."""
-        return self._stored_or("resolved_sessions", lambda: sessions.resolve(self.sessions, self.members))
+        return self._stored_or("resolved_sessions", lambda: sessions.resolve(self.sessions, self.bridge, piles=False))
 
     @cached_property
     def history(self) -> Rows:
         """``resolved`` for a timeline, whose search for hot keys then need not expand all sessions again."""
         if self._stored("resolved_sessions") is not None:
             return self.resolved
-        return Sampled(self.resolved, sessions.resolve_sample(self.sessions, self.members))
+        return Sampled(self.resolved, sessions.resolve_sample(self.sessions, self.bridge))
 
     def resolve_once(self) -> None:
         """Store ``resolved``, unless it is stored already, for a job that reads it several times."""
@@ -95,7 +95,7 @@ class Snapshot(Exports):
     @cached_property
     def unified(self) -> DataFrame:
         """The schedules at transaction level, for rules that do not ask how often a row repeats."""
-        return schedules.unify(self.schedules, self.members)
+        return schedules.unify(self.schedules, self.bridge, piles=False)
 
     @property
     def unified_with_repeats(self) -> DataFrame:
@@ -116,6 +116,7 @@ class Snapshot(Exports):
 
     def derive(self, table: str, as_of: date = DEFAULT_AS_OF, all_event_columns: bool = False) -> DataFrame:
         """One of the five fact tables, worked out anew even if it is stored."""
+        self.check(*FACT_SOURCES[table])
         if table == "session_stats":
             return sessions.summarize(self.sessions)
         if table == "resolved_sessions":

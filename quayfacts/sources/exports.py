@@ -1,6 +1,7 @@
 """Access to one folder of exported tables."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -53,9 +54,9 @@ class Exports:
         return StructType([*SCHEMAS[table], *(field for field in exported if field.name not in known)])
 
     def check(self, *tables: str) -> None:
-        """Raise now if any of the tables is absent or lacks its declared columns."""
-        for table in tables:
-            self.read(table)
+        """Raise now if any of the tables is absent or lacks its declared columns. They are checked side by side."""
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(self.read, [table for table in tables if table not in self._tables]))
 
     def stream(self, table: str, files_per_batch: int, schema: StructType | None = None) -> DataFrame:
         """The files of a table as a stream, oldest first and of any age. Its folder may still be empty.
