@@ -6,6 +6,10 @@ the signature, its minimum and its maximum. Documents that agree on a band of va
 The pairs of a bucket are never listed. Equal sets are collapsed, and every member is first compared
 with the bucket's leader alone, which joins most groups. What is still apart is then compared in
 bounded tiles, so no link is lost however large a bucket is.
+
+Documents that fill in one template crowd its buckets without being near copies. Their *private*
+shingles, which no other group among them has, bound how similar they can be, and that rules out most
+comparisons before any is made.
 """
 
 import math
@@ -21,9 +25,9 @@ from pyspark.sql import functions as F
 from quayfacts.llm.arrays import LOWER_CASE, SpanHashes, mix, nonzero_runs, offsets_of, ranges, run_starts
 from quayfacts.llm.batches import bytes_of, group_starts, lists_of, map_groups, text_function
 from quayfacts.llm.corpus import KEY_SCHEMA, doc_id_of, key_columns, one_row_each, workspace
-from quayfacts.llm.tiles import tiled
+from quayfacts.llm.tiles import split_crowded, tiled
 from quayfacts.operators.components import component_roots
-from quayfacts.operators.joins import join_groups, matching
+from quayfacts.operators.joins import join_groups
 from quayfacts.scratch import materialize
 
 VALUES_PER_BAND = 6
@@ -122,13 +126,20 @@ def _groups(
         texts = materialize(_texts_of(candidates, texts))
         compare = partial(_links_in_tiles, shingle_words=shingle_words, min_percent=min_percent)
 
+        def weighed(members: DataFrame) -> DataFrame:
+            return materialize(members.join(texts.drop("text"), "node"))
+
         def confirmed(members: DataFrame) -> DataFrame:
-            weighed = materialize(members.join(texts.drop("text"), "node"))
-            tiles = tiled(weighed, "pool", block_bytes).join(texts.drop("weight"), "node")
+            tiles = tiled(members, "pool", block_bytes).join(texts.drop("weight"), "node")
             return map_groups(tiles, _TILE, [], "text", compare, f"node {_NODE}, partner {_NODE}")
 
-        roots = component_roots(confirmed(_around_leaders(candidates)))
-        roots = component_roots(roots.union(confirmed(_still_apart(candidates, roots)))).toDF("original", "root")
+        roots = component_roots(confirmed(weighed(_around_leaders(candidates))))
+        apart, crowded = split_crowded(weighed(_still_apart(_pools(candidates, roots), roots)), "pool", block_bytes)
+        if crowded is not None:
+            crowded = materialize(_with_shingle_counts(crowded, texts, shingle_words))
+            roots = component_roots(roots.union(confirmed(weighed(_around_leaders(_with_centres(crowded))))))
+            apart = apart.unionByName(weighed(_within_reach(_still_apart(crowded, roots), min_percent)))
+        roots = component_roots(roots.union(confirmed(apart))).toDF("original", "root")
         rooted = originals.join(roots, "original", "left").select("digest", "original", "root")
         first = F.coalesce("root", "original", "node")
         groups = join_groups(sketches, rooted, ["digest"], "left").select(
@@ -180,22 +191,75 @@ def _around_leaders(candidates: DataFrame) -> DataFrame:
     return members.distinct().selectExpr("*", "NOT probes AS indexed", "xxhash64(node) AS component")
 
 
-def _still_apart(candidates: DataFrame, roots: DataFrame) -> DataFrame:
-    """The nodes that share a bucket with one of another ``component``, other than its leader.
+def _pools(candidates: DataFrame, roots: DataFrame) -> DataFrame:
+    """The nodes that share a bucket with another than its leader.
+
+    Buckets whose leaders are of one component overlap heavily, so they form one ``pool``.
+    """
+    led = candidates.where("has_third").join(roots.toDF("leader", "root"), "leader", "left")
+    return led.selectExpr("xxhash64(coalesce(root, leader)) AS pool", "node")
+
+
+def _still_apart(pools: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of the pools that hold more than one ``component``.
 
-    Buckets whose leaders are of one component overlap heavily, so they form one ``pool``. Only the nodes
-    outside that component probe, so a large group of near copies costs little.
+    Only those outside a pool's largest component probe, so a large group of near copies costs little.
     """
-    members = materialize(
-        candidates.where("has_third")
-        .join(roots.toDF("leader", "leader_root"), "leader", "left")
-        .join(roots, "node", "left")
-        .select(F.xxhash64(F.coalesce("leader_root", "leader")), "node", F.xxhash64(F.coalesce("root", "node")))
-        .toDF("pool", "node", "component")
-        .distinct()
+    component = F.xxhash64(F.coalesce("root", "node")).alias("component")
+    members = materialize(pools.join(roots, "node", "left").select(*pools.columns, component).distinct())
+    mixed = (
+        members.groupBy("pool", "component")
+        .count()
+        .groupBy("pool")
+        .agg(F.expr("max_by(component, struct(count, component)) AS largest"), F.expr("count(*) > 1 AS mixed"))
+        .where("mixed")
+    )
+    flags = ("component != largest AS probes", "true AS indexed")
+    return join_groups(members, mixed, ["pool"]).selectExpr(*members.columns, *flags)
+
+
+def _with_shingle_counts(members: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Each ``pool`` and ``node``, with how many of its shingles a member of another component has, and how many not."""
+
+    def lists(batch: pa.Array) -> pa.Array:
+        return pa.array(shingle_sets(batch, shingle_words), pa.list_(pa.int64()))
+
+    shingles = text_function(texts.sparkSession, lists, "array<long>")("text").alias("shingles")
+    nodes = members.select("node", "component").distinct()
+    sets = materialize(texts.join(nodes, "node").select("node", "component", shingles))
+    held = sets.selectExpr("node", "component", "explode(shingles) AS shingle")
+    shared = held.groupBy("shingle").agg(F.expr("min(component) != max(component) AS shared")).where("shared")
+    counts = (
+        held.join(materialize(shared), "shingle", "left")
+        .groupBy("node")
+        .agg(F.count("shared").alias("n_shared"), F.count_if(F.isnull("shared")).alias("n_private"))
+    )
+    return members.select("pool", "node").join(counts, "node")
+
+
+def _with_centres(members: DataFrame) -> DataFrame:
+    """Each node with a new ``leader`` for its pool: the member that adds least to the template."""
+    centres = members.groupBy("pool").agg(F.expr("min_by(node, struct(n_private, node)) AS leader"))
+    return join_groups(members, centres, ["pool"]).where("node != leader")
+
+
+def _within_reach(members: DataFrame, min_percent: int) -> DataFrame:
+    """The members that can still be linked, in pools where only pairs that can be meet.
+
+    The private shingles of both documents are in their union but not in their intersection. The one that
+    has fewer must therefore be ``plain``: have room for as many again. The plain probes meet the whole pool,
+    and the other probes just the plain members of its largest component.
+    """
+    fewest = members.groupBy("pool").agg(F.min("n_private").alias("fewest_private"))
+    room = f"({100 - min_percent} * n_shared - {min_percent} * n_private)"
+    sides = "0, probes AND plain, true, 1, probes AND NOT plain, plain AND NOT probes"
+    return (
+        join_groups(members, fewest, ["pool"])
+        .where(f"{room} >= {min_percent} * fewest_private")
+        .withColumn("plain", F.expr(f"{room} >= {min_percent} * n_private"))
+        .selectExpr("pool", "node", "component", f"stack(2, {sides}) AS (part, probes, indexed)")
+        .selectExpr("xxhash64(pool, part) AS pool", "node", "component", "probes", "indexed")
     )
-    mixed = members.groupBy("pool").agg(F.expr("min(component) != max(component) AS mixed")).where("mixed")
-    return matching(members, mixed, ["pool"]).selectExpr("*", "component != pool AS probes", "true AS indexed")
 
 
 def _links_in_tiles(members: pa.RecordBatch, shingle_words: int, min_percent: int) -> pa.RecordBatch:

@@ -4,6 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayfacts.operators.joins import join_groups
+from quayfacts.scratch import materialize
+
+# Tiles grow with the square of a group. Beyond so many probing blocks, a finer filter is cheaper.
+CROWDED_BLOCKS = 4
+
+
+def split_crowded(members: DataFrame, group: str, block_weight: int) -> tuple[DataFrame, DataFrame | None]:
+    """The members of the groups that are best ``tiled`` as they are, and those of all others, if any."""
+    weights = members.where("probes").groupBy(group).agg(F.sum("weight").alias("weight"))
+    crowded = materialize(weights.where(F.col("weight") > CROWDED_BLOCKS * block_weight).select(group))
+    if crowded.isEmpty():
+        return members, None
+    return join_groups(members, crowded, [group], "left_anti"), join_groups(members, crowded, [group], "left_semi")
 
 
 def tiled(members: DataFrame, group: str, block_weight: int) -> DataFrame:

@@ -78,6 +78,12 @@ def sample_documents(folder) -> list[Document]:
     return [(row["doc_id"], row["text"]) for row in sample_table(folder, "documents")]
 
 
+def meetings(members: DataFrame, group: str) -> int:
+    """How often a probing member meets an indexed one of its group."""
+    pairs = members.groupBy(group).agg(F.expr("count_if(probes) * count_if(indexed) AS pairs"))
+    return pairs.agg(F.sum("pairs")).first()[0] or 0
+
+
 def smallest_connected(nodes: Iterable, links: Iterable[tuple]) -> dict:
     """For each node, the smallest one that links connect it with."""
     groups = {node: {node} for node in nodes}

@@ -7,9 +7,11 @@ import numpy as np
 import pytest
 
 from quayfacts.llm import jobs, minhash
+from quayfacts.scratch import materialize
 from tests.llm.corpora import (
     documents,
     edited,
+    meetings,
     odd_documents,
     prose,
     sample_documents,
@@ -49,6 +51,30 @@ def test_groups_match_all_pairs_around_the_threshold(sliced_spark, width, block_
     assert tuples_of(groups) == brute_force(rows, width)
 
 
+@pytest.mark.parametrize("fewest_own, most_own", [(14, 18), (6, 30)])
+def test_documents_of_one_template_match_all_pairs(spark, fewest_own, most_own):
+    chance = random.Random(fewest_own)
+    template = prose(chance, 100)
+    texts = [f"{template} {prose(chance, chance.randint(fewest_own, most_own))}" for _ in range(600)]
+    rows = list(enumerate([*texts, *(f"{text} more" for text in texts[-20:])]))
+    assert tuples_of(minhash.near_duplicate_groups(documents(spark, rows), block_bytes=3000)) == brute_force(rows, 5)
+
+
+def test_private_shingles_rule_out_most_pairs_of_a_template_but_no_link(spark):
+    chance = random.Random(0)
+    template = prose(chance, 104)
+    # With 100 shingles in common, two documents are linked if they have at most 25 others between them.
+    own_words = [5, 12, *(chance.randint(13, 30) for _ in range(500))]
+    texts = documents(spark, enumerate(f"{template} {node} {prose(chance, n - 1)}" for node, n in enumerate(own_words)))
+    texts = texts.withColumnRenamed("doc_id", "node")
+    counted = minhash._with_shingle_counts(texts.selectExpr("0 AS pool", "node", "node AS component"), texts, 5)
+    members = materialize(minhash._within_reach(counted.selectExpr("*", "node AS component", "node > 0 AS probes"), 80))
+    assert meetings(members, "pool") < 2 * len(own_words)
+    probing, indexed = (members.where(side).selectExpr("pool", f"node AS {side}") for side in ("probes", "indexed"))
+    met = {tuple(sorted(pair)) for pair in tuples_of(probing.join(indexed, "pool"), "probes", "indexed")}
+    assert met >= {(a, b) for a, b in combinations(range(len(own_words)), 2) if own_words[a] + own_words[b] <= 25}
+
+
 def test_the_threshold_itself_links(spark):
     rows = [(1, "a b c d e f"), (2, "a b c d e"), (3, "p q r s t"), (4, "p q r s")]
     groups = minhash.near_duplicate_groups(documents(spark, rows), shingle_words=2)
