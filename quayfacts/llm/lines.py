@@ -5,28 +5,33 @@ into one segment more than there may be edits, so any line within reach contains
 and close to its place. Lines are indexed under their length and segments, and probe that index with
 their substrings at those few places. Only lines that meet there are fetched and verified.
 
-Equal lines are collapsed first, and a segment that many lines share is verified in bounded tiles.
+Equal lines are collapsed first. Lines that fill in one template share a segment without being similar,
+so those that crowd a key are split anew, into short segments, and indexed under the rarest of them.
+What still meets is verified in bounded tiles.
 """
 
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayfacts.llm.arrays import SpanHashes, mix, owners
+from quayfacts.llm.arrays import SpanHashes, mix, owners, ranges
 from quayfacts.llm.batches import code_points_of, group_starts, lists_of, map_groups, text_function
 from quayfacts.llm.corpus import KEY, KEY_SCHEMA, attach, key_columns, let, whole_text, workspace
 from quayfacts.llm.edit_distance import within_edits
-from quayfacts.llm.tiles import tiled
-from quayfacts.operators.joins import join_groups
+from quayfacts.llm.tiles import split_crowded, tiled
+from quayfacts.operators.joins import join_groups, matching
 from quayfacts.operators.unions import union_all
 from quayfacts.scratch import materialize
 
 # So many lengths share one index and one way to split, which spares most probes for other lengths.
 LENGTHS_PER_INDEX = 16
 
+# Short segments have this many characters, or more in a line that would have too many of them.
+_SHORT_SEGMENT, _MAX_SHORT_SEGMENTS = 4, 64
+
 # Orders all lines of a corpus.
 _PLACE = (*KEY, "line_number")
 _BLANKS = " \t\r\f\v"
@@ -87,6 +92,33 @@ def index_keys(lines: pa.Array, max_edits: int, min_chars: int) -> pa.Array:
     return lists_of(keys[needed].view(np.int64), needed.sum(axis=1))
 
 
+def short_segment_keys(lines: pa.Array, max_edits: int, min_chars: int) -> pa.Array:
+    """For each line of ``min_chars`` or more, the keys of all its short ``segments``, and its ``probes``.
+
+    Of any ``max_edits + 1`` segments one is untouched, so a similar line that is no shorter probes it.
+    A shift to the left takes a deletion, which that line must make up for with an insertion.
+    """
+    points, offsets = code_points_of(lines)
+    hashes, lengths = SpanHashes(points), np.diff(offsets)
+    own_index = lengths // LENGTHS_PER_INDEX
+    indexes = 1 + own_index - np.maximum(lengths - max_edits, min_chars) // LENGTHS_PER_INDEX
+
+    def keys_in(line: np.ndarray, index: np.ndarray, shifts: np.ndarray) -> pa.Array:
+        shortest = np.maximum(index * LENGTHS_PER_INDEX, min_chars)
+        size = np.minimum(np.maximum(shortest // _MAX_SHORT_SEGMENTS, _SHORT_SEGMENT), shortest // (max_edits + 1))
+        counts = lengths[line] // size
+        segment = ranges(0, counts).repeat(len(shifts))
+        line, index, size = (values.repeat(counts * len(shifts)) for values in (line, index, size))
+        starts = offsets[line] + (segment * size + np.tile(shifts, counts.sum())).clip(0, lengths[line] - size)
+        keys = hashes.of(starts, starts + size) + mix(~(index << 32 | segment))
+        return lists_of(keys.view(np.int64), np.bincount(line, minlength=len(lines)))
+
+    segments = keys_in(np.arange(len(lines)), own_index, np.array([0]))
+    shifts = np.arange(-(max_edits // 2), max_edits + 1)
+    probes = keys_in(owners(indexes), ranges(own_index - indexes + 1, indexes), shifts)
+    return pa.StructArray.from_arrays([segments, probes], ["segments", "probes"])
+
+
 def _repeats(docs: DataFrame, max_edits: int, min_chars: int, block_lines: int) -> DataFrame:
     """The numbers of the lines to remove, for each ``KEY`` that has any."""
     if not 0 <= max_edits <= min(LENGTHS_PER_INDEX, min_chars - 1):
@@ -108,7 +140,10 @@ def _repeats(docs: DataFrame, max_edits: int, min_chars: int, block_lines: int)
         )
         copied = distinct.where("copies > 1").select("digest", "first")
         exact = lines.join(copied, "digest").where("place != first").select("place.*")
-        tiles = _with_lines(tiled(materialize(_meetings(distinct, max_edits)), "key", block_lines), texts)
+        members, crowded = split_crowded(materialize(_meetings(distinct, max_edits)), "key", block_lines)
+        if crowded is not None:
+            members = members.unionByName(materialize(_rare_meetings(crowded, texts, max_edits, min_chars)))
+        tiles = _with_lines(tiled(members, "key", block_lines), texts)
         verify = partial(_with_earlier_match, max_edits=max_edits)
         near = map_groups(tiles, ["key", "tile"], _PLACE, "line", verify, f"{KEY_SCHEMA}, line_number int")
         kinds = {"exact_repeats": exact, "near_repeats": near}
@@ -126,6 +161,28 @@ def _meetings(distinct: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
+def _rare_meetings(crowded: DataFrame, texts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    """New entries and probes for the lines of ``crowded`` keys, under the short segments that fewest of them have."""
+    kernel = partial(short_segment_keys, max_edits=max_edits, min_chars=min_chars)
+    keys = text_function(texts.sparkSession, kernel, "segments array<long>, probes array<long>")
+    member = (*_PLACE, "weight")
+    lines = _with_lines(crowded.select(*member).distinct(), texts).distinct()
+    keyed = materialize(lines.select(*member, keys("line").alias("keys")))
+    segments, probes = (keyed.selectExpr(*member, f"explode(keys.{kind}) AS key") for kind in ("segments", "probes"))
+    rarity = F.row_number().over(Window.partitionBy(*_PLACE).orderBy("count", "key"))
+    entries = materialize(
+        join_groups(segments, segments.groupBy("key").count(), ["key"])
+        .withColumn("rarity", rarity)
+        .where(F.col("rarity") <= max_edits + 1)
+        .selectExpr(*member, "key", "true AS indexed")
+    )
+    return (
+        union_all(entries, matching(probes, entries, ["key"]).withColumn("indexed", F.lit(False)))
+        .groupBy(*member, "key")
+        .agg(F.lit(True).alias("probes"), F.max("indexed").alias("indexed"))
+    )
+
+
 def _with_lines(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Add each member's ``line``. A document is split once, however many of its lines are wanted."""
     others = [column for column in members.columns if column not in KEY]

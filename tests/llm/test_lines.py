@@ -7,8 +7,9 @@ import pyarrow as pa
 import pytest
 
 from quayfacts.llm import jobs, lines
+from quayfacts.llm.corpus import key_columns
 from quayfacts.llm.edit_distance import within_edits
-from tests.llm.corpora import documents, edited, odd_documents, prose, sample_documents, with_clashes
+from tests.llm.corpora import documents, edited, meetings, odd_documents, prose, sample_documents, with_clashes
 from tests.support.results import rows_of, tuples_of
 
 
@@ -54,6 +55,35 @@ def test_the_longer_of_two_similar_lines_probes_a_segment_of_the_other(edits):
     assert all(set(entries[: edits + 1]) & set(probes) for entries, probes in zip(shorter, longer))
 
 
+@pytest.mark.parametrize("edits", range(5))
+def test_the_longer_of_two_similar_lines_misses_at_most_one_short_segment_per_edit(edits):
+    chance = random.Random(edits)
+    lengths = [chance.randint(2 * edits + 1, chance.choice([70, 700])) for _ in range(3000)]
+    originals = [chance.choices("abcdefghijklmnopé漢", k=length) for length in lengths]
+    pairs = [sorted(["".join(line), "".join(edited(chance, line, edits, "xyz"))], key=len) for line in originals]
+    shorter, longer = (lines.short_segment_keys(pa.array(side), edits, edits + 1).to_pylist() for side in zip(*pairs))
+    for indexed, probing in zip(shorter, longer):
+        segments = set(indexed["segments"])
+        assert len(segments - set(probing["probes"])) <= edits < len(segments)
+
+
+def test_lines_of_one_template_match_brute_force(spark):
+    chance = random.Random(0)
+    texts = [f"This page was put together for you by {prose(chance, 5)}" for _ in range(400)]
+    texts += ["".join(edited(chance, text, chance.randint(1, 3), "xyz")) for text in texts[:60]]
+    rows = list(enumerate(texts))
+    result = lines.remove_repeated_lines(documents(spark, [*rows, *rows[-30:]]), block_lines=16).distinct()
+    assert tuples_of(result, "doc_id", "text", "exact_repeats", "near_repeats") == list(brute_force(rows, 2, 32))
+
+
+def test_few_lines_of_one_template_meet_under_their_rarest_segments(spark):
+    chance = random.Random(0)
+    rows = [(doc_id, f"This page was put together for you by {prose(chance, 5)}") for doc_id in range(1000)]
+    texts = documents(spark, rows).select(*key_columns(), "text")
+    crowded = texts.selectExpr("id", "mark", "0 AS line_number", "1 AS weight")
+    assert meetings(lines._rare_meetings(crowded, texts, max_edits=2, min_chars=32), "key") < 10 * len(rows)
+
+
 @pytest.mark.parametrize("edits, min_chars, block_lines", [(2, 32, 512), (2, 32, 4), (3, 8, 16)])
 def test_removals_match_brute_force_on_odd_rows(sliced_spark, edits, min_chars, block_lines):
     chance = random.Random(block_lines)
