@@ -16,6 +16,7 @@ from quayfacts.facts.schedule_activity import scheduled_history
 from quayfacts.facts.schedules import with_valid_span
 from quayfacts.functions import all_set, ratio
 from quayfacts.operators.asof import interval_join, just_before
+from quayfacts.operators.hot_keys import Rows, Sampled
 from quayfacts.operators.measures import count_before, first_after, last_before
 from quayfacts.operators.spans import merge_spans
 from quayfacts.scratch import materialize
@@ -33,14 +34,14 @@ BISECTIONS = 50
 _HOUR = timedelta(hours=1)
 
 
-def stage_activity(unified: DataFrame, resolved: DataFrame, events: DataFrame) -> DataFrame:
+def stage_activity(unified: DataFrame, resolved: Rows, events: DataFrame) -> DataFrame:
     """Per scope, target and stage: the container-hours tracked, and the refreshes and events in them.
 
     ``watched_hours`` are those up to the last refresh of a period of tracking. News that came later
     was never seen, so the months in which a forgotten schedule stays open say nothing about its rate.
     """
     # Sessions and events may share ids, so the kind is part of what tells history rows apart.
-    happenings = scheduled_history(resolved, F.lit(False).alias("is_event")).unionByName(
+    happenings = Sampled.of(scheduled_history(resolved, F.lit(False).alias("is_event"))).plus(
         with_scope(events).selectExpr(*LOOKUP, "created_at", "id", "true AS is_event")
     )
     is_refresh = ~F.col("is_event")

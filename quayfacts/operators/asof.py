@@ -48,7 +48,7 @@ def is_history() -> Column:
 
 
 def interleave(
-    points: DataFrame,
+    points: Rows,
     history: Rows,
     keys: Sequence[str],
     instants: Sequence[Instant],
@@ -60,17 +60,21 @@ def interleave(
     History rows created at the same time are ordered by the small number ``tie_rank``, then by id.
     Of equal points, as of equal history rows, ``copies`` are kept.
     """
-    own_columns = [name for name in points.columns if name not in keys]
     places = [
         F.struct(time.alias("created_at"), F.lit(rank).alias("_tie_rank"), F.lit(index).alias(INSTANT))
         for index, (time, rank) in enumerate(instants)
     ]
-    # The hash orders points that share an instant, so that even those can be cut into slices.
-    identity = F.xxhash64(POINT, INSTANT, *(F.isnull(F.col(POINT)[name]) for name in own_columns))
-    placed = points.select(*keys, F.struct(*own_columns).alias(POINT), F.inline(F.array(*places)))
+
+    def placed(rows: DataFrame) -> DataFrame:
+        own_columns = [name for name in rows.columns if name not in keys]
+        # The hash orders points that share an instant, so that even those can be cut into slices.
+        identity = F.xxhash64(POINT, INSTANT, *(F.isnull(F.col(POINT)[name]) for name in own_columns))
+        at_instants = rows.select(*keys, F.struct(*own_columns).alias(POINT), F.inline(F.array(*places)))
+        return at_instants.withColumn("id", identity)
+
     matchable = Sampled.of(history).where(all_set(*keys))
     ranked = matchable.transform(lambda rows: rows.withColumn("_tie_rank", as_column(tie_rank)))
-    rows = ranked.plus(placed.withColumn("id", identity))
+    rows = ranked.plus(points.transform(placed))
     return Timeline.of(rows, keys, ("created_at", "_tie_rank", "id"), copies)
 
 
@@ -80,7 +84,7 @@ def points_of(timeline: Timeline, *names: str) -> DataFrame:
 
 
 def as_of_join(
-    points: DataFrame, history: Rows, keys: Sequence[str], instant: Instant, **measures: Measure
+    points: Rows, history: Rows, keys: Sequence[str], instant: Instant, **measures: Measure
 ) -> DataFrame:
     """Every distinct point, with measures of its key's distinct history rows as seen from its instant."""
     return points_of(_scan_history(interleave(points, history, keys, [instant]), measures), *measures)

@@ -45,7 +45,7 @@ def transaction_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     container. Of simultaneous entries, schedules come first and events last.
     """
     snapshot = Snapshot(spark, source_dir)
-    return entities.histories(snapshot.resolved, snapshot.events, snapshot.unified)
+    return entities.histories(snapshot.history, snapshot.events, snapshot.unified)
 
 
 def shipment_rollup(spark: SparkSession, source_dir: str) -> DataFrame:

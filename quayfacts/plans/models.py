@@ -92,7 +92,7 @@ def refresh_interval_advice(
     allow.
     """
     snapshot = Snapshot(spark, source_dir)
-    activity = intervals.stage_activity(snapshot.unified, snapshot.resolved, snapshot.events)
+    activity = intervals.stage_activity(snapshot.unified, snapshot.history, snapshot.events)
     return intervals.advise_intervals(activity, load_factor, shortest, longest)
 
 

@@ -35,7 +35,7 @@ def unscheduled_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     for.
     """
     snapshot = Snapshot(spark, source_dir)
-    return schedules.unscheduled(snapshot.unified, snapshot.resolved)
+    return schedules.unscheduled(snapshot.unified, snapshot.history)
 
 
 def overlapping_schedules(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from quayfacts.facts.events import detection_window
 from quayfacts.facts.sessions import with_references
 from quayfacts.functions import is_successful, seconds_between, sums_of, time_literal
 from quayfacts.operators.components import component_roots
+from quayfacts.operators.hot_keys import Rows, Sampled
 from quayfacts.operators.joins import join_groups
 from quayfacts.operators.measures import count_before, last_before
 from quayfacts.operators.timeline import Timeline
@@ -104,7 +105,7 @@ def freshness(resolved: DataFrame, events: DataFrame, unified: DataFrame, as_of:
     )
 
 
-def histories(resolved: DataFrame, events: DataFrame, unified: DataFrame) -> DataFrame:
+def histories(resolved: Rows, events: DataFrame, unified: DataFrame) -> DataFrame:
     """Each container's schedules, sessions and events as one numbered history."""
     entry_types = F.lit(list(ENTRY_TYPES))
 
@@ -115,10 +116,11 @@ def histories(resolved: DataFrame, events: DataFrame, unified: DataFrame) -> Dat
             *map(F.expr, (f"{entry_id} AS entry_id", "created_at AS entry_at", f"{detail} AS detail")),
         )
 
-    everything = union_all(
-        entries(unified, "schedule_kind || '_schedule'", "schedule_id", "target_type"),
-        entries(resolved, "'session'", "id", "status"),
-        entries(events, "'event'", "id", "source"),
+    everything = (
+        Sampled.of(resolved)
+        .transform(lambda sessions: entries(sessions, "'session'", "id", "status"))
+        .plus(entries(unified, "schedule_kind || '_schedule'", "schedule_id", "target_type"))
+        .plus(entries(events, "'event'", "id", "source"))
     )
     timeline = Timeline.of(everything, ["transaction_id"], ("entry_at", "type_number", "entry_id"))
     numbered = timeline.scan(earlier=count_before(), previous_at=last_before("entry_at"))

@@ -69,7 +69,7 @@ def overdue_queue(unified: DataFrame, resolved: DataFrame, k: int) -> DataFrame:
     )
 
 
-def unscheduled(unified: DataFrame, resolved: DataFrame) -> DataFrame:
+def unscheduled(unified: DataFrame, resolved: Rows) -> DataFrame:
     """The sessions that are in scope for no schedule of any of their transactions, and why.
 
     A session is in scope if the schedules that have started reach as far as it. Otherwise it is

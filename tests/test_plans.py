@@ -11,10 +11,12 @@ from quayfacts.catalog import JOBS
 from quayfacts.facts import sessions
 from quayfacts.facts.bridge import expand_shipments, without_piles
 from quayfacts.facts.schedule_activity import refresh_delays
+from quayfacts.learning.intervals import stage_activity
 from quayfacts.operators.joins import join_groups
 from quayfacts.operators.measures import last_before, sum_before
 from quayfacts.operators.timeline import Timeline
-from quayfacts.reports.entities import shipment_totals
+from quayfacts.reports.entities import histories, shipment_totals
+from quayfacts.reports.schedules import unscheduled
 from quayfacts.settings import HOT_KEY_MAX_ROWS, HOT_KEY_MIN_ROWS
 from quayfacts.snapshot import Snapshot
 from tests.support.results import tuples_of
@@ -161,6 +163,22 @@ def test_a_sliced_fact_table_scans_the_sessions_three_times_and_expands_them_onc
     assert sampling.index("Join") < sampling.index("Sample")
 
 
+@pytest.mark.parametrize(
+    "report, inputs",
+    [
+        (unscheduled, ("unified", "history")),
+        (histories, ("history", "events", "unified")),
+        (stage_activity, ("unified", "history", "events")),
+    ],
+)
+def test_a_sliced_report_samples_the_sessions_before_it_expands_them(sliced_spark, odd_exports, report, inputs):
+    snapshot = CountingSnapshot(sliced_spark, odd_exports)
+    rows = report(*(getattr(snapshot, name) for name in inputs))
+    rows.toArrow()
+    assert "_slice" in plan_of(rows)
+    assert snapshot.scans() == 3
+
+
 def test_the_rollup_scans_the_sessions_only_to_expand_them_once(sliced_spark, odd_exports):
     snapshot = CountingSnapshot(sliced_spark, odd_exports)
     snapshot.resolve_once()
