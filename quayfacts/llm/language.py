@@ -31,7 +31,12 @@ MAX_LANGUAGES = 1 << _LANGUAGE_BITS
 
 # The cells of an n-gram are ``first + i * step``, both taken from the high bits of its hash.
 _PROBES = 3
-_FIRST_SHIFT, _STEP_SHIFT, _MAX_CELL_BITS = 40, 16, 24
+_FIRST_SHIFT, _STEP_SHIFT = 40, 16
+_MAX_CELL_BITS = 64 - _STEP_SHIFT
+
+# With this many cells for each of its n-grams, a filter gives about 3% of chance hits.
+_CELLS_PER_NGRAM = 8
+_MIN_CELL_BITS = 22
 
 _BLANK = ord(" ")
 _COUNTING_SLICE_BYTES = 1 << 20
@@ -75,8 +80,8 @@ class LanguageFilters:
         return (hits / np.maximum(totals, 1)[:, None] - chance) / np.maximum(1 - chance, 1e-9), totals
 
     def _languages_containing(self, grams: np.ndarray) -> np.ndarray:
-        first, step = grams >> _FIRST_SHIFT, grams >> _STEP_SHIFT | 1
         last_cell = self.cells.shape[1] - 1
+        first, step = grams >> _first_shift(last_cell.bit_length()), grams >> _STEP_SHIFT | 1
         probed = [self.cells.take((first + probe * step) & last_cell, axis=1) for probe in range(_PROBES)]
         return np.bitwise_and.reduce(probed)
 
@@ -95,16 +100,16 @@ class LanguageFilters:
         return text_function(spark, verdicts, "lang_pred string, score double")("text")
 
 
-def train(
-    docs: DataFrame, min_share: float = 2e-6, min_ratio: float = 0.25, cell_bits: int = 22
-) -> LanguageFilters:
+def train(docs: DataFrame, *, min_ratio: float = 0.25, cell_bits: int | None = None) -> LanguageFilters:
     """Build the filters from the n-grams of all rows whose ``lang`` is not null; repeated rows count again.
 
     In a large corpus every language has quoted every n-gram. A language therefore only contains those
-    that make up ``min_share`` of its own, and at least ``min_ratio`` of their share in any other. That
-    also bounds the load of its ``2 ** cell_bits`` cells. More than ``MAX_LANGUAGES`` are refused.
+    whose share of its own is at least ``min_ratio`` of their share in any other. None is left out for
+    being rare, since text in a large alphabet consists mostly of rare n-grams. Instead the filters have
+    ``2 ** cell_bits`` cells, by default enough for the language with the most distinct n-grams.
+    More than ``MAX_LANGUAGES`` are refused.
     """
-    if cell_bits > _MAX_CELL_BITS:
+    if cell_bits is not None and cell_bits > _MAX_CELL_BITS:
         raise ValueError(f"cell_bits can be at most {_MAX_CELL_BITS}.")
     labelled = docs.select("lang", "text").dropna()
     names = labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
@@ -113,7 +118,9 @@ def train(
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
     with workspace(docs.sparkSession):
         counts = materialize(_ngram_counts(labelled, languages))
-        words = _filter_words(_typical_ngrams(counts, min_share, min_ratio), cell_bits).toArrow()
+        if cell_bits is None:
+            cell_bits = _cell_bits_for(counts)
+        words = _filter_words(_typical_ngrams(counts, min_ratio), cell_bits).toArrow()
     language, word, bits = (column.to_numpy() for column in words.columns)
     cells = np.zeros((-(-len(languages) // 8), 1 << cell_bits), np.uint8)
     rates = np.zeros(len(languages))
@@ -142,25 +149,34 @@ def _ngram_counts(labelled: DataFrame, languages: tuple[str, ...]) -> DataFrame:
     )
 
 
-def _typical_ngrams(counts: DataFrame, min_share: float, min_ratio: float) -> DataFrame:
+def _cell_bits_for(counts: DataFrame) -> int:
+    most = max((row["count"] for row in counts.groupBy("language").count().collect()), default=1)
+    return max(_MIN_CELL_BITS, (most * _CELLS_PER_NGRAM - 1).bit_length())
+
+
+def _first_shift(cell_bits: int) -> int:
+    """A shift that leaves enough bits of a hash to reach every cell."""
+    return min(_FIRST_SHIFT, 64 - cell_bits)
+
+
+def _typical_ngrams(counts: DataFrame, min_ratio: float) -> DataFrame:
     totals = counts.groupBy("language").agg(F.sum("count").alias("total"))
     return (
         counts.join(F.broadcast(totals), "language")
         .withColumn("share", F.col("count") / F.col("total"))
-        .where(F.col("share") >= min_share)
         .withColumn("top_share", F.max("share").over(Window.partitionBy("gram")))
         .where(F.col("share") >= min_ratio * F.col("top_share"))
     )
 
 
 def _filter_words(ngrams: DataFrame, cell_bits: int) -> DataFrame:
-    """Each language's filter as words of 64 bits: a size that does not depend on the corpus."""
-    cell = f"((gram >> {_FIRST_SHIFT}) + probe * ((gram >> {_STEP_SHIFT}) | 1)) & {(1 << cell_bits) - 1}"
+    """Each language's filter as words of 64 bits, without the empty ones."""
+    cell = f"((gram >> {_first_shift(cell_bits)}) + probe * ((gram >> {_STEP_SHIFT}) | 1)) & {(1 << cell_bits) - 1}"
     return (
         ngrams.selectExpr("language", "gram", f"explode(sequence(0, {_PROBES - 1})) AS probe")
-        .selectExpr("language", f"int({cell}) AS cell")
+        .selectExpr("language", f"{cell} AS cell")
         .groupBy("language", F.expr("cell >> 6 AS word"))
-        .agg(F.expr("bit_or(1L << (cell & 63)) AS bits"))
+        .agg(F.expr("bit_or(1L << int(cell & 63)) AS bits"))
     )
 
 

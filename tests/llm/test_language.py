@@ -45,6 +45,25 @@ def test_chance_hits_of_a_crowded_filter_are_discounted(spark):
     assert (name, score) == ("sparse", pytest.approx(0.25, abs=0.03))
 
 
+@pytest.mark.parametrize("count", [100, 2000], ids=["200,000 n-grams", "4 million n-grams"])
+def test_a_large_alphabet_keeps_its_documents_as_the_corpus_grows(spark, count):
+    # A language made up for the test from 3,000 Chinese characters, in which nearly every n-gram is rare.
+    chance, signs = random.Random(3), "".join(map(chr, range(0x4E00, 0x4E00 + 3000)))
+    texts = [prose(chance, 180, signs) for _ in range(count)] + [prose(chance, 180, "abc"), prose(chance, 180, "αβγδε")]
+    docs = documents(spark, enumerate(texts), lang=[*["large"] * count, "small", None])
+    filters = language.train(docs)
+    assert tuples_of(filters.keep_identified(docs), "doc_id") == [(doc_id,) for doc_id in range(count + 1)]
+    assert filters.false_positive_rates.max() < 0.04
+
+
+def test_a_large_filter_is_filled_evenly(spark):
+    docs = documents(spark, [(1, prose(random.Random(4), 5000))], lang=["A"])
+    filters = language.train(docs, cell_bits=26)
+    loads = filters.cells.reshape(16, -1).sum(axis=1)
+    assert loads.min() > 0.9 * loads.max()
+    assert tuples_of(filters.identify(docs), "lang_pred", "score") == [("A", pytest.approx(1))]
+
+
 def test_without_training_everything_is_undetermined(spark):
     docs = documents(spark, [(1, "some words")], lang=[None])
     assert tuples_of(language.train(docs).identify(docs), "lang_pred", "score") == [("und", 0.0)]
