@@ -2,7 +2,8 @@
 
 The best segmentation of a prefix does not depend on what follows it. A task therefore puts the
 distinct pre-tokens of a batch into a trie, computes one forward score per node, and stores the number
-of tokens at each terminal. A document's count is a sum of lookups, and nothing is shuffled.
+of tokens at each terminal. A document's count is a sum of lookups, and nothing is shuffled. Very long
+pre-tokens share little, and each gets the same programme on its own.
 """
 
 import math
@@ -18,12 +19,12 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayfacts.llm.arrays import chop, offsets_of, owners, ranges, run_starts
+from quayfacts.llm.arrays import offsets_of, owners, ranges, run_starts
 from quayfacts.llm.batches import bytes_of, distinct_parts, once_per_worker, text_function
 from quayfacts.llm.corpus import with_results
 
-# Bounds the depth of the trie. A longer run without a space is cut between characters.
-MAX_PRETOKEN_BYTES = 1024
+# Every level of the trie costs a pass, however few nodes it has. Longer pre-tokens are scored outside it.
+_TRIE_DEPTH = 1024
 
 # A cost is a whole number: thousandths of a nat in the high bits, and tokens in the low ones. Sums are
 # then exact, and the cheapest path is the likeliest one, with the fewest tokens among equals.
@@ -81,7 +82,37 @@ class UnigramModel:
         return with_results(docs, function(spaced), lambda found: {name: found[name] for name in names})
 
     def terminal_counts(self, pretokens: pa.Array) -> np.ndarray:
-        """The number of tokens in each of some non-empty pre-tokens.
+        """The number of tokens in each of some non-empty pre-tokens, of any length."""
+        is_long = pc.binary_length(pretokens).to_numpy() > _TRIE_DEPTH
+        tokens = np.zeros(len(pretokens), np.int64)
+        tokens[~is_long] = self._trie_counts(pretokens.filter(~is_long))
+        if is_long.any():
+            tokens[is_long] = self._plain_counts(pretokens.filter(is_long))
+        return tokens
+
+    def _plain_counts(self, pretokens: pa.Array) -> list[int]:
+        """The counts of long pre-tokens, a byte at a time, holding only the pieces that are under way.
+
+        Their tokens may not fit ``_TOKEN_BITS``, so the costs are widened, as Python's unbounded integers.
+        """
+        steps = {edge: state for state, edge in enumerate(self.edges.tolist(), 1)}
+        costs = [None if cost == _NO_PIECE else cost >> _TOKEN_BITS << 64 | 1 for cost in self.costs.tolist()]
+        tokens = []
+        for pretoken in pretokens.cast(pa.large_binary()).to_pylist():
+            matches, forward = [], 0
+            for byte in pretoken:
+                matches.append((0, forward))
+                inherited, matches, forward = matches, [], None
+                for state, score in inherited:
+                    if state := steps.get(state * 256 + byte):
+                        matches.append((state, score))
+                        if (cost := costs[state]) is not None and (forward is None or score + cost < forward):
+                            forward = score + cost
+            tokens.append(forward % (1 << 64))
+        return tokens
+
+    def _trie_counts(self, pretokens: pa.Array) -> np.ndarray:
+        """The counts of short pre-tokens, which share the work on their prefixes.
 
         In sorted order, the nodes at one depth of their trie are runs of neighbours, so the trie is
         built and scored a level at a time. Each node has a list of *matches*: the pieces that are under
@@ -138,10 +169,4 @@ def _pretoken_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = is_space[1:] & ~is_space[:-1] | is_break[1:] | is_break[:-1]
     is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    long = np.flatnonzero(np.diff(cuts) > MAX_PRETOKEN_BYTES)
-    run, inner, _ = chop(cuts[long], cuts[long + 1], MAX_PRETOKEN_BYTES)
-    inner = inner[~run_starts(run)]
-    for _ in range(3):
-        inner -= data[inner] & 0xC0 == 0x80
-    return np.insert(cuts, np.searchsorted(cuts, inner), inner)
+    return np.flatnonzero(is_cut)

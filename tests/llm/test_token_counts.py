@@ -46,11 +46,23 @@ def test_the_likeliest_segmentation_wins_over_the_shortest(spark):
     assert tuples_of(counted, "doc_id", "n_pretokens", "n_tokens") == [(1, 1, 2), (2, 4, 5), (3, 0, 0)]
 
 
-def test_a_long_run_is_cut_between_characters(spark):
+def test_a_long_run_keeps_its_characters_whole(spark):
     counted = UnigramModel.of({" ": -1.0, "漢": -1.0}).count_tokens(documents(spark, [(1, "漢" * 100_000)]))
     assert tuples_of(counted, "n_tokens") == [(100_001,)]
 
 
+def test_a_long_run_is_one_pretoken_whose_pieces_may_lie_anywhere(spark):
+    chance = random.Random(1)
+    pieces = ("".join(chance.choices("abé", k=chance.randint(1, 5))) for _ in range(90))
+    scores = {piece: -float(chance.randint(1, 6)) for piece in [*pieces, "   ", "cd"]}
+    texts = ["".join(chance.choices("aabbéx", k=length)) for length in (5, 900, 3000, 150_000)]
+    texts += [("cd" * 2000)[:length] for length in (1022, 1023, 1024, 1025, 4000)] + [" " * 5000, texts[2]]
+    rows = [*enumerate(texts), (len(texts), f"ab {texts[2]} ba\n{texts[1] * 2}")]
+    counted = UnigramModel.of(scores).count_tokens(documents(spark, rows))
+    assert tuples_of(counted, "doc_id", "n_tokens") == list(plain_counts(rows, scores))
+    assert tuples_of(counted, "doc_id", "n_pretokens") == list(enumerate([1] * len(texts) + [5]))
+
+
 def test_the_job_matches_the_plain_programme_and_is_close_to_the_tokenizer(spark, data_dir):
     folder, model_file = data_dir / "sf0.001", tokenizer_path(jobs.PIECE_TOKENIZER)
     rows, counts = sample_documents(folder), tuples_of(jobs.token_counts(spark, folder), "doc_id", "n_tokens")
