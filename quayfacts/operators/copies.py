@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayfacts.operators.key_filter import KeyFilter
 from quayfacts.operators.unions import union_all
+from quayfacts.scratch import materialize
 
 
 def with_weights(rows: DataFrame, counted_by: Sequence[str], may_repeat: bool = True) -> DataFrame:
@@ -26,6 +28,17 @@ def with_weights(rows: DataFrame, counted_by: Sequence[str], may_repeat: bool =
     return union_all(weighted, surplus)
 
 
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that more than one row has."""
+    return rows.groupBy(*keys).count().where("count > 1").select(*keys)
+
+
+def distinct_in_place(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows.distinct()`` where few ``keys`` repeat. The other rows are not shuffled, and keep their order."""
+    doubtful = KeyFilter.of(repeated_keys(rows, keys), keys)
+    return doubtful.outside(rows).union(materialize(doubtful.inside(rows).distinct()))
+
+
 def combine_copies(rows: DataFrame, copies: int) -> DataFrame:
     """Keep ``copies`` of each row that has more, by an aggregate that works on the map side."""
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))

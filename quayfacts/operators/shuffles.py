@@ -1,10 +1,13 @@
 """Control over where rows go, for the few places in which Spark's own choice does not scale."""
 
+import math
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayfacts.settings import TASK_ROWS
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session shuffles into."""
@@ -19,12 +22,24 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *keys)
 
 
-def shuffle_once(rows: DataFrame, *keys: str) -> DataFrame:
+def in_portions(rows: DataFrame, row_count: float, *keys: str) -> DataFrame:
+    """Partition about ``row_count`` rows, so that more rows make more tasks and not larger ones.
+
+    Spark sizes partitions by their compressed bytes, and sorting or hashing them takes many times as
+    much memory. Rows that fill no more than one task on each core are left to Spark.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(row_count / TASK_ROWS.of(spark) / cores)
+    return rows.repartition(waves * cores, *keys) if waves > 1 else rows.repartition(*keys)
+
+
+def shuffle_once(rows: DataFrame, *keys: str, row_count: float = 0) -> DataFrame:
     """Partition rows that several branches of one plan read, so that they are computed only once.
 
     Spark reuses a shuffle only if it is the same in every branch, which it no longer is once each
     branch has pushed its own filters and column choice below it. Neither passes an observation
-    that reads all columns.
+    that reads all columns. For ``row_count`` see ``in_portions``.
     """
     complete_rows = F.call_function("count", *rows.columns)
-    return rows.repartition(*keys).observe(f"shuffle_{uuid4().hex}", complete_rows)
+    return in_portions(rows, row_count, *keys).observe(f"shuffle_{uuid4().hex}", complete_rows)

@@ -1,7 +1,6 @@
 """Scrapes that could have been saved, and what saving them would have cost."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,13 +8,14 @@ from pyspark.sql import functions as F
 from quayfacts.facts.bridge import memberships
 from quayfacts.facts.sessions import in_series, with_references
 from quayfacts.functions import all_set, hour_of, is_finished, is_successful, seconds_between, sums_of
-from quayfacts.operators.asof import INSTANT, interleave, is_history, just_before, points_of
-from quayfacts.operators.chains import reachable
+from quayfacts.operators.copies import repeated_keys
 from quayfacts.operators.joins import join_groups
+from quayfacts.operators.key_filter import KeyFilter
 from quayfacts.operators.measures import first_after, last_before
+from quayfacts.operators.thinning import thinned
 from quayfacts.operators.timeline import Timeline
 from quayfacts.operators.unions import union_all
-from quayfacts.scratch import materialize
+from quayfacts.scratch import materialize, scratch_scope
 from quayfacts.vocabulary import ENTITY, SERIES
 
 _TARGET_CONTEXT = ("target_type", "target_id", "context")
@@ -67,20 +67,25 @@ def throttle_replay(sessions: DataFrame, timeliness: DataFrame, pause_hours: Seq
     pauses = sorted(set(pause_hours))
     if not pauses or pauses[0] < 1:
         raise ValueError("There must be pauses, each of an hour or more.")
-    found = timeliness.groupBy(F.expr("origin_session_id AS id")).agg(F.count("*").alias("event_count"))
-    scrapes = in_series(sessions, is_successful().alias("succeeded")).dropDuplicates(["id"])
-    scrapes = materialize(scrapes.join(found, "id", "left"))
-    # A kept success is marked by a further row for each pause, which sorts just after the session itself.
-    marks = materialize(_kept_successes(scrapes.where("succeeded"), pauses))
+    found = materialize(timeliness.groupBy(F.expr("origin_session_id AS id")).agg(F.count("*").alias("event_count")))
+    scrapes = in_series(sessions, is_successful().alias("succeeded"))
+    # Most sessions have no copy and found nothing, and need not be shuffled to learn that.
+    special = KeyFilter.of(repeated_keys(sessions, ["id"]).union(found.select("id")), ["id"])
+    looked_up = special.inside(scrapes).dropDuplicates(["id"]).join(found, "id", "left")
+    scrapes = materialize(union_all(special.outside(scrapes), looked_up))
+    # A kept success is marked by one further row, which sorts just after the session itself.
+    with scratch_scope():
+        marks = materialize(thinned(scrapes.where("succeeded"), SERIES, pauses), lasting=True)
     nearest = {
-        f"{side}_{pause}": look("created_at").among(F.col("pause_hours") == pause)
+        f"{side}_{pause}": look("created_at").among(F.col(f"kept_{pause}"))
         for pause in pauses
         for side, look in (("last", last_before), ("next", first_after))
     }
-    timeline = Timeline.of(union_all(scrapes, marks), SERIES, ("created_at", "id", "pause_hours")).scan(**nearest)
+    marked = union_all(scrapes, marks.withColumn("is_mark", F.lit(True))).drop("succeeded")
+    timeline = Timeline.of(marked, SERIES, ("created_at", "id", "is_mark")).scan(**nearest)
     views = ", ".join(f"{pause}, last_{pause}, next_{pause}" for pause in pauses)
-    replayed = timeline.rows.where("pause_hours IS NULL").selectExpr(
-        "* EXCEPT (pause_hours)", f"stack({len(pauses)}, {views}) AS (pause_hours, last_at, next_at)"
+    replayed = timeline.rows.where("is_mark IS NULL").selectExpr(
+        "*", f"stack({len(pauses)}, {views}) AS (pause_hours, last_at, next_at)"
     )
     skipped = F.expr("created_at - last_at") < _pause()
     held_up = F.when(skipped, F.col("event_count"))
@@ -100,34 +105,5 @@ def throttle_replay(sessions: DataFrame, timeliness: DataFrame, pause_hours: Seq
     )
 
 
-def _kept_successes(successes: DataFrame, pauses: Sequence[int]) -> DataFrame:
-    """The successes that each pause keeps, without walking through a series in order.
-
-    Whether one is kept hangs on all before it. But which one comes next, if it is kept, is an as-of
-    join, so the kept ones form chains. A success that follows a lull as long as the pause is kept in any
-    case and starts a chain of its own, which leaves long chains to the containers under constant watch.
-    """
-    successes = successes.select(*SERIES, "created_at", "id")
-    node = F.struct("created_at", "id")
-    ends = [just_before(F.col("node.created_at") + F.lit(timedelta(hours=pause))) for pause in pauses]
-    timeline = interleave(successes.select(*SERIES, node.alias("node")), successes, SERIES, ends).scan(
-        next=first_after(node).among(is_history()), before_next_at=last_before("created_at").among(is_history())
-    )
-    after_a_lull = F.expr("next.created_at - before_next_at") >= _pause()
-    steps = materialize(
-        points_of(timeline, INSTANT, "next", "before_next_at")
-        .where("next IS NOT NULL")
-        .withColumn("pause_hours", F.lit(list(pauses))[F.col(INSTANT)])
-        .select(*SERIES, "pause_hours", "node", "next", after_a_lull.alias("lull"))
-    )
-    keys = (*SERIES, "pause_hours")
-    firsts = successes.groupBy(*SERIES).agg(F.min(node).alias("node"))
-    starts = union_all(
-        firsts.withColumn("pause_hours", F.explode(F.lit(list(pauses)))),
-        steps.where("lull").selectExpr(*keys, "next AS node").distinct(),
-    )
-    return reachable(starts, steps.where("NOT lull"), keys).select(*keys, "node.*")
-
-
 def _pause() -> Column:
     return F.make_dt_interval(hours="pause_hours")

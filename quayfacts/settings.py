@@ -21,6 +21,9 @@ class Limit(NamedTuple):
 HOT_KEY_MIN_ROWS = Limit("spark.quayfacts.hotKey.minRows", 50_000)
 HOT_KEY_MAX_ROWS = Limit("spark.quayfacts.hotKey.maxRows", 8_000_000)
 
+# A large sort or count of distinct values is shared out so that a task gets about this many rows.
+TASK_ROWS = Limit("spark.quayfacts.task.rows", 500_000)
+
 # A shipment with more bridge rows than this is expanded by many tasks together.
 LARGE_SHIPMENT_ROWS = Limit("spark.quayfacts.largeShipment.rows", 1_000)
 

@@ -15,10 +15,12 @@ from quayfacts.operators.components import component_roots
 from quayfacts.operators.copies import with_weights
 from quayfacts.operators.distribution import describe_values
 from quayfacts.operators.hot_keys import HOT_KEY, SLICE, find_hot_keys, sample_of
+from quayfacts.operators.key_filter import KeyFilter
 from quayfacts.operators.key_ranges import near_values
 from quayfacts.operators.range_min import range_min
 from quayfacts.operators.ranking import top_rows
 from quayfacts.operators.spans import PARTNER_BLOCK, overlapping_pairs
+from quayfacts.operators.thinning import thinned
 from quayfacts.operators.timeline import Timeline
 from quayfacts.settings import HOT_KEY_MAX_ROWS
 from tests.support.results import rows_of, tuples_of
@@ -187,3 +189,33 @@ def test_the_ranges_near_some_values_hold_them_all_and_nothing_far_off(spark, va
 
     found = table([*values, 10**9, -(10**18)]).where(near_values(table(values), "id"))
     assert Counter(id for (id,) in tuples_of(found)) == Counter(values)
+
+
+@pytest.mark.parametrize("cut", [False, True])
+def test_thinning_agrees_with_a_plain_walk_and_gives_each_kept_row_once(spark, sliced_spark, cut):
+    draw, pauses = random.Random(3), (1, 3)
+    minutes = {
+        "dense": [10 * draw.randrange(-900, 900) for _ in range(1_200)],
+        "sparse": [draw.randrange(90_000) for _ in range(40)],
+        "just past a block": [*range(2_840, 2_890), 9_000],
+        "short": [0, 0, 59, 60, 180],
+    }
+    rows = [(key, minute, id) for key, own in minutes.items() for id, minute in enumerate(own)]
+    expected, free_at = [], {}
+    for key, minute, id in sorted(rows):
+        kept = [minute >= free_at.get((key, pause), minute) for pause in pauses]
+        free_at |= {(key, pause): minute + 60 * pause for pause, is_kept in zip(pauses, kept) if is_kept}
+        expected += [(key, id, *kept)] * any(kept)
+    history = frame(sliced_spark if cut else spark, rows * 2, "key", "minute", "id").selectExpr(
+        "key", "id", "TIMESTAMP_NTZ '1970-01-01' + make_dt_interval(0, 0, int(minute)) AS created_at"
+    )
+    assert tuples_of(thinned(history, ["key"], pauses), "key", "id", "kept_1", "kept_3") == sorted(expected)
+
+
+def test_a_key_filter_parts_a_table_and_has_all_its_keys_inside(spark):
+    rows = spark.range(2_000).selectExpr("nullif(id DIV 2, 0) AS key")
+    chosen = KeyFilter.of(rows.where("key IS NULL OR key < 100"), ["key"])
+    assert tuples_of(chosen.inside(rows)) == tuples_of(rows.where("key IS NULL OR key < 100"))
+    assert tuples_of(chosen.outside(rows)) == tuples_of(rows.where("key >= 100"))
+    empty = KeyFilter.of(rows.limit(0), ["key"])
+    assert (empty.inside(rows).count(), empty.outside(rows).count()) == (0, 2_000)
