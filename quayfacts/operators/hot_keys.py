@@ -91,10 +91,15 @@ def sample_of(rows: DataFrame) -> DataFrame:
 
 def find_hot_keys(sample: DataFrame, keys: Sequence[str], order: Sequence[str]) -> HotKeys | None:
     """Look for hot keys in one scan of the key and order columns of a ``sample_of`` some rows."""
+    return size_up(sample, keys, order)[1]
+
+
+def size_up(sample: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[float, HotKeys | None]:
+    """The estimated number of all rows and the result of ``find_hot_keys``, from the same scan."""
     sample = sample.select(*keys, *order).persist()
     try:
-        share = _share_exceeded(sample, keys, _sampling_rate(sample))
-        return _cut(sample, keys, order, share) if share else None
+        total, share = _total_and_share(sample, keys, _sampling_rate(sample))
+        return total, _cut(sample, keys, order, share) if share else None
     finally:
         sample.unpersist()
 
@@ -103,16 +108,16 @@ def _sampling_rate(rows: DataFrame) -> float:
     return min(1.0, SAMPLES_PER_SHARE / HOT_KEY_MIN_ROWS.of(rows.sparkSession))
 
 
-def _share_exceeded(sample: DataFrame, keys: Sequence[str], fraction: float) -> float | None:
-    """The number of sampled rows that one key may have, if the largest key has more."""
+def _total_and_share(sample: DataFrame, keys: Sequence[str], fraction: float) -> tuple[float, float | None]:
+    """The number of all rows, and that of the sampled rows that one key may have, if the largest key has more."""
     spark = sample.sparkSession
     sizes = sample.rollup(F.xxhash64(*keys)).count().orderBy(F.desc("count")).take(2)
     if len(sizes) < 2:
-        return None
+        return 0, None
     total, largest = (row["count"] / fraction for row in sizes)
     core_share = min(total / spark.sparkContext.defaultParallelism, HOT_KEY_MAX_ROWS.of(spark))
     share = max(core_share, HOT_KEY_MIN_ROWS.of(spark), total * SLICES_PER_SHARE / MAX_SLICES)
-    return share * fraction if largest > share else None
+    return total, share * fraction if largest > share else None
 
 
 def _cut(sample: DataFrame, keys: Sequence[str], order: Sequence[str], share: float) -> HotKeys | None:

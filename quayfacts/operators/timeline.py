@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayfacts.operators.copies import combine_copies
-from quayfacts.operators.hot_keys import HOT_KEY, SLICE, Rows, Sampled, find_hot_keys
+from quayfacts.operators.hot_keys import HOT_KEY, SLICE, Rows, Sampled, size_up
 from quayfacts.operators.measures import Measure
-from quayfacts.operators.shuffles import shuffle_once
+from quayfacts.operators.shuffles import in_portions, shuffle_once
 
 Scan = Mapping[str, Measure]
 
@@ -42,13 +42,14 @@ class Timeline:
         keys in a sample, so rows that are costly to compute should come as ``Sampled``.
         """
         sampled = Sampled.of(rows)
-        rows, hot_keys = sampled.rows, find_hot_keys(sampled.sample, keys, order)
+        rows = sampled.rows
+        row_count, hot_keys = size_up(sampled.sample, keys, order)
         if hot_keys is None:
-            shuffled = rows.repartition(*keys)
+            shuffled = in_portions(rows, row_count, *keys)
         else:
             # Copies cannot be cut apart, so where they pile up the surplus goes before the shuffle.
             sliced = hot_keys.assign_slices(combine_copies(rows, copies) if hot_keys.has_piles else rows)
-            shuffled = shuffle_once(sliced, *keys, SLICE)
+            shuffled = shuffle_once(sliced, *keys, SLICE, row_count=row_count)
         return cls(shuffled, tuple(keys), tuple(order), copies, hot_keys is not None)
 
     def scan(self, **measures: Measure) -> "Timeline":

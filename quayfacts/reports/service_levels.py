@@ -21,7 +21,8 @@ def fresh_time(unified: DataFrame, resolved: Rows, fresh_for: timedelta) -> Data
     """Per scope, target and day: the container time under a schedule, and the part with a fresh success.
 
     Schedules and successes each cover a lookup from their start until some time. From one start to the
-    next, it is covered as far as the longest cover so far reaches, so overlaps count once.
+    next, it is covered as far as the longest cover so far reaches, so overlaps count once. A container
+    is counted by its first stretch of a day, so no task has to remember every container's days.
     """
     tracked = with_span(unified).where("span_start < span_end")
     tracked = tracked.selectExpr(*LOOKUP, "created_at", "span_end AS tracked_until")
@@ -31,25 +32,31 @@ def fresh_time(unified: DataFrame, resolved: Rows, fresh_for: timedelta) -> Data
     starts = Sampled.of(successes).plus(tracked).where(all_set(*LOOKUP))
     timeline = Timeline.of(starts, LOOKUP, ("created_at", *covers))
     timeline = timeline.scan(next_at=first_after("created_at"), **{f"was_{name}": max_before(name) for name in covers})
+    reach = [F.greatest(name, f"was_{name}", "created_at") for name in covers]
+    ends = {"tracked": F.least(reach[0], "next_at"), "fresh": F.least(*reach, "next_at")}
+    timeline = timeline.scan(
+        **{f"last_{name}": max_before(end).among(F.col("created_at") < end) for name, end in ends.items()}
+    )
     stretches = (
-        timeline.rows.withColumns({name: F.greatest(name, f"was_{name}", "created_at") for name in covers})
-        .withColumn("tracked_until", F.least("tracked_until", "next_at"))
+        timeline.rows.withColumns({f"{name}_until": end for name, end in ends.items()})
         .where("created_at < tracked_until")
-        .withColumn("fresh_until", F.least(*covers))
         .withColumn("elapsed", F.expr("explode(sequence(0, datediff(date(tracked_until), date(created_at))))"))
         .withColumn("day", F.date_add(day_of("created_at"), "elapsed"))
+        .withColumn("midnight", F.col("day").cast("timestamp_ntz"))
+        .withColumns({name: _within_day(f"{name}_until") for name in ends})
+    )
+    tracked_count, fresh_count = (
+        F.count_if((F.col(name) > F.lit(timedelta(0))) & F.expr(f"(last_{name} > midnight) IS NOT TRUE"))
+        for name in ends
     )
-    hours = {name: F.sum(F.col(name).cast("decimal(20, 6)")).cast("double") / 3600 for name in ("tracked", "fresh")}
     return (
-        stretches.groupBy(*LOOKUP, "day")
-        .agg(*(F.sum(_within_day(f"{name}_until")).alias(name) for name in hours))
-        .where(F.col("tracked") > F.lit(timedelta(0)))
-        .groupBy("scope", "target_id", "day")
+        stretches.groupBy("scope", "target_id", "day")
         .agg(
-            F.count("*").alias("transaction_count"),
-            F.count_if(F.col("fresh") == F.lit(timedelta(0))).alias("stale_transaction_count"),
-            *(total.alias(f"{name}_hours") for name, total in hours.items()),
+            tracked_count.alias("transaction_count"),
+            (tracked_count - fresh_count).alias("stale_transaction_count"),
+            *(_total_hours(name).alias(f"{name}_hours") for name in ends),
         )
+        .where("transaction_count > 0")
         .withColumn("fresh_share", ratio("fresh_hours", "tracked_hours"))
     )
 
@@ -109,7 +116,12 @@ def _export_days(exports: DataFrame) -> DataFrame:
 
 
 def _within_day(until: str) -> Column:
-    """The time from ``created_at`` up to ``until`` that falls on ``day``."""
-    midnight = F.col("day").cast("timestamp_ntz")
+    """The time from ``created_at`` up to ``until`` that falls on the day that starts at ``midnight``."""
+    midnight = F.col("midnight")
     start = F.greatest("created_at", midnight)
     return F.greatest(F.least(until, midnight + F.lit(timedelta(days=1))), start) - start
+
+
+def _total_hours(duration: str) -> Column:
+    """Whole minutes and the seconds beyond them are added up apart, which is exact where intervals would overflow."""
+    return F.expr(f"double(60 * sum(bigint({duration}) DIV 60) + sum(extract(SECOND FROM {duration}))) / 3600")

@@ -17,7 +17,7 @@ from quayfacts.operators.measures import last_before, sum_before
 from quayfacts.operators.timeline import Timeline
 from quayfacts.reports.entities import histories, shipment_totals
 from quayfacts.reports.schedules import unscheduled
-from quayfacts.settings import HOT_KEY_MAX_ROWS, HOT_KEY_MIN_ROWS
+from quayfacts.settings import HOT_KEY_MAX_ROWS, HOT_KEY_MIN_ROWS, TASK_ROWS
 from quayfacts.snapshot import Snapshot
 from tests.support.results import tuples_of
 
@@ -198,3 +198,27 @@ def test_a_sliced_timeline_fetches_its_whole_shuffle_twice_however_many_scans_it
     rows.toArrow()
     executed = plan_of(rows).partition("== Initial Plan ==")[0]
     assert len(re.findall(r"Exchange hashpartitioning\(key#\w+, _slice", executed)) == 2
+
+
+def with_task_rows(spark, rows: int):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS.name, str(rows))
+    return session
+
+
+def fixed_partitions(result: DataFrame) -> int:
+    return max(map(int, re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(result))), default=0)
+
+
+@pytest.mark.parametrize("waves", [2, 6])
+def test_more_rows_make_more_tasks_of_a_timeline_and_not_larger_ones(spark, waves):
+    session = with_task_rows(spark, 20_000)
+    rows = session.range(waves * 20_000 * spark.sparkContext.defaultParallelism).selectExpr("id DIV 10 AS key", "id")
+    scanned = Timeline.of(rows, ["key"], ["id"]).scan(previous=last_before("id")).rows
+    assert max(tuples_of(scanned.groupBy(F.spark_partition_id()).count(), "count")) < (30_000,)
+
+
+def test_fresh_time_holds_no_group_for_each_container_and_day(spark, odd_exports):
+    groups = re.findall(r"Aggregate\(keys?=\[(.*?)\]", plan_of(JOBS["fresh_time_share_daily"](spark, odd_exports)))
+    daily = [keys for keys in groups if "day#" in keys]
+    assert daily and not any("transaction_id" in keys for keys in daily)
