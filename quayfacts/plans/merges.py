@@ -16,6 +16,7 @@ from quayfacts.facts import events, history, schedule_activity, schedules, sessi
 from quayfacts.files import Location
 from quayfacts.operators.hot_keys import Sampled
 from quayfacts.operators.joins import matching
+from quayfacts.operators.key_filter import KeyFilter
 from quayfacts.scratch import materialize, output_location, scratch_scope
 from quayfacts.sinks import MonthlyTable, pin_settings, write_table
 from quayfacts.snapshot import Snapshot
@@ -74,11 +75,10 @@ def session_stats_merge(spark: SparkSession, source_dir: str, output_dir: str |
         if not table.exists():
             table.merge(sessions.summarize(snapshot.sessions))
         if revisions.has_news():
-            touched = sessions.with_references(revisions.touched_versions())
-            their_sessions = revisions.current(
-                lambda rows: matching(sessions.with_references(rows), touched, SERIES)
-            )
-            table.merge(sessions.summarize(their_sessions), stale=touched)
+            touched = materialize(sessions.with_references(revisions.touched_versions()).select(*SERIES).distinct())
+            candidates = KeyFilter.of(touched, SERIES).inside(sessions.with_references(revisions.current()))
+            recounted = sessions.summarize(materialize(candidates.select(*snapshot.sessions.columns)))
+            table.merge(matching(materialize(recounted), touched, SERIES), stale=touched)
             revisions.mark_merged()
         return table.read()
 

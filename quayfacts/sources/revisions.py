@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from quayfacts.files import Location
 from quayfacts.operators.joins import matching, not_matching
+from quayfacts.operators.key_filter import KeyFilter
 from quayfacts.operators.versions import newest_versions
 from quayfacts.scratch import materialize
 
@@ -40,11 +41,12 @@ class Revisions:
     def current(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current version of every id. Repeated rows of the snapshot may remain.
 
-        ``narrow`` turns each row into the rows of it that are wanted, with its keys. It is applied
-        first, so that only those have to be joined with the updates.
+        ``narrow`` turns each row into the rows of it that are wanted. Only the rows that may have an update
+        are joined with the updates; all others stay where they are.
         """
-        unrevised = not_matching(narrow(self._snapshot), self.updates, self._keys)
-        return unrevised.unionByName(narrow(self._newest))
+        passed_over = not_matching(self._candidates, self.updates, self._keys)
+        unrevised = self._updated.outside(self._snapshot).unionByName(passed_over)
+        return narrow(unrevised).unionByName(narrow(self._newest))
 
     def touched_snapshot(self) -> DataFrame:
         """The snapshot's rows of the ids that have new updates, each once."""
@@ -62,9 +64,17 @@ class Revisions:
         """The current version of the ids that have new updates."""
         return self._touched(self._newest)
 
+    @cached_property
+    def _updated(self) -> KeyFilter:
+        return KeyFilter.of(self.updates, self._keys)
+
+    @cached_property
+    def _candidates(self) -> DataFrame:
+        return materialize(self._updated.inside(self._snapshot))
+
     @cached_property
     def _revised(self) -> DataFrame:
-        return materialize(matching(self._snapshot, self.updates, self._keys).distinct())
+        return materialize(matching(self._candidates, self.updates, self._keys).distinct())
 
     @cached_property
     def _newest(self) -> DataFrame:
