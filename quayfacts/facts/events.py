@@ -16,6 +16,7 @@ from quayfacts.operators.hot_keys import Rows
 from quayfacts.operators.joins import join_groups, matching, not_matching
 from quayfacts.operators.measures import Measure, last_before, max_before, recent_before
 from quayfacts.operators.unions import union_all
+from quayfacts.scratch import materialize
 from quayfacts.vocabulary import LOOKUP, SCOPE_OF_SOURCE, SHIPPING_LINE_SOURCE
 
 BOUNDARIES = (
@@ -76,6 +77,16 @@ def by_both_rules(events: DataFrame, resolved: Rows) -> DataFrame:
     )
 
 
+def both_fact_tables(events: DataFrame, resolved: Rows, as_of: date) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``timeliness`` and those of ``latest_run_facts``, from one sort whose findings are stored."""
+    found = materialize(_scan_runs(events, resolved, second_latest=_second_latest()))
+    recent = found.withColumns({run: F.when(is_recent(as_of), F.col(run)) for run in ("latest", "second_latest")})
+    return (
+        _with_boundaries(found, events, "origin", _PREVIOUS_RUN),
+        _with_boundaries(recent, events, "if(latest.succeeded, latest, NULL)", "second_latest"),
+    )
+
+
 def runs_relied_on(events: DataFrame, resolved: Rows) -> DataFrame:
     """The ``id`` and ``created_at`` of each run that decides either rule for one of the events, with repeats."""
     scanned = _scan_runs(events, resolved, second_latest=_second_latest())

@@ -1,11 +1,22 @@
 """The current version of each row, given a snapshot and later exports."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayfacts.operators.copies import repeated_keys, surplus
+from quayfacts.operators.key_filter import KeyFilter
 from quayfacts.operators.ranking import top_rows
+from quayfacts.scratch import materialize
+
+
+class Revised(NamedTuple):
+    """A table's ``current`` rows, and the ``changed`` ones: those that came and those that went."""
+
+    current: DataFrame
+    changed: DataFrame
 
 
 def newest_versions(known: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -15,3 +26,11 @@ def newest_versions(known: DataFrame, updates: DataFrame, keys: Sequence[str]) -
     )
     newest_first = [F.desc("_export_timestamp"), F.desc("_is_update")]
     return top_rows(versions, keys, newest_first, 1, "_age").drop("_is_update", "_age")
+
+
+def revise(known: DataFrame, updates: DataFrame, keys: Sequence[str]) -> Revised:
+    """The ``newest_versions`` of a table in which most keys have one row and no update. Those are not shuffled."""
+    doubtful = KeyFilter.of(repeated_keys(known, keys).union(updates.select(*keys)), keys)
+    before = materialize(doubtful.inside(known).distinct())
+    after = materialize(newest_versions(before, updates, keys))
+    return Revised(doubtful.outside(known).unionByName(after), surplus(after, before).select("row.*"))

@@ -1,8 +1,9 @@
 """Building, updating and auditing all fact tables together, in runs that can be stopped and started again."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from quayfacts.reports import reconciliation
 from quayfacts.scratch import materialize, output_location, scratch_scope
 from quayfacts.settings import FACTS_DIR
 from quayfacts.sinks import FACT_SOURCES, FINISHED_NOTE, Editions, FactStore, write_table
-from quayfacts.snapshot import DistinctSnapshot, Snapshot, UpdatedSnapshot
+from quayfacts.snapshot import EVENT_FACTS, DistinctSnapshot, Snapshot, UpdatedSnapshot
 from quayfacts.sources import SCHEMAS, SNAPSHOT_TABLES
 from quayfacts.vocabulary import DEFAULT_AS_OF, DEFAULT_UPDATE_AS_OF
 
@@ -48,7 +49,8 @@ def fact_tables_rebuild(
     if not tables or not set(tables) <= FACT_SOURCES.keys():
         raise ValueError(f"tables must be some of {list(FACT_SOURCES)}, not {list(tables)}.")
     output = output_location(spark, output_dir)
-    facts = _bring_up_to_date(Snapshot(spark, source_dir, output.path), output, as_of, tables, all_event_columns)
+    with scratch_scope():
+        facts = _bring_up_to_date(Snapshot(spark, source_dir, output.path), output, as_of, tables, all_event_columns)
     return union_all(*(_report(name, rows) for name, rows in facts.items()))
 
 
@@ -72,19 +74,20 @@ def fact_tables_update(
     old_folder, new_folder = map(editions.built_from, (old_sources, new_sources))
     exports.check(*SCHEMAS)
 
-    def build(kind: type[Snapshot], folder: Location, day: date) -> dict[str, DataFrame]:
-        with scratch_scope():
-            return _bring_up_to_date(kind(spark, source_dir, folder.path), folder, day, FACT_SOURCES, True)
-
-    old = build(DistinctSnapshot, old_folder, snapshot_as_of)
+    with scratch_scope():
+        snapshot = DistinctSnapshot(spark, source_dir, old_folder.path)
+        old = _bring_up_to_date(snapshot, old_folder, snapshot_as_of, FACT_SOURCES, True)
     if editions.published() is None:
         editions.publish(old_folder)
-    new = build(UpdatedSnapshot, new_folder, as_of)
     counts = []
-    for name in FACT_SOURCES:
-        parts = {"old": old[name], "new": new[name], **_changes(old[name], new[name], new_folder / "changes" / name)}
-        for part, rows in parts.items():
-            counts.append(rows.selectExpr(f"'{name}' AS fact_table", f"count(*) AS {part}_row_count"))
+    with scratch_scope():
+        updated = UpdatedSnapshot(spark, source_dir, new_folder.path, old, snapshot_as_of)
+        new = _bring_up_to_date(updated, new_folder, as_of, FACT_SOURCES, True)
+        for name in FACT_SOURCES:
+            may_differ = partial(updated.may_differ, name, as_of)
+            changes = _changes(old[name], new[name], may_differ, new_folder / "changes" / name)
+            for part, rows in {"old": old[name], "new": new[name], **changes}.items():
+                counts.append(rows.selectExpr(f"'{name}' AS fact_table", f"count(*) AS {part}_row_count"))
     editions.publish(new_folder)
     report = union_all(*counts)
     return report.groupBy("fact_table").agg(*sums_of(*report.columns[1:]))
@@ -125,6 +128,8 @@ def _bring_up_to_date(
     snapshot.check(*sources)
     if "container_events" in sources:
         snapshot.event_columns(all_event_columns)
+    if set(EVENT_FACTS) <= set(tables):
+        snapshot.match_events_once()
     store = FactStore(output, snapshot)
     names = [name for name in FACT_SOURCES if name in tables]
     for name in names:
@@ -143,11 +148,14 @@ def _day_of(name: str, as_of: date) -> dict:
     return {"as_of": as_of.isoformat()} if name == "events_facts" else {}
 
 
-def _changes(old: DataFrame, new: DataFrame, folder: Location) -> dict[str, DataFrame]:
+def _changes(
+    old: DataFrame, new: DataFrame, may_differ: Callable[[DataFrame], DataFrame], folder: Location
+) -> dict[str, DataFrame]:
     signs = {"added": 1, "removed": -1}
     if not (folder / FINISHED_NOTE).exists():
+        compared = surplus(may_differ(new), may_differ(old))
         with scratch_scope():
-            differences = materialize(surplus(new, old))
+            differences = materialize(compared)
             for part, sign in signs.items():
                 write_table(repeated(differences, sign * F.col("surplus")).select("row.*"), folder / part)
         (folder / FINISHED_NOTE).write_note({})

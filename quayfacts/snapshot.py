@@ -7,10 +7,12 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from quayfacts.facts import events, schedule_activity, schedules, sessions
-from quayfacts.facts.bridge import without_piles
+from quayfacts.facts.bridge import expand_shipments, without_piles
 from quayfacts.files import Location
+from quayfacts.operators.copies import distinct_in_place
 from quayfacts.operators.hot_keys import Rows, Sampled
-from quayfacts.operators.versions import newest_versions
+from quayfacts.operators.key_filter import KeyFilter
+from quayfacts.operators.versions import Revised, revise
 from quayfacts.scratch import materialize
 from quayfacts.settings import FACTS_DIR
 from quayfacts.sinks import FACT_SOURCES, FactStore
@@ -18,6 +20,8 @@ from quayfacts.sources import Exports
 from quayfacts.sources.schemas import EVENTS, PAYLOAD
 from quayfacts.vocabulary import DEFAULT_AS_OF, SCHEDULE
 
+EVENT_FACTS = ("event_timeliness", "events_facts")
+
 
 class Snapshot(Exports):
     """The exported tables by role. A table is opened, and checked, only when it is first used.
@@ -26,10 +30,13 @@ class Snapshot(Exports):
     ``FACTS_DIR``, if it is stored there and up to date, unless ``reuse_facts`` is off.
     """
 
+    sessions_may_repeat = True
+
     def __init__(self, spark: SparkSession, source_dir: str, facts_dir: str | None = None, reuse_facts: bool = True):
         super().__init__(spark, source_dir)
         facts_dir = facts_dir or spark.conf.get(FACTS_DIR, None)
         self._store = FactStore(Location(spark, facts_dir), self) if facts_dir and reuse_facts else None
+        self._event_facts: dict[date, dict[str, DataFrame]] | None = None
 
     @property
     def sessions(self) -> DataFrame:
@@ -87,6 +94,10 @@ class Snapshot(Exports):
         if self._stored("resolved_sessions") is None:
             self.resolved = self.history = materialize(self.resolved)
 
+    def match_events_once(self) -> None:
+        """Let the two event fact tables share one sort of the sessions, for a job that derives both."""
+        self._event_facts = {}
+
     @property
     def resolved_with_repeats(self) -> DataFrame:
         """The sessions at transaction level, with one row for every bridge row."""
@@ -118,14 +129,31 @@ class Snapshot(Exports):
         """One of the five fact tables, worked out anew even if it is stored."""
         self.check(*FACT_SOURCES[table])
         if table == "session_stats":
-            return sessions.summarize(self.sessions)
+            return sessions.summarize(self.sessions, self.sessions_may_repeat)
         if table == "resolved_sessions":
             return self.resolved_with_repeats
+        return self._from_history(table, as_of, all_event_columns)
+
+    def _from_history(
+        self,
+        table: str,
+        as_of: date,
+        all_event_columns: bool,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """An event or schedule fact table, for the containers whose rows ``narrow`` keeps."""
+        history = self.history.transform(narrow)
         if table == "search_engine_facts":
-            return schedule_activity.schedule_facts(self.unified, self.history)
-        rules = {"event_timeliness": events.timeliness, "events_facts": partial(events.latest_run_facts, as_of=as_of)}
-        facts = rules[table](self.events, self.history)
-        return events.with_columns_of(self.event_columns(all_event_columns), facts)
+            return schedule_activity.schedule_facts(narrow(self.unified), history)
+        if self._event_facts is not None:
+            if as_of not in self._event_facts:
+                both = events.both_fact_tables(narrow(self.events), history, as_of)
+                self._event_facts[as_of] = dict(zip(EVENT_FACTS, both))
+            facts = self._event_facts[as_of][table]
+        else:
+            rules = dict(zip(EVENT_FACTS, (events.timeliness, partial(events.latest_run_facts, as_of=as_of))))
+            facts = rules[table](narrow(self.events), history)
+        return events.with_columns_of(narrow(self.event_columns(all_event_columns)), facts)
 
     @cached_property
     def _events_with_all_columns(self) -> DataFrame:
@@ -142,22 +170,78 @@ class Snapshot(Exports):
 class DistinctSnapshot(Snapshot):
     """The snapshot with one row for each session. Its ``facts_dir`` must be its own."""
 
+    sessions_may_repeat = False
+
     @cached_property
     def sessions(self) -> DataFrame:
         """The scrapes, each once."""
-        return materialize(self.read("scraping_sessions").distinct())
+        return distinct_in_place(self.read("scraping_sessions"), ["id"])
 
 
 class UpdatedSnapshot(Snapshot):
-    """The snapshot as the later exports have changed it. Its ``facts_dir`` must be its own."""
+    """The snapshot as the later exports have changed it. Its ``facts_dir`` must be its own.
 
-    @cached_property
+    ``earlier`` holds the fact tables of the ``DistinctSnapshot`` for the day ``earlier_as_of``, with the
+    event columns that will be asked for. Containers that nothing has happened to keep their rows of those.
+    """
+
+    sessions_may_repeat = False
+
+    def __init__(
+        self, spark: SparkSession, source_dir: str, facts_dir: str, earlier: dict[str, DataFrame], earlier_as_of: date
+    ):
+        super().__init__(spark, source_dir, facts_dir)
+        self._earlier = earlier
+        self._earlier_as_of = earlier_as_of
+        self._touched: dict[tuple[str, date], KeyFilter] = {}
+
+    @property
     def sessions(self) -> DataFrame:
         """The current version of each scrape."""
-        return materialize(newest_versions(self.read("scraping_sessions"), self.session_updates, ["id"]))
+        return self._sessions.current
 
-    @cached_property
+    @property
     def schedules(self) -> DataFrame:
         """The current version of each schedule."""
+        return self._schedules.current
+
+    def derive(self, table: str, as_of: date = DEFAULT_AS_OF, all_event_columns: bool = False) -> DataFrame:
+        """One of the five fact tables. Only the histories of touched containers are sorted again."""
+        if table in ("session_stats", "resolved_sessions"):
+            return super().derive(table, as_of, all_event_columns)
+        touched = self._touched_in(table, as_of)
+        renewed = self._from_history(table, as_of, all_event_columns, touched.inside)
+        return renewed.unionByName(touched.outside(self._earlier[table]))
+
+    def may_differ(self, table: str, as_of: date, rows: DataFrame) -> DataFrame:
+        """The part of an earlier or updated fact table beyond which the two are equal."""
+        return rows if table == "session_stats" else self._touched_in(table, as_of).inside(rows)
+
+    @cached_property
+    def _sessions(self) -> Revised:
+        return revise(self.read("scraping_sessions"), self.session_updates, ["id"])
+
+    @cached_property
+    def _schedules(self) -> Revised:
         exported = schedules.stack(self.read("transaction_schedules"), self.read("shipment_schedules"))
-        return materialize(newest_versions(exported, self.schedule_updates, SCHEDULE))
+        return revise(exported, self.schedule_updates, SCHEDULE)
+
+    @cached_property
+    def _changed_history(self) -> DataFrame:
+        changed = materialize(self._sessions.changed.select("id", "transaction_id", "shipment_id"))
+        return materialize(expand_shipments(changed, self.bridge, piles=False))
+
+    def _touched_in(self, table: str, as_of: date) -> KeyFilter:
+        # The event tables may share a sort, so they must agree on the containers.
+        table = "events_facts" if table in EVENT_FACTS else table
+        if (table, as_of) not in self._touched:
+            key = "id" if table == "resolved_sessions" else "transaction_id"
+            touched = self._changed_history.select(key)
+            if table == "events_facts":
+                aged = self.events.where(events.is_recent(as_of) != events.is_recent(self._earlier_as_of))
+                touched = touched.union(aged.select(key))
+            if table == "search_engine_facts":
+                changed = materialize(self._schedules.changed.select("transaction_id", "shipment_id"))
+                touched = touched.union(expand_shipments(changed, self.bridge, piles=False).select(key))
+            self._touched[table, as_of] = KeyFilter.of(touched, [key])
+        return self._touched[table, as_of]
