@@ -1,7 +1,8 @@
 """Checks on the exports as they arrive."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,22 +11,28 @@ from quayfacts.facts.events import with_scope
 from quayfacts.facts.schedules import schedule_scope
 from quayfacts.functions import names_where, status_in, sums_of
 from quayfacts.operators.joins import join_groups
+from quayfacts.operators.shuffles import in_portions
 from quayfacts.operators.unions import union_all
 from quayfacts.scratch import materialize
 from quayfacts.vocabulary import SCOPES, SESSION_STATUSES, TERMINATED
 
+# A cell takes a fraction of a row's memory, so a task can count this many for each row that it could sort.
+CELLS_PER_ROW = 8
+
 
 def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The rows, nulls and exact distinct values of every column of every table.
 
-    Cells are counted in one narrow aggregate, where a distinct count for each column would copy
-    the whole row once per column.
+    Equal cells are combined batch by batch, so a frequent value crowds no task. What remains is shared
+    out by value, over as many tasks as it takes to bound the values that each has to remember.
     """
     cells = union_all(*(part for name, rows in tables.items() for part in _cells(name, rows)))
     values = [name for name in cells.columns if name.startswith("value_")]
     is_null = " AND ".join(f"{name} IS NULL" for name in values)
+    cell_count = sum(rows.count() * len(rows.columns) for rows in tables.values())
     return (
-        cells.groupBy("table_name", "column_name", *values)
+        in_portions(cells, cell_count / CELLS_PER_ROW, "table_name", "column_name", *values)
+        .groupBy("table_name", "column_name", *values)
         .agg(*sums_of("row_count"))
         .groupBy("table_name", "column_name")
         .agg(
@@ -37,15 +44,23 @@ def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _cells(table_name: str, table: DataFrame) -> list[DataFrame]:
-    """The table's cells, by type, and a weightless one per column in case the table is empty."""
-    parts = [
-        table.unpivot(
-            [], [name for name, other in table.dtypes if other == kind], "column_name", f"value_{kind}"
-        ).withColumn("row_count", F.lit(1))
-        for kind in sorted({kind for _, kind in table.dtypes})
-    ]
+    """Each batch's distinct cells, by type and counted, and a weightless one per column in case the table is empty."""
+    kinds = dict(table.dtypes)
+    examples = {kind: name for name, kind in kinds.items()}
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, kind in kinds.items():
+                values, counts = batch[name].value_counts().flatten()
+                typed = {
+                    f"value_{other}": values if other == kind else pa.nulls(len(values), batch[example].type)
+                    for other, example in examples.items()
+                }
+                yield pa.record_batch({"column_name": pa.repeat(name, len(values)), "row_count": counts, **typed})
+
+    schema = ", ".join(["column_name string", "row_count bigint", *(f"`value_{kind}` {kind}" for kind in examples)])
     names = F.explode(F.lit(table.columns)).alias("column_name")
-    parts.append(table.sparkSession.range(1, numPartitions=1).select(names))
+    parts = [table.mapInArrow(count, schema), table.sparkSession.range(1, numPartitions=1).select(names)]
     return [part.withColumn("table_name", F.lit(table_name)) for part in parts]
 
 

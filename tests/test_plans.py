@@ -16,6 +16,7 @@ from quayfacts.operators.joins import join_groups
 from quayfacts.operators.measures import last_before, sum_before
 from quayfacts.operators.timeline import Timeline
 from quayfacts.reports.entities import histories, shipment_totals
+from quayfacts.reports.quality import profile
 from quayfacts.reports.schedules import unscheduled
 from quayfacts.settings import HOT_KEY_MAX_ROWS, HOT_KEY_MIN_ROWS, TASK_ROWS
 from quayfacts.snapshot import Snapshot
@@ -222,3 +223,12 @@ def test_fresh_time_holds_no_group_for_each_container_and_day(spark, odd_exports
     groups = re.findall(r"Aggregate\(keys?=\[(.*?)\]", plan_of(JOBS["fresh_time_share_daily"](spark, odd_exports)))
     daily = [keys for keys in groups if "day#" in keys]
     assert daily and not any("transaction_id" in keys for keys in daily)
+
+
+def test_the_profile_shares_its_cells_out_by_their_number(spark):
+    session, cores = with_task_rows(spark, 10), spark.sparkContext.defaultParallelism
+    for waves in (2, 4):
+        size = 40 * waves * cores
+        counted = profile({"t": session.range(size).selectExpr("id", "if(id % 2 = 0, 'even', NULL) AS parity")})
+        assert fixed_partitions(counted) == waves * cores
+        assert tuples_of(counted) == [("t", "id", size, 0, size), ("t", "parity", size, size // 2, 1)]
