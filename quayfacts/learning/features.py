@@ -116,9 +116,18 @@ def _examples(
         F.concat_ws(" ", *TARGET).alias("target"),
         "context",
         "entity_type",
-        *(F.round(number.cast("double"), DECIMALS).alias(name) for name, number in numbers.items()),
+        *(number.cast("double").alias(name) for name, number in numbers.items()),
     )
-    return examples.fillna(0.0, list(numbers)), [*CATEGORIES, *numbers]
+    examples = examples.fillna(0.0, list(numbers)).withColumns({name: rounded(F.col(name)) for name in numbers})
+    return examples, [*CATEGORIES, *numbers]
+
+
+def rounded(number: Column) -> Column:
+    """``F.round`` to ``DECIMALS`` for a feature, without the text and the decimal that Spark makes of each double."""
+    scale, size = 10**DECIMALS, F.abs(number)
+    steps = F.floor(size * scale)
+    steps += (size >= (steps + 0.5) / scale).cast("bigint")
+    return F.when(number < 0, -steps).otherwise(steps) / scale
 
 
 def _hours_since(moment: str) -> Column:

@@ -164,6 +164,7 @@ def _changes(
 
 def _findings(exports: Snapshot, store: FactStore, as_of: date) -> DataFrame:
     exports.resolve_once()
+    exports.match_events_once()
     one_row = exports.spark.range(1, numPartitions=1)
     expected = union_all(
         reconciliation.totals(one_row, **dict.fromkeys(FACT_SOURCES, {"is_current": "1L", "same_content": "1L"})),

@@ -6,8 +6,10 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from quayfacts.learning.clusters import SHARES
+from quayfacts.learning.features import DECIMALS, rounded
 from quayfacts.plans import models
 from tests.support.exports import OddRows, at, event, schedule, session, write_exports
 from tests.support.results import defined_rows, rows_of, tuples_of
@@ -235,3 +237,10 @@ def test_unbounded_advice_keeps_each_targets_load_and_shortens_its_wait(
         load = sum(row["refresh_count"] for row in stages)
         assert sum(row["recommended_refresh_count"] for row in stages) == pytest.approx(load)
         assert total_wait(stages, "recommended") <= total_wait(stages, "current") + 1e-6
+
+
+def test_features_are_rounded_as_spark_rounds_them_also_right_beside_a_half(spark):
+    marks = np.arange(-2_000, 2_001) / 20
+    numbers = np.concatenate([marks, np.nextafter(marks, np.inf), np.nextafter(marks, -np.inf)])
+    rows = spark.createDataFrame(pd.DataFrame({"number": numbers}))
+    assert rows.where(rounded(F.col("number")) != F.round("number", DECIMALS)).count() == 0

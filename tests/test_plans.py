@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from quayfacts.catalog import JOBS
 from quayfacts.facts import sessions
 from quayfacts.facts.bridge import expand_shipments, without_piles
-from quayfacts.facts.schedule_activity import refresh_delays
+from quayfacts.facts.schedule_activity import refresh_delays, scheduled_history
+from quayfacts.facts.schedules import with_valid_span
 from quayfacts.learning.intervals import stage_activity
+from quayfacts.operators.asof import interleave, just_before
 from quayfacts.operators.joins import join_groups
 from quayfacts.operators.measures import last_before, sum_before
 from quayfacts.operators.timeline import Timeline
@@ -20,7 +22,8 @@ from quayfacts.reports.quality import profile
 from quayfacts.reports.schedules import unscheduled
 from quayfacts.settings import HOT_KEY_MAX_ROWS, HOT_KEY_MIN_ROWS, TASK_ROWS
 from quayfacts.snapshot import Snapshot
-from tests.support.results import tuples_of
+from quayfacts.vocabulary import LOOKUP
+from tests.support.results import assert_matches_definition, tuples_of
 
 
 def plan_of(result: DataFrame) -> str:
@@ -232,3 +235,13 @@ def test_the_profile_shares_its_cells_out_by_their_number(spark):
         counted = profile({"t": session.range(size).selectExpr("id", "if(id % 2 = 0, 'even', NULL) AS parity")})
         assert fixed_partitions(counted) == waves * cores
         assert tuples_of(counted) == [("t", "id", size, 0, size), ("t", "parity", size, size // 2, 1)]
+
+
+def test_blind_spots_are_the_same_when_their_history_is_sorted_in_portions(sliced_spark, odd_exports):
+    session = with_task_rows(sliced_spark, 5)
+    session.conf.set(HOT_KEY_MIN_ROWS.name, sliced_spark.conf.get(HOT_KEY_MIN_ROWS.name))
+    snapshot = Snapshot(session, odd_exports)
+    spans = with_valid_span(snapshot.unified).select(*LOOKUP, "span_start", "span_end")
+    timeline = interleave(spans, scheduled_history(snapshot.history), LOOKUP, [just_before("span_start")])
+    assert fixed_partitions(timeline.rows) > session.sparkContext.defaultParallelism
+    assert_matches_definition(JOBS["schedule_blind_spots"](session, odd_exports), odd_exports, "schedule_blind_spots")
