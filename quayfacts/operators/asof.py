@@ -5,6 +5,7 @@ These operators put both on one timeline instead and read off running measures,
 sort. History rows need an ``id`` and a ``created_at``. A null in a key matches nothing.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -54,11 +55,12 @@ def interleave(
     instants: Sequence[Instant],
     tie_rank: Column | str = "0",
     copies: int = 1,
+    max_key_rows: float = math.inf,
 ) -> Timeline:
     """One timeline of the history rows and of each point at each of its instants.
 
     History rows created at the same time are ordered by the small number ``tie_rank``, then by id.
-    Of equal points, as of equal history rows, ``copies`` are kept.
+    Of equal points, as of equal history rows, ``copies`` are kept. For ``max_key_rows`` see ``Timeline.of``.
     """
     places = [
         F.struct(time.alias("created_at"), F.lit(rank).alias("_tie_rank"), F.lit(index).alias(INSTANT))
@@ -75,7 +77,7 @@ def interleave(
     matchable = Sampled.of(history).where(all_set(*keys))
     ranked = matchable.transform(lambda rows: rows.withColumn("_tie_rank", as_column(tie_rank)))
     rows = ranked.plus(points.transform(placed))
-    return Timeline.of(rows, keys, ("created_at", "_tie_rank", "id"), copies)
+    return Timeline.of(rows, keys, ("created_at", "_tie_rank", "id"), copies, max_key_rows)
 
 
 def points_of(timeline: Timeline, *names: str) -> DataFrame:

@@ -4,6 +4,7 @@ The cuts come from a sample, like those of ``repartitionByRange``. They decide o
 runs: results are the same for any cuts, and every row is processed.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -94,11 +95,16 @@ def find_hot_keys(sample: DataFrame, keys: Sequence[str], order: Sequence[str])
     return size_up(sample, keys, order)[1]
 
 
-def size_up(sample: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[float, HotKeys | None]:
-    """The estimated number of all rows and the result of ``find_hot_keys``, from the same scan."""
+def size_up(
+    sample: DataFrame, keys: Sequence[str], order: Sequence[str], max_key_rows: float = math.inf
+) -> tuple[float, HotKeys | None]:
+    """The estimated number of all rows and the result of ``find_hot_keys``, from the same scan.
+
+    ``max_key_rows`` takes the place of ``HOT_KEY_MAX_ROWS`` if it is lower.
+    """
     sample = sample.select(*keys, *order).persist()
     try:
-        total, share = _total_and_share(sample, keys, _sampling_rate(sample))
+        total, share = _total_and_share(sample, keys, _sampling_rate(sample), max_key_rows)
         return total, _cut(sample, keys, order, share) if share else None
     finally:
         sample.unpersist()
@@ -108,14 +114,16 @@ def _sampling_rate(rows: DataFrame) -> float:
     return min(1.0, SAMPLES_PER_SHARE / HOT_KEY_MIN_ROWS.of(rows.sparkSession))
 
 
-def _total_and_share(sample: DataFrame, keys: Sequence[str], fraction: float) -> tuple[float, float | None]:
+def _total_and_share(
+    sample: DataFrame, keys: Sequence[str], fraction: float, max_key_rows: float
+) -> tuple[float, float | None]:
     """The number of all rows, and that of the sampled rows that one key may have, if the largest key has more."""
     spark = sample.sparkSession
     sizes = sample.rollup(F.xxhash64(*keys)).count().orderBy(F.desc("count")).take(2)
     if len(sizes) < 2:
         return 0, None
     total, largest = (row["count"] / fraction for row in sizes)
-    core_share = min(total / spark.sparkContext.defaultParallelism, HOT_KEY_MAX_ROWS.of(spark))
+    core_share = min(total / spark.sparkContext.defaultParallelism, HOT_KEY_MAX_ROWS.of(spark), max_key_rows)
     share = max(core_share, HOT_KEY_MIN_ROWS.of(spark), total * SLICES_PER_SHARE / MAX_SLICES)
     return total, share * fraction if largest > share else None
 

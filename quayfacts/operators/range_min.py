@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayfacts.operators.shuffles import in_portions
+
+# Values are first reduced over this many positions, so that no task gets all those of a large block.
+CHUNK = 4096
+
 
 def range_min(ranges: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``least`` to each distinct range: its key's least ``value`` from ``low`` to ``high``.
@@ -14,22 +19,31 @@ def range_min(ranges: DataFrame, values: DataFrame, keys: Sequence[str]) -> Data
 
     Values are reduced over aligned blocks of 1, 2, 4, ... positions. The first and the last block
     of each size inside a range cover it, so the join grows with the logarithm of a range's length.
+    Every sort is shared out by its number of rows. Counting them reads both tables, so store costly ones.
     """
-    blocks = (
-        values.withColumn("_level", F.expr(f"explode({_levels('position')})"))
-        .groupBy(*keys, "_level", F.expr("shiftright(position, _level) AS _block"))
-        .agg(F.min("value").alias("least"))
-    )
     first = "shiftright(low - 1, _level) + 1"
     last = "shiftright(high + 1, _level) - 1"
     covers = ranges.withColumn(
         "_level", F.expr(f"explode_outer(if(low <= high, {_levels('high - low + 1')}, NULL))")
     ).withColumn("_block", F.expr(f"explode_outer(if({first} <= {last}, array({first}, {last}), NULL))"))
-    return (
-        covers.join(blocks, [*keys, "_level", "_block"], "left")
-        .groupBy(*ranges.columns)
-        .agg(F.min("least").alias("least"))
-    )
+    row_count = covers.select().union(_in_blocks(values).select()).count()
+
+    block = (*keys, "_level", "_block")
+    chunks = in_portions(values.withColumn("_chunk", F.expr(f"position DIV {CHUNK}")), row_count, *keys, "_chunk")
+    parts = _least(_in_blocks(chunks), (*block, "_chunk"))
+    blocks = _least(in_portions(parts, row_count, *block), block)
+    covered = in_portions(covers, row_count, *block).join(blocks, list(block), "left")
+    return _least(in_portions(covered, row_count, *ranges.columns), ranges.columns)
+
+
+def _in_blocks(values: DataFrame) -> DataFrame:
+    """Each value as a candidate for the ``least`` of every block that it lies in."""
+    levelled = values.withColumn("_level", F.expr(f"explode({_levels('position')})"))
+    return levelled.withColumns({"_block": F.expr("shiftright(position, _level)"), "least": F.col("value")})
+
+
+def _least(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.min("least").alias("least"))
 
 
 def _levels(number: str) -> str:

@@ -16,6 +16,7 @@ from quayfacts.operators.range_min import range_min
 from quayfacts.operators.shuffles import spread
 from quayfacts.operators.timeline import Timeline
 from quayfacts.scratch import materialize
+from quayfacts.settings import TASK_ROWS
 
 # Overlapping spans are fetched in blocks of this many consecutive starts.
 PARTNER_BLOCK = 128
@@ -127,8 +128,10 @@ def longest_gaps(spans: DataFrame, history: Rows, keys: Sequence[str]) -> DataFr
 def _scan_segments(spans: DataFrame, history: Rows, keys: Sequence[str]) -> DataFrame:
     """Number the segments between span ends, and give each row its neighbours in the history."""
     from_history = is_history()
+    ends = [just_before("span_start"), just_after("span_end")]
+    # The widened rows are sorted again where they lie, so no key may outgrow one task's portion.
     return (
-        interleave(spans, history, keys, [just_before("span_start"), just_after("span_end")])
+        interleave(spans, history, keys, ends, max_key_rows=TASK_ROWS.of(spans.sparkSession))
         .scan(
             segment=count_before(~from_history),
             seen=count_before(from_history),

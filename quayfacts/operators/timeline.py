@@ -1,5 +1,6 @@
 """Ordered window functions for keys of any size."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -35,15 +36,18 @@ class Timeline:
     _scans: tuple[Scan, ...] = ()
 
     @classmethod
-    def of(cls, rows: Rows, keys: Sequence[str], order: Sequence[str], copies: int = 1) -> "Timeline":
+    def of(
+        cls, rows: Rows, keys: Sequence[str], order: Sequence[str], copies: int = 1, max_key_rows: float = math.inf
+    ) -> "Timeline":
         """Order ``rows``, keeping at most ``copies`` of each. Null keys form groups of their own.
 
         Rows that agree in ``keys`` and ``order`` must be copies. This runs a job that looks for hot
         keys in a sample, so rows that are costly to compute should come as ``Sampled``.
+        Steps that need much memory for each row can have smaller keys cut, by ``max_key_rows``.
         """
         sampled = Sampled.of(rows)
         rows = sampled.rows
-        row_count, hot_keys = size_up(sampled.sample, keys, order)
+        row_count, hot_keys = size_up(sampled.sample, keys, order, max_key_rows)
         if hot_keys is None:
             shuffled = in_portions(rows, row_count, *keys)
         else:

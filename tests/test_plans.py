@@ -16,6 +16,8 @@ from quayfacts.learning.intervals import stage_activity
 from quayfacts.operators.asof import interleave, just_before
 from quayfacts.operators.joins import join_groups
 from quayfacts.operators.measures import last_before, sum_before
+from quayfacts.operators.range_min import CHUNK, range_min
+from quayfacts.operators.spans import _scan_segments
 from quayfacts.operators.timeline import Timeline
 from quayfacts.reports.entities import histories, shipment_totals
 from quayfacts.reports.quality import profile
@@ -245,3 +247,27 @@ def test_blind_spots_are_the_same_when_their_history_is_sorted_in_portions(slice
     timeline = interleave(spans, scheduled_history(snapshot.history), LOOKUP, [just_before("span_start")])
     assert fixed_partitions(timeline.rows) > session.sparkContext.defaultParallelism
     assert_matches_definition(JOBS["schedule_blind_spots"](session, odd_exports), odd_exports, "schedule_blind_spots")
+
+
+def test_gaps_cut_a_key_that_outgrows_a_task_though_it_is_below_the_share_of_a_core(spark):
+    session = with_task_rows(spark, 1_000)
+    session.conf.set(HOT_KEY_MIN_ROWS.name, "32")
+    history = session.range(5_000 * spark.sparkContext.defaultParallelism).selectExpr(
+        "if(id < 4000, -1, id) AS key", "id AS created_at", "id"
+    )
+    spans = session.range(1).selectExpr("-1L AS key", "0L AS span_start", "4000L AS span_end")
+    scanned = _scan_segments(spans, history, ["key"])
+    assert max(tuples_of(scanned.groupBy(F.spark_partition_id()).count(), "count")) < (3_000,)
+
+
+def test_range_min_shares_out_all_its_sorts_by_their_rows_and_joins_its_chunks_again(spark):
+    session = with_task_rows(spark, 400 // spark.sparkContext.defaultParallelism + 1)
+    step = CHUNK // 3
+    values = session.range(1, 41).selectExpr("id DIV 99 AS key", f"id * {step} AS position", "id * 17 % 41 AS value")
+    ranges = session.range(1, 30).selectExpr("id DIV 99 AS key", f"id * {step} AS low", f"(id + 11) * {step} AS high")
+    result = range_min(ranges, values, ["key"])
+    assert fixed_partitions(result) > spark.sparkContext.defaultParallelism
+    assert "ENSURE_REQUIREMENTS" not in plan_of(result)
+    assert dict(tuples_of(result, "low", "least")) == {
+        first * step: min(each * 17 % 41 for each in range(first, first + 12)) for first in range(1, 30)
+    }
