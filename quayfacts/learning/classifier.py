@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayfacts.operators.unions import union_all
+from quayfacts.scratch import materialize
 
 # Hashing needs no pass to list the targets, and takes null or unseen ones in its stride.
 HASHED_FEATURES = 2**12
@@ -21,12 +22,12 @@ REGULARIZATION = 1e-3
 def train(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
     """Learn the probability of ``label`` from the named columns.
 
-    Equal examples are counted first, so the solver iterates over those counts and not over every
-    session. One featureless example of each class is added as a prior. It keeps the model defined
+    Equal examples are counted first, in one pass, so the solver iterates over those counts and not over
+    every session. One featureless example of each class is added as a prior. It keeps the model defined
     when there is no history yet, or when all examples have the same label.
     """
     prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label")
-    counted = union_all(examples, prior).groupBy(*features, "label").count()
+    counted = materialize(union_all(examples, prior).groupBy(*features, "label").count())
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
     regression = LogisticRegression(
         maxIter=MAX_ITERATIONS, tol=TOLERANCE, regParam=REGULARIZATION, weightCol="count"

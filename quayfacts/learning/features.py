@@ -31,6 +31,9 @@ TARGET_PRIOR_SESSIONS = 20
 RECENT_TARGET_SESSIONS = 3
 OUTAGE_FADE_HOURS = 6
 
+# A sort is fastest if its first column decides most comparisons.
+_SERIES_BY_ENTITY = ("entity_id", *(name for name in SERIES if name != "entity_id"))
+
 
 def failure_examples(sessions: DataFrame) -> tuple[DataFrame, list[str]]:
     """Finished and failed sessions, whether they failed, and the names of their features.
@@ -42,9 +45,21 @@ def failure_examples(sessions: DataFrame) -> tuple[DataFrame, list[str]]:
         *SERIES, "created_at", "id", is_failed().cast("int").alias("failed")
     )
     attempt = F.struct("created_at", "failed")
-    with_series = look_back(
+    # Targets come first, because exports are nearly in the order of time and so leave them little to sort.
+    with_target = look_back(
         decided,
-        SERIES,
+        TARGET,
+        target_recent=recent_before(attempt, RECENT_TARGET_SESSIONS),
+        target_sessions=count_before(),
+        target_failures=sum_before("failed"),
+    )
+    of_target = {"target_failure_rate": _failure_rate("target", TARGET_PRIOR_SESSIONS)}
+    for back in range(RECENT_TARGET_SESSIONS):
+        fading = F.exp(-_hours_since(f"get(target_recent, {back}).created_at") / OUTAGE_FADE_HOURS)
+        of_target[f"target_failed_{back + 1}_ago"] = F.when(F.expr(f"get(target_recent, {back}).failed = 1"), fading)
+    with_series = look_back(
+        materialize(_with_numbers(with_target, of_target).select(*decided.columns, *of_target)),
+        _SERIES_BY_ENTITY,
         series_recent=recent_before(attempt, 2),
         series_sessions=count_before(),
         series_failures=sum_before("failed"),
@@ -55,19 +70,8 @@ def failure_examples(sessions: DataFrame) -> tuple[DataFrame, list[str]]:
         "log_minutes_since_last": F.log1p(60 * _hours_since("get(series_recent, 0).created_at")),
         "series_failure_rate": _failure_rate("series", SERIES_PRIOR_SESSIONS),
     }
-    with_target = look_back(
-        materialize(with_series.withColumns(of_series).select(*decided.columns, *of_series)),
-        TARGET,
-        target_recent=recent_before(attempt, RECENT_TARGET_SESSIONS),
-        target_sessions=count_before(),
-        target_failures=sum_before("failed"),
-    )
-    of_target = {"target_failure_rate": _failure_rate("target", TARGET_PRIOR_SESSIONS)}
-    for back in range(RECENT_TARGET_SESSIONS):
-        fading = F.exp(-_hours_since(f"get(target_recent, {back}).created_at") / OUTAGE_FADE_HOURS)
-        of_target[f"target_failed_{back + 1}_ago"] = F.expr(f"get(target_recent, {back}).failed") * fading
-    features = {name: F.col(name) for name in of_series} | of_target
-    return _examples(with_target, features, outcome="failed = 1", label="failed = 1")
+    described = _with_numbers(with_series, of_series)
+    return _examples(described, [*of_series, *of_target], outcome="failed = 1", label="failed = 1")
 
 
 def yield_examples(
@@ -102,12 +106,11 @@ def yield_examples(
         "log_hours_since_success": F.log1p(_hours_since("last_success_at")),
         "log_member_count": F.log("member_count"),
     }
-    return _examples(with_series, features, "found_at IS NOT NULL", label="found_in_time IS TRUE")
+    described = _with_numbers(with_series, features)
+    return _examples(described, list(features), "found_at IS NOT NULL", label="found_in_time IS TRUE")
 
 
-def _examples(
-    rows: DataFrame, numbers: dict[str, Column], outcome: str, label: str
-) -> tuple[DataFrame, list[str]]:
+def _examples(rows: DataFrame, numbers: list[str], outcome: str, label: str) -> tuple[DataFrame, list[str]]:
     examples = rows.select(
         F.expr("id AS session_id"),
         "created_at",
@@ -116,12 +119,17 @@ def _examples(
         F.concat_ws(" ", *TARGET).alias("target"),
         "context",
         "entity_type",
-        *(number.cast("double").alias(name) for name, number in numbers.items()),
+        *numbers,
     )
-    examples = examples.fillna(0.0, list(numbers)).withColumns({name: rounded(F.col(name)) for name in numbers})
     return examples, [*CATEGORIES, *numbers]
 
 
+def _with_numbers(rows: DataFrame, numbers: dict[str, Column]) -> DataFrame:
+    """Add numeric features, ``rounded`` and with 0 for null."""
+    exact = rows.withColumns({name: number.cast("double") for name, number in numbers.items()})
+    return exact.fillna(0.0, list(numbers)).withColumns({name: rounded(F.col(name)) for name in numbers})
+
+
 def rounded(number: Column) -> Column:
     """``F.round`` to ``DECIMALS`` for a feature, without the text and the decimal that Spark makes of each double."""
     scale, size = 10**DECIMALS, F.abs(number)

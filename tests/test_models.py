@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from quayfacts.learning import classifier
 from quayfacts.learning.clusters import SHARES
 from quayfacts.learning.features import DECIMALS, rounded
 from quayfacts.plans import models
@@ -244,3 +245,16 @@ def test_features_are_rounded_as_spark_rounds_them_also_right_beside_a_half(spar
     numbers = np.concatenate([marks, np.nextafter(marks, np.inf), np.nextafter(marks, -np.inf)])
     rows = spark.createDataFrame(pd.DataFrame({"number": numbers}))
     assert rows.where(rounded(F.col("number")) != F.round("number", DECIMALS)).count() == 0
+
+
+def test_training_reads_each_example_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    examples = spark.range(200).selectExpr("double(id % 5) AS number", "double(id % 5 > 2) AS label")
+    classifier.train(examples.mapInArrow(counted, examples.schema), ["number"])
+    assert reads.value == 200
