@@ -80,7 +80,7 @@ def summarize(sessions: DataFrame, may_repeat: bool = True) -> DataFrame:
     A repeated session counts once. ``may_repeat=False`` saves the search for repeats.
     """
     rows = with_references(sessions).select(*SERIES, "id", "created_at", is_successful().alias("succeeded"))
-    weighted = with_weights(rows, (*SERIES, "id", "succeeded"), may_repeat)
+    weighted = with_weights(rows, (*SERIES, "id", "succeeded"), may_repeat, id_column="id")
     succeeded_at = F.expr("if(succeeded, created_at, NULL)")
     return weighted.groupBy(*SERIES).agg(
         F.sum("weight").alias("scraping_session_count"),

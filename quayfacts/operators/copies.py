@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayfacts.operators.id_sets import possible_repeats
 from quayfacts.operators.key_filter import KeyFilter
 from quayfacts.operators.unions import union_all
 from quayfacts.scratch import materialize
 
 
-def with_weights(rows: DataFrame, counted_by: Sequence[str], may_repeat: bool = True) -> DataFrame:
+def with_weights(
+    rows: DataFrame, counted_by: Sequence[str], may_repeat: bool = True, id_column: str | None = None
+) -> DataFrame:
     """Add a ``weight`` that sums to one for each distinct value of the columns ``counted_by``.
 
     Every row weighs 1, and a repeated one is offset by a further row of negative weight, whose other
@@ -19,15 +22,22 @@ def with_weights(rows: DataFrame, counted_by: Sequence[str], may_repeat: bool =
     file order, where neighbours share groups and are added up on the map side. That costs a second
     scan, and pays where the number of groups grows with the data.
 
-    ``may_repeat=False`` says that the rows are distinct already.
+    ``may_repeat=False`` says that the rows are distinct already. If one of ``counted_by`` is a numeric
+    ``id_column``, only the rows whose id may repeat are shuffled in the search for copies.
     """
     weighted = rows.withColumn("weight", F.lit(1))
     if not may_repeat:
         return weighted
-    surplus = rows.groupBy(*counted_by).agg((1 - F.count("*")).alias("weight")).where("weight < 0")
+    doubtful = repeat_filter(rows, id_column, stored=False).inside(rows) if id_column else rows
+    surplus = doubtful.groupBy(*counted_by).agg((1 - F.count("*")).alias("weight")).where("weight < 0")
     return union_all(weighted, surplus)
 
 
+def repeat_filter(rows: DataFrame, id_column: str, stored: bool = True) -> KeyFilter:
+    """A filter ``outside`` which no two rows have the same numeric id."""
+    return KeyFilter.of(possible_repeats(rows, id_column), [id_column], stored)
+
+
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that more than one row has."""
     return rows.groupBy(*keys).count().where("count > 1").select(*keys)

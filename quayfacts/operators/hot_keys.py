@@ -92,20 +92,20 @@ def sample_of(rows: DataFrame) -> DataFrame:
 
 def find_hot_keys(sample: DataFrame, keys: Sequence[str], order: Sequence[str]) -> HotKeys | None:
     """Look for hot keys in one scan of the key and order columns of a ``sample_of`` some rows."""
-    return size_up(sample, keys, order)[1]
+    return size_up(sample, keys, order)[-1]
 
 
 def size_up(
     sample: DataFrame, keys: Sequence[str], order: Sequence[str], max_key_rows: float = math.inf
-) -> tuple[float, HotKeys | None]:
-    """The estimated number of all rows and the result of ``find_hot_keys``, from the same scan.
+) -> tuple[float, int, HotKeys | None]:
+    """The estimated number of all rows, the ``hash`` of the largest key and ``find_hot_keys``, from the same scan.
 
     ``max_key_rows`` takes the place of ``HOT_KEY_MAX_ROWS`` if it is lower.
     """
     sample = sample.select(*keys, *order).persist()
     try:
-        total, share = _total_and_share(sample, keys, _sampling_rate(sample), max_key_rows)
-        return total, _cut(sample, keys, order, share) if share else None
+        total, largest_key, share = _sizes(sample, keys, _sampling_rate(sample), max_key_rows)
+        return total, largest_key, _cut(sample, keys, order, share) if share else None
     finally:
         sample.unpersist()
 
@@ -114,18 +114,21 @@ def _sampling_rate(rows: DataFrame) -> float:
     return min(1.0, SAMPLES_PER_SHARE / HOT_KEY_MIN_ROWS.of(rows.sparkSession))
 
 
-def _total_and_share(
+def _sizes(
     sample: DataFrame, keys: Sequence[str], fraction: float, max_key_rows: float
-) -> tuple[float, float | None]:
-    """The number of all rows, and that of the sampled rows that one key may have, if the largest key has more."""
+) -> tuple[float, int, float | None]:
+    """The number of all rows, the largest key's hash, and the sampled rows that a key may have if that has more."""
     spark = sample.sparkSession
-    sizes = sample.rollup(F.xxhash64(*keys)).count().orderBy(F.desc("count")).take(2)
+    per_key = sample.rollup(F.xxhash64(*keys)).agg(
+        F.count("*").alias("count"), F.max(F.hash(*keys)).alias("hash"), F.grouping_id().alias("is_total")
+    )
+    sizes = per_key.orderBy(F.desc("is_total"), F.desc("count")).take(2)
     if len(sizes) < 2:
-        return 0, None
+        return 0, 0, None
     total, largest = (row["count"] / fraction for row in sizes)
     core_share = min(total / spark.sparkContext.defaultParallelism, HOT_KEY_MAX_ROWS.of(spark), max_key_rows)
     share = max(core_share, HOT_KEY_MIN_ROWS.of(spark), total * SLICES_PER_SHARE / MAX_SLICES)
-    return total, share * fraction if largest > share else None
+    return total, sizes[1]["hash"], share * fraction if largest > share else None
 
 
 def _cut(sample: DataFrame, keys: Sequence[str], order: Sequence[str], share: float) -> HotKeys | None:

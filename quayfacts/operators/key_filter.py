@@ -25,11 +25,11 @@ class KeyFilter:
     _words: DataFrame
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "KeyFilter":
-        """The filter of the keys that occur in ``rows``."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], stored: bool = True) -> "KeyFilter":
+        """The filter of the keys that occur in ``rows``. One that a single plan uses need not be ``stored``."""
         word, bits = _place(keys)
         words = rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-        return cls(tuple(keys), materialize(words))
+        return cls(tuple(keys), materialize(words) if stored else words)
 
     def inside(self, rows: DataFrame) -> DataFrame:
         """The rows that may have one of the keys."""

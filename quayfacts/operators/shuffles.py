@@ -22,16 +22,22 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *keys)
 
 
-def in_portions(rows: DataFrame, row_count: float, *keys: str) -> DataFrame:
+def in_portions(rows: DataFrame, row_count: float, *keys: str, largest_key: int = 0) -> DataFrame:
     """Partition about ``row_count`` rows, so that more rows make more tasks and not larger ones.
 
     Spark sizes partitions by their compressed bytes, and sorting or hashing them takes many times as
     much memory. Rows that fill no more than one task on each core are left to Spark.
+
+    A key whose task starts late and runs for several waves keeps all other cores waiting. Given the ``hash``
+    of the ``largest_key``, a few partitions are added if that moves it into the first wave.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     waves = math.ceil(row_count / TASK_ROWS.of(spark) / cores)
-    return rows.repartition(waves * cores, *keys) if waves > 1 else rows.repartition(*keys)
+    if waves <= 1:
+        return rows.repartition(*keys)
+    counts = range(waves * cores, 2 * waves * cores)
+    return rows.repartition(min(counts, key=lambda count: largest_key % count // cores), *keys)
 
 
 def shuffle_once(rows: DataFrame, *keys: str, row_count: float = 0) -> DataFrame:

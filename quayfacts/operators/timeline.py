@@ -47,9 +47,9 @@ class Timeline:
         """
         sampled = Sampled.of(rows)
         rows = sampled.rows
-        row_count, hot_keys = size_up(sampled.sample, keys, order, max_key_rows)
+        row_count, largest_key, hot_keys = size_up(sampled.sample, keys, order, max_key_rows)
         if hot_keys is None:
-            shuffled = in_portions(rows, row_count, *keys)
+            shuffled = in_portions(rows, row_count, *keys, largest_key=largest_key)
         else:
             # Copies cannot be cut apart, so where they pile up the surplus goes before the shuffle.
             sliced = hot_keys.assign_slices(combine_copies(rows, copies) if hot_keys.has_piles else rows)

@@ -130,6 +130,8 @@ def _bring_up_to_date(
         snapshot.event_columns(all_event_columns)
     if set(EVENT_FACTS) <= set(tables):
         snapshot.match_events_once()
+        if "search_engine_facts" in tables:
+            snapshot.sample_once()
     store = FactStore(output, snapshot)
     names = [name for name in FACT_SOURCES if name in tables]
     for name in names:
@@ -163,6 +165,7 @@ def _changes(
 
 
 def _findings(exports: Snapshot, store: FactStore, as_of: date) -> DataFrame:
+    exports.sample_once()
     exports.resolve_once()
     exports.match_events_once()
     one_row = exports.spark.range(1, numPartitions=1)
@@ -170,7 +173,7 @@ def _findings(exports: Snapshot, store: FactStore, as_of: date) -> DataFrame:
         reconciliation.totals(one_row, **dict.fromkeys(FACT_SOURCES, {"is_current": "1L", "same_content": "1L"})),
         reconciliation.session_totals(exports.sessions, exports.bridge),
         reconciliation.event_totals(exports.events, exports.resolved, as_of),
-        reconciliation.schedule_totals(exports.unified, exports.resolved),
+        reconciliation.schedule_totals(exports.unified, exports.resolved, exports.sessions, exports.bridge),
     )
     current = {name: {"is_current": f"{store.is_current(name, **_day_of(name, as_of)):d}L"} for name in FACT_SOURCES}
     measured = [

@@ -10,11 +10,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayfacts.facts.bridge import FOR_A_SHIPMENT
+from quayfacts.facts.bridge import FOR_A_SHIPMENT, expand_shipments
 from quayfacts.facts.events import is_recent, session_history, with_scope
 from quayfacts.facts.schedule_activity import scheduled_history
 from quayfacts.facts.schedules import with_span
+from quayfacts.facts.sessions import with_references
 from quayfacts.functions import all_set, is_finished, is_successful, sums_of
+from quayfacts.operators.copies import repeat_filter
+from quayfacts.operators.id_sets import distinct_counts
 from quayfacts.operators.joins import join_groups
 from quayfacts.operators.ranking import top_rows
 from quayfacts.operators.unions import union_all
@@ -26,7 +29,7 @@ STORED_TOTALS = {
         "sessions": "sum(scraping_session_count)",
         "successful_sessions": "sum(successful_scraping_session_count)",
     },
-    "resolved_sessions": {"sessions": "count(DISTINCT id)", "rows": "count(*)"},
+    "resolved_sessions": {"rows": "count(*)"},
     "event_timeliness": {"events": "count(*)", "origins": "count(origin_session_id)"},
     "events_facts": {"events": "count(*)", "previous_runs": "count(previous_session_id)"},
     "search_engine_facts": {
@@ -36,6 +39,13 @@ STORED_TOTALS = {
     },
 }
 
+# Further quantities, which count the distinct values of a stored table's column.
+STORED_IDS = {"resolved_sessions": {"sessions": "id"}}
+
+# Row hashes are added up in parts of this many bits. A long holds such a sum over two trillion rows,
+# whereas whole hashes need decimals, which are far slower.
+HASH_PART_BITS = 22
+
 
 def session_totals(sessions: DataFrame, bridge: DataFrame) -> DataFrame:
     """What the two session tables must add up to."""
@@ -43,9 +53,9 @@ def session_totals(sessions: DataFrame, bridge: DataFrame) -> DataFrame:
     fan_out = bridge.groupBy("shipment_id").agg(F.count("*").alias("bridge_rows"))
     return union_all(
         totals(
-            sessions.select("id", is_successful().alias("succeeded")).distinct(),
-            session_stats={"sessions": "count(*)", "successful_sessions": "count_if(succeeded)"},
-            resolved_sessions={"sessions": "count(*)"},
+            distinct_counts(sessions.withColumn("succeeded", is_successful()), "id", "succeeded"),
+            session_stats={"sessions": "sum(count)", "successful_sessions": "sum(count) FILTER (WHERE succeeded)"},
+            resolved_sessions={"sessions": "sum(count)"},
         ),
         totals(
             per_shipment.join(fan_out, "shipment_id", "left"),
@@ -58,9 +68,11 @@ def event_totals(events: DataFrame, resolved: DataFrame, as_of: date) -> DataFra
     """An event has an origin from its lookup's first success on, and a second-latest run from its second."""
     runs = session_history(resolved.where(is_finished()), is_successful().alias("succeeded"))
     earliest = top_rows(runs.where(all_set(*LOOKUP)), [*LOOKUP, "succeeded"], ["created_at"], 2, "place")
+    # The second run is the second of its outcome, or else the later one of the two outcomes' firsts.
+    later_first = "if(count_if(place = 1) = 2, max(created_at) FILTER (WHERE place = 1), NULL)"
     firsts = earliest.groupBy(*LOOKUP).agg(
         F.expr("min(created_at) FILTER (WHERE succeeded) AS first_success_at"),
-        F.expr("get(sort_array(collect_list(created_at)), 1) AS second_run_at"),
+        F.expr(f"least(min(created_at) FILTER (WHERE place = 2), {later_first}) AS second_run_at"),
     )
     return totals(
         join_groups(with_scope(events), firsts, LOOKUP, "left").withColumn("is_recent", is_recent(as_of)),
@@ -69,12 +81,20 @@ def event_totals(events: DataFrame, resolved: DataFrame, as_of: date) -> DataFra
     )
 
 
-def schedule_totals(unified: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Each schedule and container counts all distinct sessions of its lookup."""
-    sessions = scheduled_history(resolved, is_successful().alias("succeeded")).where(all_set(*LOOKUP)).distinct()
-    per_lookup = sessions.groupBy(*LOOKUP).agg(
-        F.count("*").alias("sessions"), F.count_if("succeeded").alias("successes")
-    )
+def schedule_totals(unified: DataFrame, resolved: DataFrame, sessions: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Each schedule and container counts all distinct sessions of its lookup.
+
+    Only sessions whose id may repeat are compared row by row. The others are counted first, and a
+    shipment's counts are handed to its members.
+    """
+    doubtful = repeat_filter(sessions, "id")
+    counts = F.count("*").alias("sessions"), F.count_if("succeeded").alias("successes")
+    compared = scheduled_history(doubtful.inside(resolved), is_successful().alias("succeeded")).distinct()
+    single = with_references(doubtful.outside(sessions)).withColumn("succeeded", is_successful())
+    per_entity = single.groupBy("transaction_id", "shipment_id", "target_id", "context").agg(*counts)
+    per_member = expand_shipments(per_entity, bridge.distinct()).withColumn("scope", F.upper("context"))
+    both = union_all(per_member, compared.groupBy(*LOOKUP).agg(*counts)).where(all_set(*LOOKUP))
+    per_lookup = both.groupBy(*LOOKUP).agg(*sums_of("sessions", "successes"))
     return totals(
         join_groups(with_span(unified).select(*SCHEDULE, *LOOKUP).distinct(), per_lookup, LOOKUP, "left"),
         search_engine_facts={
@@ -87,11 +107,20 @@ def schedule_totals(unified: DataFrame, resolved: DataFrame) -> DataFrame:
 
 def stored_totals(name: str, stored: DataFrame, derived: DataFrame) -> DataFrame:
     """A stored table's quantities. It has the ``same_content`` as the derived one if their row hashes cancel out."""
-    digest = F.xxhash64(*derived.columns, *map(F.isnull, derived.columns)).cast("decimal(28)")
-    signed = stored.select(digest.alias("digest")).union(derived.select(-digest))
+    digest = F.xxhash64(*derived.columns, *map(F.isnull, derived.columns)).alias("digest")
+    signed = stored.select(digest, F.lit(1).alias("sign")).union(derived.select(digest, F.lit(-1)))
+    cancels_out = " AND ".join(
+        f"coalesce(sum(sign * (shiftrightunsigned(digest, {shift}) & {2**HASH_PART_BITS - 1})), 0) = 0"
+        for shift in range(0, 64, HASH_PART_BITS)
+    )
+    of_ids = [
+        totals(distinct_counts(stored.where(all_set(column)), column), **{name: {quantity: "sum(count)"}})
+        for quantity, column in STORED_IDS.get(name, {}).items()
+    ]
     return union_all(
         totals(stored, **{name: STORED_TOTALS[name]}),
-        totals(signed, **{name: {"same_content": "bigint(coalesce(sum(digest), 0) = 0)"}}),
+        totals(signed, **{name: {"same_content": f"bigint({cancels_out})"}}),
+        *of_ids,
     )
 
 

@@ -10,7 +10,7 @@ from quayfacts.facts import events, schedule_activity, schedules, sessions
 from quayfacts.facts.bridge import expand_shipments, without_piles
 from quayfacts.files import Location
 from quayfacts.operators.copies import distinct_in_place
-from quayfacts.operators.hot_keys import Rows, Sampled
+from quayfacts.operators.hot_keys import Rows, Sampled, sample_of
 from quayfacts.operators.key_filter import KeyFilter
 from quayfacts.operators.versions import Revised, revise
 from quayfacts.scratch import materialize
@@ -37,6 +37,7 @@ class Snapshot(Exports):
         facts_dir = facts_dir or spark.conf.get(FACTS_DIR, None)
         self._store = FactStore(Location(spark, facts_dir), self) if facts_dir and reuse_facts else None
         self._event_facts: dict[date, dict[str, DataFrame]] | None = None
+        self._shares_sample = False
 
     @property
     def sessions(self) -> DataFrame:
@@ -86,13 +87,18 @@ class Snapshot(Exports):
     def history(self) -> Rows:
         """``resolved`` for a timeline, whose search for hot keys then need not expand all sessions again."""
         if self._stored("resolved_sessions") is not None:
-            return self.resolved
+            return self._as_history(self.resolved)
         return Sampled(self.resolved, sessions.resolve_sample(self.sessions, self.bridge))
 
     def resolve_once(self) -> None:
         """Store ``resolved``, unless it is stored already, for a job that reads it several times."""
         if self._stored("resolved_sessions") is None:
-            self.resolved = self.history = materialize(self.resolved)
+            self.resolved = materialize(self.resolved)
+            self.history = self._as_history(self.resolved)
+
+    def sample_once(self) -> None:
+        """Scan a stored ``resolved`` for hot keys only once, for a job that puts it on several timelines."""
+        self._shares_sample = True
 
     def match_events_once(self) -> None:
         """Let the two event fact tables share one sort of the sessions, for a job that derives both."""
@@ -159,6 +165,9 @@ class Snapshot(Exports):
     def _events_with_all_columns(self) -> DataFrame:
         return self.read_as("container_events", self.full_schema("container_events", PAYLOAD))
 
+    def _as_history(self, stored: DataFrame) -> Rows:
+        return Sampled(stored, materialize(sample_of(stored))) if self._shares_sample else stored
+
     def _stored(self, name: str) -> DataFrame | None:
         return self._store.read(name) if self._store and self._store.is_current(name) else None
 

@@ -2,11 +2,36 @@
 
 from unittest.mock import Mock
 
+from pyspark.sql import DataFrame
+
 from quayfacts.facts import events
 from quayfacts.plans.rebuild import fact_tables_audit
-from tests.support.exports import event, session, write_exports
+from quayfacts.reports import reconciliation
+from quayfacts.snapshot import Snapshot
+from tests.support.exports import event, members, schedule, session, write_exports
 from tests.support.results import tuples_of
 
+SESSIONS = 6_400
+
+
+def busy_shipment(spark, folder) -> Snapshot:
+    """Many scrapes of one shipment with two members. One scrape and one member were exported twice."""
+    scrapes = [session(id, id, transaction_id=None, shipment_id=1) for id in (*range(SESSIONS), 7)]
+    tables = {"shipment_transactions": members(1, 1, 2, 2), "shipment_schedules": [schedule(1, 0)]}
+    return Snapshot(spark, write_exports(folder, scraping_sessions=scrapes, **tables))
+
+
+def shuffled_rows(result: DataFrame) -> int:
+    def written_below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return written_below(node.plan())
+        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written_below(children.apply(index)) for index in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    result.toArrow()
+    return written_below(result._jdf.queryExecution().executedPlan().executedPlan())
+
 
 def test_a_trial_build_and_its_audit_each_sort_the_events_once(spark, tmp_path, monkeypatch):
     own = spark.newSession()
@@ -14,3 +39,39 @@ def test_a_trial_build_and_its_audit_each_sort_the_events_once(spark, tmp_path,
     monkeypatch.setattr(events, "interleave", sorts := Mock(wraps=events.interleave))
     assert set(tuples_of(fact_tables_audit(own, source), "agrees")) == {(True,)}
     assert sum(call.args[0].sparkSession is own for call in sorts.call_args_list) == 2
+
+
+def test_session_stats_find_copies_without_shuffling_every_session(spark, tmp_path):
+    stats = busy_shipment(spark, tmp_path).derive("session_stats")
+    assert 0 < shuffled_rows(stats) < SESSIONS / 10
+    assert tuples_of(stats, "scraping_session_count") == [(SESSIONS,)]
+
+
+def test_sessions_are_counted_on_both_sides_without_shuffling_every_id(spark, tmp_path):
+    exports = busy_shipment(spark, tmp_path)
+    resolved = exports.derive("resolved_sessions")
+    for totals in (
+        reconciliation.session_totals(exports.sessions, exports.bridge),
+        reconciliation.stored_totals("resolved_sessions", resolved, resolved),
+    ):
+        assert 0 < shuffled_rows(totals) < SESSIONS / 10
+        assert {("sessions", SESSIONS), ("rows", 3 * (SESSIONS + 1))} < set(tuples_of(totals, "quantity", "total"))
+
+
+def test_schedule_totals_count_a_shipment_before_they_expand_it(spark, tmp_path):
+    exports = busy_shipment(spark, tmp_path)
+    totals = reconciliation.schedule_totals(exports.unified, exports.resolved, exports.sessions, exports.bridge)
+    assert 0 < shuffled_rows(totals) < SESSIONS / 10
+    assert dict(tuples_of(totals, "quantity", "total")) == {
+        "rows": 2,
+        "matched_sessions": 2 * SESSIONS,
+        "successful_sessions": 2 * SESSIONS,
+    }
+
+
+def test_timelines_that_share_a_sample_do_not_scan_the_sessions_for_it_again(spark, tmp_path):
+    exports = busy_shipment(spark, tmp_path)
+    exports.sample_once()
+    exports.resolve_once()
+    assert exports.history.rows.count() == 3 * (SESSIONS + 1)
+    assert set(exports.history.sample.inputFiles()).isdisjoint(exports.resolved.inputFiles())

@@ -15,6 +15,7 @@ from quayfacts.operators.components import component_roots
 from quayfacts.operators.copies import with_weights
 from quayfacts.operators.distribution import describe_values
 from quayfacts.operators.hot_keys import HOT_KEY, SLICE, find_hot_keys, sample_of
+from quayfacts.operators.id_sets import distinct_counts, possible_repeats
 from quayfacts.operators.key_filter import KeyFilter
 from quayfacts.operators.key_ranges import near_values
 from quayfacts.operators.range_min import range_min
@@ -115,6 +116,21 @@ def test_weights_count_each_row_once_however_often_it_repeats(spark):
     assert tuples_of(totals) == [(None, 1), ("a", 2)]
 
 
+@pytest.mark.parametrize("most_copies", [2, 5])
+def test_bitmaps_count_ids_and_find_their_repeats_wherever_they_lie(spark, most_copies):
+    chance = random.Random(most_copies)
+    ids = [-(2**63), 2**63 - 1, *range(-130, 130), *(chance.getrandbits(62) for _ in range(50))]
+    copies = Counter({id: chance.randint(1, most_copies) for id in ids} | {None: most_copies})
+    pairs = [(chance.choice(["a", None]), id) for id in copies.elements()]
+    rows = frame(spark, pairs, "key", "id").repartition(3)
+    per_key = Counter(key for key, _ in set(pairs))
+    assert dict(tuples_of(distinct_counts(rows, "id", "key"))) == per_key
+    assert dict(tuples_of(with_weights(rows, ["key", "id"], id_column="id").groupBy("key").sum("weight"))) == per_key
+    found = {id for (id,) in tuples_of(possible_repeats(rows, "id"))}
+    repeats = {id for id, count in copies.items() if count > 1}
+    assert repeats <= found <= (repeats if most_copies == 2 else set(copies))
+
+
 def test_range_min_agrees_with_min_over_each_range(spark):
     chance = random.Random(2)
     values = [(key, chance.randint(1, 70), chance.randint(0, 999)) for key in (1, 2) for _ in range(50)]

@@ -224,6 +224,17 @@ def test_more_rows_make_more_tasks_of_a_timeline_and_not_larger_ones(spark, wave
     assert max(tuples_of(scanned.groupBy(F.spark_partition_id()).count(), "count")) < (30_000,)
 
 
+@pytest.mark.parametrize("largest", [-1, -2, -3])
+def test_the_largest_key_that_stays_whole_is_sorted_in_the_first_wave(spark, largest):
+    session, cores = with_task_rows(spark, 100), spark.sparkContext.defaultParallelism
+    session.conf.set(HOT_KEY_MIN_ROWS.name, "32")
+    rows = session.range(1_000 * cores).selectExpr(f"if(id < 800, {largest}, id) AS key", "id")
+    timeline = Timeline.of(rows, ["key"], ["id"])
+    tasks = dict(tuples_of(timeline.rows.select("key", F.spark_partition_id().alias("task"))))
+    assert not timeline.is_sliced
+    assert tasks[largest] < cores
+
+
 def test_fresh_time_holds_no_group_for_each_container_and_day(spark, odd_exports):
     groups = re.findall(r"Aggregate\(keys?=\[(.*?)\]", plan_of(JOBS["fresh_time_share_daily"](spark, odd_exports)))
     daily = [keys for keys in groups if "day#" in keys]
